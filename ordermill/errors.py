@@ -13,6 +13,10 @@ class LoadAuditError(OrdermillError):
     """A write holds a different number of rows than were read for it."""
 
 
+class VerificationError(OrdermillError):
+    """A warehouse doesn't agree with its source."""
+
+
 class NotPublishedError(OrdermillError):
     """A job needs a table or view that the warehouse doesn't have."""
 

@@ -34,10 +34,12 @@ def apply_changes(changes: DataFrame, table: OrderTable) -> DataFrame:
     table is written last: after a stop in between, a rerun applies the same changes once more.
     """
     companion = OrderTable(table.warehouse, f"{table.name}_applied_changes")
-    companion.declare(f"{KEY} bigint, last_change_id bigint")
+    # A full reload clears the flag, and what was applied before it no longer counts.
+    is_tracked = table.warehouse.properties(table.name).get("tracks_changes", False)
+    companion.declare(f"{KEY} bigint, last_change_id bigint", keep_existing=is_tracked)
     applied = companion.around(changes)
     latest = materialize(newer_than(latest_changes(changes), applied.read()))
     remaining = latest.where("NOT is_deleted").drop("is_deleted")
-    table.around(latest).upsert(remaining, replacing=latest)
+    table.around(latest).upsert(remaining, replacing=latest, tracks_changes=True)
     applied.upsert(latest.select(KEY, "last_change_id"))
     return table.read()

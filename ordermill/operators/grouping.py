@@ -70,9 +70,15 @@ def with_total(report: DataFrame, label: str) -> DataFrame:
     `is_total` tells it from a group that happens to be named 'Total'.
     """
     figures = [column for column in report.columns if column != label]
-    sums = aggregate(report, [], map(total, figures))
-    return report.selectExpr(label, "false AS is_total", *figures).union(
-        sums.selectExpr(f"'{TOTAL_LABEL}'", "true", *figures)
+    # A union with the report's sums would compute it twice. The rollup of nothing has no rows,
+    # hence the blank one.
+    blank = report.sparkSession.sql(f"SELECT NULL AS {label}")
+    return (
+        union_all([report, blank])
+        .rollup(label)
+        .agg(F.expr("grouping_id() = 1 AS is_total"), *evaluate(map(total, figures), report))
+        .where(f"is_total OR {label} IS NOT NULL")
+        .fillna({label: TOTAL_LABEL})
     )
 
 

@@ -110,13 +110,13 @@ def _resolve_loops(start: DataFrame, endless: DataFrame, figures: Sequence[str])
     loops = (
         walks.join(members, "id")
         .groupBy("loop")
-        .agg(F.expr(f"struct(count(*) AS size{sums}) AS whole"))
+        .agg(F.expr(f"struct(count(*) AS _members{sums}) AS whole"))
     )
     entrances = lookup(members, loops, "loop", spread_by=["id"]).selectExpr("id AS reached", "whole")
     return lookup(walks, stage(entrances), "reached", spread_by=["id"]).selectExpr(
         "id",
         "status",
-        "steps + whole.size - 1",
+        "steps + whole._members - 1",
         "NULL",
         *(f"IF(steps = 0, whole.{name}, {name})" for name in figures),
     )

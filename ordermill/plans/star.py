@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
 from ordermill.operators.grouping import aggregate
-from ordermill.operators.joins import keys_to_salt, lookup
+from ordermill.operators.joins import fits_broadcast, hot_keys, keys_to_salt, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
 from ordermill.plans.filters import Filters, apply_filters
@@ -31,12 +31,20 @@ def join_dimensions(
 
     joined = rows
     for dimension in reachable:
-        picked = [f"{own} AS {name}" for name, own in dimension.attributes.items() if name in wanted]
+        picked = {name: own for name, own in dimension.attributes.items() if name in wanted}
         if not picked:
             continue
-        key, table = dimension.foreign_key, dimension.table
-        parents = tables[table.name].selectExpr(f"{table.id_column} AS {key}", *picked)
-        hot = keys_to_salt(rows if key in rows.columns else joined, parents, key)
+        key, hot = dimension.foreign_key, []
+        renames = {key: dimension.table.id_column, **picked}
+        parents = tables[dimension.table.name].selectExpr(
+            *(f"{own} AS {name}" for name, own in renames.items())
+        )
+        if not fits_broadcast(parents):
+            # What lies behind a large dimension is joined to it, so `rows` are shuffled only once.
+            behind = [other for other in reachable if other.foreign_key in picked]
+            parents = join_dimensions(parents, tables, behind, wanted)
+            hot = hot_keys(rows if key in rows.columns else joined, key)
+            wanted -= set(parents.columns)
         joined = lookup(joined, parents, key, spread_by=rows.columns[:1], hot=hot)
     return joined
 

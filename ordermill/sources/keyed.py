@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import Release, Warehouse
 
 KEY = "order_id"
 _PARTITION = "id_range"
@@ -16,7 +16,7 @@ class OrderTable:
 
     Changes cluster on recent orders, so they touch few ranges. Ranges wrap around after
     `max_partitions`, which bounds the number of partitions however sparse the ids are. A table
-    that exists keeps the layout that it was first stored with.
+    that exists keeps its layout; one that was loaded without any gets it with its first change.
     """
 
     warehouse: Warehouse
@@ -30,13 +30,16 @@ class OrderTable:
         new = f"int(pmod({KEY} div {self.ids_per_range}, {self.max_partitions}))"
         return self.warehouse.properties(self.name).get("layout", new)
 
-    def declare(self, ddl: str) -> None:
-        """Create the table empty, unless it exists."""
-        self.warehouse.declare(self.name, f"{ddl}, {_PARTITION} int", _PARTITION, layout=self.layout)
+    def declare(self, ddl: str, keep_existing: bool = True) -> None:
+        """Create the table empty, by default only if it doesn't exist."""
+        if self.name not in self.warehouse or not keep_existing:
+            empty = Release(f"{ddl}, {_PARTITION} int", {}, _PARTITION)
+            self.warehouse.publish(self.name, empty, layout=self.layout)
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, **properties) -> None:
         """Store `rows` as the whole table."""
-        self.warehouse.replace(self.name, self.placed(rows), _PARTITION, layout=self.layout)
+        properties["layout"] = self.layout
+        self.warehouse.replace(self.name, self.placed(rows), _PARTITION, **properties)
 
     def read(self) -> DataFrame:
         return self.warehouse[self.name].drop(_PARTITION)
@@ -47,16 +50,18 @@ class OrderTable:
 
     def around(self, orders: DataFrame) -> "Ranges":
         """The part of the table in which the ids of `orders` lie, or would lie."""
+        if self.warehouse.release(self.name).partition_column != _PARTITION:
+            return Ranges(self, None)
         touched = orders.selectExpr(self.layout).distinct().collect()
         return Ranges(self, [str(number) for (number,) in touched])
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Some partitions of an order table."""
+    """Some partitions of an order table, or all (None) of one that isn't in ranges yet."""
 
     table: OrderTable
-    partitions: list[str]
+    partitions: list[str] | None
 
     def read(self) -> DataFrame:
         warehouse = self.table.warehouse
@@ -66,7 +71,10 @@ class Ranges:
         """In one step, delete the orders of `replacing` (by default of `rows`) and add `rows`."""
         outdated = (rows if replacing is None else replacing).select(KEY)
         others = self.read().join(outdated, KEY, "left_anti")
-        content = self.table.placed(others.unionByName(rows, allowMissingColumns=True))
-        self.table.warehouse.replace_partitions(
-            self.table.name, content, self.partitions, **properties
-        )
+        content = others.unionByName(rows, allowMissingColumns=True)
+        table, warehouse = self.table, self.table.warehouse
+        if self.partitions is None:
+            table.create(content, **warehouse.properties(table.name) | properties)
+        else:
+            content = table.placed(content)
+            warehouse.replace_partitions(table.name, content, self.partitions, **properties)

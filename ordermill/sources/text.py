@@ -1,8 +1,8 @@
 """Tables as folders of delimited text, for systems that exchange files.
 
 The files have upper-case headings and quote fields in the usual way. In addition, `\\N` stands for
-null, and text spells a backslash, a line feed and a carriage return as `\\\\`, `\\n` and `\\r`.
-Each record is therefore one line, and a large file can be read by many tasks.
+null, and text spells a backslash, a line feed, a carriage return and a NUL as `\\\\`, `\\n`, `\\r`
+and `\\0`. Each record is therefore one line, and a large file can be read by many tasks.
 """
 
 from collections.abc import Callable
@@ -22,16 +22,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
 }
+# The letters that stand for a control character after a backslash, in SQL as in the files.
+_CONTROL_LETTERS = "nr0"
 
 
 def _escaped(column: str) -> str:
-    return rf"replace(replace(replace(`{column}`, '\\', r'\\'), '\n', r'\n'), '\r', r'\r')"
+    text = rf"replace(`{column}`, '\\', r'\\')"
+    for letter in _CONTROL_LETTERS:
+        text = rf"replace({text}, '\{letter}', r'\{letter}')"
+    return text
 
 
 def _unescaped(column: str) -> str:
+    piece = "piece"
+    for letter in _CONTROL_LETTERS:
+        piece = rf"replace({piece}, r'\{letter}', '\{letter}')"
     # Splitting at the escaped backslashes first keeps `\\n` from being read as a line feed.
-    pieces = rf"split(`{column}`, r'\\\\')"
-    restored = rf"transform({pieces}, piece -> replace(replace(piece, r'\n', '\n'), r'\r', '\r'))"
+    restored = rf"transform(split(`{column}`, r'\\\\'), piece -> {piece})"
     return rf"IF(contains(`{column}`, '\\'), array_join({restored}, '\\'), `{column}`)"
 
 

@@ -33,8 +33,10 @@ class StreamJob(ABC):
 
     name: str
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, at_rest: Tables | None = None):
+        """`at_rest` gives the tables that aren't streamed, by default the warehouse's own."""
         self.warehouse = warehouse
+        self.at_rest = warehouse if at_rest is None else at_rest
 
     @property
     def tables(self) -> list[str]:

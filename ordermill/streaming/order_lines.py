@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from ordermill.functions.amounts import LINE_AMOUNTS
 from ordermill.plans import star
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
-from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
 
 _NAMES = ("customer_country", "employee_name", "shipping_company", "product_name", "category_name")
@@ -29,10 +28,6 @@ class OrderFacts(StreamJob):
 
     name = ORDER_FACTS.name
 
-    def __init__(self, warehouse: Warehouse, at_rest: Tables):
-        super().__init__(warehouse)
-        self.at_rest = at_rest
-
     def prepare(self) -> None:
         self.warehouse.declare(self.name, f"{ORDER_FACTS.ddl}, batch bigint", partition_by="batch")
 

@@ -8,7 +8,6 @@ from ordermill.operators.changes import latest_changes
 from ordermill.plans import star
 from ordermill.plans.dimensions import SHIPPER
 from ordermill.schemas import Tables
-from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.running_report import RunningReport
 
 
@@ -32,10 +31,6 @@ class ShipperSpeed(RunningReport):
     name = "shipper_speed"
     by = ("shipping_company",)
 
-    def __init__(self, warehouse: Warehouse, at_rest: Tables):
-        super().__init__(warehouse)
-        self.at_rest = at_rest
-
     def _shipments(self, headers: DataFrame, *others: str) -> DataFrame:
         """Each order's company and days to ship. An undated or deleted order has no company."""
         carried = star.join_dimensions(headers, self.at_rest, [SHIPPER], ["shipping_company"])

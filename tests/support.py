@@ -1,22 +1,24 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime
-import inspect
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
-from types import ModuleType
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill import Warehouse
 from ordermill.plain_sql import plain_sql
 from ordermill.schemas import SPECS, WAREHOUSE_COPIES
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -119,16 +121,6 @@ def assert_matches_plain_sql(spark: SparkSession, query: Callable, folder: str)
     assert_rows(result, expected.fetchall())
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the physical plan that it ended up with."""
     result.collect()
@@ -149,4 +141,17 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stops_before_publishing(unfinished: str | None):
+    """Within the block, a job dies once it has written the table `unfinished`."""
+    publish = Warehouse.publish
+
+    def publish_or_stop(warehouse, name, release, **properties):
+        if name == unfinished:
+            raise Stopped
+        publish(warehouse, name, release, **properties)
+
+    return mock.patch.object(Warehouse, "publish", publish_or_stop)
