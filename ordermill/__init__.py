@@ -1,6 +1,7 @@
 """Load, reconcile and report on order-entry data with Apache Spark."""
 
 from ordermill.plans.filters import Filters, apply_filters
+from ordermill.plans.views import open_warehouse
 from ordermill.session import build_session
 from ordermill.sources.jdbc import JdbcDatabase
 from ordermill.sources.parquet import ParquetSource
@@ -15,4 +16,5 @@ __all__ = [
     "Warehouse",
     "apply_filters",
     "build_session",
+    "open_warehouse",
 ]

@@ -16,7 +16,7 @@ from ordermill.schemas import Tables
 
 
 def supplier_performance(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Every supplier's products sold and sales measures. An order counts for each one it touches."""
+    """Every supplier's products sold and sales. An order counts for each one that it touches."""
     measures = [total("products_sold", "count(DISTINCT product_id)"), *PERFORMANCE]
     described = suppliers.selectExpr(
         "supplier_id", *(f"{own} AS {name}" for name, own in SUPPLIER.attributes.items())
@@ -26,7 +26,7 @@ def supplier_performance(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 
 def discount_performance(lines: DataFrame) -> DataFrame:
-    """Per category, what sold at each discount rate. Lines without a rate form a row of their own."""
+    """Per category, what sold at each discount rate. Lines without a rate form their own row."""
     by = ["category_name", "discount"]
     return aggregate(named(lines, ["category_name"]), by, [LINE_COUNT, *PERFORMANCE])
 
@@ -64,6 +64,6 @@ def stock_cover(tables: Tables, days: int = 90) -> DataFrame:
         "product_name",
         "coalesce(quantity, 0) AS recent_quantity",
         "coalesce(units_in_stock, 0L) + coalesce(units_on_order, 0L) AS available_units",
-        f"IF(recent_quantity > 0, available_units * {days} / recent_quantity, NULL) AS days_of_cover",
-        "coalesce(available_units <= reorder_level AND NOT discontinued <=> 1, false) AS needs_reorder",
+        f"try_divide(available_units * {days}, greatest(recent_quantity, 0)) AS days_of_cover",
+        "(available_units <= reorder_level AND NOT discontinued <=> 1) IS TRUE AS needs_reorder",
     )

@@ -42,7 +42,9 @@ def open_order_backlog(orders: DataFrame, order_details: DataFrame) -> DataFrame
     # An order that shipped before it was placed leaves on the day that it enters.
     leaves = "IF(shipped_date < order_date, order_date, shipped_date)"
     movements = placed.selectExpr(
-        "shipping_company", "quantity", f"stack(2, order_date, 1, {leaves}, -1) AS (backlog_date, sign)"
+        "shipping_company",
+        "quantity",
+        f"stack(2, order_date, 1, {leaves}, -1) AS (backlog_date, sign)",
     )
     daily = materialize(
         movements.groupBy("shipping_company", "backlog_date").agg(

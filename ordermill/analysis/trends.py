@@ -1,4 +1,4 @@
-"""Sales over time. Each analysis first reduces the sales to a series no longer than the calendar."""
+"""Sales over time. Each analysis first reduces them to a series no longer than the calendar."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +62,8 @@ def rolling_kpis(sales: DataFrame, days: int = 30) -> DataFrame:
         f"least(datediff({next_visit}, order_date), {days}) AS stretch",
         "int(customer_id IS NOT NULL) AS customers",
     )
-    daily = materialize(aggregate(visits, ["order_date", "stretch"], [*measures, total("customers")]))
+    figures = [*measures, total("customers")]
+    daily = materialize(aggregate(visits, ["order_date", "stretch"], figures))
     covered = daily.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age").selectExpr(
         "date_add(order_date, age) AS end_date",
         "orders",

@@ -6,6 +6,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from ordermill.load import incremental, migrate, snapshot, validation
 from ordermill.load import queries as load_queries
 from ordermill.models import queries as model_queries
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS, Filters
-from ordermill.plans.views import load_order_lines, load_product_catalog
+from ordermill.plans.views import load_order_lines, load_product_catalog, open_warehouse
 from ordermill.reconcile import queries as reconcile_queries
 from ordermill.reconcile.status import OK
 from ordermill.reconcile.totals import verify_migration
@@ -63,8 +64,12 @@ STREAMS = {
 class Commands:
     """The subcommands. Each one's first docstring line is its help text."""
 
-    def __init__(self, spark: SparkSession, args: argparse.Namespace):
-        self.spark, self.args = spark, args
+    def __init__(self, args: argparse.Namespace):
+        self.args = args
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(self.args.master)
 
     def migrate(self) -> None:
         """Replace the eight warehouse tables from a source, and publish the views."""
@@ -120,7 +125,7 @@ class Commands:
         warehouse, filters = self._warehouse(), self._filters()
         if self.args.from_snapshot:
             lines = snapshot.read_snapshot(warehouse, filters)
-            dashboard = Dashboard(lines, load_product_catalog(warehouse))
+            dashboard = Dashboard.over(lines, load_product_catalog(warehouse))
         else:
             dashboard = Dashboard.open(warehouse)
         for name, report in dashboard.page(self.args.name, filters).items():
@@ -144,6 +149,11 @@ class Commands:
         """Run a ready-made query straight on a folder of Parquet tables."""
         self._deliver(QUERIES[self.args.name](self.spark, self.args.folder))
 
+    def queries(self) -> None:
+        """List the ready-made queries."""
+        for name, query in QUERIES.items():
+            print(f"{name:32}{query.__doc__}")
+
     def stream(self) -> None:
         """Apply the files that arrive in a landing folder to a warehouse table."""
         job = STREAMS[self.args.name](self._warehouse())
@@ -156,7 +166,7 @@ class Commands:
             print(folder)
 
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.namespace)
+        return open_warehouse(self.spark, self.args.warehouse, self.args.namespace)
 
     def _database(self, url: str) -> JdbcDatabase:
         settings = json.loads(self.args.jdbc.read_text()) if self.args.jdbc else {}
@@ -229,8 +239,9 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.refresh, filters).add_argument("output", help="the dashboard's folder")
     command(Commands.sql, warehouse, output).add_argument("statement")
     query = command(Commands.query, common, output)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see `ordermill queries`")
     query.add_argument("folder")
+    command(Commands.queries)
     stream = command(Commands.stream, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("landing", help="the folder in which files arrive")
@@ -243,7 +254,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand, and return the exit status."""
     args = _parser().parse_args(argv)
     try:
-        args.run(Commands(build_session(args.master), args))
+        args.run(Commands(args))
     except OrdermillError as error:
         print(f"ordermill: {error}", file=sys.stderr)
         return 1

@@ -19,14 +19,12 @@ def with_amounts(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("*", *(f"{sql} AS {name}" for name, sql in LINE_AMOUNTS.items()))
 
 
-def exact(amount: str) -> str:
-    """SQL for a double as a decimal of eight places, whose sum doesn't depend on the row order.
+def exact_sum(amount: str) -> str:
+    """SQL that adds doubles, each taken to eight decimals, exactly and so in any order alike.
 
-    Spark casts a double to a decimal by way of its text, which is slow, so amounts of ordinary
-    size go through a whole number of hundred-millionths instead.
+    The result is a decimal. Casting each term to one would be several times slower, so whole units
+    and hundred-millionths are added apart, as integers.
     """
-    return (
-        f"CASE WHEN abs({amount}) < 1e7 "
-        f"THEN CAST(CAST(rint(({amount}) * 1e8) AS BIGINT) AS DECIMAL(18, 0)) * 0.00000001BD "
-        f"ELSE CAST({amount} AS DECIMAL(37, 8)) END"
-    )
+    whole = f"rint({amount})"
+    units, rest = f"sum(bigint({whole}))", f"sum(bigint(rint(({amount} - {whole}) * 1e8)))"
+    return f"(CAST({units} AS DECIMAL(19, 0)) + CAST({rest} AS DECIMAL(19, 0)) * 0.00000001BD)"

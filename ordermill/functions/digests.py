@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each row is hashed once per seed, which makes 128 bits.
+# Each row is hashed once per seed. Hashes are added in pieces, so that a group of trillions of rows
+# still fits a long.
 _SEEDS = (1, 2)
+_PIECE_BITS = 21
 
 
 def fingerprint(columns: Sequence[str]) -> Column:
@@ -17,5 +19,9 @@ def fingerprint(columns: Sequence[str]) -> Column:
     """
     # Spark's hash skips nulls, so a flag ties each null to its column.
     fields = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, {fields}) AS DECIMAL(28, 0)))" for seed in _SEEDS)
+    sums = ", ".join(
+        f"sum(shiftright(xxhash64({seed}, {fields}), {shift}) & {2**_PIECE_BITS - 1})"
+        for seed in _SEEDS
+        for shift in range(0, 64 - _PIECE_BITS, _PIECE_BITS)
+    )
     return F.expr(f"md5(concat_ws(':', count(*), {sums}))")

@@ -40,7 +40,9 @@ def summarize_snapshot(snapshot: DataFrame) -> DataFrame:
     return summarize(snapshot, ["month"], [LINE_COUNT, ORDERS, COMPLETE_LINES, NET_REVENUE])
 
 
-def refresh_changed_months(lines: DataFrame, warehouse: Warehouse, name: str = SNAPSHOT) -> DataFrame:
+def refresh_changed_months(
+    lines: DataFrame, warehouse: Warehouse, name: str = SNAPSHOT
+) -> DataFrame:
     """Make the snapshot equal to `lines`, writing only the months whose content differs.
 
     Returns each month's `action` ('added', 'removed', 'rewritten' or 'kept') and its stored lines

@@ -32,7 +32,8 @@ def classify_lines(tables: Tables) -> DataFrame:
         hot = keys_to_salt(details, parents, key)
         lines = lookup(lines, parents, key, spread_by=ORDER_DETAILS.columns, hot=hot)
     cases = " ".join(f"WHEN {applies} THEN '{fault}'" for fault, applies in FAULTS.items())
-    return lines.selectExpr(*ORDER_DETAILS.columns, f"CASE {cases} ELSE '{ACCEPTED}' END AS outcome")
+    outcome = f"CASE {cases} ELSE '{ACCEPTED}' END AS outcome"
+    return lines.selectExpr(*ORDER_DETAILS.columns, outcome)
 
 
 def load_validated_lines(source: Tables, target: Warehouse) -> DataFrame:
@@ -43,7 +44,8 @@ def load_validated_lines(source: Tables, target: Warehouse) -> DataFrame:
     routed = classify_lines(source).selectExpr("*", f"outcome = '{ACCEPTED}' AS is_accepted")
     written = target.write("validated_order_details", routed, partition_by="is_accepted")
     target.publish(ACCEPTED_TABLE, written.partition("true", ORDER_DETAILS.ddl))
-    target.publish(QUARANTINE_TABLE, written.partition("false", f"{ORDER_DETAILS.ddl}, outcome string"))
+    with_reason = f"{ORDER_DETAILS.ddl}, outcome string"
+    target.publish(QUARANTINE_TABLE, written.partition("false", with_reason))
 
     accepted = target[ACCEPTED_TABLE].selectExpr("*", f"'{ACCEPTED}' AS outcome")
     stored = with_amounts(accepted.union(target[QUARANTINE_TABLE]))

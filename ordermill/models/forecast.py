@@ -25,7 +25,9 @@ def _trend(values: str) -> str:
     return f"greatest(IF(count({values}) {_CATEGORY} < 12, avg({values}) {_CATEGORY}, {line}), 0)"
 
 
-def forecast_category_revenue(lines: DataFrame, first_month: datetime.date, months: int) -> DataFrame:
+def forecast_category_revenue(
+    lines: DataFrame, first_month: datetime.date, months: int
+) -> DataFrame:
     """Forecast `months` months from `first_month` on, beside what really happened in them.
 
     Only earlier lines train the model, and only categories that have such lines are forecast. The

@@ -1,6 +1,6 @@
 """The models, trained and applied straight on a folder of source tables.
 
-Each predictive model trains on the history up to a cutoff, so that what came later can judge it.
+Each predictive model trains on the history up to a cutoff, and can be measured on what came later.
 """
 
 import datetime

@@ -22,7 +22,10 @@ def customer_activity(sales: DataFrame, customers: DataFrame) -> DataFrame:
     )
     today = F.lit(date_span(activity, "last_order").last)
     return activity.join(customers, "customer_id", "left_semi").select(
-        "customer_id", F.datediff(today, "last_order").alias("recency_days"), "orders", "net_revenue"
+        "customer_id",
+        F.datediff(today, "last_order").alias("recency_days"),
+        "orders",
+        "net_revenue",
     )
 
 

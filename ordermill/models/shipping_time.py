@@ -32,11 +32,14 @@ def fit_shipping_time(orders: DataFrame) -> PipelineModel:
     then iterates over those combinations only, weighted by their numbers of orders.
     """
     shipped = orders.selectExpr(*_LEVELS, f"{DAYS_TO_SHIP} AS days").where("days IS NOT NULL")
-    cells = shipped.groupBy(*FACTORS).agg(F.median("days").alias("days"), F.count("*").alias("orders"))
+    cells = shipped.groupBy(*FACTORS).agg(
+        F.median("days").alias("days"), F.count("*").alias("orders")
+    )
     cells = materialize(cells.sortWithinPartitions(*FACTORS))
     (limits,) = cells.agg(F.percentile("days", [_TRIM, 1 - _TRIM], F.col("orders"))).first()
     if limits is None:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS predicted_days FROM __THIS__")])
+        constant = SQLTransformer(statement="SELECT *, 0D AS predicted_days FROM __THIS__")
+        return PipelineModel([constant])
 
     low, high = map(F.lit, limits)
     trimmed = cells.withColumn("days", F.least(F.greatest("days", low), high))

@@ -26,7 +26,8 @@ def resolve_hierarchy(nodes: DataFrame, figures: Sequence[str] = ()) -> DataFram
     nodes = lookup(nodes, known, "parent", spread_by=["id"]).selectExpr(
         "id",
         "parent",
-        f"CASE WHEN parent IS NULL THEN '{ROOTED}' WHEN has_parent IS NULL THEN '{BROKEN}' END AS status",
+        f"""CASE WHEN parent IS NULL THEN '{ROOTED}'
+                 WHEN has_parent IS NULL THEN '{BROKEN}' END AS status""",
         *figures,
     )
     start = stage(_first_steps(nodes, figures))
@@ -102,7 +103,7 @@ def _resolve_loops(start: DataFrame, endless: DataFrame, figures: Sequence[str])
     chains = (
         start.join(endless, "id", "left_semi")
         .join(members, "id", "left")
-        .selectExpr("id", "reached AS parent", f"IF(loop IS NULL, NULL, '{LOOP}') AS status", *figures)
+        .selectExpr("id", "reached AS parent", f"nvl2(loop, '{LOOP}', NULL) AS status", *figures)
     )
     walks, _ = _walk(stage(_first_steps(chains, figures)), figures)
 
@@ -112,7 +113,8 @@ def _resolve_loops(start: DataFrame, endless: DataFrame, figures: Sequence[str])
         .groupBy("loop")
         .agg(F.expr(f"struct(count(*) AS _members{sums}) AS whole"))
     )
-    entrances = lookup(members, loops, "loop", spread_by=["id"]).selectExpr("id AS reached", "whole")
+    entrances = lookup(members, loops, "loop", spread_by=["id"])
+    entrances = entrances.selectExpr("id AS reached", "whole")
     return lookup(walks, stage(entrances), "reached", spread_by=["id"]).selectExpr(
         "id",
         "status",

@@ -1,17 +1,42 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Hot keys are looked for in a sample of about this many bytes of the key column.
-PROFILE_BYTES = 2 << 20
+PROFILE_BYTES = 1 << 19
 # Only the hottest keys are salted. Any others join as usual, where adaptive execution splits them.
 MAX_HOT_KEYS = 100
 MAX_SALTS = 4096
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `key`, by their hashes, whose rows a join scatters over `salts` places."""
+
+    key: str
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def salt(self, spread_by: Sequence[str]) -> str:
+        """SQL for a row's salt. Unlike a random one, it is the same when a lost task runs again."""
+        return f"IF({self._is_hot}, pmod(hash({', '.join(spread_by)}), {self.salts}), 0)"
+
+    def every_salt(self) -> str:
+        """SQL that repeats a parent for each salt that its rows can have."""
+        return f"explode(sequence(0, IF({self._is_hot}, {self.salts - 1}, 0)))"
+
+    @property
+    def _is_hot(self) -> str:
+        return f"xxhash64({self.key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
@@ -26,30 +51,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of `key`, null included, that would fill half a shuffle partition on their own.
+def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
+    """The values of `key`, null included, that would fill a shuffle partition on their own.
 
-    The answer comes from a sample. It only decides how work is spread, never what a join returns.
+    The answer comes from a sample. It only decides how work is spread, never what a join returns,
+    so it does no harm once it is out of date.
     """
-    keys = rows.select(key)
+    keys, partitions = rows.select(key), _settings(rows).numShufflePartitions()
     fraction = min(1.0, max(PROFILE_BYTES / max(estimated_bytes(keys), 1), 1e-6))
     counts = (
         keys.sample(fraction=fraction, seed=0)
-        .rollup(key)
-        .agg(F.expr("count(*) AS _rows"), F.expr("grouping_id() AS _is_total"))
-        .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(MAX_HOT_KEYS + 1)
+        .selectExpr(f"xxhash64({key}) AS hash")
+        .rollup("hash")
+        .agg(F.count("*").alias("size"))
+        .orderBy(F.isnotnull("hash"), F.desc("size"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    if not counts:
-        return []
-    total, *hottest = counts
-    limit = total["_rows"] / _settings(rows).numShufflePartitions() / 2
-    return [row[key] for row in hottest if row["_rows"] > max(limit, 1)]
+    fair_share = max(counts[0].size / partitions, 1) if counts else 0
+    hashes = tuple(row.hash for row in counts[1:] if row.size > fair_share)
+    return HotKeys(key, hashes, min(16 * partitions, MAX_SALTS))
 
 
-def keys_to_salt(rows: DataFrame, parents: DataFrame, key: str) -> list:
+def keys_to_salt(rows: DataFrame, parents: DataFrame, key: str) -> HotKeys:
     """The hot keys of a join with `parents`: none if those are small enough to broadcast."""
-    return [] if fits_broadcast(parents) else hot_keys(rows, key)
+    return HotKeys(key) if fits_broadcast(parents) else find_hot_keys(rows, key)
 
 
 def lookup(
@@ -59,29 +84,24 @@ def lookup(
     how: str = "left",
     *,
     spread_by: Sequence[str],
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left or inner join of `rows` with `parents`, which hold few rows for each `key`.
 
     Parents within the session's broadcast limit are broadcast. Beyond it both sides are shuffled:
-    the rows of a hot key are scattered by a hash of their `spread_by` columns, and its parents are
-    copied to every place that they can land. A hash, unlike a random salt, sends a row to the same
-    place when a lost task runs again.
+    the rows of a hot key are scattered by their `spread_by` columns, and its parents are copied to
+    every place that they can land. Rows that agree in those columns too are left to adaptive
+    execution to split.
 
     Pass `hot` if the keys can be found more cheaply than by computing `rows`.
     """
     if hot is None:
         hot = keys_to_salt(rows, parents, key)
-    if not hot:
+    # Equal keys of different types have different hashes, and would not get the same salts.
+    if not hot or rows.schema[key].dataType != parents.schema[key].dataType:
         return rows.join(parents, key, how)
-
-    salts = min(4 * _settings(rows).numShufflePartitions(), MAX_SALTS)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # Null keys match nothing, so they are scattered without copying any parent.
-    salt = F.when(is_hot | F.isnull(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        rows.withColumn("_salt", salt)
-        .join(parents.withColumn("_salt", every_salt), [key, "_salt"], how)
+        rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
+        .join(parents.selectExpr("*", f"{hot.every_salt()} AS _salt"), [key, "_salt"], how)
         .drop("_salt")
     )

@@ -1,6 +1,6 @@
 """The tables that describe an order line, and the columns that each of them adds."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from ordermill import schemas
@@ -15,6 +15,11 @@ class Dimension:
     foreign_key: str
     attributes: Mapping[str, str]
 
+    def select_list(self, names: Collection[str]) -> list[str]:
+        """SQL for the table's key, named as the foreign key, and its attributes among `names`."""
+        picked = (f"{own} AS {name}" for name, own in self.attributes.items() if name in names)
+        return [f"{self.table.id_column} AS {self.foreign_key}", *picked]
+
 
 CUSTOMER = Dimension(
     schemas.CUSTOMERS,

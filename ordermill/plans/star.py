@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
-from ordermill.operators.grouping import aggregate
-from ordermill.operators.joins import fits_broadcast, hot_keys, keys_to_salt, lookup
+from ordermill.operators.grouping import aggregate, named, union_all
+from ordermill.operators.joins import HotKeys, find_hot_keys, fits_broadcast, keys_to_salt, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
 from ordermill.plans.filters import Filters, apply_filters
 from ordermill.schemas import ORDER_DETAILS, Tables
+from ordermill.sources.shared import stage
 
 
 def join_dimensions(
@@ -31,19 +32,16 @@ def join_dimensions(
 
     joined = rows
     for dimension in reachable:
-        picked = {name: own for name, own in dimension.attributes.items() if name in wanted}
+        picked = wanted & dimension.attributes.keys()
         if not picked:
             continue
-        key, hot = dimension.foreign_key, []
-        renames = {key: dimension.table.id_column, **picked}
-        parents = tables[dimension.table.name].selectExpr(
-            *(f"{own} AS {name}" for name, own in renames.items())
-        )
+        key, hot = dimension.foreign_key, HotKeys(dimension.foreign_key)
+        parents = tables[dimension.table.name].selectExpr(*dimension.select_list(picked))
         if not fits_broadcast(parents):
             # What lies behind a large dimension is joined to it, so `rows` are shuffled only once.
             behind = [other for other in reachable if other.foreign_key in picked]
             parents = join_dimensions(parents, tables, behind, wanted)
-            hot = hot_keys(rows if key in rows.columns else joined, key)
+            hot = find_hot_keys(rows if key in rows.columns else joined, key)
             wanted -= set(parents.columns)
         joined = lookup(joined, parents, key, spread_by=rows.columns[:1], hot=hot)
     return joined
@@ -54,7 +52,9 @@ def orders(tables: Tables, *attributes: str) -> DataFrame:
     return join_dimensions(tables["order_headers"], tables, dimensions.ORDER_DIMENSIONS, attributes)
 
 
-def order_lines(tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES) -> DataFrame:
+def order_lines(
+    tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES
+) -> DataFrame:
     """Each line that has an order, dated or not, with `attributes`, amounts and days to ship."""
     details, headers = tables["order_details"], tables["order_headers"]
     headers = headers.selectExpr("order_id", *ORDER_COLUMNS)
@@ -94,6 +94,27 @@ def order_sales(tables: Tables, *attributes: str) -> DataFrame:
     )
 
 
+def names_in_use(tables: Tables, *attributes: str) -> DataFrame:
+    """The values of `attributes` and `order_date` that occur on order lines, without the lines.
+
+    A row stands for one sold product, customer, employee, shipper or date, and is null elsewhere.
+    Keys are made distinct before they are looked up, so no name travels with a line.
+    """
+    details, headers = tables["order_details"], tables["order_headers"]
+    known = headers.select("order_id")
+    sold = lookup(details, known, "order_id", "inner", spread_by=["product_id"])
+    with_lines = headers.join(details.select("order_id").distinct(), "order_id", "left_semi")
+    columns = [*(dimension.foreign_key for dimension in dimensions.ORDER_DIMENSIONS), "order_date"]
+    order_keys = with_lines.groupingSets([[column] for column in columns], *columns).count()
+    keys = stage(union_all([order_keys.drop("count"), sold.select("product_id").distinct()]))
+
+    parts = [keys.select("order_date")]
+    for branch in (*([one] for one in dimensions.ORDER_DIMENSIONS), dimensions.LINE_DIMENSIONS):
+        key = branch[0].foreign_key
+        parts.append(join_dimensions(named(keys.select(key), [key]), tables, branch, attributes))
+    return union_all(parts).select(*attributes, "order_date")
+
+
 def product_catalog(tables: Tables, *attributes: str) -> DataFrame:
     """Every product, sold or not, with its category and any given attributes of its supplier."""
     columns = [*dimensions.CATALOG_COLUMNS, *attributes]

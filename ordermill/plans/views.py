@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import NotPublishedError
 from ordermill.functions.amounts import DAYS_TO_SHIP, LINE_AMOUNTS
 from ordermill.operators.columns import coerce_dates, lowercase_columns
+from ordermill.operators.joins import HotKeys, keys_to_salt
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import CATEGORY, PRODUCT, Dimension
-from ordermill.schemas import ORDER_DETAILS, SOURCE_TABLES, SUPPLIERS
+from ordermill.schemas import ORDER_DETAILS, ORDER_HEADERS, SOURCE_TABLES, TableSpec
 from ordermill.session import run_concurrently
 from ordermill.sources.parquet import ParquetSource
 from ordermill.sources.warehouse import Warehouse
@@ -18,15 +19,29 @@ ORDER_LINES = "order_lines"
 PRODUCT_CATALOG = "product_catalog"
 
 
-def _joined(warehouse: Warehouse, table: str, reachable: Sequence[Dimension]) -> str:
-    """A FROM clause that left-joins `table` with dimensions, under their attribute names."""
-    clause = warehouse.qualified(table)
+def _join_sql(rows: str, kind: str, parents: str, hot: HotKeys, spread_by: str) -> str:
+    """What `lookup` does, as SQL text over the two queries `rows` and `parents`."""
+    if not hot:
+        return f"SELECT * FROM ({rows}) {kind} JOIN ({parents}) USING ({hot.key})"
+    return (
+        f"SELECT * EXCEPT (salt) FROM (SELECT *, {hot.salt([spread_by])} AS salt FROM ({rows})) "
+        f"{kind} JOIN (SELECT *, {hot.every_salt()} AS salt FROM ({parents})) "
+        f"USING ({hot.key}, salt)"
+    )
+
+
+def _described_sql(warehouse: Warehouse, spec: TableSpec, reachable: Sequence[Dimension]) -> str:
+    """A query for a table with all attributes of the `reachable` dimensions."""
+    query = f"SELECT * FROM {warehouse.qualified(spec.name)}"
     for dimension in reachable:
-        renames = {dimension.foreign_key: dimension.table.id_column, **dimension.attributes}
-        columns = ", ".join(f"{own} AS {name}" for name, own in renames.items())
-        parents = f"SELECT {columns} FROM {warehouse.qualified(dimension.table.name)}"
-        clause += f" LEFT JOIN ({parents}) USING ({dimension.foreign_key})"
-    return clause
+        key, name = dimension.foreign_key, dimension.table.name
+        columns = dimension.select_list(dimension.attributes)
+        hot = HotKeys(key)
+        if key in spec.columns:
+            hot = keys_to_salt(warehouse[spec.name], warehouse[name].selectExpr(*columns), key)
+        parents = f"SELECT {', '.join(columns)} FROM {warehouse.qualified(name)}"
+        query = _join_sql(query, "LEFT", parents, hot, spec.id_column)
+    return query
 
 
 def _order_lines_sql(warehouse: Warehouse) -> str:
@@ -37,34 +52,46 @@ def _order_lines_sql(warehouse: Warehouse) -> str:
         *dimensions.LINE_ATTRIBUTES,
         *(f"{sql} AS {name}" for name, sql in figures.items()),
     ]
-    lines = _joined(warehouse, "order_details", [PRODUCT, CATEGORY])
-    orders = _joined(warehouse, "order_headers", dimensions.ORDER_DIMENSIONS)
-    return (
-        f"SELECT {', '.join(columns)} "
-        f"FROM (SELECT * FROM {lines}) JOIN (SELECT * FROM {orders}) USING (order_id)"
-    )
+    lines = _described_sql(warehouse, ORDER_DETAILS, [PRODUCT, CATEGORY])
+    orders = _described_sql(warehouse, ORDER_HEADERS, dimensions.ORDER_DIMENSIONS)
+    hot = keys_to_salt(warehouse[ORDER_DETAILS.name], warehouse[ORDER_HEADERS.name], "order_id")
+    joined = _join_sql(lines, "INNER", orders, hot, "product_id")
+    return f"SELECT {', '.join(columns)} FROM ({joined})"
 
 
 def _product_catalog_sql(warehouse: Warehouse) -> str:
-    columns = ", ".join(dimensions.CATALOG_COLUMNS)
-    return f"SELECT {columns} FROM {_joined(warehouse, 'products', [CATEGORY])}"
+    products = _described_sql(warehouse, PRODUCT.table, [CATEGORY])
+    return f"SELECT {', '.join(dimensions.CATALOG_COLUMNS)} FROM ({products})"
 
 
 _DEFINITIONS = {ORDER_LINES: _order_lines_sql, PRODUCT_CATALOG: _product_catalog_sql}
 _INPUTS = {
-    ORDER_LINES: [spec for spec in SOURCE_TABLES if spec is not SUPPLIERS],
+    ORDER_LINES: [spec for spec in SOURCE_TABLES if spec.name != "suppliers"],
     PRODUCT_CATALOG: [PRODUCT.table, CATEGORY.table],
 }
 VIEWS = tuple(_DEFINITIONS)
 
 
 def publish_views(warehouse: Warehouse, views: Sequence[str] = VIEWS) -> None:
-    """Define the views over the warehouse's tables, replacing earlier definitions."""
+    """Define the views over the warehouse's tables, replacing earlier definitions.
+
+    Joins with large tables are salted for the keys that are hot at this time. If other keys become
+    hot later, the views stay right, and publishing them again restores the balance.
+    """
     for view in views:
         query = _DEFINITIONS[view](warehouse)
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.qualified(view)} AS {query}")
 
 
+def open_warehouse(spark: SparkSession, location: str, namespace: str = "sales") -> Warehouse:
+    """Open a warehouse with its views, which a session without a metastore doesn't remember."""
+    warehouse = Warehouse(spark, location, namespace)
+    if all(spec.name in warehouse for spec in SOURCE_TABLES):
+        known = {view for view in VIEWS if spark.catalog.tableExists(warehouse.qualified(view))}
+        publish_views(warehouse, [view for view in VIEWS if view not in known])
+    return warehouse
+
+
 def publish_in_place(source: ParquetSource, views: Sequence[str] = VIEWS) -> Warehouse:
     """A new namespace whose views read the source's files where they lie, without a copy."""
     warehouse = Warehouse.scratch(source.spark, "views")
@@ -76,12 +103,18 @@ def publish_in_place(source: ParquetSource, views: Sequence[str] = VIEWS) -> War
     return warehouse
 
 
+def require_views(warehouse: Warehouse, views: Sequence[str] = VIEWS) -> None:
+    """Raise NotPublishedError if a view is missing, as it is until a first load is complete."""
+    for view in views:
+        if not warehouse.spark.catalog.tableExists(warehouse.qualified(view)):
+            raise NotPublishedError(
+                f"The view {view} is missing from {warehouse.namespace}. Run the migration first."
+            )
+
+
 def load_view(warehouse: Warehouse, view: str) -> DataFrame:
     """Read a view by name, with lower-case column names and true dates."""
-    if not warehouse.spark.catalog.tableExists(warehouse.qualified(view)):
-        raise NotPublishedError(
-            f"The view {view} is missing from {warehouse.namespace}. Run the migration first."
-        )
+    require_views(warehouse, [view])
     return coerce_dates(lowercase_columns(warehouse.spark.table(warehouse.qualified(view))))
 
 

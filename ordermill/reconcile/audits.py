@@ -68,7 +68,8 @@ def audit_view_losses(tables: Tables) -> DataFrame:
     lines = star.join_dimensions(
         with_amounts(tables["order_details"]), tables, LINE_DIMENSIONS, _LINE_BREAKDOWNS.values()
     )
-    subsets = {"all": "true"} | {stage: f"{name} IS NOT NULL" for stage, name in _LINE_BREAKDOWNS.items()}
+    subsets = {stage: f"{name} IS NOT NULL" for stage, name in _LINE_BREAKDOWNS.items()}
+    subsets["all"] = "true"
     per_order = lines.groupBy("order_id").agg(
         *(F.expr(f"count_if({kept}) AS {subset}_lines") for subset, kept in subsets.items()),
         *(

@@ -44,10 +44,11 @@ def compare_column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
         for place, (column, kind) in enumerate(source.dtypes)
     )
     columns = source.sparkSession.sql(f"VALUES {described} AS t(place, column_name, is_text)")
-    agrees = " AND ".join(f"source_{name} <=> target_{name}" for name in ("nulls", "distinct", "chars"))
+    agrees = " AND ".join(f"source_{f} <=> target_{f}" for f in ("nulls", "distinct", "chars"))
+    text_only = {f"{side}_chars": F.expr(f"IF(is_text, {side}_chars, NULL)") for side in _SIDES}
     return (
         columns.join(profiles, "place", "left")
         .fillna(0)
-        .withColumns({f"{side}_chars": F.expr(f"IF(is_text, {side}_chars, NULL)") for side in _SIDES})
+        .withColumns(text_only)
         .select("column_name", *figures, status(F.expr(agrees)).alias("status"))
     )

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.digests import fingerprint
-from ordermill.reconcile.status import status
+from ordermill.operators.joins import lookup
+from ordermill.reconcile.status import OK, status
+from ordermill.sources.shared import stage
 
 
 def both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -38,7 +40,14 @@ def compare_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     `status` is 'missing' or 'extra' if the target lacks the key or has it alone, 'repeated' if it
     has several rows for it, and otherwise 'changed'. `changed_columns` lists the columns in which
     any of the target's rows differs from the source's.
+
+    Most keys agree, so the sides first meet by fingerprint, and only suspects as whole rows.
     """
+    prints = compare_fingerprints(source, target, key, F.col(key))
+    suspects = stage(prints.where(f"status != '{OK}'").select(key))
+    source, target = (
+        lookup(side, suspects, key, "inner", spread_by=source.columns) for side in (source, target)
+    )
     values = [column for column in source.columns if column != key]
     row = f"struct({', '.join(values)})"
     # Copies collapse before the shuffle, so a row that was loaded many times costs nothing.
@@ -91,6 +100,9 @@ def compare_fingerprints(source: DataFrame, target: DataFrame, name: str, by: Co
     )
 
 
-def compare_id_ranges(source: DataFrame, target: DataFrame, key: str, width: int = 100) -> DataFrame:
+def compare_id_ranges(
+    source: DataFrame, target: DataFrame, key: str, width: int = 100
+) -> DataFrame:
     """Fingerprints per range of `width` ids, which narrow down where two copies differ."""
-    return compare_fingerprints(source, target, "range_start", F.expr(f"{key} - pmod({key}, {width})"))
+    start = F.expr(f"{key} - pmod({key}, {width})")
+    return compare_fingerprints(source, target, "range_start", start)

@@ -4,7 +4,8 @@ WITH amounts AS (
            (unit_price * quantity * discount)::DECIMAL(30, 8) AS rebate
     FROM (SELECT 'source' AS side, * FROM order_details
           UNION ALL
-          SELECT 'target', line.* FROM warehouse_details line JOIN warehouse_orders USING (order_id))
+          SELECT 'target', line.*
+          FROM warehouse_details line JOIN warehouse_orders USING (order_id))
 ), totals AS (
     SELECT side,
            unnest(['Gross Revenue', 'Discount', 'Net Revenue', 'Orders', 'Quantity']) AS metric,

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import exact
+from ordermill.functions.amounts import exact_sum
 from ordermill.functions.dates import order_month
 from ordermill.operators.grouping import stack, union_all
 from ordermill.plans.views import load_order_lines
@@ -40,7 +40,7 @@ _VIEW_AMOUNTS = {"gross": "gross_revenue", "discount": "discount_amount", "net":
 
 
 def _per_order(lines: DataFrame, amounts: dict[str, str]) -> DataFrame:
-    sums = [F.expr(f"sum({exact(amount)}) AS {name}") for name, amount in amounts.items()]
+    sums = [F.expr(f"{exact_sum(amount)} AS {name}") for name, amount in amounts.items()]
     counts = [F.expr("1L AS orders"), F.expr("sum(quantity) AS quantity")]
     return lines.groupBy("order_id").agg(*sums, *counts)
 
@@ -92,7 +92,7 @@ def reconcile_metrics(
     tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """One row per control total, 'OK' if the sides differ by strictly less than `tolerance`."""
-    pairs = ", ".join(f"'{title}', CAST({name} AS DECIMAL(37, 8))" for name, title in METRICS.items())
+    pairs = ", ".join(f"'{title}', {name}::decimal(37, 8)" for name, title in METRICS.items())
     source, target = (
         totals.selectExpr(*by, f"stack({len(METRICS)}, {pairs}) AS (metric, value)")
         for totals in (source_totals, target_totals)
@@ -121,15 +121,13 @@ def reconcile_verdict(row_counts: DataFrame, metrics: DataFrame) -> DataFrame:
 def verify_migration(source: Tables, target: Warehouse) -> DataFrame:
     """Check a warehouse against its source by row counts and control totals, changing neither.
 
-    The target is read the way its users read it: through the catalog, and its totals through the
-    published view.
+    The target's totals are taken the way its users see them: through the published view.
     """
-    stored = {spec.name: target.spark.table(target.qualified(spec.name)) for spec in SOURCE_TABLES}
     metrics = reconcile_metrics(
         source_control_totals(source["order_details"]),
         target_control_totals(load_order_lines(target)),
     )
-    return reconcile_verdict(reconcile_row_counts(source, stored), metrics)
+    return reconcile_verdict(reconcile_row_counts(source, target), metrics)
 
 
 def verification_summary(checks: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ Each report takes filtered order lines, or subtotals of them that keep the colum
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.functions.measures import NET_REVENUE, ORDERS, PERFORMANCE, REVENUE_PER_ORDER
 from ordermill.operators.grouping import hierarchy_rollup, summarize, with_total

@@ -49,7 +49,8 @@ def cascading_options(lines: DataFrame) -> DataFrame:
         f"'{name}', {SELECTION_COLUMNS[parent]}, {SELECTION_COLUMNS[name]}"
         for name, parent in PARENT_FILTERS.items()
     )
-    found = lines.selectExpr(f"stack({len(PARENT_FILTERS)}, {pairs}) AS (filter_name, parent, value)")
+    stacked = f"stack({len(PARENT_FILTERS)}, {pairs}) AS (filter_name, parent, value)"
+    found = lines.selectExpr(stacked)
     choices = named(found, ["parent", "value"]).distinct()
     numbered = with_position(choices, ["value"], within=["filter_name", "parent"])
     return numbered.select("filter_name", "parent", "value", "position")

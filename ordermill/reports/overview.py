@@ -3,7 +3,7 @@
 Each report takes filtered order lines, or subtotals of them that keep the columns it groups by.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
@@ -35,6 +35,10 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
     return summarize(sales, [], HEADLINE)
 
 
+def _card_label(value: Column, pattern: str | None) -> Column:
+    return formatted(value, pattern) if pattern else compact_label(value)
+
+
 def kpi_cards(sales: DataFrame) -> DataFrame:
     """The headline figures as six rows, each with its title and display label."""
     cards = [
@@ -42,9 +46,7 @@ def kpi_cards(sales: DataFrame) -> DataFrame:
             F.lit(position).alias("position"),
             F.lit(title).alias("metric"),
             F.expr(f"double({measure}) AS value"),
-            (formatted(F.col(measure), pattern) if pattern else compact_label(F.col(measure))).alias(
-                "label"
-            ),
+            _card_label(F.col(measure), pattern).alias("label"),
         )
         for position, (measure, title, pattern) in enumerate(CARDS, start=1)
     ]

@@ -4,15 +4,18 @@ A page reads the filtered lines once, into subtotals from which all of its repor
 So the reports agree with each other even while the warehouse is being reloaded.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.grouping import stack, subtotals
 from ordermill.operators.ranking import with_position
+from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
-from ordermill.plans.views import load_order_lines, load_product_catalog
+from ordermill.plans.views import load_product_catalog, require_views
 from ordermill.reports import employees, overview, products
 from ordermill.sources.shared import materialize
 from ordermill.sources.warehouse import Warehouse
@@ -35,15 +38,29 @@ _LABELS = (
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The pages over unfiltered order lines and the product catalog, from views or a snapshot."""
+    """The three pages. `lines_with` gives the order lines with at least the named attributes."""
 
-    lines: DataFrame
+    lines_with: Callable[[list[str]], DataFrame]
     catalog: DataFrame
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "Dashboard":
-        """Read the published views. Raises NotPublishedError if either is missing."""
-        return cls(load_order_lines(warehouse), load_product_catalog(warehouse))
+        """Show a warehouse. Raises NotPublishedError unless a load has published its views.
+
+        Spark runs all six joins of the order-line view even if a page needs three. So a page gets
+        the same rows from the tables behind the view, joined only as far as it looks.
+        """
+        require_views(warehouse)
+        return cls(partial(star.order_lines, warehouse), load_product_catalog(warehouse))
+
+    @classmethod
+    def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":
+        """Show order lines that are joined already, such as a snapshot."""
+        return cls(lambda attributes: lines, catalog)
+
+    def _selected(self, filters: Filters, *attributes: str) -> DataFrame:
+        needed = list(dict.fromkeys([*attributes, *filters.selections]))
+        return apply_filters(self.lines_with(needed), filters)
 
     def page(self, name: str, filters: Filters = Filters()) -> Page:
         """The page `name`, which is one of `PAGES`."""
@@ -53,7 +70,7 @@ class Dashboard:
 
     def overview(self, filters: Filters = Filters()) -> Page:
         """Headline figures, revenue by country, the monthly trend and shipping speed."""
-        lines = apply_filters(self.lines, filters)
+        lines = self._selected(filters, "customer_country", "shipping_company")
         by_month = lines.withColumn("order_date", F.trunc("order_date", "month"))
         sales = materialize(
             subtotals(by_month, ["customer_country", "order_date", "shipping_company"])
@@ -67,7 +84,7 @@ class Dashboard:
 
     def category_product(self, filters: Filters = Filters()) -> Page:
         """Best and worst products, category performance, and stock, which no filter affects."""
-        lines = apply_filters(self.lines, filters)
+        lines = self._selected(filters, "product_name", "category_name")
         sales = materialize(subtotals(lines, ["product_name"], ["category_name"]))
         return {
             **_by_side(products.top_bottom_products(sales)),
@@ -77,7 +94,7 @@ class Dashboard:
 
     def employees(self, filters: Filters = Filters()) -> Page:
         """Employee rankings, performance by title, the revenue waterfall and revenue per order."""
-        lines = apply_filters(self.lines, filters)
+        lines = self._selected(filters, "employee_title", "employee_name")
         sales = materialize(subtotals(lines, ["employee_title", "employee_name"]))
         return {
             **_by_side(employees.top_bottom_employees(sales)),

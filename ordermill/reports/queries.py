@@ -1,6 +1,6 @@
 """The dashboard's reports, run straight on a folder of source tables."""
 
-import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,7 @@ from ordermill.sources.shared import scratch_folder
 from ordermill.sources.warehouse import Warehouse
 
 # The standing selections of the scheduled reports.
-REVIEW_PERIOD = Filters(start_date=datetime.date(1996, 10, 11), end_date=datetime.date(1997, 12, 27))
+REPORTING_PERIOD = Filters(start_date=date(1996, 10, 11), end_date=date(1997, 12, 27))
 HOME_MARKET = Filters(country="Veldoria")
 LEAD_CATEGORY = Filters(category="Hot Drinks")
 LEAD_PRODUCT_AT_HOME = Filters(
@@ -24,8 +24,8 @@ LEAD_PRODUCT_AT_HOME = Filters(
     product="Orvane Amber Tea",
     country=HOME_MARKET.country,
     employee="Ilvane",
-    start_date=REVIEW_PERIOD.start_date,
-    end_date=REVIEW_PERIOD.end_date,
+    start_date=REPORTING_PERIOD.start_date,
+    end_date=REPORTING_PERIOD.end_date,
 )
 
 
@@ -37,8 +37,8 @@ def _lines(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
     return star.line_sales(ParquetSource(spark, folder), *attributes)
 
 
-def _unfiltered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return star.order_lines(ParquetSource(spark, folder), list(SELECTION_COLUMNS.values()))
+def _names(spark: SparkSession, folder: str) -> DataFrame:
+    return star.names_in_use(ParquetSource(spark, folder), *SELECTION_COLUMNS.values())
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,9 @@ def _dashboard(spark: SparkSession, folder: str) -> Dashboard:
     return Dashboard.open(publish_in_place(ParquetSource(spark, folder)))
 
 
-def overview_page(spark: SparkSession, folder: str, filters: Filters = REVIEW_PERIOD) -> DataFrame:
+def overview_page(
+    spark: SparkSession, folder: str, filters: Filters = REPORTING_PERIOD
+) -> DataFrame:
     """The overview page: headline figures, revenue by country, monthly trend and shipping speed."""
     return flatten(_dashboard(spark, folder).overview(filters))
 
@@ -83,12 +85,12 @@ def filtered_order_lines(
 
 def sidebar_filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The choices of each dashboard filter, and the default date range."""
-    return options.sidebar_options(_unfiltered_lines(spark, folder))
+    return options.sidebar_options(_names(spark, folder))
 
 
 def cascading_filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """Products by category, cities by country and employees by title, as filter choices."""
-    return options.cascading_options(_unfiltered_lines(spark, folder))
+    return options.cascading_options(_names(spark, folder))
 
 
 def product_options(spark: SparkSession, folder: str, chosen: Filters = LEAD_CATEGORY) -> DataFrame:
@@ -99,8 +101,9 @@ def product_options(spark: SparkSession, folder: str, chosen: Filters = LEAD_CAT
 
 def kpis_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The six headline figures of every saved filter state."""
-    saved = ParquetSource(spark, folder)["report_filters"]
-    return selections.kpis_per_saved_filter(_unfiltered_lines(spark, folder), saved)
+    source = ParquetSource(spark, folder)
+    lines = star.order_lines(source, list(SELECTION_COLUMNS.values()))
+    return selections.kpis_per_saved_filter(lines, source["report_filters"])
 
 
 def filter_cube(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.load.snapshot import read_snapshot, store_snapshot
 from ordermill.operators.grouping import stack
 from ordermill.plans.filters import Filters
+from ordermill.plans.views import load_order_lines, load_product_catalog
 from ordermill.reports.options import cascading_options, sidebar_options
 from ordermill.reports.pages import PAGES, Dashboard
 from ordermill.session import run_concurrently
@@ -52,11 +53,12 @@ def refresh_dashboard(
     `<page>_<report>` for each report, and the filters' choices. Reports replace those of an earlier
     refresh only once all of them are written.
     """
-    spark, views = warehouse.spark, Dashboard.open(warehouse)
+    spark = warehouse.spark
+    lines, catalog = load_order_lines(warehouse), load_product_catalog(warehouse)
     output = Warehouse(spark, output_folder, f"{warehouse.namespace}_dashboard")
-    lines = store_snapshot(views.lines, output)
-    catalog = output.replace("product_catalog_snapshot", views.catalog)
-    dashboard = Dashboard(read_snapshot(output, filters), catalog)
+    lines = store_snapshot(lines, output)
+    catalog = output.replace("product_catalog_snapshot", catalog)
+    dashboard = Dashboard.over(read_snapshot(output, filters), catalog)
 
     def write_part(part: str) -> dict[str, Release]:
         if part in _CHOICES:

@@ -102,7 +102,9 @@ def _shape(columns: Sequence[str]) -> str:
 
 def _offer_keys(rows: DataFrame, columns: Sequence[str], shapes: Iterable[int]) -> DataFrame:
     """Repeat each row for the shapes that it has all names for, with those names as `selection`."""
-    fields = (f"IF(shape & {1 << bit} > 0, {name}, NULL) AS {name}" for bit, name in enumerate(columns))
+    fields = (
+        f"IF(shape & {1 << bit} > 0, {name}, NULL) AS {name}" for bit, name in enumerate(columns)
+    )
     return (
         rows.withColumn("shape", F.explode(F.lit(sorted(shapes)).cast("array<int>")))
         .where(f"shape & {_shape(columns)} = shape")

@@ -49,6 +49,7 @@ class Warehouse:
         self.spark, self.namespace = spark, namespace
         self.folder = Folder(spark, location)
         self._journals: dict[str, Journal] = {}
+        self._attached: dict[str, DataFrame] = {}
         self._written: dict[str, set[str]] = defaultdict(set)
         url = _literal(self.folder.url)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {url}")
@@ -79,6 +80,8 @@ class Warehouse:
         return self._journal(name).latest is not None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._attached:
+            return self._attached[name]
         return self.read(self.release(name))
 
     def release(self, name: str) -> Release:
@@ -121,6 +124,7 @@ class Warehouse:
         previous = self.release(name) if name in self else None
         release = replace(release, properties={**release.properties, **properties})
         self._journal(name).append(asdict(release))
+        self._attached.pop(name, None)
         self._register(name, release, previous)
 
     def declare(self, name: str, ddl: str, partition_by: str | None = None, **properties) -> None:
@@ -149,8 +153,9 @@ class Warehouse:
         self.publish(name, release, **properties)
 
     def attach(self, spec: TableSpec, path: str) -> None:
-        """Let views and SQL read Parquet files that lie elsewhere as a table of this namespace."""
+        """For this session, make Parquet files that lie elsewhere a table of the namespace."""
         self._create_table(spec.name, spec.ddl, Folder(self.spark, path).url)
+        self._attached[spec.name] = self.spark.table(self.qualified(spec.name))
 
     def superseded(self) -> list[str]:
         """Folders of earlier or unfinished writes that no table uses any more.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import LINE_AMOUNTS, exact
+from ordermill.functions.amounts import LINE_AMOUNTS, exact_sum
 from ordermill.schemas import Tables
 from ordermill.streaming.running_report import MONEY, RunningReport
 
@@ -16,7 +16,8 @@ class ControlTotals(RunningReport):
     name = "control_totals"
 
     def prepare(self) -> None:
-        columns = [f"{name} bigint" for name in _COUNTS] + [f"{name} {MONEY}" for name in LINE_AMOUNTS]
+        columns = [f"{name} bigint" for name in _COUNTS]
+        columns += [f"{name} {MONEY}" for name in LINE_AMOUNTS]
         self.warehouse.declare(self.name, ", ".join(columns))
         self.orders.declare("order_id bigint")
 
@@ -27,7 +28,7 @@ class ControlTotals(RunningReport):
         arrived = batch.groupBy("order_id").agg(
             F.expr("count(*) AS line_count"),
             F.expr("sum(quantity) AS quantity"),
-            *(F.expr(f"sum({exact(sql)}) AS {name}") for name, sql in LINE_AMOUNTS.items()),
+            *(F.expr(f"{exact_sum(sql)} AS {name}") for name, sql in LINE_AMOUNTS.items()),
         )
         return (
             arrived.join(stored.withColumn("seen", F.lit(True)), "order_id", "left")

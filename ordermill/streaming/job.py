@@ -72,8 +72,8 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
 
         self.prepare()
-        writer = self.events(streams).writeStream.foreachBatch(process)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.events(streams).writeStream.foreachBatch(process).trigger(**trigger)
         return writer.start(checkpointLocation=f"{self.warehouse.folder.url}/streams/{self.name}")
 
     def catch_up(self, streams: Tables) -> DataFrame:

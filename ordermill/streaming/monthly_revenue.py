@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import GROSS_REVENUE, exact
+from ordermill.functions.amounts import GROSS_REVENUE, exact_sum
 from ordermill.functions.dates import month_label
 from ordermill.operators.grouping import union_all
 from ordermill.schemas import Tables
@@ -25,33 +25,31 @@ class MonthlyOrdersRevenue(RunningReport):
         self.orders.declare(f"order_id bigint, order_date date, has_lines boolean, waiting {MONEY}")
 
     def events(self, streams: Tables) -> DataFrame:
-        headers = streams["order_headers"].selectExpr("order_id", "order_date", "false AS has_lines")
-        lines = streams["order_details"].selectExpr(
-            "order_id", "true AS has_lines", f"{exact(GROSS_REVENUE)} AS waiting"
-        )
-        return union_all([headers, lines])
+        headers = streams["order_headers"].selectExpr("order_id", "order_date", "false AS is_line")
+        return union_all([headers, streams["order_details"].selectExpr("*", "true AS is_line")])
 
     def advance(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        earlier = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-        earlier = earlier.selectExpr("*", "has_lines AND order_date IS NOT NULL AS counted")
-        orders = (
-            union_all([earlier, batch])
-            .groupBy("order_id")
-            .agg(
-                F.expr("max(order_date) AS order_date"),
-                F.expr("bool_or(has_lines) AS has_lines"),
-                F.expr("IF(bool_or(counted), 0L, 1L) AS orders"),
-                F.expr("coalesce(sum(waiting), 0) AS gross_revenue"),
-            )
+        arrived = batch.groupBy("order_id").agg(
+            F.expr("max(order_date) AS new_date"),
+            F.expr("bool_or(is_line) AS new_lines"),
+            F.expr(f"{exact_sum(GROSS_REVENUE)} AS new_revenue"),
+        )
+        orders = arrived.join(stored, "order_id", "left").selectExpr(
+            "order_id",
+            "IF(has_lines AND order_date IS NOT NULL, 0L, 1L) AS orders",
+            "coalesce(waiting, 0) + coalesce(new_revenue, 0) AS gross_revenue",
+            "coalesce(order_date, new_date) AS order_date",
+            "new_lines OR has_lines IS TRUE AS has_lines",
         )
         delta = F.struct(month_label("order_date").alias("month"), "orders", "gross_revenue")
         return orders.select(
             "order_id",
             "order_date",
             "has_lines",
-            F.expr("IF(order_date IS NULL, gross_revenue, NULL) AS waiting"),
+            F.expr(f"IF(order_date IS NULL, gross_revenue::{MONEY}, NULL) AS waiting"),
             F.when(F.expr("has_lines AND order_date IS NOT NULL"), F.array(delta)).alias("deltas"),
         )
 
     def result(self) -> DataFrame:
-        return self.warehouse[self.name].withColumn("gross_revenue", F.expr("double(gross_revenue)"))
+        months = self.warehouse[self.name]
+        return months.withColumn("gross_revenue", F.expr("double(gross_revenue)"))

@@ -41,7 +41,8 @@ class OrderFacts(StreamJob):
         ordered = batch.select("order_id").distinct()
         headers = self.at_rest["order_headers"].join(ordered, "order_id", "left_semi")
         tables = ChainMap({"order_details": batch, "order_headers": headers}, self.at_rest)
-        facts = star.order_lines(tables, _NAMES).selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")
+        lines = star.order_lines(tables, _NAMES)
+        facts = lines.selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")
         self.warehouse.replace_partitions(self.name, facts, [str(batch_id)], batch_id=batch_id)
 
     def result(self) -> DataFrame:

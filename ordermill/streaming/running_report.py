@@ -10,7 +10,7 @@ from ordermill.sources.shared import materialize
 from ordermill.streaming.job import StreamJob
 
 # Money is kept as a decimal, so that batch borders can't change even its last digit.
-MONEY = "decimal(38, 8)"
+MONEY = "decimal(32, 8)"
 
 
 class RunningReport(StreamJob):

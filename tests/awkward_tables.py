@@ -28,7 +28,7 @@ _IDS = {
     "product_id": [*range(1, 25), 2**40],
     "order_id": [7, 0, -1, -100, -101, 2**62, *range(100, 1000, 6)],
 }
-_POINTS_TO = {**{name: name for name in _IDS}, "ship_via": "shipper_id", "reports_to": "employee_id"}
+_POINTS_TO = {name: name for name in _IDS} | {"ship_via": "shipper_id", "reports_to": "employee_id"}
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -51,6 +51,12 @@ def test_export_to_text_and_migrate_back(spark, run, shop, tmp_path):
     assert "order_details" in run("migrate", "--text", "--source", tmp_path)
 
 
+def test_a_new_session_finds_the_views_of_a_migrated_warehouse(run, warehouse, shop_folder):
+    run("migrate", "--source", shop_folder)
+    elsewhere = ["--warehouse", warehouse.folder.url, "--namespace", "never_seen_before"]
+    assert main(["sql", "TABLE order_lines", *elsewhere]) == 0
+
+
 def test_a_query_writes_its_whole_result(spark, shop_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "revenue_by_country", shop_folder, "--output", output]) == 0

@@ -119,13 +119,14 @@ def test_a_date_range_opens_only_its_months(shop, warehouse):
 
 
 def test_a_merge_rewrites_only_the_ranges_that_differ(spark, shop, warehouse):
-    stale = [HEADERS[0], HEADERS[1] | {"freight": 1.0}, HEADERS[2], HEADERS[2], HEADERS[4], order(8)]
+    stale = [HEADERS[0], HEADERS[1] | {"freight": 1.0}, *HEADERS[2:3] * 2, HEADERS[4], order(8)]
     stored = OrderTable(warehouse, "orders", ids_per_range=2)
     stored.create(table(spark, "order_headers", stale))
     untouched = _files(stored.read(), "0")
 
     merged = merge_orders(shop["order_headers"], OrderTable(warehouse, "orders"))
-    actions = {1: "unchanged", 2: "updated", 3: "updated", 4: "inserted", 5: "unchanged", 8: "deleted"}
+    actions = {2: "updated", 3: "updated", 4: "inserted", 8: "deleted"}
+    actions |= {1: "unchanged", 5: "unchanged"}
     assert {row.order_id: row.action for row in merged.collect()} == actions
     assert rows(stored.read()) == rows(shop["order_headers"])
     assert _files(stored.read(), "0") == untouched != set()
@@ -133,7 +134,7 @@ def test_a_merge_rewrites_only_the_ranges_that_differ(spark, shop, warehouse):
     assert {row.action for row in again.collect()} == {"unchanged"}
 
 
-NEWER = [change(5, "U", order(1, None)), change(6, "D", order(2, "X")), change(8, "I", order(3, "N"))]
+NEWER = [change(5, "U", order(1)), change(6, "D", order(2, "X")), change(8, "I", order(3, "N"))]
 OLDER = [change(1, "U", order(1, "X")), change(2, "U", order(2, "X")), change(7, "D", order(3))]
 OLDER += [change(3, "U", order(70, "U")), change(4, "D", order(71))]
 CAUGHT_UP = [(1, None, 5), (3, "N", 8), (4, "ZZ", None), (5, "A", None), (70, "U", 3)]
@@ -178,7 +179,8 @@ def test_validation_stores_each_line_once_and_a_rerun_replaces_both_tables(spark
         (1, 10, 1.0, 1, -0.1): "bad_discount",
     }
     for rejected in (faulty, {}):
-        source = ChainMap({"order_details": table(spark, "order_details", [*good, *rejected])}, shop)
+        lines = table(spark, "order_details", [*good, *rejected])
+        source = ChainMap({"order_details": lines}, shop)
         validation.load_validated_lines(source, warehouse)
         assert_rows(warehouse.sql(f"TABLE {validation.ACCEPTED_TABLE}"), good)
         quarantine = warehouse.sql(f"TABLE {validation.QUARANTINE_TABLE}")

@@ -65,10 +65,15 @@ def test_forecast_extends_a_trend_and_ignores_later_lines(spark):
     rising = [("rising", day(f"2023-{month:02d}-15"), 10.0 * month) for month in range(1, 13)]
     odd = [("returns", day("2023-05-01"), -5.0), ("unpriced", day("2023-05-01"), None)]
     later = [("rising", day("2024-01-01"), 9e9), ("new", day("2024-01-02"), 1.0)]
-    lines = frame(spark, "category_name string, order_date date, gross_revenue double", rising + odd + later)
+    ddl = "category_name string, order_date date, gross_revenue double"
+    lines = frame(spark, ddl, rising + odd + later)
     assert_rows(
         forecast_category_revenue(lines, day("2024-01-01"), months=1),
-        [("rising", "2024-01", 9e9, 130), ("returns", "2024-01", 0, 0), ("unpriced", "2024-01", 0, 0)],
+        [
+            ("rising", "2024-01", 9e9, 130),
+            ("returns", "2024-01", 0, 0),
+            ("unpriced", "2024-01", 0, 0),
+        ],
     )
 
 
@@ -89,7 +94,7 @@ def test_segments_are_compact(spark, source):
     assert ((points - means[segments]) ** 2).sum() <= 0.45 * (points**2).sum()
 
 
-@pytest.mark.parametrize("revenues, segments", [([5.0] * 3, [0, 0, 0]), ([-1.0, 9.0, 0.0], [0, 1, 0])])
+@pytest.mark.parametrize("revenues, segments", [([5] * 3, [0, 0, 0]), ([-1, 9, 0], [0, 1, 0])])
 def test_fewer_distinct_customers_than_segments(spark, revenues, segments):
     ddl = "customer_id string, recency_days int, orders bigint, net_revenue double"
     activity = frame(spark, ddl, [(name, 3, 1, revenue) for name, revenue in zip("abc", revenues)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.analysis.baskets import products_ordered_together
 from ordermill.operators.hierarchy import resolve_hierarchy
-from ordermill.operators.joins import hot_keys, lookup
+from ordermill.operators.joins import find_hot_keys, lookup
 from ordermill.operators.ranking import number_rows
 from tests.support import NO_BROADCAST, assert_rows, frame, rows, settings, table
 
@@ -24,8 +24,9 @@ def skewed(spark):
 
 
 def test_hot_keys_include_null(skewed):
-    assert hot_keys(skewed, "key") == [1, None]
-    assert hot_keys(skewed, "id") == []
+    salted = skewed.where(f"{find_hot_keys(skewed, 'key').salt(['id'])} > 0")
+    assert rows(salted.select("key").distinct()) == [(None,), (1,)]
+    assert not find_hot_keys(skewed, "id")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -100,7 +101,7 @@ HIERARCHIES = {
 @pytest.mark.parametrize("shape", HIERARCHIES)
 def test_hierarchies_equal_walking_each_chain(spark, shape):
     parents = HIERARCHIES[shape]
-    nodes = frame(spark, "id bigint, parent bigint, size bigint", [(*e, 1) for e in parents.items()])
+    nodes = frame(spark, "id bigint, parent bigint", parents.items()).selectExpr("*", "1L AS size")
     assert_rows(resolve_hierarchy(nodes, ["size"]), _walked(parents))
 
 
@@ -111,7 +112,9 @@ def test_pairs_equal_brute_force_whatever_counts_as_a_bulk_order(spark, min_orde
     baskets = {order: rng.sample(range(40), size) for order, size in enumerate(sizes)}
     lines = [(order, product) for order, basket in baskets.items() for product in basket]
     alone = Counter(product for _, product in lines)
-    both = Counter(p for basket in baskets.values() for p in itertools.combinations(sorted(basket), 2))
+    both = Counter(
+        pair for basket in baskets.values() for pair in itertools.combinations(sorted(basket), 2)
+    )
     expected = [
         (a, b, count, alone[a], alone[b], count * len(baskets) / (alone[a] * alone[b]))
         for (a, b), count in both.items()

@@ -5,7 +5,13 @@ import pytest
 from ordermill.cli import QUERIES
 from ordermill.plain_sql import has_plain_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import NO_BROADCAST, assert_matches_plain_sql, data_folder, settings, write_folder
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_plain_sql,
+    data_folder,
+    settings,
+    write_folder,
+)
 
 EXACT = [name for name, query in QUERIES.items() if has_plain_sql(query)]
 # These list columns and links even if they hold no rows, which their own tests cover.

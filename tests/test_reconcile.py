@@ -87,7 +87,8 @@ def test_profiles_count_code_points_and_cover_an_empty_side(spark):
 def test_audits_of_empty_tables_keep_all_their_rows(spark, empty_folder):
     profiles = queries.reconcile_column_profiles(spark, empty_folder).collect()
     assert [profile.status for profile in profiles] == ["OK"] * 19
-    assert [link[3:] for link in rows(queries.reference_audit(spark, empty_folder))] == [(0,) * 5] * 8
+    links = rows(queries.reference_audit(spark, empty_folder))
+    assert [link[3:] for link in links] == [(0,) * 5] * 8
 
 
 def _ranges_compared_row_by_row(source: str, target: str) -> str:

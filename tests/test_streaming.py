@@ -94,7 +94,8 @@ def test_an_old_change_neither_overwrites_nor_revives(stream):
     stream.run(OrderStates, order_changes=[*newer, *newer, change(3, "D", order(3))])
     with pytest.raises(StreamingQueryException):
         stream.run(_stops_after_applying(OrderStates), order_changes=older)
-    states = stream.run(OrderStates, order_changes=[*newer, *older, change(9, "I", order(3, "back"))])
+    inserted_again = change(9, "I", order(3, "back"))
+    states = stream.run(OrderStates, order_changes=[*newer, *older, inserted_again])
     assert_rows(
         states.select("order_id", "customer_id", "last_change_id", "is_deleted", "change_count"),
         [(1, "new", 5, False, 2), (2, None, 6, True, 2), (3, "back", 9, False, 2)],
