@@ -34,7 +34,7 @@ def discount_performance(lines: DataFrame) -> DataFrame:
 def revenue_concentration(lines: DataFrame) -> DataFrame:
     """All product names by falling net revenue, with the running revenue and its share of all."""
     revenue = summarize(lines, ["product_name"], [NET_REVENUE])
-    order = [by_amount("net_revenue").desc(), "product_name"]
+    order = [by_amount("net_revenue", decimals=6).desc(), "product_name"]
     ranked = number_rows(revenue, order, accumulate="net_revenue")
     (overall,) = ranked.selectExpr("coalesce(sum(net_revenue), 0)").first()
     running = F.expr("sum_before + net_revenue")

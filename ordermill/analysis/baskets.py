@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.grouping import named, union_all
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, shuffle_partitions
 from ordermill.operators.ranking import top_k
 from ordermill.sources.shared import stage
 
@@ -93,8 +93,10 @@ def _pairs_between(blocks: DataFrame) -> DataFrame:
     partners = blocks.where("block > 0").selectExpr(
         "order_id", "explode(sequence(0, block - 1)) AS block", "products AS others"
     )
+    # These rows are few but each is much work, so they must be neither broadcast nor coalesced.
+    spread = partners.repartition(shuffle_partitions(blocks), "order_id", "block").hint("merge")
     return (
-        blocks.join(partners, ["order_id", "block"])
+        blocks.join(spread, ["order_id", "block"])
         .selectExpr("explode(products) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS product_a", "greatest(one, other) AS product_b")

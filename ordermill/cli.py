@@ -90,6 +90,11 @@ class Commands:
         merged = incremental.merge_orders(self._source()["order_headers"], table)
         self._show(merged.groupBy("action").count().orderBy("action"))
 
+    def repair_lines(self) -> None:
+        """Replace the warehouse's lines of the orders in which they differ from the source's."""
+        table = OrderTable(self._warehouse(), "order_details")
+        self._show(incremental.repair_lines(self._source()["order_details"], table))
+
     def apply_changes(self) -> None:
         """Catch the warehouse's orders up with the source's change log."""
         table = OrderTable(self._warehouse(), "order_headers")
@@ -228,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.migrate, source).add_argument("--resume", action="store_true")
     command(Commands.verify, source)
     command(Commands.merge_orders, source)
+    command(Commands.repair_lines, source)
     command(Commands.apply_changes, source)
     command(Commands.validate_lines, source)
     command(Commands.export, jdbc).add_argument("target", help="a JDBC URL or a folder")

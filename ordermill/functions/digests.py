@@ -11,16 +11,21 @@ _SEEDS = (1, 2)
 _PIECE_BITS = 21
 
 
+def row_hash(columns: Sequence[str], seed: int = 0) -> str:
+    """SQL for a 64-bit hash of a row."""
+    # Spark's hash skips nulls, so a flag ties each null to its column.
+    fields = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
+    return f"xxhash64({seed}, {fields})"
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate a group into 32 hex digits that depend on which rows it holds, and how often.
 
     Row hashes are added, not XORed, so row order doesn't matter while a repeated row does. This
     detects accidental damage; it is no defence against someone who crafts a collision.
     """
-    # Spark's hash skips nulls, so a flag ties each null to its column.
-    fields = ", ".join(f"`{column}` IS NULL, `{column}`" for column in columns)
     sums = ", ".join(
-        f"sum(shiftright(xxhash64({seed}, {fields}), {shift}) & {2**_PIECE_BITS - 1})"
+        f"sum(shiftright({row_hash(columns, seed)}, {shift}) & {2**_PIECE_BITS - 1})"
         for seed in _SEEDS
         for shift in range(0, 64 - _PIECE_BITS, _PIECE_BITS)
     )

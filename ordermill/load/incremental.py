@@ -1,12 +1,14 @@
-"""Bring a stored orders table up to date without reloading it."""
+"""Bring stored orders and their lines up to date without reloading them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import latest_changes, newer_than
-from ordermill.reconcile.rows import compare_by_key
+from ordermill.operators.joins import lookup
+from ordermill.reconcile.rows import compare_by_key, compare_fingerprints
+from ordermill.reconcile.status import OK
 from ordermill.sources.keyed import KEY, OrderTable
-from ordermill.sources.shared import materialize
+from ordermill.sources.shared import materialize, stage
 
 
 def merge_orders(source: DataFrame, table: OrderTable) -> DataFrame:
@@ -15,7 +17,7 @@ def merge_orders(source: DataFrame, table: OrderTable) -> DataFrame:
     Returns the merged table with each order's `action` ('inserted', 'updated' or 'unchanged'), and
     the ids of the 'deleted' orders. Collapsing repeated rows to one counts as an update.
     """
-    differences = materialize(
+    differences = stage(
         compare_by_key(source, table.read(), KEY).selectExpr(
             KEY, "decode(status, 'missing', 'inserted', 'extra', 'deleted', 'updated') AS action"
         )
@@ -26,6 +28,23 @@ def merge_orders(source: DataFrame, table: OrderTable) -> DataFrame:
     return merged.withColumn("action", F.expr("coalesce(action, 'unchanged')"))
 
 
+def repair_lines(source: DataFrame, table: OrderTable) -> DataFrame:
+    """Make a table of order lines hold exactly the source's, rewriting only id ranges that differ.
+
+    Lines have no key, so an order whose lines differ in any way gets all of them anew. Returns
+    those orders, with their numbers of stored lines before and after.
+    """
+    compared = compare_fingerprints(source, table.read(), KEY, F.col(KEY))
+    damaged = stage(
+        compared.where(f"status != '{OK}'").selectExpr(KEY, "target_rows AS lines_before")
+    )
+    touched = table.around(damaged)
+    incoming = lookup(source, damaged.select(KEY), KEY, "inner", spread_by=source.columns)
+    touched.upsert(incoming, replacing=damaged)
+    stored = touched.read().groupBy(KEY).agg(F.count("*").alias("lines_after"))
+    return damaged.join(stored, KEY, "left").fillna(0)
+
+
 def apply_changes(changes: DataFrame, table: OrderTable) -> DataFrame:
     """Apply a change log, or any part of one, and return the table with `last_change_id`.
 
@@ -33,7 +52,7 @@ def apply_changes(changes: DataFrame, table: OrderTable) -> DataFrame:
     a change that comes again or late, even in a later run, overwrites and revives nothing. That
     table is written last: after a stop in between, a rerun applies the same changes once more.
     """
-    companion = OrderTable(table.warehouse, f"{table.name}_applied_changes")
+    companion = OrderTable(table.warehouse, f"{table.name}_applied_changes", one_row_per_order=True)
     # A full reload clears the flag, and what was applied before it no longer counts.
     is_tracked = table.warehouse.properties(table.name).get("tracks_changes", False)
     companion.declare(f"{KEY} bigint, last_change_id bigint", keep_existing=is_tracked)

@@ -99,10 +99,17 @@ def merge_order_headers(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_orders(_source(spark, folder)["order_headers"], table)
 
 
+def repair_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the warehouse's lines of just those orders in which they differ from the source's."""
+    table = OrderTable(Warehouse.scratch(spark, "repair"), "order_details")
+    table.create(_stale_copy(spark, folder)["order_details"])
+    return incremental.repair_lines(_source(spark, folder)["order_details"], table)
+
+
 def apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the loaded orders up with the source's change log."""
     source = ParquetSource(spark, folder)
-    table = OrderTable(Warehouse.scratch(spark, "catch_up"), "order_headers")
+    table = OrderTable(Warehouse.scratch(spark, "catch_up"), "orders", one_row_per_order=True)
     table.create(source["order_headers"])
     return incremental.apply_changes(source["order_changes"], table)
 

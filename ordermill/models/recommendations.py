@@ -46,29 +46,30 @@ def recommend_products(
         members = stage(_reassign(*_profiles(purchases, members, groups)))
     _, profiles, sizes = _profiles(purchases, members, groups)
 
-    (most_products,) = members.selectExpr("coalesce(max(products), 0)").first()
-    rankings = stage(_rankings(profiles, sizes).where(f"place <= {most_products + k}"))
-    # A customer who bought n products finds k new ones among the first n + k of their ranking.
-    wanted = members.selectExpr(
-        "*", f"explode(sequence(1, products + {k}, {_RUN})) AS start"
-    ).hint("rebalance").selectExpr(
-        "customer_id",
-        "taste",
-        f"explode(sequence(start, least(start + {_RUN - 1}, products + {k}))) AS place",
+    new = _candidates(members, profiles, sizes, k).join(
+        purchases, ["customer_id", "product_id"], "left_anti"
     )
-    slot = f"place * {groups} + taste AS slot"
-    candidates = lookup(
-        wanted.selectExpr("customer_id", slot),
-        rankings.selectExpr(slot, "product_id", "score"),
-        "slot",
-        "inner",
-        spread_by=["customer_id"],
-    )
-    new = candidates.join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_k(new, [F.desc("score"), "product_id"], k, ["customer_id"])
     return best.select("customer_id", "position", "product_id", "score")
 
 
+def _candidates(members: DataFrame, profiles: DataFrame, sizes: list[int], k: int) -> DataFrame:
+    """For a customer who bought n products, the first n + k of their group's ranking."""
+    (most_bought,) = members.selectExpr("coalesce(max(products), 0)").first()
+    longest = min(most_bought + k, profiles.count())
+    last = f"least(products + {k}, {longest})"
+    slot = f"place * {len(sizes)} + taste AS slot"
+    rankings = _rankings(profiles, sizes).where(f"place <= {longest}")
+    wanted = (
+        members.selectExpr("*", f"explode(sequence(1, {last}, {_RUN})) AS start")
+        .hint("rebalance")
+        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN - 1}, {last}))) AS place")
+        .selectExpr("customer_id", slot)
+    )
+    slots = stage(rankings.selectExpr(slot, "product_id", "score"))
+    return lookup(wanted, slots, "slot", spread_by=["customer_id"])
+
+
 def _profiles(
     purchases: DataFrame, members: DataFrame, groups: int
 ) -> tuple[DataFrame, DataFrame, list[int]]:

@@ -41,6 +41,11 @@ def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle starts out with in the session of `rows`."""
+    return _settings(rows).numShufflePartitions()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, from file sizes and the columns that are read."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -57,7 +62,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     The answer comes from a sample. It only decides how work is spread, never what a join returns,
     so it does no harm once it is out of date.
     """
-    keys, partitions = rows.select(key), _settings(rows).numShufflePartitions()
+    keys, partitions = rows.select(key), shuffle_partitions(rows)
     fraction = min(1.0, max(PROFILE_BYTES / max(estimated_bytes(keys), 1), 1e-6))
     counts = (
         keys.sample(fraction=fraction, seed=0)
@@ -73,8 +78,10 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
 
 
 def keys_to_salt(rows: DataFrame, parents: DataFrame, key: str) -> HotKeys:
-    """The hot keys of a join with `parents`: none if those are small enough to broadcast."""
-    return HotKeys(key) if fits_broadcast(parents) else find_hot_keys(rows, key)
+    """The hot keys of a join with `parents`: none if either side is too small for it to matter."""
+    if fits_broadcast(parents) or fits_broadcast(rows):
+        return HotKeys(key)
+    return find_hot_keys(rows, key)
 
 
 def lookup(

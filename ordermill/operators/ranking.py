@@ -13,9 +13,9 @@ Order = Sequence[Column | str]
 SINGLE_TASK_ROWS = 200_000
 
 
-def by_amount(column: str) -> Column:
+def by_amount(column: str, decimals: int = 9) -> Column:
     """A sort key for summed money, under which sums that differ only by summation error tie."""
-    return F.round(column, 6)
+    return F.round(column, decimals)
 
 
 def top_k(rows: DataFrame, order: Order, k: int, within: Sequence[str]) -> DataFrame:

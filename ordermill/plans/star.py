@@ -58,14 +58,10 @@ def order_lines(
     """Each line that has an order, dated or not, with `attributes`, amounts and days to ship."""
     details, headers = tables["order_details"], tables["order_headers"]
     headers = headers.selectExpr("order_id", *ORDER_COLUMNS)
-    lines = lookup(
-        join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, attributes),
-        join_dimensions(headers, tables, dimensions.ORDER_DIMENSIONS, attributes),
-        "order_id",
-        "inner",
-        spread_by=["product_id"],
-        hot=keys_to_salt(details, headers, "order_id"),
-    )
+    headers = join_dimensions(headers, tables, dimensions.ORDER_DIMENSIONS, attributes)
+    lines = join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, attributes)
+    hot = keys_to_salt(details, headers, "order_id")
+    lines = lookup(lines, headers, "order_id", "inner", spread_by=["product_id"], hot=hot)
     lines = lines.selectExpr(*ORDER_DETAILS.columns, *ORDER_COLUMNS, *attributes)
     return with_amounts(lines).selectExpr("*", f"{DAYS_TO_SHIP} AS days_to_ship")
 

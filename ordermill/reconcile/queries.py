@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.grouping import stack
 from ordermill.plans.views import publish_in_place
-from ordermill.reconcile import audits, profiles, rows, totals
+from ordermill.reconcile import audits, dashboards, profiles, rows, spellings, totals
+from ordermill.reports.pages import Dashboard
 from ordermill.schemas import SUPPLIERS, WAREHOUSE_COPIES
 from ordermill.sources.parquet import ParquetSource
 
@@ -58,6 +59,16 @@ def reconcile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return _for_each_copy(spark, folder, lambda *sides: rows.compare_id_ranges(*sides, "order_id"))
 
 
+def reconcile_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure of the dashboard, as the source gives it and as the warehouse does."""
+    return dashboards.compare_dashboards(*map(Dashboard.of_tables, _sides(spark, folder)))
+
+
+def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings that split a group of the reports, each beside the usual one."""
+    return spellings.find_name_variants(ParquetSource(spark, folder))
+
+
 def reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Null and dangling foreign keys in every relationship of the schema."""
     return audits.audit_relationships(ParquetSource(spark, folder))

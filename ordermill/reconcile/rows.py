@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.digests import fingerprint
+from ordermill.functions.digests import fingerprint, row_hash
 from ordermill.operators.joins import lookup
-from ordermill.reconcile.status import OK, status
+from ordermill.reconcile.status import status
 from ordermill.sources.shared import stage
 
 
@@ -17,8 +17,8 @@ def both_sides(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-def _copies(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Each distinct row, with how often either side holds it."""
+def compare_keyless(source: DataFrame, target: DataFrame) -> DataFrame:
+    """The distinct rows that the two sides hold a different number of times, with both counts."""
     return (
         both_sides(source, target)
         .groupBy(*source.columns)
@@ -26,12 +26,15 @@ def _copies(source: DataFrame, target: DataFrame) -> DataFrame:
             F.expr("count_if(_in_source) AS source_copies"),
             F.expr("count_if(NOT _in_source) AS target_copies"),
         )
+        .where("source_copies != target_copies")
     )
 
 
-def compare_keyless(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The distinct rows that the two sides hold a different number of times."""
-    return _copies(source, target).where("source_copies != target_copies")
+def _suspect_keys(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
+    """All keys but those with one row on each side, and the same hash for both."""
+    agree = f"count(*) = 2 AND count_if(_in_source) = 1 AND bit_xor({row_hash(source.columns)}) = 0"
+    per_key = both_sides(source, target).groupBy(key).agg(F.expr(f"{agree} AS agree"))
+    return per_key.where("NOT agree").select(key)
 
 
 def compare_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
@@ -41,10 +44,9 @@ def compare_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     has several rows for it, and otherwise 'changed'. `changed_columns` lists the columns in which
     any of the target's rows differs from the source's.
 
-    Most keys agree, so the sides first meet by fingerprint, and only suspects as whole rows.
+    Most keys agree, so the sides first meet as hashes, and only suspects as whole rows.
     """
-    prints = compare_fingerprints(source, target, key, F.col(key))
-    suspects = stage(prints.where(f"status != '{OK}'").select(key))
+    suspects = stage(_suspect_keys(source, target, key))
     source, target = (
         lookup(side, suspects, key, "inner", spread_by=source.columns) for side in (source, target)
     )

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import exact_sum
 from ordermill.functions.dates import order_month
-from ordermill.operators.grouping import stack, union_all
+from ordermill.operators.grouping import stack
 from ordermill.plans.views import load_order_lines
 from ordermill.reconcile.status import OK, status
-from ordermill.schemas import SOURCE_TABLES, Tables
+from ordermill.schemas import SOURCE_TABLES, Tables, TableSpec
+from ordermill.sources.jdbc import JdbcDatabase
 from ordermill.sources.warehouse import Warehouse
 
 TOLERANCE = Decimal("0.01")
@@ -72,14 +73,17 @@ def _side_by_side(
     return sides.groupBy(*by).agg(*values).withColumn("status", status(close))
 
 
+def _row_count(tables: Tables, spec: TableSpec) -> DataFrame:
+    if isinstance(tables, JdbcDatabase):
+        return tables.spark.sql(f"SELECT {tables.count(spec)}L AS value")
+    return tables[spec.name].selectExpr("count(*) AS value")
+
+
 def reconcile_row_counts(source: Tables, target: Tables) -> DataFrame:
     """Each table's number of rows on both sides, and whether they are equal."""
 
     def counts(tables: Tables) -> DataFrame:
-        return union_all(
-            tables[spec.name].selectExpr(f"'{spec.name}' AS table_name", "count(*) AS value")
-            for spec in SOURCE_TABLES
-        )
+        return stack({spec.name: _row_count(tables, spec) for spec in SOURCE_TABLES}, "table_name")
 
     compared = _side_by_side(counts(source), counts(target), ["table_name"], Decimal(1))
     return compared.toDF("table_name", "source_rows", "target_rows", "status")

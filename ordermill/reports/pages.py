@@ -17,6 +17,7 @@ from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
 from ordermill.plans.views import load_product_catalog, require_views
 from ordermill.reports import employees, overview, products
+from ordermill.schemas import Tables
 from ordermill.sources.shared import materialize
 from ordermill.sources.warehouse import Warehouse
 
@@ -34,6 +35,7 @@ _LABELS = (
     "employee_name",
     "employee_title",
 )
+_LAYOUT = ("position", "is_total", "bar_start", "bar_end")
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,11 @@ class Dashboard:
         require_views(warehouse)
         return cls(partial(star.order_lines, warehouse), load_product_catalog(warehouse))
 
+    @classmethod
+    def of_tables(cls, tables: Tables) -> "Dashboard":
+        """Show any set of tables, such as a source that hasn't been loaded."""
+        return cls(partial(star.order_lines, tables), star.product_catalog(tables))
+
     @classmethod
     def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":
         """Show order lines that are joined already, such as a snapshot."""
@@ -108,14 +115,35 @@ def flatten(page: Page) -> DataFrame:
     """A page's measures as one table, in which a measure that a report lacks is null."""
 
     def labelled(report: DataFrame) -> DataFrame:
-        label = next((column for column in report.columns if column in _LABELS), f"'{ALL}'")
         place = ["position"] if "position" in report.columns else []
-        measures = report.drop(label, "position", "is_total", "bar_start", "bar_end").columns
-        return report.selectExpr(*place, f"{label} AS label", *measures)
+        return report.selectExpr(*place, _label(report), *_measures(report))
 
     return stack({name: labelled(report) for name, report in page.items()}, "report")
 
 
+def cells(page: Page) -> DataFrame:
+    """A page as one row per figure: its `report`, `label`, `is_total`, `measure` and `value`."""
+
+    def unpivoted(report: DataFrame) -> DataFrame:
+        pairs = [f"'{measure}', double({measure})" for measure in _measures(report)]
+        return report.selectExpr(
+            _label(report),
+            "is_total" if "is_total" in report.columns else "false AS is_total",
+            f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, value)",
+        )
+
+    return stack({name: unpivoted(report) for name, report in page.items()}, "report")
+
+
+def _label(report: DataFrame) -> str:
+    column = next((column for column in report.columns if column in _LABELS), f"'{ALL}'")
+    return f"{column} AS label"
+
+
+def _measures(report: DataFrame) -> list[str]:
+    return [column for column in report.columns if column not in (*_LABELS, *_LAYOUT)]
+
+
 def _by_side(ranking: DataFrame) -> Page:
     return {side: ranking.where(f"side = '{side}'").drop("side") for side in ("top", "bottom")}
 

@@ -50,8 +50,13 @@ class Folder:
     def remove(self, relative: str) -> None:
         self._system.delete(self._path(relative), True)
 
-    def remove_on_exit(self) -> None:
-        self._system.deleteOnExit(self._as_path(self.url))
+    def create_until_exit(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        path = self._as_path(self.url)
+        if self._system.exists(path):
+            raise FileExistsError(self.url)
+        self._system.mkdirs(path)
+        self._system.deleteOnExit(path)
 
 
 class Journal:
@@ -63,6 +68,10 @@ class Journal:
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict | None = json.loads(folder.read_text(self._file(0))) if names else None
 
+    @property
+    def latest_url(self) -> str:
+        return f"{self._folder.url}/{self._file(0)}"
+
     def _file(self, ahead: int) -> str:
         return f"{self._relative}/{self._number + ahead:012d}.json"
 

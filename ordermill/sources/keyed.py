@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ordermill.operators.joins import HotKeys, lookup
 from ordermill.sources.warehouse import Release, Warehouse
 
 KEY = "order_id"
@@ -17,11 +18,14 @@ class OrderTable:
     Changes cluster on recent orders, so they touch few ranges. Ranges wrap around after
     `max_partitions`, which bounds the number of partitions however sparse the ids are. A table
     that exists keeps its layout; one that was loaded without any gets it with its first change.
+
+    With `one_row_per_order`, no order can be hot, and changes skip the search for such orders.
     """
 
     warehouse: Warehouse
     name: str
-    ids_per_range: int = 1_000_000
+    one_row_per_order: bool = False
+    ids_per_range: int = 250_000
     max_partitions: int = 16_384
 
     @property
@@ -69,8 +73,10 @@ class Ranges:
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **properties) -> None:
         """In one step, delete the orders of `replacing` (by default of `rows`) and add `rows`."""
-        outdated = (rows if replacing is None else replacing).select(KEY)
-        others = self.read().join(outdated, KEY, "left_anti")
+        stored, hot = self.read(), HotKeys(KEY) if self.table.one_row_per_order else None
+        outdated = (rows if replacing is None else replacing).selectExpr(KEY, "true AS _outdated")
+        marked = lookup(stored, outdated, KEY, spread_by=stored.columns, hot=hot)
+        others = marked.where("_outdated IS NULL").drop("_outdated")
         content = others.unionByName(rows, allowMissingColumns=True)
         table, warehouse = self.table, self.table.warehouse
         if self.partitions is None:

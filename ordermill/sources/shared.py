@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,9 +27,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+@cache
+def _scratch_root(spark: SparkSession) -> str:
+    root = Folder(spark, f"{shared_folder(spark)}/ordermill_{uuid.uuid4().hex}")
+    root.create_until_exit()
+    return root.url
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder. Its last part is also a valid SQL name."""
-    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex}"
+    """An unused path in the shared folder, which is removed when the application ends.
+
+    Its last part is also a valid SQL name.
+    """
+    return f"{_scratch_root(spark)}/{purpose}_{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,13 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as a Parquet table that is removed when the application ends.
+    """Like `materialize`, but as a Parquet table.
 
     It costs a little more, and suits rows that are joined again and again: Spark knows the true
     size of a table, where a checkpoint only inherits an estimate that grows with every join.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "stage"))
-    rows.write.parquet(folder.url)
-    folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.url)
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

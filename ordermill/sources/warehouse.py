@@ -54,7 +54,7 @@ class Warehouse:
         url = _literal(self.folder.url)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {url}")
         for name in self.folder.names("releases"):
-            if name in self:
+            if name in self and not self._is_registered(name):
                 self._register(name, self.release(name))
 
     @classmethod
@@ -104,13 +104,18 @@ class Warehouse:
             return reader.option("basePath", table_folder).parquet(*paths).drop("write_id")
         return reader.parquet(*paths)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Release:
-        """Write rows to a new folder. Nobody sees them until the result is passed to `publish`."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> Release:
+        """Write rows to a new folder. Nobody sees them until the result is passed to `publish`.
+
+        Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        """
         folder = f"tables/{name}/write_id=w{uuid.uuid4().hex}"
         url = f"{self.folder.url}/{folder}"
         if partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(url)
+            arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+            arranged.write.partitionBy(partition_by).parquet(url)
             entries = self.folder.names(folder)
             folders = {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
         else:
@@ -148,7 +153,7 @@ class Warehouse:
         """
         current, outdated = self.release(name), set(partitions)
         kept = {value: path for value, path in current.folders.items() if value not in outdated}
-        written = self.write(name, rows, current.partition_column)
+        written = self.write(name, rows, current.partition_column, rebalance=len(outdated) > 1)
         release = replace(written, folders=kept | written.folders, properties=current.properties)
         self.publish(name, release, **properties)
 
@@ -195,27 +200,36 @@ class Warehouse:
             f"CREATE TABLE {table} ({ddl}) USING parquet {layout} LOCATION {_literal(url)}"
         )
 
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog has the table, and at its latest release."""
+        table = self.qualified(name)
+        if not self.spark.catalog.tableExists(table):
+            return False
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {table} ('release')").first()
+        return noted.value == self._journal(name).latest_url
+
     def _register(self, name: str, release: Release, previous: Release | None = None) -> None:
         """Point the catalog's external table at the folders of `release`."""
         table, column = self.qualified(name), release.partition_column
         home = f"{self.folder.url}/{release.folders.get(_WHOLE_TABLE, f'tables/{name}/_empty')}"
-        known = {}
         if previous is None or (previous.ddl, previous.partition_column) != (release.ddl, column):
             self._create_table(name, release.ddl, home, column)
-        elif column:
-            known = previous.folders
-        else:
+            previous = replace(release, folders={})
+        elif not column:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(home)}")
-        if not column:
-            return
+        if column:
+            self._switch_partitions(table, column, previous.folders, release.folders)
+        entry = _literal(self._journal(name).latest_url)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('release' = {entry})")
 
+    def _switch_partitions(self, table: str, column: str, old: dict, new: dict) -> None:
         def partition(value: str) -> str:
             return f"PARTITION ({column} = {_literal(value)})"
 
-        dropped = [partition(value) for value, _ in known.items() - release.folders.items()]
+        dropped = [partition(value) for value, _ in old.items() - new.items()]
         added = [
             f"{partition(value)} LOCATION {_literal(f'{self.folder.url}/{folder}')}"
-            for value, folder in release.folders.items() - known.items()
+            for value, folder in new.items() - old.items()
         ]
         if dropped:
             self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(dropped)}")

@@ -3,6 +3,7 @@
 from collections import ChainMap
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import LINE_AMOUNTS
 from ordermill.plans import star
@@ -38,8 +39,12 @@ class OrderFacts(StreamJob):
         if not self.lacks(self.name, batch_id):
             return
         # Without this, every header would be joined with its dimensions again for each batch.
-        ordered = batch.select("order_id").distinct()
-        headers = self.at_rest["order_headers"].join(ordered, "order_id", "left_semi")
+        lowest, highest = batch.selectExpr("min(order_id)", "max(order_id)").first()
+        headers = (
+            self.at_rest["order_headers"]
+            .where(F.col("order_id").between(lowest, highest))
+            .join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        )
         tables = ChainMap({"order_details": batch, "order_headers": headers}, self.at_rest)
         lines = star.order_lines(tables, _NAMES)
         facts = lines.selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")

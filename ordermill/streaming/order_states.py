@@ -24,7 +24,7 @@ class OrderStates(StreamJob):
 
     @property
     def _table(self) -> OrderTable:
-        return OrderTable(self.warehouse, self.name)
+        return OrderTable(self.warehouse, self.name, one_row_per_order=True)
 
     def prepare(self) -> None:
         self._table.declare(_COLUMNS)

@@ -26,7 +26,7 @@ class RunningReport(StreamJob):
 
     @property
     def orders(self) -> OrderTable:
-        return OrderTable(self.warehouse, f"{self.name}_orders")
+        return OrderTable(self.warehouse, f"{self.name}_orders", one_row_per_order=True)
 
     @property
     def tables(self) -> list[str]:

@@ -35,6 +35,7 @@ def test_migrate_verify_and_report(run, shop_folder):
 def test_keep_a_migrated_warehouse_current(run, shop_folder, tmp_path):
     run("migrate", "--source", shop_folder)
     assert "unchanged" in run("merge-orders", "--source", shop_folder)
+    assert "lines_after" in run("repair-lines", "--source", shop_folder)
     run("apply-changes", "--source", shop_folder)
     assert "no_order_date" in run("validate-lines", "--source", shop_folder)
     assert "|7 " in run("sql", "SELECT count(*) AS lines FROM order_lines")
@@ -51,6 +52,16 @@ def test_export_to_text_and_migrate_back(spark, run, shop, tmp_path):
     assert "order_details" in run("migrate", "--text", "--source", tmp_path)
 
 
+def test_export_to_a_database_and_verify_against_it(run, warehouse, shop_folder, tmp_path):
+    # The database is in memory, inside Spark's own process.
+    url, jdbc = f"jdbc:derby:memory:{warehouse.namespace};create=true", tmp_path / "jdbc.json"
+    jdbc.write_text('{"table_names": {"order_headers": "orders"}, "connections": 1}')
+    run("migrate", "--source", shop_folder)
+    run("export", url, "--jdbc", jdbc)
+    against_files = run("verify", "--source", shop_folder, status=1)
+    assert run("verify", "--source", url, "--jdbc", jdbc, status=1) == against_files
+
+
 def test_a_new_session_finds_the_views_of_a_migrated_warehouse(run, warehouse, shop_folder):
     run("migrate", "--source", shop_folder)
     elsewhere = ["--warehouse", warehouse.folder.url, "--namespace", "never_seen_before"]

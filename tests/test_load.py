@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import Filters, Warehouse
 from ordermill.errors import NotPublishedError, SchemaMismatchError
 from ordermill.load import snapshot, validation
-from ordermill.load.incremental import apply_changes, merge_orders
+from ordermill.load.incremental import apply_changes, merge_orders, repair_lines
 from ordermill.load.migrate import migrate_tables, replace_table, resume_migration
 from ordermill.plans import star
 from ordermill.plans.views import load_order_lines, load_product_catalog
@@ -134,6 +134,19 @@ def test_a_merge_rewrites_only_the_ranges_that_differ(spark, shop, warehouse):
     assert {row.action for row in again.collect()} == {"unchanged"}
 
 
+def test_repairing_lines_restores_copies_and_spares_intact_ranges(spark, shop, warehouse):
+    stale = [*LINES[:4], LINES[3], (3, 12, 20.0, 3, None), *LINES[5:7], (50, 10, 1.0, 1, 0.0)]
+    stored = OrderTable(warehouse, "lines", ids_per_range=2)
+    stored.create(table(spark, "order_details", stale))
+    untouched = _files(stored.read(), "0")
+
+    repaired = repair_lines(shop["order_details"], stored)
+    assert rows(repaired) == [(2, 2, 1), (3, 1, 1), (50, 1, 0), (99, 0, 1)]
+    assert rows(stored.read()) == LINES
+    assert _files(stored.read(), "0") == untouched != set()
+    assert rows(repair_lines(shop["order_details"], stored)) == []
+
+
 NEWER = [change(5, "U", order(1)), change(6, "D", order(2, "X")), change(8, "I", order(3, "N"))]
 OLDER = [change(1, "U", order(1, "X")), change(2, "U", order(2, "X")), change(7, "D", order(3))]
 OLDER += [change(3, "U", order(70, "U")), change(4, "D", order(71))]

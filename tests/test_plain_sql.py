@@ -45,5 +45,5 @@ def test_open_ended_queries_cope_with_awkward_and_empty_tables(
 ):
     with settings(spark, NO_BROADCAST):
         assert QUERIES[name](spark, awkward_folder).collect()
-    always_present = 5 if name == "sampled_kpi_preview" else 0
-    assert len(QUERIES[name](spark, empty_folder).collect()) == always_present
+    always_present = {"sampled_kpi_preview": 5, "reconcile_dashboards": 19}
+    assert len(QUERIES[name](spark, empty_folder).collect()) == always_present.get(name, 0)

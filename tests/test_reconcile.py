@@ -6,12 +6,15 @@ import pytest
 
 from ordermill.load.migrate import migrate_and_verify, migrate_tables, replace_table
 from ordermill.reconcile import queries
+from ordermill.reconcile.dashboards import compare_dashboards
 from ordermill.reconcile.profiles import compare_column_profiles
 from ordermill.reconcile.rows import compare_by_key
+from ordermill.reconcile.spellings import find_name_variants
 from ordermill.reconcile.totals import reconcile_metrics, source_control_totals, verify_migration
+from ordermill.reports.pages import Dashboard
 from ordermill.schemas import SPECS
 from tests.awkward_tables import awkward_tables
-from tests.corner_shop import LINES, TABLES
+from tests.corner_shop import HEADERS, LINES, TABLES
 from tests.support import assert_rows, data_folder, rows, run_sql, table, write_folder
 
 ALL_METRICS = {"Gross Revenue", "Discount", "Net Revenue", "Orders", "Quantity"}
@@ -91,6 +94,26 @@ def test_audits_of_empty_tables_keep_all_their_rows(spark, empty_folder):
     assert [link[3:] for link in links] == [(0,) * 5] * 8
 
 
+def test_dashboards_show_an_order_that_moved_although_all_totals_agree(spark, shop):
+    moved = table(spark, "order_headers", [HEADERS[0] | {"customer_id": "C"}, *HEADERS[1:]])
+    copy = ChainMap({"order_headers": moved}, shop)
+    compared = compare_dashboards(Dashboard.of_tables(shop), Dashboard.of_tables(copy)).collect()
+    assert len({(figure.page, figure.report) for figure in compared}) == 13
+    assert sorted(figure[:-1] for figure in compared if figure.status != "OK") == [
+        ("overview", "country", "France", False, "net_revenue", 148, 95),
+        ("overview", "country", "USA", False, "net_revenue", 60, 113),
+    ]
+
+
+def test_variants_differ_in_case_blanks_or_unicode_form_but_not_in_accents(spark, shop):
+    # The misspellings are made up for this test.
+    variants = [" Caf\u00e9", "CAF\u00c9 ", "Cafe\u0301", "\uff23af\u00e9"]
+    names = ["Caf\u00e9", "Caf\u00e9", *variants, "Cafe", "b", "B", None]
+    tables = ChainMap({"shippers": table(spark, "shippers", enumerate(names))}, shop)
+    expected = [(variant, 1, "Caf\u00e9", 2) for variant in variants] + [("b", 1, "B", 1)]
+    assert_rows(find_name_variants(tables).drop("table_name", "column_name"), expected)
+
+
 def _ranges_compared_row_by_row(source: str, target: str) -> str:
     return f"""
         SELECT '{source}', order_id - (order_id % 100 + 100) % 100, sum(ours), sum(theirs),

@@ -130,6 +130,14 @@ def test_a_warehouse_reopens_from_its_folder_alone(spark, tmp_path):
         again["letters"]
 
 
+def test_opening_a_warehouse_repairs_a_catalog_that_fell_behind(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    Warehouse(spark, warehouse.folder.url, "other_catalog").replace("numbers", spark.range(2))
+    assert warehouse.sql("TABLE numbers").count() == 1
+    reopened = Warehouse(spark, warehouse.folder.url, warehouse.namespace)
+    assert reopened.sql("TABLE numbers").count() == 2
+
+
 def test_a_second_writer_cannot_publish_over_a_release_it_has_not_seen(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     other = Warehouse(spark, warehouse.folder.url, warehouse.namespace)
