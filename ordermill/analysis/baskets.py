@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.grouping import named, union_all
-from ordermill.operators.joins import lookup, shuffle_partitions
+from ordermill.operators.joins import keys_to_salt, lookup, shuffle_partitions
 from ordermill.operators.ranking import top_k
 from ordermill.sources.shared import stage
 
-# An order with more products than this is a bulk order.
+# An order with more lines than this is a bulk order.
 BLOCK_SIZE = 256
 
 _PAIR = ["product_a", "product_b"]
@@ -32,38 +32,48 @@ def products_ordered_together(
 
     `lift` is how many times more often they meet than independent products would.
     """
-    items = stage(named(order_details, ["product_id"]).select("order_id", "product_id").distinct())
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("size"))
-    all_orders, largest = sizes.selectExpr("count(*)", "coalesce(max(size), 0)").first()
+    lines = named(order_details, ["product_id"]).select("order_id", "product_id")
+    items = stage(lines.distinct())
+    sizes = lines.groupBy("order_id").agg(F.count("*").alias("size"))
+    all_orders, bulk_orders = sizes.selectExpr("count(*)", f"count_if(size > {block_size})").first()
     frequent = stage(items.groupBy("product_id").count().where(f"count >= {min_orders}"))
-    items = lookup(items, frequent.drop("count"), "product_id", "inner", spread_by=["order_id"])
-
-    if largest <= block_size:
-        pairs = _count(_pairs_within(_blocks(items.withColumn("block", F.lit(0)))))
+    useful = lookup(items, frequent.drop("count"), "product_id", "inner", spread_by=["order_id"])
+
+    if bulk_orders:
+        bulk = stage(sizes.where(f"size > {block_size}"))
+        hot = keys_to_salt(items, bulk, "order_id")
+        sized = stage(lookup(useful, bulk, "order_id", spread_by=["product_id"], hot=hot))
+        deferred = min(min_orders - 1, bulk_orders)
+        pairs = _count_with_bulk_orders(sized, min_orders, deferred, block_size)
     else:
-        bulk_orders = stage(sizes.where(f"size > {block_size}"))
-        sized = stage(lookup(items, bulk_orders, "order_id", spread_by=["product_id"]))
-        pairs = _count_with_bulk_orders(sized, min_orders, block_size)
-
-    recurring = stage(pairs.where(f"orders_both >= {min_orders}"))
-    for side in "ab":
-        counts = frequent.toDF(f"product_{side}", f"orders_{side}")
-        recurring = lookup(recurring, counts, f"product_{side}", spread_by=_PAIR)
+        pairs = _count(_pairs_within(_blocks(useful.withColumn("block", F.lit(0)))))
+
+    counted = recurring = stage(pairs.where(f"orders_both >= {min_orders}"))
+    for product, orders in zip(_PAIR, ("orders_a", "orders_b")):
+        counts = frequent.toDF(product, orders)
+        hot = keys_to_salt(recurring, counts, product)
+        counted = lookup(counted, counts, product, spread_by=_PAIR, hot=hot)
     lift = f"double(orders_both) * {all_orders} / (double(orders_a) * orders_b) AS lift"
-    return recurring.selectExpr(*_PAIR, "orders_both", "orders_a", "orders_b", lift)
+    return counted.selectExpr(*_PAIR, "orders_both", "orders_a", "orders_b", lift)
 
 
-def _count_with_bulk_orders(items: DataFrame, min_orders: int, block_size: int) -> DataFrame:
-    """Exact counts of all pairs that can qualify. `size` is set on the items of bulk orders."""
+def _count_with_bulk_orders(
+    items: DataFrame, min_orders: int, deferred: int, block_size: int
+) -> DataFrame:
+    """Exact counts of all pairs that can qualify, if products set `deferred` bulk orders aside.
+
+    Those add at most `deferred` to any pair. `size` is set on the items of bulk orders.
+    """
     bulk_items = items.where("size IS NOT NULL")
-    set_aside = top_k(bulk_items, [F.desc("size"), "order_id"], min_orders - 1, ["product_id"])
+    set_aside = top_k(bulk_items, [F.desc("size"), "order_id"], deferred, ["product_id"])
     set_aside = stage(set_aside.select("order_id", "product_id"))
     remaining = items.where("size IS NULL").unionByName(
         bulk_items.join(set_aside, ["order_id", "product_id"], "left_anti")
     )
     block = F.expr(f"coalesce(pmod(hash(product_id), ceil(size / {block_size})), 0)")
     blocks = _blocks(remaining.withColumn("block", block))
-    found = stage(_count(_pairs_within(blocks).union(_pairs_between(blocks))))
+    met = _count(_pairs_within(blocks).union(_pairs_between(blocks)))
+    found = stage(met.where(f"orders_both >= {min_orders - deferred}"))
 
     def confirmed_by(own: str, other: str) -> DataFrame:
         """The orders that the product `own` set aside and that also hold the product `other`."""

@@ -21,5 +21,9 @@ class NotPublishedError(OrdermillError):
     """A job needs a table or view that the warehouse doesn't have."""
 
 
+class NameTakenError(OrdermillError):
+    """The catalog holds a managed table or a view under the name of a warehouse table."""
+
+
 class SharedFolderError(OrdermillError):
     """A cluster session names no folder that all executors can reach."""

@@ -12,22 +12,24 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import ORDERS
 from ordermill.operators.grouping import summarize
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import keys_to_salt, lookup
 from ordermill.operators.ranking import number_rows, top_k
 from ordermill.sources.shared import stage
 
 # The part of a group's distribution that follows overall popularity, which steadies rare products.
-POPULARITY_BLEND = 0.5
+# It is larger while the groups are still forming.
+FITTING_BLEND, RANKING_BLEND = 0.5, 0.2
 # Candidates are listed in runs of this length, so that no row holds all of a customer's.
 _RUN = 1024
 
 
 def purchase_history(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per known customer and known product bought. `weight` grows slowly with repeats."""
-    bought = stage(summarize(lines, ["customer_id", "product_id"], [ORDERS]))
-    for known, key in ((customers, "customer_id"), (products, "product_id")):
-        bought = lookup(bought, known.select(key), key, "inner", spread_by=bought.columns)
-    return bought.selectExpr("customer_id", "product_id", "bigint(100 * log1p(orders)) AS weight")
+    known = bought = stage(summarize(lines, ["customer_id", "product_id"], [ORDERS]))
+    for table, key in ((customers, "customer_id"), (products, "product_id")):
+        hot = keys_to_salt(bought, table.select(key), key)
+        known = lookup(known, table.select(key), key, "inner", spread_by=bought.columns, hot=hot)
+    return known.selectExpr("customer_id", "product_id", "bigint(100 * log1p(orders)) AS weight")
 
 
 def recommend_products(
@@ -35,89 +37,81 @@ def recommend_products(
 ) -> DataFrame:
     """For each customer the `k` likeliest products that somebody bought but they didn't."""
     purchases = stage(purchases)
-    members = stage(
-        purchases.groupBy("customer_id").agg(
-            F.expr(f"pmod(hash(customer_id), {groups}) AS taste"),
-            F.expr("sum(weight) AS own_weight"),
-            F.expr("count(*) AS products"),
-        )
-    )
+    arbitrary = _per_customer(purchases, f"pmod(hash(customer_id), {groups})")
+    tastes = _Tastes(purchases, arbitrary, groups)
     for _ in range(passes):
-        members = stage(_reassign(*_profiles(purchases, members, groups)))
-    _, profiles, sizes = _profiles(purchases, members, groups)
-
-    new = _candidates(members, profiles, sizes, k).join(
-        purchases, ["customer_id", "product_id"], "left_anti"
-    )
+        tastes = _Tastes(purchases, tastes.reassigned(), groups)
+    new = tastes.candidates(k).join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_k(new, [F.desc("score"), "product_id"], k, ["customer_id"])
     return best.select("customer_id", "position", "product_id", "score")
 
 
-def _candidates(members: DataFrame, profiles: DataFrame, sizes: list[int], k: int) -> DataFrame:
-    """For a customer who bought n products, the first n + k of their group's ranking."""
-    (most_bought,) = members.selectExpr("coalesce(max(products), 0)").first()
-    longest = min(most_bought + k, profiles.count())
-    last = f"least(products + {k}, {longest})"
-    slot = f"place * {len(sizes)} + taste AS slot"
-    rankings = _rankings(profiles, sizes).where(f"place <= {longest}")
-    wanted = (
-        members.selectExpr("*", f"explode(sequence(1, {last}, {_RUN})) AS start")
-        .hint("rebalance")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_RUN - 1}, {last}))) AS place")
-        .selectExpr("customer_id", slot)
+def _per_customer(purchases: DataFrame, taste: str) -> DataFrame:
+    return purchases.groupBy("customer_id").agg(
+        F.expr(f"{taste} AS taste"),
+        F.expr("sum(weight) AS own_weight"),
+        F.expr("count(*) AS products"),
     )
-    slots = stage(rankings.selectExpr(slot, "product_id", "score"))
-    return lookup(wanted, slots, "slot", spread_by=["customer_id"])
-
-
-def _profiles(
-    purchases: DataFrame, members: DataFrame, groups: int
-) -> tuple[DataFrame, DataFrame, list[int]]:
-    """Purchases with their buyer's group, each product's weight per group, and each group's sum."""
-    grouped = lookup(purchases, members, "customer_id", spread_by=["product_id"])
-    per_group = ", ".join(f"sum(IF(taste = {taste}, weight, 0))" for taste in range(groups))
-    profiles = grouped.groupBy("product_id").agg(
-        F.expr(f"array({per_group}) AS in_group"), F.expr("sum(weight) AS overall")
-    )
-    sizes = dict(members.groupBy("taste").sum("own_weight").collect())
-    return grouped, stage(profiles), [sizes.get(taste, 0) for taste in range(groups)]
-
-
-def _chance(in_group: str, group_size: str, sizes: list[int]) -> str:
-    """SQL for the chance that a purchase of a group is of this product."""
-    own = f"{1 - POPULARITY_BLEND}D * ({in_group}) / greatest({group_size}, 1)"
-    return f"{own} + {POPULARITY_BLEND}D * overall / {max(sum(sizes), 1)}"
 
 
-def _reassign(grouped: DataFrame, profiles: DataFrame, sizes: list[int]) -> DataFrame:
-    """Move each customer to the group under which their purchases are likeliest.
+class _Tastes:
+    """An assignment of customers to groups, with each product's weight in each group."""
 
-    A customer's own purchases are left out of their present group, or nobody would ever leave it.
-    """
-
-    def fit(taste: int) -> str:
-        others = f"in_group[{taste}] - IF(taste = {taste}, weight, 0)"
-        size = f"{sizes[taste]} - IF(taste = {taste}, own_weight, 0)"
-        likelihood = f"sum(bigint(100 * weight * ln({_chance(others, size, sizes)})))"
-        return f"struct({likelihood} AS likelihood, {taste} AS taste)"
-
-    fits = ", ".join(fit(taste) for taste in range(len(sizes)))
-    return (
-        lookup(grouped, profiles, "product_id", spread_by=["customer_id"])
-        .groupBy("customer_id")
-        .agg(
-            F.expr(f"array_max(array({fits})).taste AS taste"),
-            F.expr("sum(weight) AS own_weight"),
-            F.expr("count(*) AS products"),
+    def __init__(self, purchases: DataFrame, members: DataFrame, groups: int):
+        self.purchases, self.members = purchases, stage(members)
+        self.grouped = lookup(purchases, self.members, "customer_id", spread_by=["product_id"])
+        per_group = ", ".join(f"sum(IF(taste = {taste}, weight, 0))" for taste in range(groups))
+        self.products = stage(
+            self.grouped.groupBy("product_id").agg(
+                F.expr(f"array({per_group}) AS in_group"), F.expr("sum(weight) AS overall")
+            )
         )
-    )
-
-
-def _rankings(profiles: DataFrame, sizes: list[int]) -> DataFrame:
-    """Every product's `score` and `place` in the ranking of each group."""
-    size = f"array({', '.join(map(str, sizes))})[taste]"
-    scores = profiles.selectExpr("*", "posexplode(in_group) AS (taste, weight)").selectExpr(
-        "taste", "product_id", f"{_chance('weight', size, sizes)} AS score"
-    )
-    ranked = number_rows(scores, [F.desc("score"), "product_id"], within=["taste"])
-    return ranked.withColumnRenamed("position", "place")
+        sizes = dict(self.members.groupBy("taste").sum("own_weight").collect())
+        self.sizes = [sizes.get(taste, 0) for taste in range(groups)]
+
+    def reassigned(self) -> DataFrame:
+        """Each customer in the group under which their purchases are likeliest.
+
+        A customer's own purchases are left out of their present group, or nobody would leave it.
+        """
+
+        def fit(taste: int, size: int) -> str:
+            others = f"in_group[{taste}] - IF(taste = {taste}, weight, 0)"
+            rest = f"{size} - IF(taste = {taste}, own_weight, 0)"
+            chance = self._chance(others, rest, FITTING_BLEND)
+            return f"struct(sum(bigint(100 * weight * ln({chance}))) AS fit, {taste} AS taste)"
+
+        fits = ", ".join(fit(taste, size) for taste, size in enumerate(self.sizes))
+        hot = keys_to_salt(self.purchases, self.products, "product_id")
+        rows = lookup(self.grouped, self.products, "product_id", spread_by=["customer_id"], hot=hot)
+        return _per_customer(rows, f"array_max(array({fits})).taste")
+
+    def candidates(self, k: int) -> DataFrame:
+        """For a customer who bought n products, the first n + k of their group's ranking."""
+        (most_bought,) = self.members.selectExpr("coalesce(max(products), 0)").first()
+        longest = min(most_bought + k, self.products.count())
+        last = f"least(products + {k}, {longest})"
+        places = f"sequence(start, least(start + {_RUN - 1}, {last}))"
+        slot = f"position * {len(self.sizes)} + taste AS slot"
+        wanted = (
+            self.members.selectExpr("*", f"explode(sequence(1, {last}, {_RUN})) AS start")
+            .hint("rebalance")
+            .selectExpr("*", f"explode({places}) AS position")
+            .selectExpr("customer_id", slot)
+        )
+        ranked = self._rankings().where(f"position <= {longest}")
+        slots = stage(ranked.selectExpr(slot, "product_id", "score"))
+        return lookup(wanted, slots, "slot", spread_by=["customer_id"])
+
+    def _rankings(self) -> DataFrame:
+        """Every product's `score` and `position` in the ranking of each group."""
+        size = f"array({', '.join(map(str, self.sizes))})[taste]"
+        weights = self.products.selectExpr("*", "posexplode(in_group) AS (taste, weight)")
+        score = f"{self._chance('weight', size, RANKING_BLEND)} AS score"
+        scores = weights.selectExpr("taste", "product_id", score)
+        return number_rows(scores, [F.desc("score"), "product_id"], within=["taste"])
+
+    def _chance(self, in_group: str, group_size: str, blend: float) -> str:
+        """SQL for the chance that a purchase of a group is of this product."""
+        own = f"{1 - blend}D * ({in_group}) / greatest({group_size}, 1)"
+        return f"{own} + {blend}D * overall / {max(sum(self.sizes), 1)}"

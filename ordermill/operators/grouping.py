@@ -1,6 +1,6 @@
 """Grouped measures, total rows and subtotals along a hierarchy."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,16 +28,33 @@ def summarize(sales: DataFrame, by: Sequence[str], measures: Iterable[Measure])
     return aggregate(named(sales, by), by, measures)
 
 
-def subtotals(sales: DataFrame, *groupings: Sequence[str]) -> DataFrame:
-    """Additive sales figures for each of `groupings`, in one pass.
+def subtotals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Additive sales figures for each combination of `by`.
 
-    Columns outside a row's own grouping are null. The figures can be added up further over any
-    column that has a single value per order, such as its date, customer or employee.
+    They can be added up further over any column that has a single value per order, such as its
+    date, customer or employee.
     """
-    if len(groupings) == 1:
-        return aggregate(sales, groupings[0], SUBTOTALS)
-    columns = dict.fromkeys(column for grouping in groupings for column in grouping)
-    return sales.groupingSets(groupings, *columns).agg(*evaluate(SUBTOTALS, sales))
+    return aggregate(sales, by, SUBTOTALS)
+
+
+def for_each_grouping(
+    rows: DataFrame, columns: Sequence[str], groupings: Iterable[Collection[str]]
+) -> DataFrame:
+    """Repeat each row for every grouping, a subset of `columns`, that it has all the names for.
+
+    Columns outside the grouping become null, which from then on means 'all'. Unlike SQL's grouping
+    sets, this keeps lines partitioned by order, so a distinct count of orders needs no shuffle.
+    """
+    bits = {column: 1 << place for place, column in enumerate(columns)}
+    masks = sorted({sum(bits[column] for column in grouping) for grouping in groupings})
+    has_names = " + ".join(f"nvl2({column}, {bit}, 0)" for column, bit in bits.items())
+    kept = {name: F.expr(f"IF(_mask & {bit} > 0, {name}, NULL)") for name, bit in bits.items()}
+    return (
+        rows.selectExpr("*", f"explode(array({', '.join(map(str, masks))})::array<int>) AS _mask")
+        .where(f"_mask & ({has_names}) = _mask")
+        .withColumns(kept)
+        .drop("_mask")
+    )
 
 
 def hierarchy_rollup(
@@ -51,17 +68,14 @@ def hierarchy_rollup(
     The `level` column names each row's level, or is 'total'. Rows that lack any of the columns
     are left out everywhere, and every level counts its own distinct orders.
     """
-    columns = [*within, *levels.values()]
-    groupings = [columns[:size] for size in range(len(within), len(columns) + 1)]
+    columns = list(levels.values())
+    groupings = [columns[:size] for size in range(len(columns) + 1)]
+    repeated = for_each_grouping(named(sales, columns), columns, groupings)
     finest = " ".join(
         f"WHEN {column} IS NOT NULL THEN '{level}'" for level, column in reversed(levels.items())
     )
-    return (
-        named(sales, columns)
-        .groupingSets(groupings, *columns)
-        .agg(*evaluate(measures, sales))
-        .selectExpr(f"CASE {finest} ELSE 'total' END AS level", "*")
-    )
+    rolled_up = aggregate(repeated, [*within, *columns], measures)
+    return rolled_up.selectExpr(f"CASE {finest} ELSE 'total' END AS level", "*")
 
 
 def with_total(report: DataFrame, label: str) -> DataFrame:

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hot keys are looked for in a sample of about this many bytes of the key column.
-PROFILE_BYTES = 1 << 19
+# Hot keys are looked for in a sample of about this many bytes of the key column. Size estimates can
+# be far too high, so the sample never falls below a share that is still small beside the join.
+SAMPLE_BYTES = 1 << 17
+MIN_SAMPLE_SHARE = 0.001
+MIN_SIGHTINGS = 10
 # Only the hottest keys are salted. Any others join as usual, where adaptive execution splits them.
 MAX_HOT_KEYS = 100
 MAX_SALTS = 4096
@@ -63,7 +66,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     so it does no harm once it is out of date.
     """
     keys, partitions = rows.select(key), shuffle_partitions(rows)
-    fraction = min(1.0, max(PROFILE_BYTES / max(estimated_bytes(keys), 1), 1e-6))
+    fraction = min(1.0, max(SAMPLE_BYTES / max(estimated_bytes(keys), 1), MIN_SAMPLE_SHARE))
     counts = (
         keys.sample(fraction=fraction, seed=0)
         .selectExpr(f"xxhash64({key}) AS hash")
@@ -72,7 +75,7 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
         .orderBy(F.isnotnull("hash"), F.desc("size"))
         .take(1 + MAX_HOT_KEYS)
     )
-    fair_share = max(counts[0].size / partitions, 1) if counts else 0
+    fair_share = max(counts[0].size / partitions, MIN_SIGHTINGS) if counts else 0
     hashes = tuple(row.hash for row in counts[1:] if row.size > fair_share)
     return HotKeys(key, hashes, min(16 * partitions, MAX_SALTS))
 
@@ -100,7 +103,8 @@ def lookup(
     every place that they can land. Rows that agree in those columns too are left to adaptive
     execution to split.
 
-    Pass `hot` if the keys can be found more cheaply than by computing `rows`.
+    Finding the hot keys computes `rows`. If those come from a join, pass the `hot` keys of the
+    table that they stem from.
     """
     if hot is None:
         hot = keys_to_salt(rows, parents, key)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
 from ordermill.operators.grouping import aggregate, named, union_all
-from ordermill.operators.joins import HotKeys, find_hot_keys, fits_broadcast, keys_to_salt, lookup
+from ordermill.operators.joins import HotKeys, fits_broadcast, keys_to_salt, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
 from ordermill.plans.filters import Filters, apply_filters
@@ -41,7 +41,7 @@ def join_dimensions(
             # What lies behind a large dimension is joined to it, so `rows` are shuffled only once.
             behind = [other for other in reachable if other.foreign_key in picked]
             parents = join_dimensions(parents, tables, behind, wanted)
-            hot = find_hot_keys(rows if key in rows.columns else joined, key)
+            hot = keys_to_salt(rows if key in rows.columns else joined, parents, key)
             wanted -= set(parents.columns)
         joined = lookup(joined, parents, key, spread_by=rows.columns[:1], hot=hot)
     return joined

@@ -12,42 +12,39 @@ _SIDES = ("source", "target")
 def compare_column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per column and side: nulls, exact distinct values and, for text, the number of characters.
 
-    Each side is read once. Its cells are counted by column and value, with one slot per data type
-    so that values keep their types, and all three figures follow from those counts.
+    Each side is read once. Its values are counted, each column on its own, and all three figures
+    follow from those counts.
     """
-    kinds = list(dict.fromkeys(["string", *(kind for _, kind in source.dtypes)]))
-    slots = [f"slot_{index}" for index in range(len(kinds))]
-    cells = ", ".join(
-        ", ".join([str(place), *(column if kind == own else "NULL" for kind in kinds)])
-        for place, (column, own) in enumerate(source.dtypes)
-    )
+    names = source.columns
     counts = (
         both_sides(source, target)
-        .selectExpr(
-            "_in_source", f"stack({len(source.columns)}, {cells}) AS (place, {', '.join(slots)})"
+        .groupingSets([[name] for name in names], *names)
+        .agg(
+            F.expr("count_if(_in_source) AS source"),
+            F.expr("count_if(NOT _in_source) AS target"),
+            F.coalesce(*(F.expr(f"IF(grouping({n}) = 0, '{n}', NULL)") for n in names)),
         )
-        .groupBy("place", *slots)
-        .agg(F.expr("count_if(_in_source) AS source"), F.expr("count_if(NOT _in_source) AS target"))
+        .toDF(*names, "source", "target", "column_name")
     )
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots)
+    texts = [name for name, kind in source.dtypes if kind == "string"]
+    is_null = " AND ".join(f"{name} IS NULL" for name in names)
+    length = f"length(coalesce({', '.join([*texts, 'NULL'])}))"
     figures = {
         **{f"{side}_nulls": f"sum({side}) FILTER (WHERE {is_null})" for side in _SIDES},
         **{f"{side}_distinct": f"count_if({side} > 0 AND NOT ({is_null}))" for side in _SIDES},
-        **{f"{side}_chars": f"sum({side} * length({slots[0]}))" for side in _SIDES},
+        **{f"{side}_chars": f"sum({side} * {length})" for side in _SIDES},
     }
-    profiles = counts.groupBy("place").agg(
+    profiles = counts.groupBy("column_name").agg(
         *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())
     )
 
-    described = ", ".join(
-        f"({place}, '{column}', {kind == 'string'})"
-        for place, (column, kind) in enumerate(source.dtypes)
-    )
-    columns = source.sparkSession.sql(f"VALUES {described} AS t(place, column_name, is_text)")
+    # A column is listed even if neither side has a row.
+    described = ", ".join(f"('{name}', {name in texts})" for name in names)
+    columns = source.sparkSession.sql(f"VALUES {described} AS columns(column_name, is_text)")
     agrees = " AND ".join(f"source_{f} <=> target_{f}" for f in ("nulls", "distinct", "chars"))
     text_only = {f"{side}_chars": F.expr(f"IF(is_text, {side}_chars, NULL)") for side in _SIDES}
     return (
-        columns.join(profiles, "place", "left")
+        columns.join(profiles, "column_name", "left")
         .fillna(0)
         .withColumns(text_only)
         .select("column_name", *figures, status(F.expr(agrees)).alias("status"))

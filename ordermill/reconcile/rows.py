@@ -47,33 +47,26 @@ def compare_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     Most keys agree, so the sides first meet as hashes, and only suspects as whole rows.
     """
     suspects = stage(_suspect_keys(source, target, key))
-    source, target = (
-        lookup(side, suspects, key, "inner", spread_by=source.columns) for side in (source, target)
-    )
     values = [column for column in source.columns if column != key]
-    row = f"struct({', '.join(values)})"
-    # Copies collapse before the shuffle, so a row that was loaded many times costs nothing.
-    versions = target.groupBy(key, *values).agg(F.count("*").alias("copies"))
-    pairs = source.selectExpr(key, f"{row} AS ours").join(
-        versions.selectExpr(key, f"{row} AS theirs", "copies"), key, "full"
-    )
+    ours = source.join(suspects, key, "left_semi").select(key, F.struct(*values).alias("ours"))
+    pairs = lookup(target, stage(suspects.join(ours, key, "left")), key, "inner", spread_by=values)
     differing = ", ".join(
-        f"IF(bool_or(NOT ours.{column} <=> theirs.{column}), '{column}', NULL)" for column in values
+        f"IF(bool_or(NOT ours.{column} <=> {column}), '{column}', NULL)" for column in values
     )
-    per_key = pairs.groupBy(key).agg(
+    in_target = pairs.groupBy(key).agg(
         F.expr("bool_or(ours IS NOT NULL) AS in_source"),
-        F.expr("coalesce(sum(copies), 0) AS target_rows"),
+        F.expr("count(*) AS copies"),
         F.expr(f"concat_ws(',', {differing}) AS differing"),
     )
-    return per_key.selectExpr(
+    return suspects.join(in_target, key, "left").selectExpr(
         key,
-        """CASE WHEN target_rows = 0 THEN 'missing'
+        """CASE WHEN copies IS NULL THEN 'missing'
                 WHEN NOT in_source THEN 'extra'
-                WHEN target_rows > 1 THEN 'repeated'
-                WHEN differing != '' THEN 'changed' END AS status""",
-        "target_rows",
-        "IF(in_source AND target_rows > 0, differing, '') AS changed_columns",
-    ).where("status IS NOT NULL")
+                WHEN copies > 1 THEN 'repeated'
+                ELSE 'changed' END AS status""",
+        "coalesce(copies, 0) AS target_rows",
+        "IF(in_source, differing, '') AS changed_columns",
+    )
 
 
 def compare_fingerprints(source: DataFrame, target: DataFrame, name: str, by: Column) -> DataFrame:

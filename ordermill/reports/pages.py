@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.grouping import stack, subtotals
+from ordermill.operators.grouping import for_each_grouping, stack, subtotals
 from ordermill.operators.ranking import with_position
 from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
@@ -91,8 +91,10 @@ class Dashboard:
 
     def category_product(self, filters: Filters = Filters()) -> Page:
         """Best and worst products, category performance, and stock, which no filter affects."""
-        lines = self._selected(filters, "product_name", "category_name")
-        sales = materialize(subtotals(lines, ["product_name"], ["category_name"]))
+        names = ["product_name", "category_name"]
+        lines = self._selected(filters, *names)
+        by_either = for_each_grouping(lines, names, [[name] for name in names])
+        sales = materialize(subtotals(by_either, names))
         return {
             **_by_side(products.top_bottom_products(sales)),
             "performance": _total_last(products.category_performance_with_total(sales)),

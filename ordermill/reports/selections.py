@@ -5,21 +5,25 @@ that an order has only one of. So orders are counted once per choice of category
 all other choices are sums of those counts.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import HEADLINE, SUBTOTALS, evaluate, total
-from ordermill.operators.grouping import aggregate, subtotals
+from ordermill.functions.measures import HEADLINE, total
+from ordermill.operators.grouping import aggregate, for_each_grouping, subtotals
 from ordermill.operators.joins import lookup
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS
+from ordermill.sources.shared import stage
 
 CUBE_DIMENSIONS = ("category_name", "customer_country", "employee_title", "order_year")
 
+# Up to this many different selections, the names in them are listed in the plan.
+MAX_LISTED_SELECTIONS = 1000
+
 _LINE_SELECTIONS = ("category_name", "product_name")
 _ORDER_SELECTIONS = ("customer_country", "customer_city", "employee_title", "employee_name")
-_FIGURES = [measure.name for measure in SUBTOTALS]
 
 # The date rule of `Filters`, for dates that stand in columns.
 _IN_DATE_RANGE = """
@@ -33,15 +37,8 @@ def filter_cube(lines: DataFrame) -> DataFrame:
     """The headline figures for each combination of `CUBE_DIMENSIONS`, in which null means all."""
     category, *per_order = CUBE_DIMENSIONS
     lines = lines.withColumn("order_year", F.year("order_date"))
-    cells = _without_nameless(
-        lines.groupingSets([CUBE_DIMENSIONS, per_order], *CUBE_DIMENSIONS),
-        [category],
-        evaluate(SUBTOTALS, lines),
-    )
-    groupings = [[category, *_chosen(per_order, mask)] for mask in range(2 ** len(per_order))]
-    return _without_nameless(
-        cells.groupingSets(groupings, *CUBE_DIMENSIONS), per_order, evaluate(HEADLINE, cells)
-    )
+    cells = subtotals(_chosen_or_open(lines, [category]), CUBE_DIMENSIONS)
+    return aggregate(_chosen_or_open(cells, per_order), CUBE_DIMENSIONS, HEADLINE)
 
 
 def cube_lookup(cube: DataFrame, **chosen: str | int) -> DataFrame:
@@ -54,65 +51,48 @@ def cube_lookup(cube: DataFrame, **chosen: str | int) -> DataFrame:
     return aggregate(cube, [], [total(measure.name) for measure in HEADLINE])
 
 
-def kpis_per_saved_filter(lines: DataFrame, saved: DataFrame) -> DataFrame:
+def kpis_per_saved_filter(
+    lines: DataFrame, saved: DataFrame, max_listed: int = MAX_LISTED_SELECTIONS
+) -> DataFrame:
     """The headline figures of every saved filter state, from one pass over the unfiltered lines.
 
-    Lines aren't tested against each state. The set of selections that a state turns on is its
-    shape, and there are at most 64 shapes. For each shape in use, a row offers the one key that
-    a state of that shape must have to select it, and an equi-join finds those states.
+    Lines aren't tested against each state. They are reduced to daily subtotals, each of which
+    spells out the selections that would include it, and an equi-join finds the states that have
+    those selections.
     """
     columns = (*_LINE_SELECTIONS, *_ORDER_SELECTIONS)
+    selection = f"struct({', '.join(columns)}) AS selection"
     states = saved.selectExpr(
-        "filter_id",
-        "start_date",
-        "end_date",
-        *(f"nullif({name}, '{ALL}') AS {column}" for name, column in SELECTION_COLUMNS.items()),
-    ).selectExpr("*", f"{_shape(columns)} AS shape", f"struct({', '.join(columns)}) AS selection")
-    shapes = [shape for (shape,) in states.select("shape").distinct().collect()]
-    line_bits = 2 ** len(_LINE_SELECTIONS) - 1
-
-    scoped = _offer_keys(lines, _LINE_SELECTIONS, {shape & line_bits for shape in shapes})
-    in_use = states.selectExpr(f"struct({', '.join(_LINE_SELECTIONS)}) AS selection").distinct()
-    scoped = lookup(scoped, in_use, "selection", "inner", spread_by=["order_id"])
-    scoped = scoped.drop(*_LINE_SELECTIONS).selectExpr("*", "selection.*")
-    per_order = subtotals(scoped, ["order_id", "order_date", *columns])
-
-    offered = _offer_keys(per_order, columns, shapes)
-    offered = offered.where(f"shape & {line_bits} = {_shape(_LINE_SELECTIONS)}")
+        "*", *(f"nullif({name}, '{ALL}') AS {column}" for name, column in SELECTION_COLUMNS.items())
+    )
+    lines = _without_unselected_names(lines, states.select(*columns), max_listed)
+    daily = stage(subtotals(_chosen_or_open(lines, _LINE_SELECTIONS), ["order_date", *columns]))
     matched = lookup(
-        offered.select("selection", "order_id", "order_date", *_FIGURES),
-        states.select("selection", "filter_id", "start_date", "end_date"),
+        _chosen_or_open(daily, _ORDER_SELECTIONS).selectExpr("*", selection),
+        states.selectExpr(selection, "filter_id", "start_date", "end_date"),
         "selection",
         "inner",
-        spread_by=["order_id"],
+        spread_by=["order_date"],
     )
     figures = aggregate(matched.where(_IN_DATE_RANGE), ["filter_id"], HEADLINE)
     return saved.select("filter_id").join(figures, "filter_id", "left").fillna(0)
 
 
-def _chosen(columns: Sequence[str], shape: int) -> list[str]:
-    return [column for bit, column in enumerate(columns) if shape >> bit & 1]
-
+def _chosen_or_open(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every way to choose some of its names and leave the others open."""
+    subsets = (chosen for size in range(len(columns) + 1) for chosen in combinations(columns, size))
+    return for_each_grouping(rows, columns, subsets)
 
-def _shape(columns: Sequence[str]) -> str:
-    """SQL for a number with one bit set for each of `columns` that isn't null."""
-    bits = (f"IF({column} IS NULL, 0, {1 << bit})" for bit, column in enumerate(columns))
-    return f"({' + '.join(bits)})"
 
+def _without_unselected_names(lines: DataFrame, selections: DataFrame, limit: int) -> DataFrame:
+    """Blank the names that nobody selects, which changes no result but leaves far fewer subtotals.
 
-def _offer_keys(rows: DataFrame, columns: Sequence[str], shapes: Iterable[int]) -> DataFrame:
-    """Repeat each row for the shapes that it has all names for, with those names as `selection`."""
-    fields = (
-        f"IF(shape & {1 << bit} > 0, {name}, NULL) AS {name}" for bit, name in enumerate(columns)
-    )
-    return (
-        rows.withColumn("shape", F.explode(F.lit(sorted(shapes)).cast("array<int>")))
-        .where(f"shape & {_shape(columns)} = shape")
-        .selectExpr("*", f"struct({', '.join(fields)}) AS selection")
+    With more than `limit` different selections, the lines stay as they are.
+    """
+    listed = selections.distinct().take(limit + 1)
+    if len(listed) > limit:
+        return lines
+    in_use = {name: {row[name] for row in listed} - {None} for name in selections.columns}
+    return lines.withColumns(
+        {name: F.when(F.col(name).isin(values), F.col(name)) for name, values in in_use.items()}
     )
-
-
-def _without_nameless(grouped, columns: Sequence[str], figures) -> DataFrame:
-    """Aggregate grouping sets, keeping a null in `columns` only where it means 'all'."""
-    is_named = " AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in columns)
-    return grouped.agg(*figures, F.expr(f"{is_named} AS _named")).where("_named").drop("_named")

@@ -73,12 +73,12 @@ class Ranges:
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **properties) -> None:
         """In one step, delete the orders of `replacing` (by default of `rows`) and add `rows`."""
-        stored, hot = self.read(), HotKeys(KEY) if self.table.one_row_per_order else None
+        table, warehouse, stored = self.table, self.table.warehouse, self.read()
+        hot = HotKeys(KEY) if table.one_row_per_order else None
         outdated = (rows if replacing is None else replacing).selectExpr(KEY, "true AS _outdated")
         marked = lookup(stored, outdated, KEY, spread_by=stored.columns, hot=hot)
         others = marked.where("_outdated IS NULL").drop("_outdated")
         content = others.unionByName(rows, allowMissingColumns=True)
-        table, warehouse = self.table, self.table.warehouse
         if self.partitions is None:
             table.create(content, **warehouse.properties(table.name) | properties)
         else:

@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.errors import NotPublishedError
+from ordermill.errors import NameTakenError, NotPublishedError
 from ordermill.schemas import TableSpec
 from ordermill.sources.files import Folder, Journal
 from ordermill.sources.shared import scratch_folder
@@ -132,10 +132,10 @@ class Warehouse:
         self._attached.pop(name, None)
         self._register(name, release, previous)
 
-    def declare(self, name: str, ddl: str, partition_by: str | None = None, **properties) -> None:
+    def declare(self, name: str, ddl: str, partition_by: str | None = None) -> None:
         """Publish an empty table unless it exists. A partition column comes last in `ddl`."""
         if name not in self:
-            self.publish(name, Release(ddl, {}, partition_by), **properties)
+            self.publish(name, Release(ddl, {}, partition_by))
 
     def replace(
         self, name: str, rows: DataFrame, partition_by: str | None = None, **properties
@@ -195,7 +195,11 @@ class Warehouse:
     def _create_table(self, name: str, ddl: str, url: str, partition_by: str | None = None) -> None:
         table = self.qualified(name)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if self.spark.catalog.tableExists(table):
+            # Dropping an external table leaves its files; dropping a managed one would not.
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise NameTakenError(f"{table} is someone else's; use another namespace.")
+            self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({ddl}) USING parquet {layout} LOCATION {_literal(url)}"
         )

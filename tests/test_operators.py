@@ -105,7 +105,7 @@ def test_hierarchies_equal_walking_each_chain(spark, shape):
     assert_rows(resolve_hierarchy(nodes, ["size"]), _walked(parents))
 
 
-@pytest.mark.parametrize("min_orders, block_size", [(3, 256), (3, 4), (1, 4), (5, 9)])
+@pytest.mark.parametrize("min_orders, block_size", [(3, 256), (3, 39), (3, 4), (1, 4), (5, 29)])
 def test_pairs_equal_brute_force_whatever_counts_as_a_bulk_order(spark, min_orders, block_size):
     rng = random.Random(0)
     sizes = [rng.randint(1, 7) for _ in range(60)] + [25, 25, 30, 38, 40]

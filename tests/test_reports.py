@@ -156,8 +156,10 @@ def test_saved_states_and_the_cube_agree_with_single_filters(spark, all_lines, l
         tuple(overview.kpi_summary(apply_filters(all_lines, Filters.from_saved(state))).first())
         for state in states
     ]
-    at_once = selections.kpis_per_saved_filter(all_lines, table(spark, "report_filters", states))
-    assert_rows(at_once, [(number, *figures) for number, figures in enumerate(expected)])
+    saved = table(spark, "report_filters", states)
+    for max_listed in (1, 10):
+        at_once = selections.kpis_per_saved_filter(all_lines, saved, max_listed)
+        assert_rows(at_once, [(number, *figures) for number, figures in enumerate(expected)])
 
     cube = selections.filter_cube(lines)
     for state, figures in zip(states, expected):

@@ -10,7 +10,12 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import functions as F
 
 from ordermill import JdbcDatabase, ParquetSource, Warehouse
-from ordermill.errors import NotPublishedError, SchemaMismatchError, SharedFolderError
+from ordermill.errors import (
+    NameTakenError,
+    NotPublishedError,
+    SchemaMismatchError,
+    SharedFolderError,
+)
 from ordermill.load.migrate import export_table
 from ordermill.operators.columns import coerce_dates, conform
 from ordermill.schemas import CUSTOMERS, ORDER_HEADERS, SHIPPERS
@@ -138,6 +143,13 @@ def test_opening_a_warehouse_repairs_a_catalog_that_fell_behind(spark, warehouse
     assert reopened.sql("TABLE numbers").count() == 2
 
 
+def test_a_managed_table_of_the_same_name_keeps_its_files(spark, warehouse):
+    spark.range(5).write.saveAsTable(warehouse.qualified("numbers"))
+    with pytest.raises(NameTakenError):
+        warehouse.replace("numbers", spark.range(1))
+    assert warehouse.sql("TABLE numbers").count() == 5
+
+
 def test_a_second_writer_cannot_publish_over_a_release_it_has_not_seen(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
     other = Warehouse(spark, warehouse.folder.url, warehouse.namespace)
