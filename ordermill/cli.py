@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.analysis import queries as analysis_queries
 from ordermill.errors import OrdermillError, VerificationError
 from ordermill.estimates import queries as estimate_queries
+from ordermill.functions.labels import formatted
 from ordermill.load import incremental, migrate, snapshot, validation
 from ordermill.load import queries as load_queries
 from ordermill.models import queries as model_queries
@@ -31,7 +32,6 @@ from ordermill.session import build_session
 from ordermill.sources.jdbc import JdbcDatabase
 from ordermill.sources.keyed import OrderTable
 from ordermill.sources.parquet import ParquetSource
-from ordermill.sources.shared import materialize
 from ordermill.sources.text import TextSource, export_text
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.control_totals import ControlTotals
@@ -78,7 +78,7 @@ class Commands:
 
     def verify(self) -> None:
         """Compare the warehouse with its source; the exit status is 1 on any mismatch."""
-        checks = materialize(verify_migration(self._source(), self._warehouse()))
+        checks = verify_migration(self._source(), self._warehouse())
         self._show(checks.orderBy("check_type", "check_name"))
         failed = sorted(check.check_name for check in checks.collect() if check.status != OK)
         if failed:
@@ -156,8 +156,7 @@ class Commands:
 
     def queries(self) -> None:
         """List the ready-made queries."""
-        for name, query in QUERIES.items():
-            print(f"{name:32}{query.__doc__}")
+        print("\n".join(f"{name:32}{query.__doc__}" for name, query in QUERIES.items()))
 
     def stream(self) -> None:
         """Apply the files that arrive in a landing folder to a warehouse table."""
@@ -189,7 +188,9 @@ class Commands:
         return Filters.from_saved(vars(self.args))
 
     def _show(self, result: DataFrame) -> None:
-        result.show(self.args.rows, truncate=False)
+        doubles = (name for name, kind in result.dtypes if kind == "double")
+        readable = {name: formatted(result[f"`{name}`"], "#,##0.####") for name in doubles}
+        result.withColumns(readable).show(self.args.rows, truncate=False)
 
     def _deliver(self, result: DataFrame) -> None:
         if self.args.output:

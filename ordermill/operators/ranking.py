@@ -46,24 +46,23 @@ def number_rows(
     With `accumulate`, also add `sum_before`: that column's sum over the group's earlier rows.
 
     A plain window would sort each group in one task. Instead, large input is cut into sorted
-    ranges that are numbered side by side, each starting where the ranges before it end. The
-    `within` columns must not be null.
+    ranges that are numbered side by side, each starting where the ranges before it end. Input of
+    up to `single_task_rows` stays one range. The `within` columns must not be null.
     """
     # Recomputed sums can differ in their last bit, which could move a row to another range.
-    rows = materialize(rows.withColumn("_amount", F.expr(accumulate or "0")))
-    columns = rows.columns[:-1]
-    if rows.count() <= single_task_rows:
-        pieces, piece = rows.selectExpr("*", "0L AS _rows_before", "0 AS _sum_before"), within
+    fixed = materialize(rows.selectExpr("*", f"{accumulate or 0} AS _amount", "0 AS _range"))
+    if fixed.count() <= single_task_rows:
+        ranges = fixed.selectExpr("*", "0L AS _rows_before", "0 AS _sum_before")
     else:
-        pieces, piece = _sorted_ranges(rows, order, within), [*within, "_range"]
+        ranges = _sorted_ranges(fixed, order, within)
 
-    in_order = Window.partitionBy(*piece).orderBy(*order)
+    in_order = Window.partitionBy(*within, "_range").orderBy(*order)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     added = [(F.col("_rows_before") + F.row_number().over(in_order)).alias("position")]
     if accumulate:
-        in_piece = F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
-        added.append((F.col("_sum_before") + in_piece).alias("sum_before"))
-    return pieces.select(*columns, *added)
+        in_range = F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
+        added.append((F.col("_sum_before") + in_range).alias("sum_before"))
+    return ranges.select(*rows.columns, *added)
 
 
 def _sorted_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:

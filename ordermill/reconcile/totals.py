@@ -7,7 +7,7 @@ rows that alone would exceed a tolerance of one cent.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import exact_sum
@@ -17,6 +17,7 @@ from ordermill.plans.views import load_order_lines
 from ordermill.reconcile.status import OK, status
 from ordermill.schemas import SOURCE_TABLES, Tables, TableSpec
 from ordermill.sources.jdbc import JdbcDatabase
+from ordermill.sources.shared import materialize
 from ordermill.sources.warehouse import Warehouse
 
 TOLERANCE = Decimal("0.01")
@@ -109,17 +110,10 @@ def reconcile_metrics(
 def reconcile_verdict(row_counts: DataFrame, metrics: DataFrame) -> DataFrame:
     """All checks in one table, each row also saying whether all checks of either type passed."""
     columns = ("check_name", "source_value", "target_value", "status")
-    checks = {"row_count": row_counts.toDF(*columns), "metric": metrics.toDF(*columns)}
-    # There is one row per table and one per control total, whatever the size of the data.
-    everything = Window.partitionBy()
-    return stack(checks, "check_type").withColumns(
-        {
-            f"{kind}s_match": F.expr(f"bool_and(check_type != '{kind}' OR status = '{OK}')").over(
-                everything
-            )
-            for kind in checks
-        }
-    )
+    kinds = {"row_count": row_counts.toDF(*columns), "metric": metrics.toDF(*columns)}
+    checks = materialize(stack(kinds, "check_type"))
+    failed = {check.check_type for check in checks.where(f"status != '{OK}'").collect()}
+    return checks.withColumns({f"{kind}s_match": F.lit(kind not in failed) for kind in kinds})
 
 
 def verify_migration(source: Tables, target: Warehouse) -> DataFrame:

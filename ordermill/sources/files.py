@@ -1,6 +1,7 @@
 """Small control files on any file system that Spark can reach."""
 
 import json
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,13 @@ class Folder:
     def _path(self, relative: str):
         return self._as_path(f"{self.url}/{relative}")
 
+    def exists(self, relative: str) -> bool:
+        return self._system.exists(self._path(relative))
+
     def names(self, relative: str) -> list[str]:
         """The sorted entries of a subfolder, without hidden ones; empty if it doesn't exist."""
-        path = self._path(relative)
-        if not self._system.exists(path):
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(path))
+        entries = self._system.listStatus(self._path(relative)) if self.exists(relative) else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, relative: str) -> str:
@@ -35,7 +37,7 @@ class Folder:
 
     def create_text(self, relative: str, text: str) -> None:
         """Create a file that appears either whole or not at all."""
-        if self._system.exists(self._path(relative)):
+        if self.exists(relative):
             raise FileExistsError(f"{self.url}/{relative}")
         parent, _, _ = relative.rpartition("/")
         unfinished = self._path(f"{parent}/.{uuid.uuid4().hex}")
@@ -63,7 +65,7 @@ class Journal:
     """Numbered JSON entries in a subfolder, of which the last one counts. It has one writer."""
 
     def __init__(self, folder: Folder, relative: str):
-        self._folder, self._relative = folder, relative
+        self._folder, self._relative, self._lock = folder, relative, threading.Lock()
         names = folder.names(relative)
         self._number = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict | None = json.loads(folder.read_text(self._file(0))) if names else None
@@ -75,8 +77,16 @@ class Journal:
     def _file(self, ahead: int) -> str:
         return f"{self._relative}/{self._number + ahead:012d}.json"
 
+    def catch_up(self) -> None:
+        """Take in the entries that others have added."""
+        with self._lock:
+            while self._folder.exists(self._file(1)):
+                self._number += 1
+                self.latest = json.loads(self._folder.read_text(self._file(0)))
+
     def append(self, entry: dict) -> None:
         """Add an entry. Raises FileExistsError if someone else added one in the meantime."""
-        self._folder.create_text(self._file(1), json.dumps(entry))
-        self._number += 1
-        self.latest = entry
+        with self._lock:
+            self._folder.create_text(self._file(1), json.dumps(entry))
+            self._number += 1
+            self.latest = entry

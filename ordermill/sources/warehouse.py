@@ -80,8 +80,10 @@ class Warehouse:
         return self._journal(name).latest is not None
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The table as it is now, even if another job published it after this one began."""
         if name in self._attached:
             return self._attached[name]
+        self._journal(name).catch_up()
         return self.read(self.release(name))
 
     def release(self, name: str) -> Release:

@@ -1,5 +1,8 @@
 """One Spark session for all tests, and the folders of tables that they share."""
 
+import os
+import sys
+
 import pytest
 
 from ordermill import ParquetSource, Warehouse, build_session
@@ -15,13 +18,13 @@ JVM_OPTIONS = (
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.ui.showConsoleProgress": "false",

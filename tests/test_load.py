@@ -3,6 +3,7 @@
 from collections import ChainMap
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ordermill import Filters, Warehouse
@@ -61,6 +62,17 @@ def test_a_failed_write_leaves_the_old_table(shop, warehouse):
     assert rows(warehouse["order_details"]) == LINES
 
 
+def test_a_task_that_dies_midway_is_neither_stored_nor_counted_twice(spark, warehouse):
+    def dying_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("The executor is gone.")
+
+    lines = spark.range(100_000, numPartitions=2).selectExpr("id", "1L", "1D", "1", "0D")
+    flaky = lines.toDF(*ORDER_DETAILS.columns).mapInArrow(dying_at_first, ORDER_DETAILS.ddl)
+    assert replace_table(flaky, ORDER_DETAILS, warehouse) == ("order_details", 100_000, 100_000)
+
+
 def test_resuming_copies_only_what_is_unfinished(spark, shop, warehouse):
     with stops_before_publishing("order_headers"), pytest.raises(Stopped):
         migrate_tables(shop, warehouse, threads=1)

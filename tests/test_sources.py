@@ -46,7 +46,7 @@ def test_a_strict_source_notices_a_missing_column(spark, tmp_path):
 
 
 @hypothesis_settings(
-    max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+    max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 @given(
     strategies.lists(strategies.tuples(TRICKY_TEXT, TRICKY_TEXT), min_size=30),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill import Warehouse
+from ordermill.load.migrate import migrate_tables
 from ordermill.plans import star
 from ordermill.streaming.control_totals import ControlTotals
 from ordermill.streaming.job import LandingFolder
@@ -14,7 +15,7 @@ from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts
 from ordermill.streaming.order_states import OrderStates
 from ordermill.streaming.shipper_speed import ShipperSpeed
 from tests.corner_shop import HEADERS, LINES, change, order
-from tests.support import Stopped, assert_rows, rows, stops_before_publishing, write_table
+from tests.support import Stopped, assert_rows, rows, stops_before_publishing, table, write_table
 
 
 class Deliveries:
@@ -27,7 +28,10 @@ class Deliveries:
     def deliver(self, **tables: list) -> None:
         for name, records in tables.items():
             self.files += 1
-            write_table(self.folder / name / f"{self.files}.parquet", name, records)
+            # A file must appear whole, so it is written under a hidden name first.
+            hidden = self.folder / name / f".{self.files}"
+            write_table(hidden, name, records)
+            hidden.rename(hidden.with_name(f"{self.files}.parquet"))
 
     def run(self, job_class, **tables: list):
         self.deliver(**tables)
@@ -60,6 +64,21 @@ def test_facts_are_appended_once_even_if_a_batch_is_repeated(stream, shop):
     assert_rows(stream.run(OrderFacts, order_details=LINES), expected * 2)
 
 
+def test_a_running_stream_sees_orders_that_another_job_loads(spark, stream, shop, warehouse):
+    migrate_tables(shop, warehouse)
+    stream.deliver(order_details=LINES[:1])
+    job = OrderFacts(Warehouse(spark, warehouse.folder.url, warehouse.namespace))
+    running = job.start(stream.landing, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        warehouse.replace("order_headers", table(spark, "order_headers", [*HEADERS, order(99)]))
+        stream.deliver(order_details=LINES[-1:])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows(job.result().select("order_id")) == [(1,), (99,)]
+
+
 def test_control_totals_count_an_order_once_across_batches(stream):
     assert_rows(stream.run(ControlTotals, order_details=[]), [(0, 0, 0, 0, 0, 0)])
     stream.deliver(order_details=LINES[::2])
