@@ -42,7 +42,7 @@ def load_validated_lines(source: Tables, target: Warehouse) -> DataFrame:
     The lines are classified and written once; each table is one partition of that write.
     """
     routed = classify_lines(source).selectExpr("*", f"outcome = '{ACCEPTED}' AS is_accepted")
-    written = target.write("validated_order_details", routed, partition_by="is_accepted")
+    written = target.write("validated_order_details", routed, "is_accepted", rebalance=False)
     target.publish(ACCEPTED_TABLE, written.partition("true", ORDER_DETAILS.ddl))
     with_reason = f"{ORDER_DETAILS.ddl}, outcome string"
     target.publish(QUARANTINE_TABLE, written.partition("false", with_reason))

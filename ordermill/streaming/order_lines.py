@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.amounts import LINE_AMOUNTS
 from ordermill.plans import star
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
+from ordermill.sources.shared import materialize
 from ordermill.streaming.job import StreamJob
 
 _NAMES = ("customer_country", "employee_name", "shipping_company", "product_name", "category_name")
@@ -40,7 +41,7 @@ class OrderFacts(StreamJob):
             return
         # Without this, every header would be joined with its dimensions again for each batch.
         lowest, highest = batch.selectExpr("min(order_id)", "max(order_id)").first()
-        headers = (
+        headers = materialize(
             self.at_rest["order_headers"]
             .where(F.col("order_id").between(lowest, highest))
             .join(batch.select("order_id").distinct(), "order_id", "left_semi")

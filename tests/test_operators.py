@@ -11,7 +11,7 @@ from ordermill.analysis.baskets import products_ordered_together
 from ordermill.operators.hierarchy import resolve_hierarchy
 from ordermill.operators.joins import find_hot_keys, lookup
 from ordermill.operators.ranking import number_rows
-from tests.support import NO_BROADCAST, assert_rows, frame, rows, settings, table
+from tests.support import NO_BROADCAST, assert_rows, final_plan, frame, rows, settings, table
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -49,6 +49,19 @@ def test_a_lookup_spreads_hot_keys_evenly(spark, skewed):
         assert largest_share(lookup(skewed, parents, "key", spread_by=["id"])) < 1 / 5
 
 
+def test_identical_copies_that_no_salt_can_part_are_split_adaptively(spark):
+    keys = spark.range(1_000_000, numPartitions=8).selectExpr("IF(id < 100, id, -1) AS key")
+    copies = keys.selectExpr("key", "string(key) AS content")
+    parents = spark.range(-1, 1000).selectExpr("id AS key", "id AS name")
+    at_small_scale = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings(spark, NO_BROADCAST | at_small_scale):
+        joined = lookup(copies, parents, "key", spread_by=["content"])
+        assert "skew=true" in final_plan(joined.selectExpr("max(content)", "max(name)"))
+
+
 @pytest.mark.parametrize("single_task_rows", [0, 10_000])
 @pytest.mark.parametrize("within", [[], ["shelf"]])
 def test_numbers_and_running_sums_carry_across_ranges(spark, within, single_task_rows):
