@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.errors import NotPublishedError
 from ordermill.functions.amounts import DAYS_TO_SHIP, LINE_AMOUNTS
 from ordermill.operators.columns import coerce_dates, lowercase_columns
-from ordermill.operators.joins import HotKeys, keys_to_salt
+from ordermill.operators.joins import HotKeys, fits_broadcast, keys_to_salt
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import CATEGORY, PRODUCT, Dimension
 from ordermill.schemas import ORDER_DETAILS, ORDER_HEADERS, SOURCE_TABLES, TableSpec
@@ -31,16 +31,21 @@ def _join_sql(rows: str, kind: str, parents: str, hot: HotKeys, spread_by: str)
 
 
 def _described_sql(warehouse: Warehouse, spec: TableSpec, reachable: Sequence[Dimension]) -> str:
-    """A query for a table with all attributes of the `reachable` dimensions."""
-    query = f"SELECT * FROM {warehouse.qualified(spec.name)}"
+    """What `star.join_dimensions` does for all attributes of `reachable`, as SQL text."""
+    query, nested = f"SELECT * FROM {warehouse.qualified(spec.name)}", []
     for dimension in reachable:
-        key, name = dimension.foreign_key, dimension.table.name
-        columns = dimension.select_list(dimension.attributes)
-        hot = HotKeys(key)
-        if key in spec.columns:
-            hot = keys_to_salt(warehouse[spec.name], warehouse[name].selectExpr(*columns), key)
-        parents = f"SELECT {', '.join(columns)} FROM {warehouse.qualified(name)}"
-        query = _join_sql(query, "LEFT", parents, hot, spec.id_column)
+        if dimension in nested:
+            continue
+        key, columns = dimension.foreign_key, dimension.select_list(dimension.attributes)
+        parents = warehouse[dimension.table.name].selectExpr(*columns)
+        behind, hot = [], HotKeys(key)
+        if key in spec.columns and not fits_broadcast(parents):
+            behind = [other for other in reachable if other.foreign_key in dimension.attributes]
+            hot = keys_to_salt(warehouse[spec.name], parents, key)
+        columns += [name for other in behind for name in other.attributes]
+        described = _described_sql(warehouse, dimension.table, behind)
+        picked = f"SELECT {', '.join(columns)} FROM ({described})"
+        query, nested = _join_sql(query, "LEFT", picked, hot, spec.id_column), nested + behind
     return query
 
 

@@ -1,6 +1,6 @@
 """Compare a source and its warehouse copy by row counts and control totals.
 
-Amounts are added as decimals. A sum of doubles depends on the order of its terms, and over many
+Amounts are added exactly. A sum of doubles depends on the order of its terms, and over many
 rows that alone would exceed a tolerance of one cent.
 """
 
@@ -33,11 +33,9 @@ METRICS = {
 
 # The source's amounts are stated here a second time on purpose: a mistake in the definition of
 # the view must not cancel out.
-_SOURCE_AMOUNTS = {
-    "gross": "quantity * unit_price",
-    "discount": "quantity * unit_price * discount",
-    "net": "quantity * unit_price * (1 - discount)",
-}
+_GROSS = "quantity * unit_price"
+_DISCOUNT = f"{_GROSS} * discount"
+_SOURCE_AMOUNTS = {"gross": _GROSS, "discount": _DISCOUNT, "net": f"{_GROSS} - {_DISCOUNT}"}
 _VIEW_AMOUNTS = {"gross": "gross_revenue", "discount": "discount_amount", "net": "net_revenue"}
 
 

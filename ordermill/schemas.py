@@ -20,6 +20,11 @@ class TableSpec:
     name: str
     types: Mapping[str, str]
 
+    @classmethod
+    def of(cls, name: str, columns: str) -> "TableSpec":
+        """From a list such as 'id bigint, name string'."""
+        return cls(name, dict(column.split() for column in columns.split(",")))
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -34,75 +39,46 @@ class TableSpec:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
 
-def _text(*columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, "string")
-
-
-_POSTAL_ADDRESS = _text("address", "city", "region", "postal_code", "country")
-_COMPANY = {
-    **_text("company_name", "contact_name", "contact_title"),
-    **_POSTAL_ADDRESS,
-    **_text("phone", "fax"),
-}
-
-CATEGORIES = TableSpec(
-    "categories", {"category_id": "bigint", **_text("category_name", "description")}
+# The eight tables of the order-entry database, with their columns in the source's order.
+CATEGORIES = TableSpec.of(
+    "categories", "category_id bigint, category_name string, description string"
+)
+CUSTOMERS = TableSpec.of(
+    "customers",
+    """customer_id string, company_name string, contact_name string, contact_title string,
+    address string, city string, region string, postal_code string, country string,
+    phone string, fax string""",
 )
-CUSTOMERS = TableSpec("customers", {"customer_id": "string", **_COMPANY})
-EMPLOYEES = TableSpec(
+EMPLOYEES = TableSpec.of(
     "employees",
-    {
-        "employee_id": "bigint",
-        **_text("last_name", "first_name", "title", "title_of_courtesy"),
-        "birth_date": "date",
-        "hire_date": "date",
-        **_POSTAL_ADDRESS,
-        **_text("home_phone", "extension", "notes"),
-        "reports_to": "bigint",
-        "photo_path": "string",
-    },
+    """employee_id bigint, last_name string, first_name string, title string,
+    title_of_courtesy string, birth_date date, hire_date date,
+    address string, city string, region string, postal_code string, country string,
+    home_phone string, extension string, notes string, reports_to bigint, photo_path string""",
+)
+SUPPLIERS = TableSpec.of(
+    "suppliers",
+    """supplier_id bigint, company_name string, contact_name string, contact_title string,
+    address string, city string, region string, postal_code string, country string,
+    phone string, fax string, homepage string""",
 )
-SUPPLIERS = TableSpec("suppliers", {"supplier_id": "bigint", **_COMPANY, "homepage": "string"})
-SHIPPERS = TableSpec("shippers", {"shipper_id": "bigint", **_text("company_name", "phone")})
-PRODUCTS = TableSpec(
+SHIPPERS = TableSpec.of("shippers", "shipper_id bigint, company_name string, phone string")
+PRODUCTS = TableSpec.of(
     "products",
-    {
-        "product_id": "bigint",
-        "product_name": "string",
-        "supplier_id": "bigint",
-        "category_id": "bigint",
-        "quantity_per_unit": "string",
-        "unit_price": "double",
-        "units_in_stock": "int",
-        "units_on_order": "int",
-        "reorder_level": "int",
-        "discontinued": "int",
-    },
+    """product_id bigint, product_name string, supplier_id bigint, category_id bigint,
+    quantity_per_unit string, unit_price double,
+    units_in_stock int, units_on_order int, reorder_level int, discontinued int""",
 )
-ORDER_HEADERS = TableSpec(
+ORDER_HEADERS = TableSpec.of(
     "order_headers",
-    {
-        "order_id": "bigint",
-        "customer_id": "string",
-        "employee_id": "bigint",
-        "order_date": "date",
-        "required_date": "date",
-        "shipped_date": "date",
-        "ship_via": "bigint",
-        "freight": "double",
-        **_text("ship_name", "ship_address", "ship_city", "ship_region"),
-        **_text("ship_postal_code", "ship_country"),
-    },
+    """order_id bigint, customer_id string, employee_id bigint,
+    order_date date, required_date date, shipped_date date, ship_via bigint, freight double,
+    ship_name string, ship_address string, ship_city string, ship_region string,
+    ship_postal_code string, ship_country string""",
 )
-ORDER_DETAILS = TableSpec(
+ORDER_DETAILS = TableSpec.of(
     "order_details",
-    {
-        "order_id": "bigint",
-        "product_id": "bigint",
-        "unit_price": "double",
-        "quantity": "int",
-        "discount": "double",
-    },
+    "order_id bigint, product_id bigint, unit_price double, quantity int, discount double",
 )
 
 # What a migration copies, parents before the tables that point to them.
@@ -121,25 +97,16 @@ SOURCE_TABLES = (
 WAREHOUSE_COPIES = {"order_headers": "warehouse_orders", "order_details": "warehouse_details"}
 
 # The source's log of inserts ('I'), updates ('U') and deletes ('D') of order headers.
-ORDER_CHANGES = TableSpec(
+ORDER_CHANGES = TableSpec.of(
     "order_changes",
-    {
-        "change_id": "bigint",
-        "changed_at": "timestamp_ntz",
-        "change_type": "string",
-        **ORDER_HEADERS.types,
-    },
+    f"change_id bigint, changed_at timestamp_ntz, change_type string, {ORDER_HEADERS.ddl}",
 )
 
 # Saved states of the dashboard's filters.
-REPORT_FILTERS = TableSpec(
+REPORT_FILTERS = TableSpec.of(
     "report_filters",
-    {
-        "filter_id": "bigint",
-        **_text("category", "product", "country", "city", "title", "employee"),
-        "start_date": "date",
-        "end_date": "date",
-    },
+    """filter_id bigint, category string, product string, country string, city string,
+    title string, employee string, start_date date, end_date date""",
 )
 
 SPECS = {spec.name: spec for spec in (*SOURCE_TABLES, ORDER_CHANGES, REPORT_FILTERS)}

@@ -64,6 +64,12 @@ def test_summation_order_never_decides_a_check(spark):
     assert {check.status for check in reconcile_metrics(source, target).collect()} == {"OK"}
 
 
+def test_huge_amounts_come_out_alike_on_both_sides(spark, shop, warehouse):
+    lines = table(spark, "order_details", [(1, 10, 1e15 / 7 + n, 3, 0.15) for n in range(50)])
+    summary = migrate_and_verify(ChainMap({"order_details": lines}, shop), warehouse).first()
+    assert summary.row_counts_match and summary.metrics_match
+
+
 def test_row_differences_name_their_columns(spark):
     source = [(1, "a", None), (2, "b", None), (3, "c", "x"), (4, "d", "x"), (5, None, None)]
     target = [(1, "a", None), (2, "b", ""), (3, "C", "x"), (3, "c", None), (6, None, None)]
