@@ -116,3 +116,12 @@ def lookup(
         .join(parents.selectExpr("*", f"{hot.every_salt()} AS _salt"), [key, "_salt"], how)
         .drop("_salt")
     )
+
+
+def without_keys(
+    rows: DataFrame, excluded: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """The `rows` whose `key` isn't in `excluded`: an anti-join that is balanced like `lookup`."""
+    marks = excluded.selectExpr(key, "true AS _excluded")
+    marked = lookup(rows, marks, key, spread_by=rows.columns, hot=hot)
+    return marked.where("_excluded IS NULL").selectExpr(*rows.columns)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ordermill.operators.joins import HotKeys, lookup
+from ordermill.operators.joins import HotKeys, without_keys
 from ordermill.sources.warehouse import Release, Warehouse
 
 KEY = "order_id"
@@ -75,9 +75,7 @@ class Ranges:
         """In one step, delete the orders of `replacing` (by default of `rows`) and add `rows`."""
         table, warehouse, stored = self.table, self.table.warehouse, self.read()
         hot = HotKeys(KEY) if table.one_row_per_order else None
-        outdated = (rows if replacing is None else replacing).selectExpr(KEY, "true AS _outdated")
-        marked = lookup(stored, outdated, KEY, spread_by=stored.columns, hot=hot)
-        others = marked.where("_outdated IS NULL").drop("_outdated")
+        others = without_keys(stored, rows if replacing is None else replacing, KEY, hot)
         content = others.unionByName(rows, allowMissingColumns=True)
         if self.partitions is None:
             table.create(content, **warehouse.properties(table.name) | properties)

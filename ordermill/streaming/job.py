@@ -10,7 +10,10 @@ from ordermill.sources.warehouse import Warehouse
 
 
 class LandingFolder:
-    """A folder in which Parquet files for each table arrive in a subfolder of the table's name."""
+    """A folder in which Parquet files for each table arrive in a subfolder of the table's name.
+
+    The subfolders must exist when a job starts, and each file must appear whole.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, files_per_batch: int = 1000):
         self.spark, self.folder, self.files_per_batch = spark, folder, files_per_batch

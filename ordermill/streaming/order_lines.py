@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import LINE_AMOUNTS
+from ordermill.operators.joins import without_keys
 from ordermill.plans import star
+from ordermill.plans.dimensions import ORDER_COLUMNS
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
 from ordermill.sources.shared import materialize
 from ordermill.streaming.job import StreamJob
@@ -26,30 +28,48 @@ ORDER_FACTS = TableSpec(
 
 
 class OrderFacts(StreamJob):
-    """Appends each arriving line that has an order, once, with names from the tables `at_rest`."""
+    """Appends each arriving line once, with its order's date and names from the tables `at_rest`.
+
+    A line whose order isn't among those yet waits in a second table, and is tried again with every
+    later batch. That table is written last, so a repeated batch finds it as it was.
+    """
 
     name = ORDER_FACTS.name
+    waiting = f"{name}_waiting"
+
+    @property
+    def tables(self) -> list[str]:
+        return [self.name, self.waiting]
 
     def prepare(self) -> None:
         self.warehouse.declare(self.name, f"{ORDER_FACTS.ddl}, batch bigint", partition_by="batch")
+        self.warehouse.declare(self.waiting, ORDER_DETAILS.ddl)
 
     def events(self, streams: Tables) -> DataFrame:
         return streams["order_details"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.lacks(self.name, batch_id):
+        if not self.lacks(self.waiting, batch_id):
             return
-        # Without this, every header would be joined with its dimensions again for each batch.
-        lowest, highest = batch.selectExpr("min(order_id)", "max(order_id)").first()
-        headers = materialize(
+        lines = self.warehouse[self.waiting].unionByName(batch)
+        headers = self._headers_of(lines)
+        if self.lacks(self.name, batch_id):
+            tables = ChainMap({"order_details": lines, "order_headers": headers}, self.at_rest)
+            enriched = star.order_lines(tables, _NAMES)
+            facts = enriched.selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")
+            self.warehouse.replace_partitions(self.name, facts, [str(batch_id)], batch_id=batch_id)
+        orphans = without_keys(lines, headers, "order_id")
+        self.warehouse.replace(self.waiting, orphans, batch_id=batch_id)
+
+    def _headers_of(self, lines: DataFrame) -> DataFrame:
+        """Just the orders of `lines`, so that a batch doesn't look up the names of all orders."""
+        lowest, highest = lines.selectExpr("min(order_id)", "max(order_id)").first()
+        return materialize(
             self.at_rest["order_headers"]
+            .select("order_id", *ORDER_COLUMNS)
             .where(F.col("order_id").between(lowest, highest))
-            .join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            .join(lines.select("order_id").distinct(), "order_id", "left_semi")
         )
-        tables = ChainMap({"order_details": batch, "order_headers": headers}, self.at_rest)
-        lines = star.order_lines(tables, _NAMES)
-        facts = lines.selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")
-        self.warehouse.replace_partitions(self.name, facts, [str(batch_id)], batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse[self.name].drop("batch")

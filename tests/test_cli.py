@@ -41,7 +41,7 @@ def test_keep_a_migrated_warehouse_current(run, shop_folder, tmp_path):
     assert "|7 " in run("sql", "SELECT count(*) AS lines FROM order_lines")
 
     write_table(tmp_path / "order_details" / "new.parquet", "order_details", LINES)
-    assert "247.0" in run("stream", "control_totals", tmp_path)
+    assert "|8|6|24|247|12|235|" in run("stream", "control_totals", tmp_path).replace(" ", "")
     assert "order_headers" in run("superseded")
 
 

@@ -64,9 +64,9 @@ def test_facts_are_appended_once_even_if_a_batch_is_repeated(stream, shop):
     assert_rows(stream.run(OrderFacts, order_details=LINES), expected * 2)
 
 
-def test_a_running_stream_sees_orders_that_another_job_loads(spark, stream, shop, warehouse):
+def test_lines_wait_until_another_job_loads_their_order(spark, stream, shop, warehouse):
     migrate_tables(shop, warehouse)
-    stream.deliver(order_details=LINES[:1])
+    stream.deliver(order_details=[LINES[0], LINES[-1]])
     job = OrderFacts(Warehouse(spark, warehouse.folder.url, warehouse.namespace))
     running = job.start(stream.landing, every="100 milliseconds")
     try:
@@ -76,7 +76,8 @@ def test_a_running_stream_sees_orders_that_another_job_loads(spark, stream, shop
         running.processAllAvailable()
     finally:
         running.stop()
-    assert rows(job.result().select("order_id")) == [(1,), (99,)]
+    assert rows(job.result().select("order_id")) == [(1,), (99,), (99,)]
+    assert warehouse[OrderFacts.waiting].count() == 0
 
 
 def test_control_totals_count_an_order_once_across_batches(stream):
