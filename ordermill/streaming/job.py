@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ordermill.schemas import SPECS, Tables
 from ordermill.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class LandingFolder:
     """A folder in which Parquet files for each table arrive in a subfolder of the table's name.
@@ -65,8 +67,14 @@ class StreamJob(ABC):
     def lacks(self, table: str, batch_id: int) -> bool:
         return self.warehouse.properties(table).get("batch_id", -1) < batch_id
 
-    def start(self, streams: Tables, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep looking at intervals such as '5 minutes'."""
+    def start(
+        self, streams: Tables, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep looking at intervals such as '5 minutes'.
+
+        A stream keeps the number of shuffle partitions of its first start, and can't merge those
+        that hold state. Give `partitions` if the session's number is meant for larger jobs.
+        """
 
         def process(batch: DataFrame, batch_id: int) -> None:
             # Cleaning up one batch late leaves readers of the state before it time to finish.
@@ -77,7 +85,16 @@ class StreamJob(ABC):
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.events(streams).writeStream.foreachBatch(process).trigger(**trigger)
-        return writer.start(checkpointLocation=f"{self.warehouse.folder.url}/streams/{self.name}")
+        progress = f"{self.warehouse.folder.url}/streams/{self.name}"
+        if partitions is None:
+            return writer.start(checkpointLocation=progress)
+        settings = self.warehouse.spark.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        settings.set(_SHUFFLE_PARTITIONS, partitions)
+        try:
+            return writer.start(checkpointLocation=progress)
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     def catch_up(self, streams: Tables) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result."""

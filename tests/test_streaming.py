@@ -122,6 +122,14 @@ def test_an_old_change_neither_overwrites_nor_revives(stream):
     )
 
 
+def test_a_stream_can_have_fewer_partitions_than_its_session(spark, stream, warehouse):
+    stream.deliver(order_changes=[change(1, "I", order(1))])
+    run = OrderStates(warehouse).start(stream.landing, partitions=3)
+    run.awaitTermination()
+    assert run.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_superseded_versions_leave_no_trace_in_shipper_speed(stream):
     at_first = [("Fast", 4, 0, 4), ("Slow", 1, 1, None)]
     assert_rows(stream.run(ShipperSpeed, order_changes=[]), at_first)
