@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from ordermill.errors import SharedFolderError
 from ordermill.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +59,35 @@ def stage(rows: DataFrame) -> DataFrame:
     It costs a little more, and suits rows that are joined again and again: Spark knows the true
     size of a table, where a checkpoint only inherits an estimate that grows with every join.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    return _as_table(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[Stage]:
+    """A `stage` function whose tables are removed when the block ends.
+
+    It suits the steps of a job. What the job returns must not read them, so `stage` that for good.
+    """
+    name = f"steps_{uuid.uuid4().hex}"
+    root = Folder(spark, _scratch_root(spark))
+    try:
+        yield lambda rows: _as_table(rows, f"{root.url}/{name}/{uuid.uuid4().hex}")
+    finally:
+        root.remove(name)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a finished write frees its shuffle files without waiting for the JVM."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _as_table(rows: DataFrame, folder: str) -> DataFrame:
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
