@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,9 +33,26 @@ def document_key() -> Column:
     )
 
 
-def boxed(documents: DataFrame, *columns: Column) -> DataFrame:
-    """`columns` beside one struct `row` of all original columns, which `select("row.*")` undoes."""
-    return documents.select(F.struct("*").alias("row"), *columns)
+def with_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is in `chosen`. Texts are shuffled only if those are many."""
+    ids = chosen.select("doc_id")
+    few = ids.count() <= MAX_BROADCAST_IDS
+    return documents.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi")
+
+
+def set_aside(documents: DataFrame, **columns: Column) -> DataFrame:
+    """The given `columns`, beside all original ones under names that can't clash with them."""
+    return documents.select("*", *columns.values()).toDF(*_aside_names(documents), *columns)
+
+
+def restored(rows: DataFrame, documents: DataFrame, **changed: Column) -> DataFrame:
+    """Undo `set_aside`: the columns of `documents` under their own names, some of them `changed`."""
+    names = zip(documents.columns, _aside_names(documents))
+    return rows.select(*(changed.get(name, F.col(aside)).alias(name) for name, aside in names))
+
+
+def _aside_names(documents: DataFrame) -> list[str]:
+    return [f"_{number}" for number in range(len(documents.columns))]
 
 
 def words(text: Column) -> Column:
@@ -67,7 +85,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` distinct rows, and all if there are no more. Partitioning plays no part."""
-    draw = F.xxhash64(*rows.columns)
+    distinct, draw = rows.distinct(), F.xxhash64(*rows.columns)
     # Thinning first spares the last step `size` rows from every partition.
-    thinned = rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < 2 * size)
-    return thinned.distinct().orderBy(draw).limit(size)
+    population = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    thinned = distinct.where(F.pmod(draw, F.lit(max(population, 1))) < 2 * size + 20)
+    return thinned.orderBy(draw).limit(size)

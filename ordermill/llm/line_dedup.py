@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.buckets import in_tiles, shared_buckets
-from ordermill.llm.corpus import WORD, boxed, document_key, let, positions, texts, with_computed
+from ordermill.llm.corpus import (
+    WORD,
+    document_key,
+    let,
+    positions,
+    restored,
+    set_aside,
+    texts,
+    with_computed,
+)
 from ordermill.llm.edit_distance import within_edits
 from ordermill.operators.joins import find_hot_keys, lookup
 from ordermill.sources.shared import Stage, passing_stages, stage
@@ -32,9 +41,7 @@ def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20)
     that share an id are ordered by their hashes. Rows that agree in both count as one document, and
     all get its result.
     """
-    return _rewritten(documents, max_edits, min_length).select(
-        F.col("row").withField("text", F.col("text")).alias("row")
-    ).select("row.*")
+    return restored(_rewritten(documents, max_edits, min_length), documents, text=F.col("text"))
 
 
 def line_report(documents: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -58,8 +65,11 @@ def _rewritten(documents: DataFrame, max_edits: int, min_length: int) -> DataFra
             .groupBy(F.col("place.document").alias("document"))
             .agg(F.collect_list("place.number").alias("originals"))
         )
-    joined = boxed(documents, document_key().alias("document")).join(originals, "document", "left")
-    split = with_computed(joined, lines=F.split("row.text", "\n"))
+    keyed = set_aside(documents, document=document_key())
+    split = with_computed(
+        keyed.join(originals, "document", "left"),
+        lines=F.split(keyed.columns[documents.columns.index("text")], "\n"),
+    )
     blanks = F.filter(positions(F.size("lines")), lambda n: ~F.get("lines", n).rlike(WORD))
     kept = F.sort_array(F.concat(F.coalesce("originals", F.array()), blanks))
     text = F.array_join(F.transform("kept", lambda n: F.get("lines", n)), "\n")

@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from ordermill.llm.batches import flat_lists, runs
 from ordermill.llm.buckets import in_tiles
 from ordermill.llm.components import component_roots
-from ordermill.llm.corpus import ascii_lower, boxed, document_key, let, positions, texts, words
+from ordermill.llm.corpus import (
+    ascii_lower,
+    document_key,
+    let,
+    positions,
+    restored,
+    set_aside,
+    texts,
+    words,
+)
 from ordermill.operators.joins import lookup
 from ordermill.operators.ranking import top_k
 from ordermill.sources.shared import Stage, passing_stages, stage
@@ -60,8 +69,8 @@ def drop_near_duplicates(
     """Exactly one row of each component, with all its columns: one with the smallest `doc_id`."""
     grouped = _grouped(documents, shingle_words, max_distance)
     leaders = grouped.where("document = leader").select("document").distinct()
-    once = top_k(boxed(documents, document_key().alias("document")), ["document"], 1, ["document"])
-    return once.join(leaders, "document", "left_semi").select("row.*")
+    once = top_k(set_aside(documents, document=document_key()), ["document"], 1, ["document"])
+    return restored(once.join(leaders, "document", "left_semi"), documents)
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
