@@ -1,18 +1,41 @@
-"""Ready-made jobs with production parameters, each over a whole table in a folder of Parquet."""
+"""Ready-made jobs with production parameters, each over a whole table in a folder of Parquet.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds `documents`, `labels` with a 0 or 1 for `quality` and `toxic` of some of them, and
+`embeddings`. Vocabularies come from the folder that TOKENIZER_DIR names.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import line_dedup, packing, simhash, token_planes
-from ordermill.llm.corpus import read_table
+from ordermill.llm import (
+    class_model,
+    line_dedup,
+    neighbours,
+    packing,
+    quality,
+    sentence_pieces,
+    simhash,
+    token_planes,
+    toxicity,
+)
+from ordermill.llm.corpus import read_table, with_ids
 from ordermill.llm.tokenizer import Vocabulary, tokenizer_file
 from ordermill.sources.shared import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids"))
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The grades clean, mild, strong and severe (0 to 3), learned from the folder's flags."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return toxicity.fit_toxicity(documents, labels, flag_grades=3)
+
+
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected severity, and whether it is toxic."""
+    documents = read_table(spark, folder, "documents")
+    return toxicity.toxicity_report(documents, toxicity_model(spark, folder))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +51,33 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.line_report(read_table(spark, folder, "documents"))
 
 
+def quality_model(corpus: DataFrame, folder: str) -> quality.RatioModel:
+    """`corpus` against the folder's documents that are labelled as good."""
+    spark = corpus.sparkSession
+    good = read_table(spark, folder, "labels").where("quality = 1")
+    return quality.fit_ratio_model(corpus, with_ids(read_table(spark, folder, "documents"), good))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's rule counts and likelihood ratio, and whether it is kept."""
+    documents = read_table(spark, folder, "documents")
+    return quality.quality_report(documents, quality_model(documents, folder))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a class bigram model, from which one in seven is held out."""
+    documents = read_table(spark, folder, "documents")
+    model = class_model.train_class_model(documents.where(~_held_out()))
+    scores = class_model.score_documents(documents, model)
+    return scores.select("doc_id", _held_out().alias("held_out"), *scores.columns[1:])
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def training_pieces(documents: DataFrame) -> DataFrame:
     """Documents packed into sequences of 1,024 tokens: each piece's place, ids and checksum."""
     vocabulary = Vocabulary.from_file(tokenizer_file(BYTE_BPE), end_id=2)
@@ -42,3 +92,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    model = sentence_pieces.PieceModel(tokenizer_file(SENTENCE_PIECES))
+    return sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model)
+
+
+def _held_out() -> Column:
+    return F.expr("crc32(binary(string(doc_id))) % 7 <=> 2")
+
+
+def _with_checksum(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ids_crc32", F.crc32("ids"))
