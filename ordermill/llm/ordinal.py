@@ -7,8 +7,8 @@ import numpy as np
 STEPS = 400
 LEARNING_RATE = 0.5
 # Penalties on the sum of the weights and of their squares, against the total log-likelihood.
-L1_PENALTY = 0.02
-L2_PENALTY = 0.0005
+L1_PENALTY = 0.005
+L2_PENALTY = 0.00005
 
 
 @dataclass(frozen=True)

@@ -37,10 +37,12 @@ from ordermill.sources.shared import passing_stages
 STEM_LETTERS = 4
 # Added to a text's length, so that one word in a very short text doesn't count for too much.
 LENGTH_PADDING = 50
+# No feature's value exceeds this, so that a harmless word can't add up by mere repetition.
+SATURATION = 0.4
 # A feature is a candidate if it is in this many toxic examples, and leans their way by this G-test
-# statistic, which chance reaches once in ten thousand times.
+# statistic, which chance reaches once in a thousand times.
 MIN_TOXIC_EXAMPLES = 3
-MIN_ASSOCIATION = 15.0
+MIN_ASSOCIATION = 10.8
 
 _PUNCTUATION_TO_SPACE = np.frombuffer(
     bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)), np.uint8
@@ -196,7 +198,8 @@ def _feature_rows(batch: pa.Array, features: np.ndarray) -> SparseRows:
     width, known = max(len(features), 1), columns >= 0
     cells, counts = np.unique(owners[known] * width + columns[known], return_counts=True)
     rows, columns = np.divmod(cells, width)
-    values = counts / np.sqrt(lengths[rows] + LENGTH_PADDING)
+    rates = counts / np.sqrt(lengths[rows] + LENGTH_PADDING)
+    values = SATURATION * np.tanh(rates / SATURATION)
     return SparseRows(len(batch), len(features), rows, columns, values)
 
 
