@@ -110,7 +110,7 @@ class ClassModel:
 
 
 def train_class_model(
-    documents: DataFrame, classes: int = 64, clustered_words: int = 16_384, sweeps: int = 3
+    documents: DataFrame, classes: int = 64, clustered_words: int = 16_384, max_sweeps: int = 8
 ) -> ClassModel:
     """Count all words and bigrams of all rows, and cluster the words into `classes`.
 
@@ -126,7 +126,7 @@ def train_class_model(
     with passing_stages(documents.sparkSession) as step:
         counted = training.mapInArrow(partial(_count_bigrams, lexicon), CONTEXT_SCHEMA)
         contexts = step(merge_contexts(counted, lexicon.units))
-        assigned, bigrams = exchange_clustering(contexts, lexicon.units, classes, sweeps)
+        assigned, bigrams = exchange_clustering(contexts, lexicon.units, classes, max_sweeps)
 
     distinct = np.zeros(classes, np.int64)
     distinct[END] = bigrams[END].any()

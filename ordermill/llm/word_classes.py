@@ -14,8 +14,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.batches import as_lists, flat_lists
 
@@ -23,6 +24,12 @@ END = 0
 # A unit's contexts: the units that follow it, and, offset by their number, those that precede it.
 CONTEXT_SCHEMA = "unit int, contexts array<int>, counts array<long>"
 PASSES_PER_SWEEP = 3
+# Clustering ends with a sweep that gains fewer nats per token: about 1 % of perplexity.
+MIN_SWEEP_GAIN = 0.01
+# A move that gains fewer nats over the whole corpus only follows noise.
+MIN_MOVE_GAIN = 1.0
+
+_MOVE_SCHEMA = pa.schema({"unit": pa.int32(), "target": pa.int64(), "gain": pa.float64()})
 
 
 def context_batch(before: np.ndarray, after: np.ndarray, units: int) -> pa.RecordBatch:
@@ -49,26 +56,36 @@ def merge_contexts(partial_counts: DataFrame, units: int) -> DataFrame:
 
 
 def exchange_clustering(
-    contexts: DataFrame, units: int, classes: int, sweeps: int
+    contexts: DataFrame, units: int, classes: int, max_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the matrix of class bigram counts. A sweep visits every unit once."""
     assigned = 1 + np.arange(units) % (classes - 1)
     assigned[END] = END
     bigrams = _class_bigrams(contexts, assigned, classes)
-    for number in range(sweeps * PASSES_PER_SWEEP):
-        sweep, turn = divmod(number, PASSES_PER_SWEEP)
-        due = F.pmod(F.hash("unit", F.lit(sweep)), F.lit(PASSES_PER_SWEEP)) == turn
-        moves = (
-            contexts.where(due & (F.col("unit") != END))
-            .mapInArrow(partial(_propose_moves, assigned, bigrams), "unit int, target long")
-            .toArrow()
-        )
+    for sweep in range(max_sweeps):
+        at_start = log_likelihood(bigrams)
+        for turn in range(PASSES_PER_SWEEP):
+            due = F.pmod(F.hash("unit", F.lit(sweep)), F.lit(PASSES_PER_SWEEP)) == turn
+            assigned, bigrams = _exchange(contexts, due & (F.col("unit") != END), assigned, bigrams)
+        if log_likelihood(bigrams) - at_start <= MIN_SWEEP_GAIN * bigrams.sum():
+            break
+    return assigned, bigrams
+
+
+def _exchange(
+    contexts: DataFrame, due: Column, assigned: np.ndarray, bigrams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move the units that are `due`. If their moves undo each other, make only the best of them."""
+    propose = partial(_propose_moves, assigned, bigrams)
+    moves = contexts.where(due).mapInArrow(propose, from_arrow_schema(_MOVE_SCHEMA)).toArrow()
+    moves = moves.sort_by([("gain", "descending"), ("unit", "ascending")])
+    while len(moves):
         moved = assigned.copy()
         moved[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        if (moved != assigned).any():
-            recounted = _class_bigrams(contexts, moved, classes)
-            if log_likelihood(recounted) > log_likelihood(bigrams):
-                assigned, bigrams = moved, recounted
+        recounted = _class_bigrams(contexts, moved, len(bigrams))
+        if log_likelihood(recounted) - log_likelihood(bigrams) >= moves["gain"][0].as_py() / 2:
+            return moved, recounted
+        moves = moves[: len(moves) // 2]
     return assigned, bigrams
 
 
@@ -134,11 +151,13 @@ def _add_up(units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _propose_moves(
     assigned: np.ndarray, bigrams: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    units, targets = [], []
+    moves = []
     for unit, contexts, counts in _unit_runs(batches):
-        units.append(unit)
-        targets.append(1 + move_gains(unit, contexts, counts, assigned, bigrams)[1:].argmax())
-    yield pa.record_batch({"unit": np.array(units, np.int32), "target": np.array(targets, np.int64)})
+        gains = move_gains(unit, contexts, counts, assigned, bigrams)
+        target = 1 + gains[1:].argmax()
+        if gains[target] > MIN_MOVE_GAIN:
+            moves.append({"unit": unit, "target": target, "gain": gains[target]})
+    yield pa.RecordBatch.from_pylist(moves, _MOVE_SCHEMA)
 
 
 def _class_bigrams(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
