@@ -13,6 +13,11 @@ LINE_AMOUNTS = {
 }
 DAYS_TO_SHIP = "datediff(shipped_date, order_date)"
 
+# An exact sum is a decimal, and a double for the rest that this can't hold: digits beyond the eighth
+# decimal, and terms so large that they can only be garbled.
+EXACT_SUM = "struct<exact: decimal(32, 8), rest: double>"
+LARGEST_EXACT_TERM = "1e10"
+
 
 def with_amounts(lines: DataFrame) -> DataFrame:
     """Add gross revenue, discount amount and net revenue, unrounded, from the line's own price."""
@@ -20,11 +25,29 @@ def with_amounts(lines: DataFrame) -> DataFrame:
 
 
 def exact_sum(amount: str) -> str:
-    """SQL that adds doubles, each taken to eight decimals, exactly and so in any order alike.
+    """SQL that adds doubles of any size into an `EXACT_SUM`, on which their order has no effect.
 
-    The result is a decimal. Casting each term to one would be several times slower, so whole units
-    and hundred-millionths are added apart, as integers.
+    Casting each term to a decimal would be several times slower, so whole units and
+    hundred-millionths are added apart, as integers.
     """
-    whole = f"rint({amount})"
-    units, rest = f"sum(bigint({whole}))", f"sum(bigint(rint(({amount} - {whole}) * 1e8)))"
-    return f"(CAST({units} AS DECIMAL(19, 0)) + CAST({rest} AS DECIMAL(19, 0)) * 0.00000001BD)"
+    usual = f"IF(abs({amount}) < {LARGEST_EXACT_TERM}, {amount}, 0D)"
+    whole = f"rint({usual})"
+    fraction = f"rint(({usual} - {whole}) * 1e8)"
+    units, parts = (f"sum(bigint({part}))::decimal(19, 0)" for part in (whole, fraction))
+    rest = f"sum({amount} - ({whole} + {fraction} / 1e8))"
+    return exact_parts(f"{units} + {parts} * 0.00000001BD", rest)
+
+
+def exact_parts(exact: str, rest: str = "0D") -> str:
+    """SQL for an `EXACT_SUM` of these two parts, where null counts as 0."""
+    return f"struct(coalesce({exact}, 0)::decimal(32, 8) AS exact, coalesce({rest}, 0D) AS rest)"
+
+
+def sum_of_sums(sums: str) -> str:
+    """SQL that adds up exact sums."""
+    return exact_parts(f"sum({sums}.exact)", f"sum({sums}.rest)")
+
+
+def as_double(total: str) -> str:
+    """SQL for the value of an exact sum."""
+    return f"double({total}.exact) + {total}.rest"

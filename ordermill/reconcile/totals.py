@@ -4,23 +4,31 @@ Amounts are added exactly. A sum of doubles depends on the order of its terms, a
 rows that alone would exceed a tolerance of one cent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import exact_sum
+from ordermill.functions.amounts import (
+    LARGEST_EXACT_TERM,
+    as_double,
+    exact_parts,
+    exact_sum,
+    sum_of_sums,
+)
 from ordermill.functions.dates import order_month
 from ordermill.operators.grouping import stack
 from ordermill.plans.views import load_order_lines
 from ordermill.reconcile.status import OK, status
-from ordermill.schemas import SOURCE_TABLES, Tables, TableSpec
+from ordermill.schemas import ORDER_DETAILS, SOURCE_TABLES, Tables, TableSpec
 from ordermill.sources.jdbc import JdbcDatabase
 from ordermill.sources.shared import materialize
 from ordermill.sources.warehouse import Warehouse
 
 TOLERANCE = Decimal("0.01")
+# The rest of an exact sum is a double, so equal lines can give rests that differ by this share.
+REST_ERROR = 1e-13
 
 # The control totals, under the names that a verification reports them by.
 METRICS = {
@@ -33,12 +41,19 @@ METRICS = {
 
 # The source's amounts are stated here a second time on purpose: a mistake in the definition of
 # the view must not cancel out.
-_GROSS = "quantity * unit_price"
-_DISCOUNT = f"{_GROSS} * discount"
-_SOURCE_AMOUNTS = {"gross": _GROSS, "discount": _DISCOUNT, "net": f"{_GROSS} - {_DISCOUNT}"}
+_GROSS = "{quantity} * {unit_price}"
+_DISCOUNT = _GROSS + " * {discount}"
+_AMOUNTS = {"gross": _GROSS, "discount": _DISCOUNT, "net": f"{_GROSS} - {_DISCOUNT}"}
 _VIEW_AMOUNTS = {"gross": "gross_revenue", "discount": "discount_amount", "net": "net_revenue"}
 
 
+def _source_amounts(columns: Mapping[str, str]) -> dict[str, str]:
+    return {name: amount.format_map(columns) for name, amount in _AMOUNTS.items()}
+
+
+_SOURCE_AMOUNTS = _source_amounts({column: column for column in ORDER_DETAILS.columns})
+
+
 def _per_order(lines: DataFrame, amounts: dict[str, str]) -> DataFrame:
     sums = [F.expr(f"{exact_sum(amount)} AS {name}") for name, amount in amounts.items()]
     counts = [F.expr("1L AS orders"), F.expr("sum(quantity) AS quantity")]
@@ -46,7 +61,8 @@ def _per_order(lines: DataFrame, amounts: dict[str, str]) -> DataFrame:
 
 
 def _add_up(orders: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return orders.groupBy(*by).agg(*(F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in METRICS))
+    sums = (sum_of_sums(m) if m in _AMOUNTS else f"coalesce(sum({m}), 0)" for m in METRICS)
+    return orders.groupBy(*by).agg(*(F.expr(sql).alias(name) for sql, name in zip(sums, METRICS)))
 
 
 def source_control_totals(order_details: DataFrame) -> DataFrame:
@@ -54,22 +70,45 @@ def source_control_totals(order_details: DataFrame) -> DataFrame:
     return _add_up(_per_order(order_details, _SOURCE_AMOUNTS))
 
 
+def control_totals_statement(table: str, columns: Mapping[str, str]) -> str:
+    """Standard SQL for the control totals of a database's lines, each amount in its two parts.
+
+    `columns` gives the database's name for each column of `order_details`.
+    """
+    doubles = {c: f"CAST({columns[c]} AS DOUBLE PRECISION)" for c in ("unit_price", "discount")}
+    sums = []
+    for name, amount in _source_amounts({**columns, **doubles}).items():
+        usual = f"CASE WHEN ABS({amount}) < {LARGEST_EXACT_TERM} THEN {amount} ELSE 0 END"
+        exact = f"CAST({usual} AS DECIMAL(31, 8))"
+        rest = f"{amount} - CAST({exact} AS DOUBLE PRECISION)"
+        sums += [f"SUM({exact}) AS {name}_exact", f"SUM({rest}) AS {name}_rest"]
+    sums.append(f"COUNT(DISTINCT {columns['order_id']}) AS order_count")
+    sums.append(f"SUM(CAST({columns['quantity']} AS DECIMAL(31, 0))) AS unit_count")
+    return f"SELECT {', '.join(sums)} FROM {table}"
+
+
+def database_control_totals(database: JdbcDatabase) -> DataFrame:
+    """`source_control_totals`, computed inside the database, so that no line leaves it."""
+    return database.query(ORDER_DETAILS, control_totals_statement).selectExpr(
+        *(f"{exact_parts(f'{name}_exact', f'{name}_rest')} AS {name}" for name in _AMOUNTS),
+        "bigint(order_count) AS orders",
+        "coalesce(bigint(unit_count), 0) AS quantity",
+    )
+
+
 def target_control_totals(order_lines: DataFrame) -> DataFrame:
     """One row of `METRICS` over the joined view, where lost and multiplied lines show."""
     return _add_up(_per_order(order_lines, _VIEW_AMOUNTS))
 
 
-def _side_by_side(
-    source: DataFrame, target: DataFrame, by: Sequence[str], tolerance: Decimal
-) -> DataFrame:
-    """Compare the `value` of two frames for each combination of `by`. A missing one counts as 0."""
+def _side_by_side(source: DataFrame, target: DataFrame, by: Sequence[str], zero: str) -> DataFrame:
+    """The `value` of both frames for each combination of `by`. A missing one is `zero`."""
     sides = stack({"source": source, "target": target}, "side")
     values = (
-        F.expr(f"coalesce(max(value) FILTER (WHERE side = '{side}'), 0) AS {side}_value")
+        F.expr(f"coalesce(max(value) FILTER (WHERE side = '{side}'), {zero}) AS {side}_value")
         for side in ("source", "target")
     )
-    close = F.expr("abs(source_value - target_value)") < tolerance
-    return sides.groupBy(*by).agg(*values).withColumn("status", status(close))
+    return sides.groupBy(*by).agg(*values)
 
 
 def _row_count(tables: Tables, spec: TableSpec) -> DataFrame:
@@ -84,8 +123,9 @@ def reconcile_row_counts(source: Tables, target: Tables) -> DataFrame:
     def counts(tables: Tables) -> DataFrame:
         return stack({spec.name: _row_count(tables, spec) for spec in SOURCE_TABLES}, "table_name")
 
-    compared = _side_by_side(counts(source), counts(target), ["table_name"], Decimal(1))
-    return compared.toDF("table_name", "source_rows", "target_rows", "status")
+    compared = _side_by_side(counts(source), counts(target), ["table_name"], "0")
+    named = compared.toDF("table_name", "source_rows", "target_rows")
+    return named.withColumn("status", status(F.expr("source_rows = target_rows")))
 
 
 def reconcile_metrics(
@@ -95,13 +135,23 @@ def reconcile_metrics(
     tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """One row per control total, 'OK' if the sides differ by strictly less than `tolerance`."""
-    pairs = ", ".join(f"'{title}', {name}::decimal(37, 8)" for name, title in METRICS.items())
+    pairs = ", ".join(
+        f"('{title}' AS metric, {name if name in _AMOUNTS else exact_parts(name)} AS value)"
+        for name, title in METRICS.items()
+    )
     source, target = (
-        totals.selectExpr(*by, f"stack({len(METRICS)}, {pairs}) AS (metric, value)")
+        totals.selectExpr(*by, f"inline(array({pairs}))")
         for totals in (source_totals, target_totals)
     )
-    return _side_by_side(source, target, [*by, "metric"], tolerance).withColumns(
-        {value: F.expr(f"double({value})") for value in ("source_value", "target_value")}
+    ours, theirs = F.col("source_value"), F.col("target_value")
+    rests = ours.rest - theirs.rest
+    is_noise = (ours.rest == theirs.rest) | (F.abs(rests) < F.abs(ours.rest) * REST_ERROR)
+    gap = (ours.exact - theirs.exact).cast("double") + F.when(is_noise, 0.0).otherwise(rests)
+    return _side_by_side(source, target, [*by, "metric"], exact_parts("0")).select(
+        *by,
+        "metric",
+        *(F.expr(as_double(value)).alias(value) for value in ("source_value", "target_value")),
+        status(F.round(F.abs(gap), 10) < float(tolerance)).alias("status"),
     )
 
 
@@ -119,10 +169,11 @@ def verify_migration(source: Tables, target: Warehouse) -> DataFrame:
 
     The target's totals are taken the way its users see them: through the published view.
     """
-    metrics = reconcile_metrics(
-        source_control_totals(source["order_details"]),
-        target_control_totals(load_order_lines(target)),
-    )
+    if isinstance(source, JdbcDatabase):
+        source_totals = database_control_totals(source)
+    else:
+        source_totals = source_control_totals(source["order_details"])
+    metrics = reconcile_metrics(source_totals, target_control_totals(load_order_lines(target)))
     return reconcile_verdict(reconcile_row_counts(source, target), metrics)
 
 
@@ -154,13 +205,15 @@ def reconcile_by_month(source: Tables, target: Tables) -> DataFrame:
         copies = headers.groupBy("order_id", "order_date").agg(F.count("*").alias("copies"))
         orders = _per_order(tables["order_details"], _SOURCE_AMOUNTS).join(copies, "order_id", how)
         # Multiplying sums by their number of headers saves repeating the lines.
+        times = "int(coalesce(copies, 1))"
         weighted = _add_up(orders, ["order_date", "copies"]).selectExpr(
             "order_date",
             "orders",
-            "quantity * coalesce(copies, 1) AS quantity",
+            f"quantity * {times} AS quantity",
             *(
-                f"CAST({name} AS DECIMAL(27, 8)) * int(coalesce(copies, 1)) AS {name}"
-                for name in _SOURCE_AMOUNTS
+                exact_parts(f"{name}.exact::decimal(27, 8) * {times}", f"{name}.rest * {times}")
+                + f" AS {name}"
+                for name in _AMOUNTS
             ),
         )
         return _add_up(weighted.withColumn("month", order_month()), ["month"])

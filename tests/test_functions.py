@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import exact_sum
+from ordermill.functions.amounts import as_double, exact_sum
 from ordermill.functions.digests import fingerprint
 from ordermill.functions.labels import compact_label, formatted
 from tests.support import frame
@@ -47,7 +47,17 @@ def test_exact_sums_lose_no_cent_beside_huge_amounts(spark):
     amounts = [1e17, -1e17, *[0.01] * 1000]
     random.Random(0).shuffle(amounts)
     numbers = frame(spark, "amount double", [(amount,) for amount in amounts])
-    assert numbers.selectExpr(exact_sum("amount")).first()[0] == Decimal(10)
+    assert numbers.selectExpr(exact_sum("amount")).first()[0] == (Decimal(10), 0)
+
+
+@pytest.mark.parametrize(
+    "amounts, total",
+    [([0.0123 * 0.00001] * 1000, 0.000123), ([4e-12] * 5, 2e-11), ([2e19, 1.5], 2e19), ([None], 0)],
+)
+def test_exact_sums_neither_round_nor_overflow(spark, amounts, total):
+    numbers = frame(spark, "amount double", [(amount,) for amount in amounts])
+    (found,) = numbers.selectExpr(as_double(exact_sum("amount"))).first()
+    assert found == pytest.approx(total, rel=1e-12, abs=0)
 
 
 def test_fingerprints_tell_apart_everything_but_row_order(spark):
