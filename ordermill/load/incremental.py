@@ -7,12 +7,13 @@ from ordermill.operators.changes import latest_changes, newer_than
 from ordermill.operators.joins import lookup
 from ordermill.reconcile.rows import compare_by_key, compare_fingerprints
 from ordermill.reconcile.status import OK
-from ordermill.sources.keyed import KEY, OrderTable
-from ordermill.sources.shared import materialize, stage
+from ordermill.sources.edits import KEY
+from ordermill.sources.keyed import OrderTable
+from ordermill.sources.shared import stage
 
 
 def merge_orders(source: DataFrame, table: OrderTable) -> DataFrame:
-    """Make the table hold exactly the source's rows, rewriting only id ranges that differ.
+    """Make the table hold exactly the source's rows, writing only the orders that differ.
 
     Returns the merged table with each order's `action` ('inserted', 'updated' or 'unchanged'), and
     the ids of the 'deleted' orders. Collapsing repeated rows to one counts as an update.
@@ -23,13 +24,13 @@ def merge_orders(source: DataFrame, table: OrderTable) -> DataFrame:
         )
     )
     incoming = source.join(differences, KEY, "left_semi")
-    table.around(differences).upsert(incoming, replacing=differences)
+    table.upsert(incoming, deleting=differences.where("action = 'deleted'"))
     merged = table.read().select(*source.columns).join(differences, KEY, "full")
     return merged.withColumn("action", F.expr("coalesce(action, 'unchanged')"))
 
 
 def repair_lines(source: DataFrame, table: OrderTable) -> DataFrame:
-    """Make a table of order lines hold exactly the source's, rewriting only id ranges that differ.
+    """Make a table of order lines hold exactly the source's, writing only the orders that differ.
 
     Lines have no key, so an order whose lines differ in any way gets all of them anew. Returns
     those orders, with their numbers of stored lines before and after.
@@ -38,10 +39,9 @@ def repair_lines(source: DataFrame, table: OrderTable) -> DataFrame:
     damaged = stage(
         compared.where(f"status != '{OK}'").selectExpr(KEY, "target_rows AS lines_before")
     )
-    touched = table.around(damaged)
     incoming = lookup(source, damaged.select(KEY), KEY, "inner", spread_by=source.columns)
-    touched.upsert(incoming, replacing=damaged)
-    stored = touched.read().groupBy(KEY).agg(F.count("*").alias("lines_after"))
+    table.upsert(incoming, deleting=damaged)
+    stored = table.read().groupBy(KEY).agg(F.count("*").alias("lines_after"))
     return damaged.join(stored, KEY, "left").fillna(0)
 
 
@@ -52,13 +52,12 @@ def apply_changes(changes: DataFrame, table: OrderTable) -> DataFrame:
     a change that comes again or late, even in a later run, overwrites and revives nothing. That
     table is written last: after a stop in between, a rerun applies the same changes once more.
     """
-    companion = OrderTable(table.warehouse, f"{table.name}_applied_changes", one_row_per_order=True)
+    applied = OrderTable(table.warehouse, f"{table.name}_applied_changes")
     # A full reload clears the flag, and what was applied before it no longer counts.
-    is_tracked = table.warehouse.properties(table.name).get("tracks_changes", False)
-    companion.declare(f"{KEY} bigint, last_change_id bigint", keep_existing=is_tracked)
-    applied = companion.around(changes)
-    latest = materialize(newer_than(latest_changes(changes), applied.read()))
+    is_tracked = table.properties.get("tracks_changes", False)
+    applied.declare(f"{KEY} bigint, last_change_id bigint", keep_existing=is_tracked)
+    latest = stage(newer_than(latest_changes(changes), applied.read()))
     remaining = latest.where("NOT is_deleted").drop("is_deleted")
-    table.around(latest).upsert(remaining, replacing=latest, tracks_changes=True)
+    table.upsert(remaining, deleting=latest.where("is_deleted"), tracks_changes=True)
     applied.upsert(latest.select(KEY, "last_change_id"))
     return table.read()

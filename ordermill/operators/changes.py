@@ -10,13 +10,18 @@ _LOG_COLUMNS = ("change_id", "changed_at", "change_type")
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each order as its highest `change_id` leaves it, with `last_change_id` and `is_deleted`.
+    """Each order as its highest `change_id` leaves it. Times and arrival order play no part."""
+    return states_after(top_k(changes, [F.desc("change_id")], 1, ["order_id"]).drop("position"))
 
-    Times and arrival order play no part. The other columns of a deleted order are null.
+
+def states_after(changes: DataFrame) -> DataFrame:
+    """The order as each change leaves it, with `last_change_id` and `is_deleted`.
+
+    The other columns of a deleted order are null.
     """
     values = [column for column in changes.columns if column not in (*_LOG_COLUMNS, "order_id")]
     is_deleted = f"change_type <=> '{DELETE}'"
-    return top_k(changes, [F.desc("change_id")], 1, ["order_id"]).selectExpr(
+    return changes.selectExpr(
         "order_id",
         *(f"IF({is_deleted}, NULL, {column}) AS {column}" for column in values),
         "change_id AS last_change_id",

@@ -1,84 +1,90 @@
 """Warehouse tables in which single orders can be changed without rewriting the rest."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.operators.joins import HotKeys, without_keys
+from ordermill.operators.grouping import union_all
+from ordermill.sources.edits import EDIT_NUMBER, EDITS_PROPERTY, IS_MARKER, KEY, latest_edits_sql
 from ordermill.sources.warehouse import Release, Warehouse
 
-KEY = "order_id"
-_PARTITION = "id_range"
+_PARTITION = "append"
 
 
 @dataclass(frozen=True)
 class OrderTable:
-    """A table partitioned by ranges of order ids.
+    """A table whose changed orders go to a small second table, which is read over it.
 
-    Changes cluster on recent orders, so they touch few ranges. Ranges wrap around after
-    `max_partitions`, which bounds the number of partitions however sparse the ids are. A table
-    that exists keeps its layout; one that was loaded without any gets it with its first change.
-
-    With `one_row_per_order`, no order can be hot, and changes skip the search for such orders.
+    So a change writes rows in proportion to the orders that it touches, however scattered their
+    ids are, and leaves the files of the base alone. DataFrames and SQL both see the edited table.
+    Reading costs a join with the edits, until `fold` makes them part of the base.
     """
 
     warehouse: Warehouse
     name: str
-    one_row_per_order: bool = False
-    ids_per_range: int = 250_000
-    max_partitions: int = 16_384
 
     @property
-    def layout(self) -> str:
-        """SQL for the partition of an order."""
-        new = f"int(pmod({KEY} div {self.ids_per_range}, {self.max_partitions}))"
-        return self.warehouse.properties(self.name).get("layout", new)
+    def edits(self) -> str:
+        return f"{self.name}_edits"
+
+    @property
+    def has_edits(self) -> bool:
+        return EDITS_PROPERTY in self.warehouse.properties(self.name)
+
+    @property
+    def properties(self) -> dict:
+        """What was noted with the table, and with its edits since."""
+        edited = self.warehouse.properties(self.edits) if self.has_edits else {}
+        return self.warehouse.properties(self.name) | edited
 
     def declare(self, ddl: str, keep_existing: bool = True) -> None:
         """Create the table empty, by default only if it doesn't exist."""
         if self.name not in self.warehouse or not keep_existing:
-            empty = Release(f"{ddl}, {_PARTITION} int", {}, _PARTITION)
-            self.warehouse.publish(self.name, empty, layout=self.layout)
+            self.warehouse.publish(self.name, Release(ddl, {}))
 
     def create(self, rows: DataFrame, **properties) -> None:
         """Store `rows` as the whole table."""
-        properties["layout"] = self.layout
-        self.warehouse.replace(self.name, self.placed(rows), _PARTITION, **properties)
-
-    def read(self) -> DataFrame:
-        return self.warehouse[self.name].drop(_PARTITION)
-
-    def placed(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the partition that each belongs in."""
-        return rows.selectExpr("*", f"{self.layout} AS {_PARTITION}")
-
-    def around(self, orders: DataFrame) -> "Ranges":
-        """The part of the table in which the ids of `orders` lie, or would lie."""
-        if self.warehouse.release(self.name).partition_column != _PARTITION:
-            return Ranges(self, None)
-        touched = orders.selectExpr(self.layout).distinct().collect()
-        return Ranges(self, [str(number) for (number,) in touched])
-
-
-@dataclass(frozen=True)
-class Ranges:
-    """Some partitions of an order table, or all (None) of one that isn't in ranges yet."""
-
-    table: OrderTable
-    partitions: list[str] | None
+        self.warehouse.replace(self.name, rows, **properties)
 
     def read(self) -> DataFrame:
-        warehouse = self.table.warehouse
-        return warehouse.read(warehouse.release(self.table.name), self.partitions).drop(_PARTITION)
-
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None, **properties) -> None:
-        """In one step, delete the orders of `replacing` (by default of `rows`) and add `rows`."""
-        table, warehouse, stored = self.table, self.table.warehouse, self.read()
-        hot = HotKeys(KEY) if table.one_row_per_order else None
-        others = without_keys(stored, rows if replacing is None else replacing, KEY, hot)
-        content = others.unionByName(rows, allowMissingColumns=True)
-        if self.partitions is None:
-            table.create(content, **warehouse.properties(table.name) | properties)
-        else:
-            content = table.placed(content)
-            warehouse.replace_partitions(table.name, content, self.partitions, **properties)
+        return self.warehouse[self.name]
+
+    def upsert(self, rows: DataFrame, deleting: DataFrame | None = None, **properties) -> None:
+        """In one step, make `rows` all that their orders have, and empty the orders of `deleting`.
+
+        An order that is in both keeps its `rows`. A column that those add is null elsewhere.
+        """
+        base = self.warehouse.release(self.name)
+        stored = self.warehouse.read(base)
+        shaped = union_all([stored.where("false"), rows])
+        parts = [shaped.withColumn(IS_MARKER, F.lit(False))]
+        if deleting is not None:
+            parts.append(deleting.selectExpr(KEY, f"true AS {IS_MARKER}"))
+        number = self.properties.get("appends", 0) + 1
+        edit = union_all(parts).selectExpr("*", f"{number}L AS {EDIT_NUMBER}")
+        if not self.has_edits or shaped.columns != stored.columns:
+            self._open_edits(replace(base, ddl=_ddl(shaped)), f"{_ddl(edit)},{_PARTITION} BIGINT")
+        self.warehouse.append(self.edits, edit, _without_superseded, **properties)
+
+    def fold(self) -> None:
+        """Rewrite the table with its edits applied, after which it is plain files again."""
+        if self.has_edits:
+            outdated = (EDITS_PROPERTY, "appends", "notes")
+            kept = {name: value for name, value in self.properties.items() if name not in outdated}
+            self.create(self.read(), **kept)
+            self.warehouse.publish(self.edits, replace(self.warehouse.release(self.edits), folders={}))
+
+    def _open_edits(self, base: Release, edits_ddl: str) -> None:
+        """Give both tables the columns of the coming edit. Edits of an earlier load don't count."""
+        edits = self.warehouse.release(self.edits) if self.has_edits else Release("", {}, _PARTITION)
+        self.warehouse.publish(self.edits, replace(edits, ddl=edits_ddl))
+        self.warehouse.publish(self.name, base, **{EDITS_PROPERTY: self.edits})
+
+
+def _ddl(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
+def _without_superseded(edits: DataFrame) -> DataFrame:
+    return edits.sparkSession.sql(latest_edits_sql("{edits}"), edits=edits).select(*edits.columns)

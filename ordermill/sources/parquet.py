@@ -23,6 +23,11 @@ class ParquetSource:
     folder: str
     strict: bool = False
     file_names: Mapping[str, str] = field(default_factory=dict)
+    _notes: dict[str, dict] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    def notes(self, name: str) -> dict:
+        """Where jobs keep what they have found out about a table, such as its hot keys."""
+        return self._notes.setdefault(name, {})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{self.file_names.get(name, name)}.parquet"

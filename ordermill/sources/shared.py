@@ -16,6 +16,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_RUN = uuid.uuid4().hex
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single machine falls back on a temporary one."""
@@ -34,11 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _scratch_root(spark: SparkSession) -> str:
-    root = Folder(spark, f"{shared_folder(spark)}/ordermill_{uuid.uuid4().hex}")
+    root = Folder(spark, f"{shared_folder(spark)}/ordermill_{_RUN}_{uuid.uuid4().hex[:8]}")
     root.create_until_exit()
     return root.url
 
 
+def is_scratch(url: str) -> bool:
+    """Whether a path lies in a scratch folder of this process."""
+    return f"/ordermill_{_RUN}_" in url
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, which is removed when the application ends.
 

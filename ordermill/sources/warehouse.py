@@ -1,8 +1,10 @@
 """A catalog namespace of Parquet tables that are replaced by writing aside and then switching."""
 
+import atexit
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
@@ -10,10 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.errors import NameTakenError, NotPublishedError
 from ordermill.schemas import TableSpec
+from ordermill.sources.edits import EDITS_PROPERTY, edited_sql
 from ordermill.sources.files import Folder, Journal
-from ordermill.sources.shared import scratch_folder
+from ordermill.sources.shared import is_scratch, scratch_folder
 
 _WHOLE_TABLE = ""
+# This many appended partitions of like size are merged into one.
+MERGE_FAN_IN = 8
+
+_scratch_namespaces: set[tuple[SparkSession, str]] = set()
+
+
+@atexit.register
+def drop_scratch_namespaces() -> None:
+    """Drop the namespaces that this process made for scratch warehouses, with their folders.
+
+    A metastore would keep them for ever. This runs at exit; call it before stopping a session.
+    """
+    while _scratch_namespaces:
+        spark, namespace = _scratch_namespaces.pop()
+        if spark.sparkContext._jsc is not None:
+            spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
 
 
 @dataclass(frozen=True)
@@ -51,9 +70,13 @@ class Warehouse:
         self._journals: dict[str, Journal] = {}
         self._attached: dict[str, DataFrame] = {}
         self._written: dict[str, set[str]] = defaultdict(set)
+        self._notes: dict[str, dict] = {}
+        if is_scratch(self.folder.url) and not spark.catalog.databaseExists(f"`{namespace}`"):
+            _scratch_namespaces.add((spark, namespace))
         url = _literal(self.folder.url)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {url}")
-        for name in self.folder.names("releases"):
+        # In reverse, a table's edits come before the view that reads them.
+        for name in reversed(self.folder.names("releases")):
             if name in self and not self._is_registered(name):
                 self._register(name, self.release(name))
 
@@ -84,7 +107,22 @@ class Warehouse:
         if name in self._attached:
             return self._attached[name]
         self._journal(name).catch_up()
-        return self.read(self.release(name))
+        release = self.release(name)
+        rows, edits = self.read(release), release.properties.get(EDITS_PROPERTY)
+        if not edits:
+            return rows
+        statement = edited_sql("{base}", "{edits}", rows.columns)
+        return self.spark.sql(statement, base=rows, edits=self[edits])
+
+    def notes(self, name: str) -> dict:
+        """Where jobs keep what they have found out about a table's release, such as hot keys."""
+        stored = self.properties(name).get("notes", {})
+        return self._notes.setdefault(self._journal(name).latest_url, dict(stored))
+
+    def store_notes(self, name: str) -> None:
+        """Keep the `notes` on a table with its release, so that later sessions have them too."""
+        if self.notes(name) != self.properties(name).get("notes", {}):
+            self.publish(name, self.release(name), notes=self.notes(name))
 
     def release(self, name: str) -> Release:
         """The published state of a table."""
@@ -115,6 +153,7 @@ class Warehouse:
         """
         folder = f"tables/{name}/write_id=w{uuid.uuid4().hex}"
         url = f"{self.folder.url}/{folder}"
+        self._written[name].add(folder)
         if partition_by:
             arranged = rows.hint("rebalance", partition_by) if rebalance else rows
             arranged.write.partitionBy(partition_by).parquet(url)
@@ -123,7 +162,7 @@ class Warehouse:
         else:
             rows.write.parquet(url)
             folders = {_WHOLE_TABLE: folder}
-        self._written[name] |= {folder, *folders.values()}
+        self._written[name].update(folders.values())
         return Release(rows.schema.toNullable().toDDL(), folders, partition_by)
 
     def publish(self, name: str, release: Release, **properties) -> None:
@@ -159,6 +198,30 @@ class Warehouse:
         release = replace(written, folders=kept | written.folders, properties=current.properties)
         self.publish(name, release, **properties)
 
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        **properties,
+    ) -> None:
+        """Add `rows` as a partition, numbered by the table's count of `appends`.
+
+        Every eighth append takes in the seven before it, every 64th the 63 before it, and so on,
+        passing them through `compact`. So the number of folders, and of times that a row is
+        written, grows only with the logarithm of the appends.
+        """
+        current, span = self.release(name), 1
+        number, column = current.properties.get("appends", 0) + 1, current.partition_column
+        while number % (span * MERGE_FAN_IN) == 0:
+            span *= MERGE_FAN_IN
+        merged = [value for value in current.folders if number - span < int(value) <= number]
+        if merged:
+            earlier = self.read(current, merged).drop(column)
+            rows = compact(earlier.unionByName(rows, allowMissingColumns=True))
+        numbered = rows.selectExpr("*", f"{number}L AS {column}")
+        self.replace_partitions(name, numbered, [*merged, str(number)], appends=number, **properties)
+
     def attach(self, spec: TableSpec, path: str) -> None:
         """For this session, make Parquet files that lie elsewhere a table of the namespace."""
         self._create_table(spec.name, spec.ddl, Folder(self.spark, path).url)
@@ -180,7 +243,21 @@ class Warehouse:
 
     def remove_own_superseded(self, name: str) -> None:
         """Remove the folders that this very object wrote for a table and that are out of use."""
-        for folder in self._written[name] - self._folders_in_use(list(self._journals)):
+        self._remove_unused(name, self._written[name])
+
+    @contextmanager
+    def discarding_on_failure(self, name: str) -> Iterator[None]:
+        """If the block fails or is interrupted, remove what it wrote for a table unpublished."""
+        before = set(self._written[name])
+        try:
+            yield
+        except BaseException:
+            self._remove_unused(name, self._written[name] - before)
+            raise
+
+    def _remove_unused(self, name: str, own_folders: set[str]) -> None:
+        self._journal(name).catch_up()
+        for folder in own_folders - self._folders_in_use(list(self._journals)):
             self.folder.remove(folder)
             self._written[name].remove(folder)
 
@@ -197,24 +274,50 @@ class Warehouse:
     def _create_table(self, name: str, ddl: str, url: str, partition_by: str | None = None) -> None:
         table = self.qualified(name)
         layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-        if self.spark.catalog.tableExists(table):
-            # Dropping an external table leaves its files; dropping a managed one would not.
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise NameTakenError(f"{table} is someone else's; use another namespace.")
-            self.spark.sql(f"DROP TABLE {table}")
+        self._drop(name)
         self.spark.sql(
             f"CREATE TABLE {table} ({ddl}) USING parquet {layout} LOCATION {_literal(url)}"
         )
 
-    def _is_registered(self, name: str) -> bool:
-        """Whether the catalog has the table, and at its latest release."""
+    def _drop(self, name: str) -> None:
+        """Take a table, or the view that stands for an edited one, out of the catalog."""
         table = self.qualified(name)
         if not self.spark.catalog.tableExists(table):
-            return False
-        noted = self.spark.sql(f"SHOW TBLPROPERTIES {table} ('release')").first()
-        return noted.value == self._journal(name).latest_url
+            return
+        kind = self.spark.catalog.getTable(table).tableType
+        # Dropping an external table leaves its files; dropping a managed one would not.
+        if kind == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {table}")
+        elif kind == "VIEW" and self._registered_entry(name).startswith(self.folder.url):
+            self.spark.sql(f"DROP VIEW {table}")
+            self._drop(f"{name}_base")
+        else:
+            raise NameTakenError(f"{table} is someone else's; use another namespace.")
+
+    def _registered_entry(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('release')").first().value
+
+    def _is_registered(self, name: str) -> bool:
+        """Whether the catalog has the table, and at its latest release."""
+        exists = self.spark.catalog.tableExists(self.qualified(name))
+        return exists and self._registered_entry(name) == self._journal(name).latest_url
 
     def _register(self, name: str, release: Release, previous: Release | None = None) -> None:
+        """Show `release` in the catalog. With edits, it is a view over those and `<name>_base`."""
+        table, edits = self.qualified(name), release.properties.get(EDITS_PROPERTY)
+        noted = f"TBLPROPERTIES ('release' = {_literal(self._journal(name).latest_url)})"
+        if edits:
+            base = self.qualified(f"{name}_base")
+            self._drop(name)
+            self._point(f"{name}_base", release, None)
+            statement = edited_sql(base, self.qualified(edits), self.spark.table(base).columns)
+            self.spark.sql(f"CREATE VIEW {table} {noted} AS {statement}")
+        else:
+            was_table = previous and EDITS_PROPERTY not in previous.properties
+            self._point(name, release, previous if was_table else None)
+            self.spark.sql(f"ALTER TABLE {table} SET {noted}")
+
+    def _point(self, name: str, release: Release, previous: Release | None) -> None:
         """Point the catalog's external table at the folders of `release`."""
         table, column = self.qualified(name), release.partition_column
         home = f"{self.folder.url}/{release.folders.get(_WHOLE_TABLE, f'tables/{name}/_empty')}"
@@ -225,8 +328,6 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(home)}")
         if column:
             self._switch_partitions(table, column, previous.folders, release.folders)
-        entry = _literal(self._journal(name).latest_url)
-        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('release' = {entry})")
 
     def _switch_partitions(self, table: str, column: str, old: dict, new: dict) -> None:
         def partition(value: str) -> str:

@@ -1,43 +1,40 @@
 """Keep the source's row count and control totals current, ready for a verification at any time."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import LINE_AMOUNTS, exact_sum
+from ordermill.functions.amounts import EXACT_SUM, LINE_AMOUNTS, as_double, exact_sum
 from ordermill.schemas import Tables
-from ordermill.streaming.running_report import MONEY, RunningReport
+from ordermill.streaming.running_report import PerOrderReport
 
 _COUNTS = ("line_count", "orders", "quantity")
 
 
-class ControlTotals(RunningReport):
+class ControlTotals(PerOrderReport):
     """One row of totals over all lines so far. An order counts once, however its lines arrive."""
 
     name = "control_totals"
+    amounts = tuple(LINE_AMOUNTS)
+    remembered = {"lines_so_far": "count(is_line)"}
+    arrived = {
+        "line_count": "count(is_line)",
+        "quantity": "sum(quantity)",
+        **{name: exact_sum(sql) for name, sql in LINE_AMOUNTS.items()},
+    }
 
     def prepare(self) -> None:
         columns = [f"{name} bigint" for name in _COUNTS]
-        columns += [f"{name} {MONEY}" for name in LINE_AMOUNTS]
+        columns += [f"{name} {EXACT_SUM}" for name in self.amounts]
         self.warehouse.declare(self.name, ", ".join(columns))
-        self.orders.declare("order_id bigint")
 
-    def events(self, streams: Tables) -> DataFrame:
-        return streams["order_details"]
+    def rows(self, streams: Tables) -> DataFrame:
+        return streams["order_details"].selectExpr("*", "true AS is_line")
 
-    def advance(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        arrived = batch.groupBy("order_id").agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("sum(quantity) AS quantity"),
-            *(F.expr(f"{exact_sum(sql)} AS {name}") for name, sql in LINE_AMOUNTS.items()),
-        )
-        return (
-            arrived.join(stored.withColumn("seen", F.lit(True)), "order_id", "left")
-            .withColumn("orders", F.expr("IF(seen, 0L, 1L)"))
-            .select("order_id", F.array(F.struct(*_COUNTS, *LINE_AMOUNTS)).alias("deltas"))
-        )
+    def deltas(self, orders: DataFrame) -> DataFrame:
+        is_new = "bigint(line_count = lines_so_far) AS orders"
+        return orders.selectExpr("line_count", is_new, "quantity", *self.amounts)
 
     def result(self) -> DataFrame:
-        return self.warehouse[self.name].selectExpr(
-            *(f"coalesce(sum({name}), 0) AS {name}" for name in _COUNTS),
-            *(f"double(coalesce(sum({name}), 0)) AS {name}" for name in LINE_AMOUNTS),
+        return self.add_up(self.warehouse[self.name]).selectExpr(
+            *(f"coalesce({name}, 0) AS {name}" for name in _COUNTS),
+            *(f"{as_double(name)} AS {name}" for name in self.amounts),
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.schemas import SPECS, Tables
+from ordermill.sources.keyed import OrderTable
 from ordermill.sources.warehouse import Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,6 +29,11 @@ class LandingFolder:
         return f"{self.folder}/{name}"
 
 
+def skip(batch: DataFrame) -> None:
+    """Pass over a repeated batch. It must still be computed, or the state store won't advance."""
+    batch.write.format("noop").mode("append").save()
+
+
 class StreamJob(ABC):
     """Applies a stream to the warehouse table `name`, batch by batch.
 
@@ -50,11 +56,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self) -> None:
-        """Create the job's tables unless they exist."""
+        """Create the job's tables unless they exist. This runs at every start."""
 
     @abstractmethod
     def events(self, streams: Tables) -> DataFrame:
-        """The stream that the job consumes."""
+        """The stream that the job consumes. Of an aggregate, a batch has the rows that changed."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +71,7 @@ class StreamJob(ABC):
         """What is stored so far."""
 
     def lacks(self, table: str, batch_id: int) -> bool:
-        return self.warehouse.properties(table).get("batch_id", -1) < batch_id
+        return OrderTable(self.warehouse, table).properties.get("batch_id", -1) < batch_id
 
     def start(
         self, streams: Tables, every: str | None = None, partitions: int | None = None
@@ -84,7 +90,8 @@ class StreamJob(ABC):
 
         self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.events(streams).writeStream.foreachBatch(process).trigger(**trigger)
+        updates = self.events(streams).writeStream.outputMode("update")
+        writer = updates.foreachBatch(process).trigger(**trigger)
         progress = f"{self.warehouse.folder.url}/streams/{self.name}"
         if partitions is None:
             return writer.start(checkpointLocation=progress)

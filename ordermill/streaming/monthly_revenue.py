@@ -3,53 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.amounts import GROSS_REVENUE, exact_sum
+from ordermill.functions.amounts import EXACT_SUM, GROSS_REVENUE, as_double, exact_parts, exact_sum
 from ordermill.functions.dates import month_label
 from ordermill.operators.grouping import union_all
 from ordermill.schemas import Tables
-from ordermill.streaming.running_report import MONEY, RunningReport
+from ordermill.streaming.running_report import PerOrderReport
 
 
-class MonthlyOrdersRevenue(RunningReport):
+class MonthlyOrdersRevenue(PerOrderReport):
     """Counts a line in its order's month once the dated header is there, whichever came first.
 
     A join of the two streams would have to keep every line for ever. Here the lines that wait for
-    their header are a single amount per order, and nothing of them remains once it has come.
+    their header are a single amount per order.
     """
 
     name = "monthly_orders_revenue"
     by = ("month",)
+    amounts = ("gross_revenue",)
+    remembered = {
+        "known_date": "max(order_date)",
+        "dates_so_far": "count(order_date)",
+        "lines_so_far": "count(is_line)",
+        "exact_so_far": f"{exact_sum('amount')}.exact",
+        "rest_so_far": f"{exact_sum('amount')}.rest",
+    }
+    arrived = {
+        "new_dates": "count(order_date)",
+        "new_lines": "count(is_line)",
+        "new_revenue": exact_sum("amount"),
+    }
 
     def prepare(self) -> None:
-        self.warehouse.declare(self.name, f"month string, orders bigint, gross_revenue {MONEY}")
-        self.orders.declare(f"order_id bigint, order_date date, has_lines boolean, waiting {MONEY}")
-
-    def events(self, streams: Tables) -> DataFrame:
-        headers = streams["order_headers"].selectExpr("order_id", "order_date", "false AS is_line")
-        return union_all([headers, streams["order_details"].selectExpr("*", "true AS is_line")])
-
-    def advance(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        arrived = batch.groupBy("order_id").agg(
-            F.expr("max(order_date) AS new_date"),
-            F.expr("bool_or(is_line) AS new_lines"),
-            F.expr(f"{exact_sum(GROSS_REVENUE)} AS new_revenue"),
-        )
-        orders = arrived.join(stored, "order_id", "left").selectExpr(
-            "order_id",
-            "IF(has_lines AND order_date IS NOT NULL, 0L, 1L) AS orders",
-            "coalesce(waiting, 0) + coalesce(new_revenue, 0) AS gross_revenue",
-            "coalesce(order_date, new_date) AS order_date",
-            "new_lines OR has_lines IS TRUE AS has_lines",
-        )
-        delta = F.struct(month_label("order_date").alias("month"), "orders", "gross_revenue")
-        return orders.select(
-            "order_id",
-            "order_date",
-            "has_lines",
-            F.expr(f"IF(order_date IS NULL, gross_revenue::{MONEY}, NULL) AS waiting"),
-            F.when(F.expr("has_lines AND order_date IS NOT NULL"), F.array(delta)).alias("deltas"),
+        self.warehouse.declare(self.name, f"month string, orders bigint, gross_revenue {EXACT_SUM}")
+
+    def rows(self, streams: Tables) -> DataFrame:
+        headers, lines = streams["order_headers"], streams["order_details"]
+        amounts = lines.selectExpr("order_id", f"{GROSS_REVENUE} AS amount", "true AS is_line")
+        return union_all([headers.select("order_id", "order_date"), amounts])
+
+    def deltas(self, orders: DataFrame) -> DataFrame:
+        counted_before = "dates_so_far > new_dates AND lines_so_far > new_lines"
+        so_far = exact_parts("exact_so_far", "rest_so_far")
+        return orders.where("dates_so_far > 0 AND lines_so_far > 0").select(
+            month_label("known_date").alias("month"),
+            F.expr(f"IF({counted_before}, 0L, 1L) AS orders"),
+            F.expr(f"IF({counted_before}, new_revenue, {so_far}) AS gross_revenue"),
         )
 
     def result(self) -> DataFrame:
         months = self.warehouse[self.name]
-        return months.withColumn("gross_revenue", F.expr("double(gross_revenue)"))
+        return months.withColumn("gross_revenue", F.expr(as_double("gross_revenue")))

@@ -1,16 +1,21 @@
 """Enrich order lines as they arrive and append them to a fact table."""
 
+import operator
 from collections import ChainMap
+from dataclasses import asdict
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import LINE_AMOUNTS
+from ordermill.operators.grouping import union_all
 from ordermill.operators.joins import without_keys
 from ordermill.plans import star
 from ordermill.plans.dimensions import ORDER_COLUMNS
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
-from ordermill.sources.shared import materialize
+from ordermill.sources.shared import Stage, passing_stages
+from ordermill.sources.warehouse import Release
 from ordermill.streaming.job import StreamJob
 
 _NAMES = ("customer_country", "employee_name", "shipping_company", "product_name", "category_name")
@@ -30,8 +35,9 @@ ORDER_FACTS = TableSpec(
 class OrderFacts(StreamJob):
     """Appends each arriving line once, with its order's date and names from the tables `at_rest`.
 
-    A line whose order isn't among those yet waits in a second table, and is tried again with every
-    later batch. That table is written last, so a repeated batch finds it as it was.
+    A line whose order isn't among those yet waits in a second table. It is tried again with every
+    later batch and at every start, even if no new line has come. The facts note which files hold
+    the waiting lines that go with them, so a stop between the two tables loses and doubles nothing.
     """
 
     name = ORDER_FACTS.name
@@ -42,34 +48,69 @@ class OrderFacts(StreamJob):
         return [self.name, self.waiting]
 
     def prepare(self) -> None:
-        self.warehouse.declare(self.name, f"{ORDER_FACTS.ddl}, batch bigint", partition_by="batch")
+        ddl = f"{ORDER_FACTS.ddl}, has_waited boolean, batch bigint"
+        self.warehouse.declare(self.name, ddl, partition_by="batch")
         self.warehouse.declare(self.waiting, ORDER_DETAILS.ddl)
+        self._publish_waiting()
+        waiting = self.warehouse[self.waiting]
+        if not waiting.isEmpty():
+            self._enrich(waiting.where("false"), only_if_any=True)
 
     def events(self, streams: Tables) -> DataFrame:
         return streams["order_details"]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.lacks(self.waiting, batch_id):
-            return
-        lines = self.warehouse[self.waiting].unionByName(batch)
-        headers = self._headers_of(lines)
         if self.lacks(self.name, batch_id):
+            self._enrich(batch, batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.warehouse[self.name].select(*ORDER_FACTS.columns)
+
+    def line_statuses(self) -> DataFrame:
+        """Every line so far: 'direct' or 'late' with its facts, or still 'waiting' without."""
+        facts, waiting = self.warehouse[self.name], self.warehouse[self.waiting]
+        enriched = facts.selectExpr("*", "IF(has_waited, 'late', 'direct') AS status")
+        lines = union_all([enriched, waiting.selectExpr("*", "'waiting' AS status")])
+        added = ORDER_FACTS.columns[len(ORDER_DETAILS.columns) :]
+        return lines.select(*ORDER_DETAILS.columns, "status", *added)
+
+    def _enrich(self, arrived: DataFrame, only_if_any: bool = False, **properties) -> None:
+        """Append those of the `arrived` and the waiting lines that have an order by now."""
+        waited = self.warehouse[self.waiting].selectExpr("*", "true AS has_waited")
+        lines = waited.unionByName(arrived.selectExpr("*", "false AS has_waited"))
+        with passing_stages(self.warehouse.spark) as step:
+            headers = self._headers_of(lines, step)
+            if only_if_any and headers.isEmpty():
+                return
             tables = ChainMap({"order_details": lines, "order_headers": headers}, self.at_rest)
-            enriched = star.order_lines(tables, _NAMES)
-            facts = enriched.selectExpr(*ORDER_FACTS.columns, f"{batch_id}L AS batch")
-            self.warehouse.replace_partitions(self.name, facts, [str(batch_id)], batch_id=batch_id)
-        orphans = without_keys(lines, headers, "order_id")
-        self.warehouse.replace(self.waiting, orphans, batch_id=batch_id)
+            enriched = star.order_lines(tables, [*_NAMES, "has_waited"])
+            orphans = without_keys(lines.drop("has_waited"), headers, "order_id")
+            waiting = asdict(self.warehouse.write(self.waiting, orphans.hint("rebalance")))
+            facts = enriched.select(*ORDER_FACTS.columns, "has_waited")
+            self.warehouse.append(self.name, facts, waiting=waiting, **properties)
+        self._publish_waiting()
+
+    def _publish_waiting(self) -> None:
+        noted = self.warehouse.properties(self.name).get("waiting")
+        if noted and noted["folders"] != self.warehouse.release(self.waiting).folders:
+            self.warehouse.publish(self.waiting, Release(**noted))
 
-    def _headers_of(self, lines: DataFrame) -> DataFrame:
+    def _headers_of(self, lines: DataFrame, step: Stage) -> DataFrame:
         """Just the orders of `lines`, so that a batch doesn't look up the names of all orders."""
-        lowest, highest = lines.selectExpr("min(order_id)", "max(order_id)").first()
-        return materialize(
-            self.at_rest["order_headers"]
-            .select("order_id", *ORDER_COLUMNS)
-            .where(F.col("order_id").between(lowest, highest))
-            .join(lines.select("order_id").distinct(), "order_id", "left_semi")
-        )
+        wanted = step(lines.select("order_id").distinct())
+        headers = self.at_rest["order_headers"].select("order_id", *ORDER_COLUMNS)
+        return step(headers.where(in_id_ranges(wanted)).join(wanted, "order_id", "left_semi"))
 
-    def result(self) -> DataFrame:
-        return self.warehouse[self.name].drop("batch")
+
+def in_id_ranges(orders: DataFrame) -> Column:
+    """A condition that a scan can skip files by, and that holds for all ids of `orders`.
+
+    The ids are grouped by the order of magnitude of their distance from the median, which gives a
+    few dozen ranges at most. So one stray old id doesn't make a range of everything in between.
+    """
+    (median,) = orders.selectExpr("percentile_approx(order_id, 0.5)").first()
+    distance = F.col("order_id").cast("double") - F.lit(median)
+    magnitude = F.signum(distance) * F.floor(F.log10(F.abs(distance) + 1))
+    ranges = orders.groupBy(magnitude).agg(F.min("order_id"), F.max("order_id")).collect()
+    within = (F.col("order_id").between(lowest, highest) for _, lowest, highest in ranges)
+    return reduce(operator.or_, within, F.lit(False))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.changes import latest_changes
+from ordermill.operators.changes import states_after
 from ordermill.schemas import ORDER_HEADERS, Tables
-from ordermill.sources.keyed import KEY, OrderTable
+from ordermill.sources.keyed import OrderTable
 from ordermill.sources.shared import materialize
-from ordermill.streaming.job import StreamJob
+from ordermill.streaming.job import StreamJob, skip
 
 _COLUMNS = f"{ORDER_HEADERS.ddl}, last_change_id bigint, is_deleted boolean, change_count bigint"
 
@@ -16,37 +16,37 @@ class OrderStates(StreamJob):
     """Upserts changes into one row per order, in which the highest `change_id` decides.
 
     A deleted order stays as a marked row, so that an older change which comes late can't revive
-    it. Spark's state store remembers the ids of all changes seen, so that `change_count` counts a
-    repeated delivery once; there is no watermark, because no change may be dropped as too late.
+    it. Spark's state store has each order's state, and the ids of all changes seen, so that
+    `change_count` counts a repeated delivery once. There is no watermark, because no change may be
+    dropped as too late. A batch writes only the orders that it changes, and reads no table.
     """
 
     name = "order_states"
 
     @property
     def _table(self) -> OrderTable:
-        return OrderTable(self.warehouse, self.name, one_row_per_order=True)
+        return OrderTable(self.warehouse, self.name)
+
+    @property
+    def tables(self) -> list[str]:
+        return [self._table.edits]
 
     def prepare(self) -> None:
         self._table.declare(_COLUMNS)
 
     def events(self, streams: Tables) -> DataFrame:
-        return streams["order_changes"].dropDuplicates(["change_id"])
+        versions = states_after(streams["order_changes"].dropDuplicates(["change_id"]))
+        state = F.struct(*versions.drop("order_id").columns)
+        latest = versions.groupBy("order_id").agg(
+            F.max_by(state, "last_change_id").alias("state"), F.count("*").alias("change_count")
+        )
+        return latest.select("order_id", "state.*", "change_count")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # The state store only advances if the batch is computed, even when it is a repeat.
-        batch = materialize(batch)
-        if not self.lacks(self.name, batch_id):
-            return
-        counts = batch.groupBy(KEY).agg(F.count("*").alias("change_count"))
-        arrived = latest_changes(batch).join(counts, KEY)
-        touched = self._table.around(batch)
-        versions = touched.read().join(counts, KEY, "left_semi").unionByName(arrived)
-        state = F.struct(*versions.drop(KEY, "change_count").columns)
-        merged = versions.groupBy(KEY).agg(
-            F.max_by(state, "last_change_id").alias("state"),
-            F.sum("change_count").alias("change_count"),
-        )
-        touched.upsert(merged.select(KEY, "state.*", "change_count"), counts, batch_id=batch_id)
+        if self.lacks(self.name, batch_id):
+            self._table.upsert(materialize(batch), batch_id=batch_id)
+        else:
+            skip(batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

@@ -5,50 +5,64 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.sources.keyed import OrderTable
-from ordermill.sources.shared import materialize
-from ordermill.streaming.job import StreamJob
-
-# Money is kept as a decimal, so that batch borders can't change even its last digit.
-MONEY = "decimal(32, 8)"
+from ordermill.functions.amounts import sum_of_sums
+from ordermill.operators.grouping import union_all
+from ordermill.schemas import Tables
+from ordermill.streaming.job import StreamJob, skip
 
 
 class RunningReport(StreamJob):
-    """A report of additive figures, beside a table of what must be remembered about each order.
-
-    A row may arrive any time after the rest of its order, so nothing can be forgotten. A batch is
-    reduced to one row per order before it is shuffled, and it reads and rewrites only the id ranges
-    that it touches. The report is written first: if the job stops between the two writes, the
-    repeated batch still finds the orders as they were.
-    """
+    """A report of additive figures for each combination of `by`. `amounts` are exact sums."""
 
     by: tuple[str, ...] = ()
+    amounts: tuple[str, ...] = ()
+
+    def add_up(self, rows: DataFrame) -> DataFrame:
+        sums = (
+            F.expr(sum_of_sums(name) if name in self.amounts else f"sum({name})").alias(name)
+            for name in rows.columns
+            if name not in self.by
+        )
+        return rows.groupBy(*self.by).agg(*sums)
+
+    def add(self, deltas: DataFrame, batch_id: int) -> None:
+        """Add rows to the stored report."""
+        rows = self.warehouse[self.name].unionByName(deltas)
+        self.warehouse.replace(self.name, self.add_up(rows), batch_id=batch_id)
 
-    @property
-    def orders(self) -> OrderTable:
-        return OrderTable(self.warehouse, f"{self.name}_orders", one_row_per_order=True)
 
-    @property
-    def tables(self) -> list[str]:
-        return [self.name, self.orders.name]
+class PerOrderReport(RunningReport):
+    """A running report that must know what each order had before, which Spark's state store keeps.
+
+    A row may arrive any time after the rest of its order, so nothing can be forgotten. But a batch
+    is reduced to one row per order before it is shuffled, and touches only the state of those.
+
+    `remembered` are SQL aggregates over all rows of an order so far, and `arrived` are aggregates
+    over its rows in one batch.
+    """
+
+    remembered: dict[str, str]
+    arrived: dict[str, str]
 
     @abstractmethod
-    def advance(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new row of each order that `batch` changes, given the `stored` ones.
+    def rows(self, streams: Tables) -> DataFrame:
+        """The stream of rows, each with an `order_id`."""
 
-        One more column, `deltas`, is an array of report rows to add.
-        """
+    @abstractmethod
+    def deltas(self, orders: DataFrame) -> DataFrame:
+        """The report rows to add, given both kinds of aggregates for each order of a batch."""
 
-    def add_up(self, rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.by)
-        return rows.groupBy(*self.by).agg(*sums)
+    def events(self, streams: Tables) -> DataFrame:
+        rows = self.rows(streams)
+        states = (F.expr(sql).alias(name) for name, sql in self.remembered.items())
+        return union_all([rows.groupBy("order_id").agg(*states), rows])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.lacks(self.orders.name, batch_id):
+        if not self.lacks(self.name, batch_id):
+            skip(batch)
             return
-        touched = self.orders.around(batch)
-        changed = materialize(self.advance(batch, touched.read()))
-        if self.lacks(self.name, batch_id):
-            rows = self.warehouse[self.name].unionByName(changed.select(F.inline("deltas")))
-            self.warehouse.replace(self.name, self.add_up(rows), batch_id=batch_id)
-        touched.upsert(changed.drop("deltas"), batch_id=batch_id)
+        orders = batch.groupBy("order_id").agg(
+            *(F.max(name).alias(name) for name in self.remembered),
+            *(F.expr(sql).alias(name) for name, sql in self.arrived.items()),
+        )
+        self.add(self.deltas(orders), batch_id)

@@ -8,6 +8,8 @@ from ordermill.operators.changes import latest_changes
 from ordermill.plans import star
 from ordermill.plans.dimensions import SHIPPER
 from ordermill.schemas import Tables
+from ordermill.sources.keyed import OrderTable
+from ordermill.sources.shared import passing_stages
 from ordermill.streaming.running_report import RunningReport
 
 
@@ -26,11 +28,21 @@ class ShipperSpeed(RunningReport):
 
     The large tables are read once, at the first start. After that, a change takes back what its
     order contributed so far and adds what it contributes now, unless a newer one came before it.
+    A batch scans the narrow table of those contributions, and writes only the ones that change. The
+    report is written first: after a stop in between, the repeated batch finds them as they were.
     """
 
     name = "shipper_speed"
     by = ("shipping_company",)
 
+    @property
+    def orders(self) -> OrderTable:
+        return OrderTable(self.warehouse, f"{self.name}_orders")
+
+    @property
+    def tables(self) -> list[str]:
+        return [self.name, self.orders.edits]
+
     def _shipments(self, headers: DataFrame, *others: str) -> DataFrame:
         """Each order's company and days to ship. An undated or deleted order has no company."""
         carried = star.join_dimensions(headers, self.at_rest, [SHIPPER], ["shipping_company"])
@@ -54,18 +66,22 @@ class ShipperSpeed(RunningReport):
             "change_id", "change_type", "order_id", "order_date", "shipped_date", "ship_via"
         )
 
-    def advance(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.lacks(self.orders.name, batch_id):
+            return
+        stored = self.orders.read()
         before = stored.selectExpr(
             "order_id", "line_count", "shipment AS earlier", "last_change_id AS applied"
         )
-        return (
-            before.join(self._shipments(latest_changes(batch), "last_change_id"), "order_id")
-            .where("applied IS NULL OR last_change_id > applied")
-            .selectExpr(
-                *stored.columns,
-                f"array({_contribution('earlier', -1)}, {_contribution('shipment', 1)}) AS deltas",
-            )
-        )
+        with passing_stages(self.warehouse.spark) as step:
+            # Stored, the changes have a known size, so a usual batch is broadcast to the scan.
+            changes = step(self._shipments(latest_changes(batch), "last_change_id"))
+            newer = "applied IS NULL OR last_change_id > applied"
+            changed = step(before.join(changes, "order_id").where(newer))
+            if self.lacks(self.name, batch_id):
+                both = f"{_contribution('earlier', -1)}, {_contribution('shipment', 1)}"
+                self.add(changed.selectExpr(f"inline(array({both}))"), batch_id)
+            self.orders.upsert(changed.select(*stored.columns), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         report = self.warehouse[self.name].where("shipping_company IS NOT NULL AND line_count > 0")

@@ -3,6 +3,7 @@
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import HealthCheck, given, strategies
@@ -18,9 +19,11 @@ from ordermill.errors import (
 )
 from ordermill.load.migrate import export_table
 from ordermill.operators.columns import coerce_dates, conform
+from ordermill.plans.views import publish_in_place
 from ordermill.schemas import CUSTOMERS, ORDER_HEADERS, SHIPPERS
-from ordermill.sources.shared import shared_folder
+from ordermill.sources.shared import passing_stages, shared_folder
 from ordermill.sources.text import export_text, read_text
+from ordermill.sources.warehouse import drop_scratch_namespaces
 from tests.awkward_tables import ODD_NAMES, awkward_tables
 from tests.support import assert_rows, day, frame, rows, settings, table
 
@@ -105,9 +108,16 @@ def test_gaps_in_the_keys_leave_the_ranges_balanced(spark):
     assert len(sizes) == 4 and max(size for _, size in sizes) < 750
 
 
-def test_text_keys_divide_a_table_too(spark):
-    database = _embedded(spark, options={"createTableColumnTypes": "customer_id VARCHAR(30)"})
-    keys = [*ODD_NAMES, *(f"{letter}{number}" for letter in "aBc" for number in range(30))]
+TEXT_KEYS = {
+    "codes": [*ODD_NAMES, *(f"{letter}{number}" for letter in "aBc" for number in range(30))],
+    "uuids": [str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(90)],
+    "quotes and backslashes": [f"O'{number}\\'" for number in range(90)],
+}
+
+
+@pytest.mark.parametrize("keys", TEXT_KEYS.values(), ids=TEXT_KEYS)
+def test_text_keys_divide_a_table_too(spark, keys):
+    database = _embedded(spark, options={"createTableColumnTypes": "customer_id VARCHAR(40)"})
     customers = table(spark, "customers", [(key,) for key in keys])
     database.replace(CUSTOMERS, customers)
     assert database["customers"].select(F.spark_partition_id()).distinct().count() == 8
@@ -171,6 +181,32 @@ def test_only_folders_of_the_same_run_are_removed(spark, tmp_path):
     assert this_run["numbers"].count() == 3
 
 
+def test_scratch_namespaces_are_dropped_and_all_else_stays(spark, shop, tmp_path):
+    lasting = Warehouse(spark, str(tmp_path), "lasting")
+    lasting.replace("numbers", spark.range(1))
+    scratch = publish_in_place(shop)
+    drop_scratch_namespaces()
+    assert not spark.catalog.databaseExists(scratch.namespace)
+    assert lasting.sql("TABLE numbers").count() == 1 and shop["order_details"].count() == 8
+
+
+def test_passing_stages_are_gone_after_their_block(spark):
+    with passing_stages(spark) as step:
+        (file,) = step(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).exists()
+
+
+def test_fifty_appends_keep_every_row_in_few_folders(spark, warehouse):
+    warehouse.declare("numbers", "id bigint, batch bigint", partition_by="batch")
+    folders = []
+    for number in range(50):
+        warehouse.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        folders.append(len(warehouse.release("numbers").folders))
+    assert max(folders) == 12 and folders[-1] == 8
+    assert rows(warehouse.sql("SELECT id FROM numbers")) == [(number,) for number in range(50)]
+
+
 def _session_without_folder(master: str):
     named = []
     context = SimpleNamespace(

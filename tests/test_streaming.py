@@ -1,5 +1,6 @@
 """Streams must give the same result whatever the batches, their order and the stops between."""
 
+from collections import ChainMap
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from ordermill.plans import star
 from ordermill.streaming.control_totals import ControlTotals
 from ordermill.streaming.job import LandingFolder
 from ordermill.streaming.monthly_revenue import MonthlyOrdersRevenue
-from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts
+from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts, in_id_ranges
 from ordermill.streaming.order_states import OrderStates
 from ordermill.streaming.shipper_speed import ShipperSpeed
 from tests.corner_shop import HEADERS, LINES, change, order
@@ -80,6 +81,35 @@ def test_lines_wait_until_another_job_loads_their_order(spark, stream, shop, war
     assert warehouse[OrderFacts.waiting].count() == 0
 
 
+@pytest.mark.parametrize("unfinished", [OrderFacts.name, OrderFacts.waiting])
+def test_a_start_without_new_lines_releases_waiting_ones_once(spark, stream, shop, unfinished):
+    stream.run(OrderFacts, order_details=[LINES[0], LINES[-1], (98, 10, 1.0, 1, 0.0)])
+    stream.at_rest = ChainMap({"order_headers": table(spark, "order_headers", [order(99)])}, shop)
+    with stops_before_publishing(unfinished), pytest.raises(Stopped):
+        stream.run(OrderFacts)
+    for _ in range(2):
+        assert rows(stream.run(OrderFacts).select("order_id")) == [(1,), (99,)]
+    statuses = OrderFacts(stream.warehouse).line_statuses().select("order_id", "status")
+    assert rows(statuses) == [(1, "direct"), (98, "waiting"), (99, "late")]
+
+
+def test_one_old_orphan_does_not_widen_the_scan_of_the_headers(spark):
+    wanted = spark.range(90_000, 90_500).union(spark.range(7, 8))
+    headers = spark.range(100_000).toDF("order_id")
+    assert headers.where(in_id_ranges(wanted.toDF("order_id"))).count() == 501
+
+
+def test_a_batch_updates_only_the_state_of_its_own_orders(stream, warehouse):
+    job = ControlTotals(warehouse)
+    for step in (1, 100):
+        stream.deliver(order_details=[(n, 10, 1.0, 1, 0.0) for n in range(0, 2000, step)])
+        run = job.start(stream.landing)
+        run.awaitTermination()
+    (state,) = run.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (2000, 20)
+    assert_rows(job.result(), [(2020, 2000, 2020, 2020, 0, 2020)])
+
+
 def test_control_totals_count_an_order_once_across_batches(stream):
     assert_rows(stream.run(ControlTotals, order_details=[]), [(0, 0, 0, 0, 0, 0)])
     stream.deliver(order_details=LINES[::2])
@@ -88,7 +118,7 @@ def test_control_totals_count_an_order_once_across_batches(stream):
     assert_rows(totals, [(9, 6, 25, 250, 12, 235)])
 
 
-@pytest.mark.parametrize("unfinished", ["control_totals", "control_totals_orders", None])
+@pytest.mark.parametrize("unfinished", ["control_totals", None])
 def test_a_stop_at_any_point_of_a_batch_loses_and_doubles_nothing(stream, unfinished):
     stream.run(ControlTotals, order_details=LINES[::2])
     with stops_before_publishing(unfinished), pytest.raises(StreamingQueryException):
@@ -138,6 +168,8 @@ def test_superseded_versions_leave_no_trace_in_shipper_speed(stream):
     inserted = change(6, "I", order(99, placed="2024-05-01", shipped="2024-04-29", shipper=2))
     deleted = change(7, "D", HEADERS[1])
     afterwards = [("Slow", 5, 1, 4)]
-    assert_rows(stream.run(ShipperSpeed, order_changes=[moved, inserted, deleted]), afterwards)
+    with stops_before_publishing("shipper_speed_orders_edits"), pytest.raises(StreamingQueryException):
+        stream.run(ShipperSpeed, order_changes=[moved, inserted, deleted])
+    assert_rows(stream.run(ShipperSpeed), afterwards)
     late = [change(1, "U", HEADERS[0]), change(2, "U", HEADERS[1]), moved]
     assert_rows(stream.run(ShipperSpeed, order_changes=late), afterwards)
