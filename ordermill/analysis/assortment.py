@@ -5,23 +5,31 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import LINE_COUNT, NET_REVENUE, PERFORMANCE, QUANTITY, total
+from ordermill.functions.measures import LINE_COUNT, NET_REVENUE, PERFORMANCE, QUANTITY, Measure
 from ordermill.operators.calendar import date_span
-from ordermill.operators.grouping import aggregate, named, summarize
+from ordermill.operators.grouping import aggregate, for_each_grouping, named, summarize
 from ordermill.operators.ranking import by_amount, number_rows
 from ordermill.plans import star
 from ordermill.plans.dimensions import SUPPLIER
 from ordermill.plans.filters import Filters
 from ordermill.schemas import Tables
+from ordermill.sources.shared import materialize
+
+_LAST_SALE = Measure("last_sale", "max(order_date)", "max(last_sale)")
 
 
 def supplier_performance(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Every supplier's products sold and sales. An order counts for each one that it touches."""
-    measures = [total("products_sold", "count(DISTINCT product_id)"), *PERFORMANCE]
     described = suppliers.selectExpr(
         "supplier_id", *(f"{own} AS {name}" for name, own in SUPPLIER.attributes.items())
     )
-    sales = summarize(lines, ["supplier_id"], measures)
+    # A second distinct count would shuffle all lines again, so products are counted as groups.
+    keys = ["supplier_id", "product_id"]
+    groups = aggregate(for_each_grouping(lines, keys, [keys[:1], keys]), keys, PERFORMANCE)
+    sales = groups.groupBy("supplier_id").agg(
+        F.count("product_id").alias("products_sold"),
+        *(F.max(F.when(F.isnull("product_id"), F.col(m.name))).alias(m.name) for m in PERFORMANCE),
+    )
     return described.join(sales, "supplier_id", "left").fillna(0)
 
 
@@ -55,10 +63,18 @@ def stock_cover(tables: Tables, days: int = 90) -> DataFrame:
     Units on order count as available. A product needs reordering once those are down to its
     reorder level, unless it is discontinued.
     """
-    last = date_span(star.order_sales(tables), "order_date").last
-    first = last and last - datetime.timedelta(days - 1)
-    recent = star.line_sales(tables, filters=Filters(start_date=first, end_date=last))
-    sold = summarize(recent, ["product_id"], [QUANTITY])
+
+    def sales_up_to(last: datetime.date | None) -> DataFrame:
+        period = Filters(start_date=last and last - datetime.timedelta(days - 1), end_date=last)
+        recent = star.line_sales(tables, filters=period)
+        return aggregate(recent, ["product_id"], [QUANTITY, _LAST_SALE])
+
+    # The newest order nearly always has lines, and then they are read only once.
+    newest_order = date_span(tables["order_headers"], "order_date").last
+    sold = materialize(sales_up_to(newest_order))
+    last_sale = date_span(sold, _LAST_SALE.name).last
+    if last_sale != newest_order:
+        sold = sales_up_to(last_sale or date_span(star.order_sales(tables), "order_date").last)
     return tables["products"].join(sold, "product_id", "left").selectExpr(
         "product_id",
         "product_name",

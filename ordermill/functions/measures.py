@@ -42,6 +42,8 @@ def ratio(name: str, numerator: Measure, denominator: Measure) -> Measure:
 
 
 ORDERS = total("orders", "count(DISTINCT order_id)")
+# For rows of single orders from a table that may hold an order's header more than once.
+DISTINCT_ORDERS = Measure(ORDERS.name, ORDERS.over_lines, ORDERS.over_lines)
 LINE_COUNT = total("line_count", "count(*)")
 QUANTITY = total("quantity")
 GROSS_REVENUE = total("gross_revenue")

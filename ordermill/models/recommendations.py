@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import ORDERS
 from ordermill.operators.grouping import summarize
-from ordermill.operators.joins import keys_to_salt, lookup
+from ordermill.operators.joins import Skew, lookup
 from ordermill.operators.ranking import number_rows, top_k
 from ordermill.sources.shared import stage
 
@@ -21,13 +21,15 @@ from ordermill.sources.shared import stage
 FITTING_BLEND, RANKING_BLEND = 0.5, 0.2
 # Candidates are listed in runs of this length, so that no row holds all of a customer's.
 _RUN = 1024
+_KEYS = ("customer_id", "product_id")
 
 
 def purchase_history(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per known customer and known product bought. `weight` grows slowly with repeats."""
     known = bought = stage(summarize(lines, ["customer_id", "product_id"], [ORDERS]))
-    for table, key in ((customers, "customer_id"), (products, "product_id")):
-        hot = keys_to_salt(bought, table.select(key), key)
+    skew = Skew(bought, _KEYS)
+    for table, key in zip((customers, products), _KEYS):
+        hot = skew.to_salt(table.select(key), key)
         known = lookup(known, table.select(key), key, "inner", spread_by=bought.columns, hot=hot)
     return known.selectExpr("customer_id", "product_id", "bigint(100 * log1p(orders)) AS weight")
 
@@ -38,9 +40,10 @@ def recommend_products(
     """For each customer the `k` likeliest products that somebody bought but they didn't."""
     purchases = stage(purchases)
     arbitrary = _per_customer(purchases, f"pmod(hash(customer_id), {groups})")
-    tastes = _Tastes(purchases, arbitrary, groups)
+    skew = Skew(purchases, _KEYS)
+    tastes = _Tastes(skew, arbitrary, groups)
     for _ in range(passes):
-        tastes = _Tastes(purchases, tastes.reassigned(), groups)
+        tastes = _Tastes(skew, tastes.reassigned(), groups)
     new = tastes.candidates(k).join(purchases, ["customer_id", "product_id"], "left_anti")
     best = top_k(new, [F.desc("score"), "product_id"], k, ["customer_id"])
     return best.select("customer_id", "position", "product_id", "score")
@@ -57,9 +60,12 @@ def _per_customer(purchases: DataFrame, taste: str) -> DataFrame:
 class _Tastes:
     """An assignment of customers to groups, with each product's weight in each group."""
 
-    def __init__(self, purchases: DataFrame, members: DataFrame, groups: int):
+    def __init__(self, purchases: Skew, members: DataFrame, groups: int):
         self.purchases, self.members = purchases, stage(members)
-        self.grouped = lookup(purchases, self.members, "customer_id", spread_by=["product_id"])
+        hot = purchases.to_salt(self.members, "customer_id")
+        self.grouped = lookup(
+            purchases.rows, self.members, "customer_id", spread_by=["product_id"], hot=hot
+        )
         per_group = ", ".join(f"sum(IF(taste = {taste}, weight, 0))" for taste in range(groups))
         self.products = stage(
             self.grouped.groupBy("product_id").agg(
@@ -82,7 +88,7 @@ class _Tastes:
             return f"struct(sum(bigint(100 * weight * ln({chance}))) AS fit, {taste} AS taste)"
 
         fits = ", ".join(fit(taste, size) for taste, size in enumerate(self.sizes))
-        hot = keys_to_salt(self.purchases, self.products, "product_id")
+        hot = self.purchases.to_salt(self.products, "product_id")
         rows = lookup(self.grouped, self.products, "product_id", spread_by=["customer_id"], hot=hot)
         return _per_customer(rows, f"array_max(array({fits})).taste")
 

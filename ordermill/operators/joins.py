@@ -1,7 +1,7 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import MutableMapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 SAMPLE_BYTES = 1 << 17
 MIN_SAMPLE_SHARE = 0.001
 MIN_SIGHTINGS = 10
-# Only the hottest keys are salted. Any others join as usual, where adaptive execution splits them.
-MAX_HOT_KEYS = 100
 MAX_SALTS = 4096
 
 
@@ -29,15 +27,19 @@ class HotKeys:
 
     def salt(self, spread_by: Sequence[str]) -> str:
         """SQL for a row's salt. Unlike a random one, it is the same when a lost task runs again."""
-        return f"IF({self._is_hot}, pmod(hash({', '.join(spread_by)}), {self.salts}), 0)"
+        return f"IF({self._is_hot(self.key)}, pmod(hash({', '.join(spread_by)}), {self.salts}), 0)"
 
-    def every_salt(self) -> str:
-        """SQL that repeats a parent for each salt that its rows can have."""
-        return f"explode(sequence(0, IF({self._is_hot}, {self.salts - 1}, 0)))"
+    def every_salt(self, kind: str | None = None) -> str:
+        """SQL that repeats a parent for each salt that its rows can have.
 
-    @property
-    def _is_hot(self) -> str:
-        return f"xxhash64({self.key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        Equal keys of different types have different hashes, so give the `kind` of the rows' key if
+        the parent's may be another.
+        """
+        key = f"try_cast({self.key} AS {kind})" if kind else self.key
+        return f"explode(sequence(0, IF({self._is_hot(key)}, {self.salts - 1}, 0)))"
+
+    def _is_hot(self, key: str) -> str:
+        return f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
 
 def _settings(rows: DataFrame):
@@ -65,26 +67,56 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     The answer comes from a sample. It only decides how work is spread, never what a join returns,
     so it does no harm once it is out of date.
     """
-    keys, partitions = rows.select(key), shuffle_partitions(rows)
-    fraction = min(1.0, max(SAMPLE_BYTES / max(estimated_bytes(keys), 1), MIN_SAMPLE_SHARE))
+    return Skew(rows, [key]).hot(key)
+
+
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """The hashes of the hot values of several columns, from one pass over `rows`."""
+    picked, partitions = rows.select(*keys), shuffle_partitions(rows)
+    share = SAMPLE_BYTES * len(keys) / max(estimated_bytes(picked), 1)
+    hashes = ", ".join(f"xxhash64({key})" for key in keys)
+    # Fewer values of a column than there are partitions can be above a fair share, so none is missed.
     counts = (
-        keys.sample(fraction=fraction, seed=0)
-        .selectExpr(f"xxhash64({key}) AS hash")
-        .rollup("hash")
+        picked.sample(fraction=min(1.0, max(share, MIN_SAMPLE_SHARE)), seed=0)
+        .selectExpr(f"posexplode(array({hashes})) AS (number, hash)")
+        .groupingSets([["number", "hash"], []], "number", "hash")
         .agg(F.count("*").alias("size"))
         .orderBy(F.isnotnull("hash"), F.desc("size"))
-        .take(1 + MAX_HOT_KEYS)
+        .take(1 + partitions * len(keys))
     )
-    fair_share = max(counts[0].size / partitions, MIN_SIGHTINGS) if counts else 0
-    hashes = tuple(row.hash for row in counts[1:] if row.size > fair_share)
-    return HotKeys(key, hashes, min(16 * partitions, MAX_SALTS))
+    fair_share = max(counts[0].size / len(keys) / partitions, MIN_SIGHTINGS) if counts else 0
+    hot = [row for row in counts[1:] if row.size > fair_share]
+    return {key: [row.hash for row in hot if row.number == n] for n, key in enumerate(keys)}
+
+
+@dataclass(frozen=True)
+class Skew:
+    """The hot values of all `keys` of `rows`, found together when the first one is asked for.
+
+    They are kept in `notes`. Pass those of a stored table to share them between jobs.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    notes: MutableMapping = field(default_factory=dict)
+
+    def hot(self, key: str) -> HotKeys:
+        partitions = shuffle_partitions(self.rows)
+        topic = f"hot_keys_of_{partitions}_partitions"
+        if topic not in self.notes:
+            self.notes[topic] = hot_hashes(self.rows, self.keys)
+        return HotKeys(key, tuple(self.notes[topic][key]), min(16 * partitions, MAX_SALTS))
+
+    def to_salt(self, parents: DataFrame, key: str) -> HotKeys:
+        """The hot keys of a join with `parents`: none if either side is too small to matter."""
+        if fits_broadcast(parents) or fits_broadcast(self.rows):
+            return HotKeys(key)
+        return self.hot(key)
 
 
 def keys_to_salt(rows: DataFrame, parents: DataFrame, key: str) -> HotKeys:
-    """The hot keys of a join with `parents`: none if either side is too small for it to matter."""
-    if fits_broadcast(parents) or fits_broadcast(rows):
-        return HotKeys(key)
-    return find_hot_keys(rows, key)
+    """`Skew.to_salt` for rows that are joined only once."""
+    return Skew(rows, [key]).to_salt(parents, key)
 
 
 def lookup(
@@ -108,12 +140,12 @@ def lookup(
     """
     if hot is None:
         hot = keys_to_salt(rows, parents, key)
-    # Equal keys of different types have different hashes, and would not get the same salts.
-    if not hot or rows.schema[key].dataType != parents.schema[key].dataType:
+    if not hot:
         return rows.join(parents, key, how)
+    kind = rows.schema[key].dataType.simpleString()
     return (
         rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
-        .join(parents.selectExpr("*", f"{hot.every_salt()} AS _salt"), [key, "_salt"], how)
+        .join(parents.selectExpr("*", f"{hot.every_salt(kind)} AS _salt"), [key, "_salt"], how)
         .drop("_salt")
     )
 

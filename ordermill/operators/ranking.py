@@ -13,7 +13,7 @@ Order = Sequence[Column | str]
 SINGLE_TASK_ROWS = 200_000
 
 
-def by_amount(column: str, decimals: int = 9) -> Column:
+def by_amount(column: Column | str, decimals: int = 9) -> Column:
     """A sort key for summed money, under which sums that differ only by summation error tie."""
     return F.round(column, decimals)
 
@@ -87,6 +87,12 @@ def _sorted_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> Data
     return ranges.join(offsets, [*within, "_range"])
 
 
+def with_position_among_few(rows: DataFrame, order: Order) -> DataFrame:
+    """`with_position` in one task, for rows of a small fixed list such as shippers or categories."""
+    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return rows.select(position.alias("position"), "*")
+
+
 def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Put each row's `position` in its group first, as the int that reports show."""
     return number_rows(rows, order, within).selectExpr("int(position) AS position", *rows.columns)

@@ -50,6 +50,11 @@ class Filters:
         values = {column: getattr(self, name) for name, column in SELECTION_COLUMNS.items()}
         return {column: value for column, value in values.items() if value is not None}
 
+    @property
+    def line_selections(self) -> dict[str, str]:
+        """Those `selections` in which the lines of one order can differ."""
+        return Filters(category=self.category, product=self.product).selections
+
     @property
     def has_range(self) -> bool:
         return self.start_date is not None and self.end_date is not None
@@ -62,9 +67,15 @@ class Filters:
             condition = F.isnotnull("order_date")
         else:
             condition = F.lit(True)
-        for column, value in self.selections.items():
-            condition &= F.col(column) == value
-        return condition
+        return condition & matching(self.selections)
+
+
+def matching(selections: Mapping[str, str]) -> Column:
+    """True for the rows that have each of these values in its column."""
+    condition = F.lit(True)
+    for column, value in selections.items():
+        condition &= F.col(column) == value
+    return condition
 
 
 def apply_filters(lines: DataFrame, filters: Filters = Filters()) -> DataFrame:

@@ -7,30 +7,39 @@ order counts need no further shuffle of the lines.
 """
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
 from ordermill.operators.grouping import aggregate, named, union_all
-from ordermill.operators.joins import HotKeys, fits_broadcast, keys_to_salt, lookup
+from ordermill.operators.joins import HotKeys, Skew, fits_broadcast, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
-from ordermill.plans.filters import Filters, apply_filters
+from ordermill.plans.filters import Filters, apply_filters, matching
+from ordermill.plans.skew import skew_of, skew_of_rows, spread_columns
 from ordermill.schemas import ORDER_DETAILS, Tables
 from ordermill.sources.shared import stage
 
 
 def join_dimensions(
-    rows: DataFrame, tables: Tables, reachable: Sequence[Dimension], attributes: Collection[str]
+    rows: DataFrame | Skew,
+    tables: Tables,
+    reachable: Sequence[Dimension],
+    attributes: Collection[str],
 ) -> DataFrame:
-    """Add those `attributes` that the `reachable` dimensions have. Unmatched rows get nulls."""
+    """Add those `attributes` that the `reachable` dimensions have. Unmatched rows get nulls.
+
+    Pass a stored table as its `skew_of`, so that its hot keys aren't looked for again.
+    """
+    skew = rows if isinstance(rows, Skew) else skew_of_rows(rows)
     wanted = set(attributes)
     for dimension in reversed(reachable):
         if wanted & dimension.attributes.keys():
             wanted.add(dimension.foreign_key)
 
-    joined = rows
+    joined, own_columns = skew.rows, skew.rows.columns
     for dimension in reachable:
         picked = wanted & dimension.attributes.keys()
         if not picked:
@@ -40,28 +49,42 @@ def join_dimensions(
         if not fits_broadcast(parents):
             # What lies behind a large dimension is joined to it, so `rows` are shuffled only once.
             behind = [other for other in reachable if other.foreign_key in picked]
-            parents = join_dimensions(parents, tables, behind, wanted)
-            hot = keys_to_salt(rows if key in rows.columns else joined, parents, key)
+            further = [name for other in behind for name in other.attributes if name in wanted]
+            parents = join_dimensions(skew_of(tables, dimension.table.name), tables, behind, wanted)
+            parents = parents.selectExpr(*dimension.select_list(picked), *further)
+            hot = (skew if key in skew.keys else Skew(joined, [key])).to_salt(parents, key)
             wanted -= set(parents.columns)
-        joined = lookup(joined, parents, key, spread_by=rows.columns[:1], hot=hot)
+        spread_by = spread_columns(skew, hot, own_columns)
+        joined = lookup(joined, parents, key, spread_by=spread_by, hot=hot)
     return joined
 
 
 def orders(tables: Tables, *attributes: str) -> DataFrame:
     """Every order header, with the given attributes of its customer, employee and shipper."""
-    return join_dimensions(tables["order_headers"], tables, dimensions.ORDER_DIMENSIONS, attributes)
+    headers = skew_of(tables, "order_headers")
+    return join_dimensions(headers, tables, dimensions.ORDER_DIMENSIONS, attributes)
+
+
+def _described_orders(tables: Tables, attributes: Sequence[str]) -> DataFrame:
+    """What lines take from their orders, including those of `attributes` that belong to orders."""
+    described = orders(tables, *attributes)
+    own = set(described.columns)
+    return described.selectExpr("order_id", *ORDER_COLUMNS, *filter(own.__contains__, attributes))
+
+
+def _with_orders(lines: DataFrame, details: Skew, headers: DataFrame) -> DataFrame:
+    hot = details.to_salt(headers, "order_id")
+    spread_by = spread_columns(details, hot, ORDER_DETAILS.columns)
+    return lookup(lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot)
 
 
 def order_lines(
     tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES
 ) -> DataFrame:
     """Each line that has an order, dated or not, with `attributes`, amounts and days to ship."""
-    details, headers = tables["order_details"], tables["order_headers"]
-    headers = headers.selectExpr("order_id", *ORDER_COLUMNS)
-    headers = join_dimensions(headers, tables, dimensions.ORDER_DIMENSIONS, attributes)
+    details = skew_of(tables, "order_details")
     lines = join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, attributes)
-    hot = keys_to_salt(details, headers, "order_id")
-    lines = lookup(lines, headers, "order_id", "inner", spread_by=["product_id"], hot=hot)
+    lines = _with_orders(lines, details, _described_orders(tables, attributes))
     lines = lines.selectExpr(*ORDER_DETAILS.columns, *ORDER_COLUMNS, *attributes)
     return with_amounts(lines).selectExpr("*", f"{DAYS_TO_SHIP} AS days_to_ship")
 
@@ -72,14 +95,20 @@ def line_sales(tables: Tables, *attributes: str, filters: Filters = Filters()) -
     return apply_filters(order_lines(tables, needed), filters)
 
 
-def order_sales(tables: Tables, *attributes: str) -> DataFrame:
-    """One row of subtotals per dated order with lines, for reports that don't look at products.
+def order_sales(tables: Tables, *attributes: str, filters: Filters = Filters()) -> DataFrame:
+    """Subtotals of the lines that `filters` select, per order, for reports that show no products.
 
-    Lines are added up before they are shuffled, so the size of an order doesn't matter. This
-    relies on `order_id` being the key of the headers.
+    Lines are added up before they are shuffled to their orders, so the size of an order doesn't
+    matter. An order has one row for each of its headers; see `measures.DISTINCT_ORDERS`.
     """
-    sums = aggregate(with_amounts(tables["order_details"]), ["order_id"], [LINE_COUNT, *LINE_SUMS])
-    headers = apply_filters(orders(tables, *attributes)).selectExpr(
+    lines, by_product = tables["order_details"], filters.line_selections
+    if by_product:
+        details = skew_of(tables, "order_details")
+        lines = join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, by_product)
+        lines = lines.where(matching(by_product))
+    sums = aggregate(with_amounts(lines), ["order_id"], [LINE_COUNT, *LINE_SUMS])
+    by_order = replace(filters, category=None, product=None)
+    headers = apply_filters(orders(tables, *attributes, *by_order.selections), by_order).selectExpr(
         "order_id", *ORDER_COLUMNS, *attributes, f"{DAYS_TO_SHIP} AS days_to_ship"
     )
     return headers.join(sums, "order_id").selectExpr(
@@ -96,13 +125,11 @@ def names_in_use(tables: Tables, *attributes: str) -> DataFrame:
     A row stands for one sold product, customer, employee, shipper or date, and is null elsewhere.
     Keys are made distinct before they are looked up, so no name travels with a line.
     """
-    details, headers = tables["order_details"], tables["order_headers"]
-    known = headers.select("order_id")
-    sold = lookup(details, known, "order_id", "inner", spread_by=["product_id"])
-    with_lines = headers.join(details.select("order_id").distinct(), "order_id", "left_semi")
+    details = skew_of(tables, "order_details")
     columns = [*(dimension.foreign_key for dimension in dimensions.ORDER_DIMENSIONS), "order_date"]
-    order_keys = with_lines.groupingSets([[column] for column in columns], *columns).count()
-    keys = stage(union_all([order_keys.drop("count"), sold.select("product_id").distinct()]))
+    sold = _with_orders(details.rows, details, tables["order_headers"].select("order_id", *columns))
+    columns.append("product_id")
+    keys = stage(sold.groupingSets([[column] for column in columns], *columns).count().drop("count"))
 
     parts = [keys.select("order_date")]
     for branch in (*([one] for one in dimensions.ORDER_DIMENSIONS), dimensions.LINE_DIMENSIONS):

@@ -20,6 +20,7 @@ GROUPING_NAMES = (
 
 # Under this collation, case and Unicode form don't matter, but accents do.
 _LOOSELY = "UNICODE_CI"
+_OUTER_BLANKS = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}+\z"
 
 
 def find_name_variants(tables: Tables) -> DataFrame:
@@ -35,7 +36,8 @@ def find_name_variants(tables: Tables) -> DataFrame:
         for table, column in GROUPING_NAMES
     )
     counted = materialize(names.groupBy(*names.columns).agg(F.count("*").alias("row_count")))
-    spellings = counted.withColumn("name", F.collate(F.trim("spelling"), _LOOSELY))
+    trimmed = F.regexp_replace("spelling", _OUTER_BLANKS, "")
+    spellings = counted.withColumn("name", F.collate(trimmed, _LOOSELY))
     same_name = ["table_name", "column_name", "name"]
     usual = spellings.groupBy(*same_name).agg(
         F.expr("min_by(spelling, struct(-row_count, spelling)) AS usual_spelling"),

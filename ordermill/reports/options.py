@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.grouping import named
+from ordermill.operators.grouping import named, union_all
 from ordermill.operators.ranking import with_position
 from ordermill.plans.filters import SELECTION_COLUMNS, Filters
-from ordermill.sources.shared import materialize
 
 SIDEBAR_FILTERS = ("category", "product", "country", "employee")
 # Each filter whose choices narrow when another one is chosen, and that other filter.
@@ -29,16 +28,17 @@ def order_date_bounds(lines: DataFrame) -> DataFrame:
 def sidebar_options(lines: DataFrame) -> DataFrame:
     """The numbered choices of every sidebar filter and the default range, from one pass."""
     choices = [f"'{name}', {SELECTION_COLUMNS[name]}, NULL" for name in SIDEBAR_FILTERS]
-    choices.append("NULL, NULL, order_date")
-    found = materialize(
-        lines.selectExpr(
-            f"stack({len(choices)}, {', '.join(choices)}) AS (filter_name, value, order_date)"
-        ).distinct()
+    choices += [f"'{bound}', NULL, order_date" for bound in ("min_date", "max_date")]
+    found = lines.selectExpr(
+        f"stack({len(choices)}, {', '.join(choices)}) AS (filter_name, name, day)"
+    ).where("name IS NOT NULL OR day IS NOT NULL")
+    bounds = lines.sparkSession.sql("SELECT explode(array('min_date', 'max_date')) AS filter_name")
+    day = "string(IF(filter_name = 'min_date', min(day), max(day)))"
+    values = (
+        union_all([found, bounds])
+        .groupBy("filter_name", "name")
+        .agg(F.expr(f"coalesce(name, {day}) AS value"))
     )
-    bounds = order_date_bounds(found).selectExpr(
-        "stack(2, 'min_date', string(min_date), 'max_date', string(max_date))"
-    )
-    values = named(found, ["value"]).drop("order_date").union(bounds)
     numbered = with_position(values, ["value"], within=["filter_name"])
     return numbered.select("filter_name", "position", "value")
 

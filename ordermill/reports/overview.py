@@ -17,7 +17,7 @@ from ordermill.functions.measures import (
     evaluate,
 )
 from ordermill.operators.grouping import summarize
-from ordermill.operators.ranking import with_position
+from ordermill.operators.ranking import with_position_among_few
 
 # The cards in display order: the measure, its title, and its number pattern if it isn't compact.
 CARDS = (
@@ -39,9 +39,9 @@ def _card_label(value: Column, pattern: str | None) -> Column:
     return formatted(value, pattern) if pattern else compact_label(value)
 
 
-def kpi_cards(sales: DataFrame) -> DataFrame:
-    """The headline figures as six rows, each with its title and display label."""
-    cards = [
+def cards() -> Column:
+    """For a row of headline figures, an array of their positions, titles, values and labels."""
+    each = [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(title).alias("metric"),
@@ -50,7 +50,12 @@ def kpi_cards(sales: DataFrame) -> DataFrame:
         )
         for position, (measure, title, pattern) in enumerate(CARDS, start=1)
     ]
-    return kpi_summary(sales).select(F.inline(F.array(*cards)))
+    return F.array(*each)
+
+
+def kpi_cards(sales: DataFrame) -> DataFrame:
+    """The headline figures as six rows, each with its title and display label."""
+    return kpi_summary(sales).select(F.inline(cards()))
 
 
 def revenue_by_country(sales: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def ship_days_by_shipper(sales: DataFrame) -> DataFrame:
 def shippers_by_speed(sales: DataFrame) -> DataFrame:
     """Shipping companies from the fastest to the slowest, then those that have shipped nothing."""
     fastest_first = [F.asc_nulls_last("avg_days_to_ship"), "shipping_company"]
-    return with_position(ship_days_by_shipper(sales), fastest_first)
+    return with_position_among_few(ship_days_by_shipper(sales), fastest_first)
 
 
 def ship_days_gauge(sales: DataFrame) -> DataFrame:

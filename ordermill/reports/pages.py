@@ -1,18 +1,20 @@
 """The dashboard's three pages, each a set of named reports.
 
 A page reads the filtered lines once, into subtotals from which all of its reports are derived.
-So the reports agree with each other even while the warehouse is being reloaded.
+So the reports agree with each other even while the warehouse is being reloaded. Each report has
+subtotals of its own grouping, so an order counts once in it even if its header is there twice.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.grouping import for_each_grouping, stack, subtotals
-from ordermill.operators.ranking import with_position
+from ordermill.functions.measures import DISTINCT_ORDERS, ORDERS, SUBTOTALS
+from ordermill.operators.grouping import aggregate, for_each_grouping, stack
+from ordermill.operators.ranking import with_position_among_few
 from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
 from ordermill.plans.views import load_product_catalog, require_views
@@ -25,6 +27,9 @@ Page = dict[str, DataFrame]
 
 PAGES = ("overview", "category_product", "employees")
 
+# Reports that only show the figures of another in a different form.
+DISPLAY_ONLY = ("cards",)
+
 # A flattened page shows any of these as `label`.
 _LABELS = (
     "customer_country",
@@ -40,9 +45,14 @@ _LAYOUT = ("position", "is_total", "bar_start", "bar_end")
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The three pages. `lines_with` gives the order lines with at least the named attributes."""
+    """The three pages.
+
+    `lines` gives the selected lines with the named attributes, like `star.line_sales`. `orders`
+    does the same, but may add up the lines of each order.
+    """
 
-    lines_with: Callable[[list[str]], DataFrame]
+    lines: Callable[..., DataFrame]
+    orders: Callable[..., DataFrame]
     catalog: DataFrame
 
     @classmethod
@@ -53,21 +63,22 @@ class Dashboard:
         the same rows from the tables behind the view, joined only as far as it looks.
         """
         require_views(warehouse)
-        return cls(partial(star.order_lines, warehouse), load_product_catalog(warehouse))
+        return cls.of_tables(warehouse, load_product_catalog(warehouse))
 
     @classmethod
-    def of_tables(cls, tables: Tables) -> "Dashboard":
+    def of_tables(cls, tables: Tables, catalog: DataFrame | None = None) -> "Dashboard":
         """Show any set of tables, such as a source that hasn't been loaded."""
-        return cls(partial(star.order_lines, tables), star.product_catalog(tables))
+        catalog = star.product_catalog(tables) if catalog is None else catalog
+        return cls(partial(star.line_sales, tables), partial(star.order_sales, tables), catalog)
 
     @classmethod
     def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":
         """Show order lines that are joined already, such as a snapshot."""
-        return cls(lambda attributes: lines, catalog)
 
-    def _selected(self, filters: Filters, *attributes: str) -> DataFrame:
-        needed = list(dict.fromkeys([*attributes, *filters.selections]))
-        return apply_filters(self.lines_with(needed), filters)
+        def selected(*attributes: str, filters: Filters) -> DataFrame:
+            return apply_filters(lines, filters)
+
+        return cls(selected, selected, catalog)
 
     def page(self, name: str, filters: Filters = Filters()) -> Page:
         """The page `name`, which is one of `PAGES`."""
@@ -76,25 +87,24 @@ class Dashboard:
         return getattr(self, name)(filters)
 
     def overview(self, filters: Filters = Filters()) -> Page:
-        """Headline figures, revenue by country, the monthly trend and shipping speed."""
-        lines = self._selected(filters, "customer_country", "shipping_company")
-        by_month = lines.withColumn("order_date", F.trunc("order_date", "month"))
-        sales = materialize(
-            subtotals(by_month, ["customer_country", "order_date", "shipping_company"])
-        )
+        """Headline figures and their cards, revenue by country, the trend and ranked shippers."""
+        names = ["customer_country", "order_date", "shipping_company"]
+        orders = self.orders("customer_country", "shipping_company", filters=filters)
+        by_month = orders.withColumn("order_date", F.trunc("order_date", "month"))
+        sales = _subtotals_by_each(by_month, names, overall=True)
+        overall = sales.where(" AND ".join(f"{name} IS NULL" for name in names))
         return {
-            "kpi": overview.kpi_summary(sales),
+            "kpi": overview.kpi_summary(overall),
+            "cards": overview.kpi_cards(overall),
             "country": overview.revenue_by_country(sales),
             "month": overview.monthly_orders_revenue(sales),
-            "shipper": overview.ship_days_by_shipper(sales),
+            "shipper": overview.shippers_by_speed(sales),
         }
 
     def category_product(self, filters: Filters = Filters()) -> Page:
         """Best and worst products, category performance, and stock, which no filter affects."""
         names = ["product_name", "category_name"]
-        lines = self._selected(filters, *names)
-        by_either = for_each_grouping(lines, names, [[name] for name in names])
-        sales = materialize(subtotals(by_either, names))
+        sales = _subtotals_by_each(self.lines(*names, filters=filters), names)
         return {
             **_by_side(products.top_bottom_products(sales)),
             "performance": _total_last(products.category_performance_with_total(sales)),
@@ -103,8 +113,8 @@ class Dashboard:
 
     def employees(self, filters: Filters = Filters()) -> Page:
         """Employee rankings, performance by title, the revenue waterfall and revenue per order."""
-        lines = self._selected(filters, "employee_title", "employee_name")
-        sales = materialize(subtotals(lines, ["employee_title", "employee_name"]))
+        names = ["employee_title", "employee_name"]
+        sales = _subtotals_by_each(self.orders(*names, filters=filters), names)
         return {
             **_by_side(employees.top_bottom_employees(sales)),
             "performance": _total_last(employees.title_performance_with_total(sales)),
@@ -113,6 +123,18 @@ class Dashboard:
         }
 
 
+def _subtotals_by_each(sales: DataFrame, names: Sequence[str], overall: bool = False) -> DataFrame:
+    """Subtotals by each of `names` alone, in which the others are null, and optionally of all."""
+    groupings = [[name] for name in names] + [[]] * overall
+    measures = [DISTINCT_ORDERS if measure == ORDERS else measure for measure in SUBTOTALS]
+    return materialize(aggregate(for_each_grouping(sales, names, groupings), names, measures))
+
+
+def figures(page: Page) -> Page:
+    """A page without the reports that are `DISPLAY_ONLY`."""
+    return {name: report for name, report in page.items() if name not in DISPLAY_ONLY}
+
+
 def flatten(page: Page) -> DataFrame:
     """A page's measures as one table, in which a measure that a report lacks is null."""
 
@@ -120,7 +142,7 @@ def flatten(page: Page) -> DataFrame:
         place = ["position"] if "position" in report.columns else []
         return report.selectExpr(*place, _label(report), *_measures(report))
 
-    return stack({name: labelled(report) for name, report in page.items()}, "report")
+    return stack({name: labelled(report) for name, report in figures(page).items()}, "report")
 
 
 def cells(page: Page) -> DataFrame:
@@ -134,7 +156,7 @@ def cells(page: Page) -> DataFrame:
             f"stack({len(pairs)}, {', '.join(pairs)}) AS (measure, value)",
         )
 
-    return stack({name: unpivoted(report) for name, report in page.items()}, "report")
+    return stack({name: unpivoted(report) for name, report in figures(page).items()}, "report")
 
 
 def _label(report: DataFrame) -> str:
@@ -151,4 +173,4 @@ def _by_side(ranking: DataFrame) -> Page:
 
 
 def _total_last(report: DataFrame) -> DataFrame:
-    return with_position(report, ["is_total", report.columns[0]])
+    return with_position_among_few(report, ["is_total", report.columns[0]])

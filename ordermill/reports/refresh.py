@@ -8,7 +8,7 @@ from ordermill.operators.grouping import stack
 from ordermill.plans.filters import Filters
 from ordermill.plans.views import load_order_lines, load_product_catalog
 from ordermill.reports.options import cascading_options, sidebar_options
-from ordermill.reports.pages import PAGES, Dashboard
+from ordermill.reports.pages import PAGES, Dashboard, figures
 from ordermill.session import run_concurrently
 from ordermill.sources.warehouse import Release, Warehouse
 
@@ -22,6 +22,9 @@ HEADINGS = {
     "customer_country": "Country",
     "shipping_company": "Shipping Company",
     "month": "Month",
+    "metric": "Metric",
+    "value": "Value",
+    "label": "Label",
     "is_total": "Is Total",
     "orders": "Orders",
     "quantity": "Quantity",
@@ -77,6 +80,6 @@ def refresh_dashboard(
     def sizes(page: str) -> DataFrame:
         size = F.count("*").alias("row_count")
         counts = {name.removeprefix(f"{page}_"): output[name].agg(size) for name in written[page]}
-        return stack(counts, "report")
+        return stack(figures(counts), "report")
 
     return stack({page: sizes(page) for page in PAGES}, "page")

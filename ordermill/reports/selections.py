@@ -5,23 +5,25 @@ that an order has only one of. So orders are counted once per choice of category
 all other choices are sums of those counts.
 """
 
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import HEADLINE, total
 from ordermill.operators.grouping import aggregate, for_each_grouping, subtotals
 from ordermill.operators.joins import lookup
+from ordermill.plans import star
+from ordermill.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, Dimension
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS
+from ordermill.schemas import Tables
+from ordermill.session import run_concurrently
 from ordermill.sources.shared import stage
 
 CUBE_DIMENSIONS = ("category_name", "customer_country", "employee_title", "order_year")
 
-# Up to this many different selections, the names in them are listed in the plan.
-MAX_LISTED_SELECTIONS = 1000
-
 _LINE_SELECTIONS = ("category_name", "product_name")
 _ORDER_SELECTIONS = ("customer_country", "customer_city", "employee_title", "employee_name")
 
@@ -51,10 +53,19 @@ def cube_lookup(cube: DataFrame, **chosen: str | int) -> DataFrame:
     return aggregate(cube, [], [total(measure.name) for measure in HEADLINE])
 
 
-def kpis_per_saved_filter(
-    lines: DataFrame, saved: DataFrame, max_listed: int = MAX_LISTED_SELECTIONS
+def kpis_per_saved_filter(tables: Tables, saved: DataFrame) -> DataFrame:
+    """The headline figures of every saved filter state, from one pass over the unfiltered lines."""
+    figures = aggregate(sales_per_saved_filter(tables, saved), ["filter_id"], HEADLINE)
+    return saved.select("filter_id").join(figures, "filter_id", "left").fillna(0)
+
+
+def sales_per_saved_filter(
+    tables: Tables, saved: DataFrame, breakdowns: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The headline figures of every saved filter state, from one pass over the unfiltered lines.
+    """Subtotals of the lines that each `filter_id` selects.
+
+    With `breakdowns`, which name expressions over the lines' names and dates, there are subtotals
+    for each `breakdown` and each value of its expression, the `label`.
 
     Lines aren't tested against each state. They are reduced to daily subtotals, each of which
     spells out the selections that would include it, and an equi-join finds the states that have
@@ -65,8 +76,14 @@ def kpis_per_saved_filter(
     states = saved.selectExpr(
         "*", *(f"nullif({name}, '{ALL}') AS {column}" for name, column in SELECTION_COLUMNS.items())
     )
-    lines = _without_unselected_names(lines, states.select(*columns), max_listed)
-    daily = stage(subtotals(_chosen_or_open(lines, _LINE_SELECTIONS), ["order_date", *columns]))
+    shown = ["shipping_company"] if breakdowns else []
+    lines = star.order_lines(_with_chosen_names(tables, states), [*columns, *shown])
+    chosen = {column: F.col(f"{column}.chosen") for column in columns}
+    by = ["order_date", *columns]
+    if breakdowns:
+        lines = _with_labels(lines, columns, breakdowns)
+        by += ["breakdown", "label"]
+    daily = stage(subtotals(_chosen_or_open(lines.withColumns(chosen), _LINE_SELECTIONS), by))
     matched = lookup(
         _chosen_or_open(daily, _ORDER_SELECTIONS).selectExpr("*", selection),
         states.selectExpr(selection, "filter_id", "start_date", "end_date"),
@@ -74,8 +91,7 @@ def kpis_per_saved_filter(
         "inner",
         spread_by=["order_date"],
     )
-    figures = aggregate(matched.where(_IN_DATE_RANGE), ["filter_id"], HEADLINE)
-    return saved.select("filter_id").join(figures, "filter_id", "left").fillna(0)
+    return matched.where(_IN_DATE_RANGE)
 
 
 def _chosen_or_open(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -84,15 +100,36 @@ def _chosen_or_open(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_each_grouping(rows, columns, subsets)
 
 
-def _without_unselected_names(lines: DataFrame, selections: DataFrame, limit: int) -> DataFrame:
-    """Blank the names that nobody selects, which changes no result but leaves far fewer subtotals.
+def _with_chosen_names(tables: Tables, states: DataFrame) -> Tables:
+    """The tables, with each selectable name as a struct of the `name` and whether it is `chosen`.
 
-    With more than `limit` different selections, the lines stay as they are.
+    `chosen` is the name if any state selects it, and null if none does. Grouping by that changes no
+    result, but leaves far fewer subtotals.
     """
-    listed = selections.distinct().take(limit + 1)
-    if len(listed) > limit:
-        return lines
-    in_use = {name: {row[name] for row in listed} - {None} for name in selections.columns}
-    return lines.withColumns(
-        {name: F.when(F.col(name).isin(values), F.col(name)) for name, values in in_use.items()}
+
+    def marked(dimension: Dimension) -> tuple[str, DataFrame]:
+        key, attributes = dimension.table.id_column, dimension.attributes
+        names = {name: attributes[name] for name in SELECTION_COLUMNS.values() if name in attributes}
+        links = [CATEGORY.foreign_key] if dimension == PRODUCT else []
+        rows = tables[dimension.table.name].select(key, *links, *names.values())
+        for name, own in names.items():
+            wanted = states.selectExpr(f"{name} AS {own}", f"{name} AS chosen").distinct()
+            rows = lookup(rows, wanted, own, spread_by=[key])
+            rows = rows.withColumn(own, F.expr(f"struct({own} AS name, chosen)")).drop("chosen")
+        return dimension.table.name, stage(rows)
+
+    selectable = (CATEGORY, PRODUCT, CUSTOMER, EMPLOYEE)
+    return ChainMap(dict(run_concurrently(states.sparkSession, marked, selectable)), tables)
+
+
+def _with_labels(
+    lines: DataFrame, marked: Sequence[str], breakdowns: Mapping[str, Column]
+) -> DataFrame:
+    """Repeat each line for every breakdown in which it has a label."""
+    plain = lines.withColumn("_marked", F.struct(*marked)).withColumns(
+        {column: F.col(f"{column}.name") for column in marked}
     )
+    labels = (part for name, label in breakdowns.items() for part in (F.lit(name), label))
+    stacked = F.stack(F.lit(len(breakdowns)), *labels).alias("breakdown", "label")
+    labelled = plain.select("*", stacked).where("label IS NOT NULL")
+    return labelled.withColumns({column: F.col(f"_marked.{column}") for column in marked})

@@ -14,8 +14,8 @@ from ordermill.models.recommendations import purchase_history, recommend_product
 from ordermill.models.segments import customer_activity, segment_customers
 from ordermill.models.shipping_time import predict_days_to_ship
 from ordermill.plans import star
-from tests.corner_shop import order
-from tests.support import assert_rows, data_folder, day, frame, rows, table
+from tests.corner_shop import HEADERS, LINES, TABLES, order
+from tests.support import assert_rows, data_folder, day, frame, rows, table, write_folder
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -137,6 +137,19 @@ def test_recommendations_do_not_depend_on_row_order(spark):
     assert rows(recommend_products(shuffled)) == rows(recommend_products(purchases))
 
 
+def test_later_purchases_change_no_recommendation(spark, tmp_path):
+    cutoff = day("2024-03-10")
+    later = {
+        "order_headers": [*HEADERS, order(6, "B", 1, "2024-03-10"), order(7, "C", 1, "2024-12-24")],
+        "order_details": [*LINES, (6, 12, 1.0, 9, 0.0), (7, 14, 1.0, 1, 0.0), (7, 11, 1.0, 1, 0.0)],
+    }
+    before, after = (
+        rows(queries.product_recommendations(spark, write_folder(tmp_path / name, tables), cutoff))
+        for name, tables in (("before", TABLES), ("after", TABLES | later))
+    )
+    assert before == after != []
+
+
 def test_a_customer_who_bought_nearly_everything_gets_the_rest(spark):
     bought = [("everything", product, 1) for product in range(3000)]
     bought += [("nearly", product, 1) for product in range(2997)]

@@ -29,6 +29,21 @@ def test_hot_keys_include_null(skewed):
     assert not find_hot_keys(skewed, "id")
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark):
+    keys = spark.range(15_000).selectExpr("IF(id < 12000, id % 150, id) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": 400}):
+        hot = find_hot_keys(keys, "key")
+    assert len(hot.hashes) == 150
+
+
+def test_keys_of_different_types_are_salted_too(spark, skewed):
+    parents = frame(spark, "key int, name string", [(1, "a"), (2, "b")])
+    with settings(spark, NO_BROADCAST):
+        salted = lookup(skewed, parents, "key", "inner", spread_by=["id"])
+        assert "_salt" in final_plan(salted)
+        assert rows(salted) == rows(skewed.join(parents, "key"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
     parents = frame(spark, "key bigint, name string", [(1, "a"), (1, "b"), (2, "c"), (None, "d")])

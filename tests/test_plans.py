@@ -1,10 +1,17 @@
 """The shape of the plans that would run on tables too large to broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 
+from ordermill import Filters, ParquetSource, open_warehouse
 from ordermill.cli import QUERIES
+from ordermill.load.migrate import migrate_tables
+from ordermill.models.recommendations import recommend_products
+from ordermill.operators import joins
+from ordermill.plans.views import publish_in_place
+from ordermill.reports.pages import Dashboard
 from tests.support import NO_BROADCAST, data_folder, final_plan, settings
 
 
@@ -38,6 +45,38 @@ def test_a_report_scans_just_the_tables_it_needs_and_each_once(plan_of, name, di
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.fixture
+def searches(spark):
+    """Notes each pass that looks for hot keys, while nothing can be broadcast."""
+    with settings(spark, NO_BROADCAST):
+        with mock.patch.object(joins, "hot_hashes", wraps=joins.hot_hashes) as search:
+            yield search
+
+
+def test_pages_look_for_each_tables_hot_keys_once(spark, searches):
+    dashboard = Dashboard.open(publish_in_place(ParquetSource(spark, data_folder("sf0.001"))))
+    dashboard.category_product(Filters(country="Veldoria"))
+    dashboard.employees(Filters(category="Hot Drinks"))
+    assert sorted(call.args[1] for call in searches.call_args_list) == [
+        ["order_id", "customer_id", "employee_id", "ship_via"],
+        ["order_id", "product_id"],
+        ["product_id", "category_id", "supplier_id"],
+    ]
+
+
+def test_a_reopened_warehouse_knows_its_hot_keys(spark, shop, warehouse, searches):
+    migrate_tables(shop, warehouse)
+    searches.reset_mock()
+    Dashboard.open(open_warehouse(spark, warehouse.folder.url, "knows_its_keys")).overview()
+    searches.assert_not_called()
+
+
+def test_the_recommender_reuses_its_hot_keys_between_passes(spark, searches):
+    purchases = spark.range(200).selectExpr("id % 20 AS customer_id", "id % 31 AS product_id")
+    recommend_products(purchases.selectExpr("*", "1L AS weight"), groups=2, passes=2)
+    assert sum("product_id" in call.args[1] for call in searches.call_args_list) == 1
+
+
 def test_selections_reach_the_scans(plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: \[.*?\]", plan_of("filtered_order_lines")))
     for column in ("category_name", "product_name", "country", "first_name"):

@@ -1,5 +1,7 @@
 """The dashboard's reports on a business small enough to work out by hand."""
 
+from collections import ChainMap, Counter
+
 import pytest
 
 from ordermill import Filters, Warehouse, apply_filters
@@ -12,6 +14,7 @@ from ordermill.plans.views import publish_in_place
 from ordermill.reports import employees, options, overview, products, selections
 from ordermill.reports.pages import Dashboard
 from ordermill.reports.refresh import refresh_dashboard
+from tests.corner_shop import HEADERS, order
 from tests.support import assert_rows, day, rows, table
 
 JANUARY = {"start_date": day("2024-01-01"), "end_date": day("2024-01-31")}
@@ -54,8 +57,10 @@ def test_lines_need_an_order_but_no_other_match(all_lines):
         (Filters.from_saved({"category": "All", "country": "USA"}), [3]),
     ],
 )
-def test_filters(all_lines, filters, order_ids):
+def test_filters(shop, all_lines, filters, order_ids):
     assert [order_id for order_id, *_ in rows(apply_filters(all_lines, filters))] == order_ids
+    per_order = star.order_sales(shop, filters=filters).select("order_id", "line_count")
+    assert dict(rows(per_order)) == Counter(order_ids)
 
 
 def test_headline_uses_the_line_price_and_averages_over_lines(sales):
@@ -148,7 +153,7 @@ def test_only_its_parent_narrows_a_filter(all_lines, name, chosen, choices):
     assert [value for (value,) in offered] == choices
 
 
-def test_saved_states_and_the_cube_agree_with_single_filters(spark, all_lines, lines):
+def test_saved_states_and_the_cube_agree_with_single_filters(spark, shop, all_lines, lines):
     off = dict.fromkeys(["category", "product", "country", "city", "title", "employee"], "All")
     choices = [{}, {"category": "Drinks"}, {"country": "France", "title": "Rep"}, {"country": "?"}]
     states = [off | choice | {"filter_id": number} for number, choice in enumerate(choices)]
@@ -156,9 +161,10 @@ def test_saved_states_and_the_cube_agree_with_single_filters(spark, all_lines, l
         tuple(overview.kpi_summary(apply_filters(all_lines, Filters.from_saved(state))).first())
         for state in states
     ]
-    saved = table(spark, "report_filters", states)
-    for max_listed in (1, 10):
-        at_once = selections.kpis_per_saved_filter(all_lines, saved, max_listed)
+    for extra in (0, 2000):
+        idle = [off | {"filter_id": -1 - n, "city": f"Town {n}"} for n in range(extra)]
+        saved = table(spark, "report_filters", states + idle)
+        at_once = selections.kpis_per_saved_filter(shop, saved).where("filter_id >= 0 OR orders > 0")
         assert_rows(at_once, [(number, *figures) for number, figures in enumerate(expected)])
 
     cube = selections.filter_cube(lines)
@@ -171,6 +177,24 @@ def test_pages_say_what_to_do_if_the_views_are_missing(warehouse):
         Dashboard.open(warehouse)
 
 
+def test_an_order_with_two_header_versions_counts_once_in_each_group(spark, shop):
+    versions = [order(1, "C", 2, "2024-03-02", None, 2), order(1, "B", 3, "2024-01-09", None, 2)]
+    headers = table(spark, "order_headers", [*HEADERS, *versions])
+    dashboard = Dashboard.of_tables(ChainMap({"order_headers": headers}, shop))
+    first, staff = dashboard.overview(), dashboard.employees()
+    assert first["kpi"].first().orders == 4
+    assert_rows(first["month"], [("2024-01", 2, 220), ("2024-03", 3, 127)])
+    assert_rows(staff["top"], [(1, "Ann", 2), (2, "Bo", 2)])
+    by_title = staff["performance"].select("employee_title", "orders")
+    assert_rows(by_title, [("Manager", 2), ("Rep", 2), ("Total", 4)])
+
+
+def test_the_overview_labels_its_figures_and_ranks_its_shippers(shop):
+    page = Dashboard.of_tables(shop).overview()
+    assert [label for *_, label in rows(page["cards"])] == ["227", "12", "215", "4", "21", "3.40"]
+    assert_rows(page["shipper"], [(1, "Fast", 4), (2, "Slow", None)])
+
+
 def test_filters_leave_the_stock_report_alone(shop):
     page = Dashboard.open(publish_in_place(shop)).category_product(Filters(category="Snacks"))
     assert [name for _, name, *_ in rows(page["performance"])] == ["Snacks", "Total"]
