@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.analysis import assortment, baskets, shipping, teams, trends
+from ordermill.analysis import assortment, baskets, cohorts, shipping, teams, trends
 from ordermill.plans import star
 from ordermill.sources.parquet import ParquetSource
 
@@ -23,6 +23,12 @@ def rolling_30_day_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_kpis(star.order_sales(ParquetSource(spark, folder)), days=30)
 
 
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order in each later month."""
+    source = ParquetSource(spark, folder)
+    return cohorts.cohort_retention(star.order_sales(source), source["customers"])
+
+
 def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's sales, through the products that it supplies."""
     source = ParquetSource(spark, folder)

@@ -15,9 +15,10 @@ from ordermill.analysis import queries as analysis_queries
 from ordermill.errors import OrdermillError, VerificationError
 from ordermill.estimates import queries as estimate_queries
 from ordermill.functions.labels import formatted
-from ordermill.load import incremental, migrate, snapshot, validation
+from ordermill.load import history, incremental, migrate, snapshot, validation
 from ordermill.load import queries as load_queries
 from ordermill.models import queries as model_queries
+from ordermill.operators.columns import conform
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS, Filters
 from ordermill.plans.views import load_order_lines, load_product_catalog, open_warehouse
 from ordermill.reconcile import queries as reconcile_queries
@@ -27,7 +28,8 @@ from ordermill.reports import queries as report_queries
 from ordermill.reports.options import filter_options
 from ordermill.reports.pages import PAGES, Dashboard
 from ordermill.reports.refresh import label_columns, refresh_dashboard
-from ordermill.schemas import SOURCE_TABLES, Tables
+from ordermill.reports.saved_dashboards import publish_saved_dashboards
+from ordermill.schemas import REPORT_FILTERS, SOURCE_TABLES, Tables
 from ordermill.session import build_session
 from ordermill.sources.jdbc import JdbcDatabase
 from ordermill.sources.keyed import OrderTable
@@ -101,6 +103,17 @@ class Commands:
         orders = incremental.apply_changes(self._source()["order_changes"], table)
         self._show(orders.selectExpr("count(*) AS orders", "count(last_change_id) AS changed"))
 
+    def history(self) -> None:
+        """Store every version of every order, from the source's orders and its change log."""
+        source = self._source()
+        headers, changes = source["order_headers"], source["order_changes"]
+        versions = history.store_order_history(headers, changes, self._warehouse())
+        self._show(versions.groupBy("is_current").count().orderBy("is_current"))
+
+    def fold(self) -> None:
+        """Rewrite a table with the edits that merges, change logs or streams have left beside it."""
+        OrderTable(self._warehouse(), self.args.table).fold()
+
     def validate_lines(self) -> None:
         """Load order lines into a table of accepted ones and a quarantine."""
         self._show(validation.load_validated_lines(self._source(), self._warehouse()))
@@ -146,6 +159,13 @@ class Commands:
         """Store every report of the dashboard, and its filters' choices."""
         self._show(refresh_dashboard(self._warehouse(), self.args.output, self._filters()))
 
+    def dashboards(self) -> None:
+        """Store a finished dashboard for every saved filter state."""
+        saved = conform(self.spark.read.parquet(self.args.states), REPORT_FILTERS)
+        namespace = f"{self.args.namespace}_dashboards"
+        stored = publish_saved_dashboards(self._warehouse(), saved, self.args.output, namespace)
+        self._show(stored.groupBy("filter_id").count().orderBy("filter_id"))
+
     def sql(self) -> None:
         """Run SQL against the warehouse's tables and views."""
         self._deliver(self._warehouse().sql(self.args.statement))
@@ -236,6 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.merge_orders, source)
     command(Commands.repair_lines, source)
     command(Commands.apply_changes, source)
+    command(Commands.history, source)
+    command(Commands.fold, warehouse).add_argument("table")
     command(Commands.validate_lines, source)
     command(Commands.export, jdbc).add_argument("target", help="a JDBC URL or a folder")
     command(Commands.snapshot, warehouse).add_argument("--full", action="store_true")
@@ -244,6 +266,9 @@ def _parser() -> argparse.ArgumentParser:
     page.add_argument("--from-snapshot", action="store_true")
     command(Commands.options, filters).add_argument("name", choices=SELECTION_COLUMNS)
     command(Commands.refresh, filters).add_argument("output", help="the dashboard's folder")
+    dashboards = command(Commands.dashboards, warehouse)
+    dashboards.add_argument("states", help="a Parquet table of saved filter states")
+    dashboards.add_argument("output", help="the dashboards' folder")
     command(Commands.sql, warehouse, output).add_argument("statement")
     query = command(Commands.query, common, output)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see `ordermill queries`")

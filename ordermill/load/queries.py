@@ -5,7 +5,7 @@ A job that changes an existing table works on a copy of it, so the folder is onl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.load import incremental, migrate, snapshot, validation
+from ordermill.load import history, incremental, migrate, snapshot, validation
 from ordermill.load.order_totals import store_order_totals
 from ordermill.plans import star, views
 from ordermill.plans.dimensions import ORDER_COLUMNS
@@ -109,11 +109,17 @@ def repair_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the loaded orders up with the source's change log."""
     source = ParquetSource(spark, folder)
-    table = OrderTable(Warehouse.scratch(spark, "catch_up"), "orders", one_row_per_order=True)
+    table = OrderTable(Warehouse.scratch(spark, "catch_up"), "orders")
     table.create(source["order_headers"])
     return incremental.apply_changes(source["order_changes"], table)
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every order, with the period in which it was valid."""
+    source, warehouse = ParquetSource(spark, folder), Warehouse.scratch(spark, "history")
+    return history.store_order_history(source["order_headers"], source["order_changes"], warehouse)
+
+
 def validated_line_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order lines, quarantining faulty ones, and count them by outcome."""
     warehouse = Warehouse.scratch(spark, "validation")

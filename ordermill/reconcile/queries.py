@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators.grouping import stack
 from ordermill.plans.views import publish_in_place
-from ordermill.reconcile import audits, dashboards, profiles, rows, spellings, totals
+from ordermill.reconcile import (
+    audits,
+    dashboards,
+    double_entries,
+    profiles,
+    rows,
+    spellings,
+    totals,
+)
 from ordermill.reports.pages import Dashboard
 from ordermill.schemas import SUPPLIERS, WAREHOUSE_COPIES
 from ordermill.sources.parquet import ParquetSource
@@ -64,6 +72,12 @@ def reconcile_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.compare_dashboards(*map(Dashboard.of_tables, _sides(spark, folder)))
 
 
+def double_entered_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that the warehouse holds again under another id, each with the one that it repeats."""
+    _, target = _sides(spark, folder)
+    return double_entries.double_entered_orders(target["order_headers"], target["order_details"])
+
+
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Spellings that split a group of the reports, each beside the usual one."""
     return spellings.find_name_variants(ParquetSource(spark, folder))

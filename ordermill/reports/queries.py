@@ -10,6 +10,7 @@ from ordermill.plans.views import publish_in_place
 from ordermill.reports import employees, options, overview, products, selections
 from ordermill.reports.pages import Dashboard, flatten
 from ordermill.reports.refresh import refresh_dashboard
+from ordermill.reports.saved_dashboards import publish_saved_dashboards
 from ordermill.schemas import ORDER_DETAILS
 from ordermill.sources.parquet import ParquetSource
 from ordermill.sources.shared import scratch_folder
@@ -53,7 +54,7 @@ def overview_page(
     spark: SparkSession, folder: str, filters: Filters = REPORTING_PERIOD
 ) -> DataFrame:
     """The overview page: headline figures, revenue by country, monthly trend and shipping speed."""
-    return flatten(_dashboard(spark, folder).overview(filters))
+    return flatten(_dashboard(spark, folder).overview(filters)).drop("position")
 
 
 def category_product_page(
@@ -102,8 +103,14 @@ def product_options(spark: SparkSession, folder: str, chosen: Filters = LEAD_CAT
 def kpis_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The six headline figures of every saved filter state."""
     source = ParquetSource(spark, folder)
-    lines = star.order_lines(source, list(SELECTION_COLUMNS.values()))
-    return selections.kpis_per_saved_filter(lines, source["report_filters"])
+    return selections.kpis_per_saved_filter(source, source["report_filters"])
+
+
+def saved_filter_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the three finished pages for every saved filter state."""
+    source, output = ParquetSource(spark, folder), scratch_folder(spark, "dashboards")
+    namespace = output.rpartition("/")[2]
+    return publish_saved_dashboards(source, source["report_filters"], output, namespace)
 
 
 def filter_cube(spark: SparkSession, folder: str) -> DataFrame:

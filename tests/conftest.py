@@ -16,6 +16,11 @@ JVM_OPTIONS = (
 )
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1.")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     os.environ.setdefault("PYSPARK_PYTHON", sys.executable)

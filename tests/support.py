@@ -28,7 +28,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_DUCKDB_TYPES = {"varchar": "string", "integer": "int"}
+_DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 _FILE_SPECS = SPECS | {copy: SPECS[name] for name, copy in WAREHOUSE_COPIES.items()}
 
 

@@ -1,19 +1,21 @@
 """Full, resumed and incremental loads, including stops at the worst moments."""
 
 from collections import ChainMap
+from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ordermill import Filters, Warehouse
-from ordermill.errors import NotPublishedError, SchemaMismatchError
+from ordermill.errors import LoadAuditError, NotPublishedError, SchemaMismatchError
 from ordermill.load import snapshot, validation
+from ordermill.load.history import order_history
 from ordermill.load.incremental import apply_changes, merge_orders, repair_lines
 from ordermill.load.migrate import migrate_tables, replace_table, resume_migration
 from ordermill.plans import star
-from ordermill.plans.views import load_order_lines, load_product_catalog
-from ordermill.schemas import ORDER_DETAILS, SOURCE_TABLES
+from ordermill.plans.views import load_order_lines, load_product_catalog, open_warehouse
+from ordermill.schemas import ORDER_DETAILS, ORDER_HEADERS, SOURCE_TABLES
 from ordermill.sources.keyed import OrderTable
 from tests.corner_shop import HEADERS, LINES, change, order
 from tests.support import Stopped, assert_rows, day, rows, stops_before_publishing, table
@@ -60,6 +62,13 @@ def test_a_failed_write_leaves_the_old_table(shop, warehouse):
     with pytest.raises(Exception, match="lost"):
         replace_table(failing, ORDER_DETAILS, warehouse)
     assert rows(warehouse["order_details"]) == LINES
+    assert warehouse.superseded() == []
+
+
+def test_a_read_that_falls_short_of_the_sources_own_count_is_not_published(shop, warehouse):
+    with pytest.raises(LoadAuditError, match="read 8 of 9"):
+        replace_table(shop["order_details"], ORDER_DETAILS, warehouse, expected_rows=9)
+    assert "order_details" not in warehouse
 
 
 def test_a_task_that_dies_midway_is_neither_stored_nor_counted_twice(spark, warehouse):
@@ -84,6 +93,7 @@ def test_resuming_copies_only_what_is_unfinished(spark, shop, warehouse):
     loaded = [("order_details", "loaded", 8, 8), ("order_headers", "loaded", 5, 5)]
     assert [row for row in outcome if row[1] != "kept"] == loaded
     assert restarted["products"].inputFiles() == warehouse["products"].inputFiles()
+    assert restarted.superseded() == []
     assert load_order_lines(restarted).count() == 7
     assert {row.action for row in resume_migration(shop, restarted).collect()} == {"kept"}
 
@@ -130,32 +140,32 @@ def test_a_date_range_opens_only_its_months(shop, warehouse):
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
-def test_a_merge_rewrites_only_the_ranges_that_differ(spark, shop, warehouse):
+def test_a_merge_writes_only_the_orders_that_differ(spark, shop, warehouse):
     stale = [HEADERS[0], HEADERS[1] | {"freight": 1.0}, *HEADERS[2:3] * 2, HEADERS[4], order(8)]
-    stored = OrderTable(warehouse, "orders", ids_per_range=2)
+    stored = OrderTable(warehouse, "orders")
     stored.create(table(spark, "order_headers", stale))
-    untouched = _files(stored.read(), "0")
+    untouched = set(stored.read().inputFiles())
 
     merged = merge_orders(shop["order_headers"], OrderTable(warehouse, "orders"))
     actions = {2: "updated", 3: "updated", 4: "inserted", 8: "deleted"}
     actions |= {1: "unchanged", 5: "unchanged"}
     assert {row.order_id: row.action for row in merged.collect()} == actions
     assert rows(stored.read()) == rows(shop["order_headers"])
-    assert _files(stored.read(), "0") == untouched != set()
+    assert set(stored.read().inputFiles()) > untouched != set()
     again = merge_orders(shop["order_headers"], stored)
     assert {row.action for row in again.collect()} == {"unchanged"}
 
 
-def test_repairing_lines_restores_copies_and_spares_intact_ranges(spark, shop, warehouse):
+def test_repairing_lines_restores_copies_and_spares_the_stored_files(spark, shop, warehouse):
     stale = [*LINES[:4], LINES[3], (3, 12, 20.0, 3, None), *LINES[5:7], (50, 10, 1.0, 1, 0.0)]
-    stored = OrderTable(warehouse, "lines", ids_per_range=2)
+    stored = OrderTable(warehouse, "lines")
     stored.create(table(spark, "order_details", stale))
-    untouched = _files(stored.read(), "0")
+    untouched = set(stored.read().inputFiles())
 
     repaired = repair_lines(shop["order_details"], stored)
     assert rows(repaired) == [(2, 2, 1), (3, 1, 1), (50, 1, 0), (99, 0, 1)]
     assert rows(stored.read()) == LINES
-    assert _files(stored.read(), "0") == untouched != set()
+    assert set(stored.read().inputFiles()) > untouched != set()
     assert rows(repair_lines(shop["order_details"], stored)) == []
 
 
@@ -171,14 +181,14 @@ def _apply(spark, stored: OrderTable, changes: list[dict]) -> list[tuple]:
 
 
 def test_late_and_repeated_changes_change_nothing(spark, shop, warehouse):
-    stored = OrderTable(warehouse, "orders", ids_per_range=2)
+    stored = OrderTable(warehouse, "orders")
     stored.create(shop["order_headers"])
     _apply(spark, stored, NEWER * 2)
     assert _apply(spark, stored, OLDER) == CAUGHT_UP
     assert _apply(spark, stored, OLDER + NEWER) == CAUGHT_UP
 
 
-@pytest.mark.parametrize("unfinished", ["orders", "orders_applied_changes"])
+@pytest.mark.parametrize("unfinished", ["orders_edits", "orders_applied_changes_edits"])
 def test_applying_changes_can_be_rerun_after_a_stop(spark, shop, warehouse, unfinished):
     stored = OrderTable(warehouse, "orders")
     stored.create(shop["order_headers"])
@@ -194,6 +204,54 @@ def test_changes_apply_afresh_after_a_full_reload(spark, shop, warehouse):
         assert _apply(spark, OrderTable(warehouse, "orders"), OLDER + NEWER) == CAUGHT_UP
 
 
+def test_scattered_changes_write_only_themselves_until_they_are_folded(spark, warehouse):
+    stored = OrderTable(warehouse, "orders")
+    stored.create(table(spark, "order_headers", [order(n * 1000) for n in range(5000)]))
+    base = warehouse.release("orders").folders
+    changes = [change(n, "UD"[n % 200 > 0], order(n * 1000, "new")) for n in range(0, 5000, 100)]
+    edited = _apply(spark, stored, changes)
+    assert len(edited) == 4975
+    assert warehouse.release("orders").folders == base and warehouse[stored.edits].count() == 50
+
+    stored.fold()
+    assert not stored.has_edits and warehouse[stored.edits].count() == 0
+    assert _apply(spark, stored, [change(-1, "I", order(100_000, "late"))]) == edited
+
+
+def test_views_and_new_sessions_see_edits_until_a_reload(spark, shop, warehouse):
+    migrate_tables(shop, warehouse)
+    _apply(spark, OrderTable(warehouse, "order_headers"), [change(1, "D", order(1))])
+    reopened = open_warehouse(spark, warehouse.folder.url, "edited_elsewhere")
+    assert load_order_lines(warehouse).count() == load_order_lines(reopened).count() == 4
+    replace_table(shop["order_headers"], ORDER_HEADERS, warehouse)
+    assert load_order_lines(warehouse).count() == 7
+
+
+def test_history_skips_idle_changes_and_goes_on_after_a_deletion(spark):
+    def at(hour: int | None) -> datetime | None:
+        return hour and datetime(2024, 1, 1, hour)
+
+    log = [
+        (1, "U", order(1, "A"), 1),
+        (2, "U", order(1, "B"), 9),
+        (3, "D", order(1), 3),
+        (4, "D", order(1), 4),
+        (5, "I", order(1, "B"), 5),
+        (6, "D", order(3), 6),
+    ]
+    changes = [change(*entry) | {"changed_at": at(hour)} for *entry, hour in log * 2]
+    versions = order_history(
+        table(spark, "order_headers", [order(1, "A"), order(2)]),
+        table(spark, "order_changes", changes),
+    )
+    assert rows(versions.select("order_id", *versions.columns[-5:], "customer_id")) == [
+        (1, 1, None, None, at(9), False, "A"),
+        (1, 2, 2, at(9), at(3), False, "B"),
+        (1, 3, 5, at(5), None, True, "B"),
+        (2, 1, None, None, None, True, None),
+    ]
+
+
 def test_validation_stores_each_line_once_and_a_rerun_replaces_both_tables(spark, shop, warehouse):
     good = [(1, 10, -1.0, 0, 1.0)] * 2
     faulty = {

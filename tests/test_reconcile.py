@@ -7,14 +7,20 @@ import pytest
 from ordermill.load.migrate import migrate_and_verify, migrate_tables, replace_table
 from ordermill.reconcile import queries
 from ordermill.reconcile.dashboards import compare_dashboards
+from ordermill.reconcile.double_entries import double_entered_orders
 from ordermill.reconcile.profiles import compare_column_profiles
 from ordermill.reconcile.rows import compare_by_key
 from ordermill.reconcile.spellings import find_name_variants
-from ordermill.reconcile.totals import reconcile_metrics, source_control_totals, verify_migration
+from ordermill.reconcile.totals import (
+    control_totals_statement,
+    reconcile_metrics,
+    source_control_totals,
+    verify_migration,
+)
 from ordermill.reports.pages import Dashboard
 from ordermill.schemas import SPECS
 from tests.awkward_tables import awkward_tables
-from tests.corner_shop import HEADERS, LINES, TABLES
+from tests.corner_shop import HEADERS, LINES, TABLES, order
 from tests.support import assert_rows, data_folder, rows, run_sql, table, write_folder
 
 ALL_METRICS = {"Gross Revenue", "Discount", "Net Revenue", "Orders", "Quantity"}
@@ -70,6 +76,33 @@ def test_huge_amounts_come_out_alike_on_both_sides(spark, shop, warehouse):
     assert summary.row_counts_match and summary.metrics_match
 
 
+@pytest.mark.parametrize("price", [1e10, 1e308])
+def test_a_garbled_price_is_reported_instead_of_stopping_the_check(spark, price):
+    garbled, sound = (
+        source_control_totals(table(spark, "order_details", [(1, 1, each, 2_000_000_000, 0.5)]))
+        for each in (price, 1.0)
+    )
+    failed = reconcile_metrics(garbled, sound).where("status != 'OK'").select("metric")
+    assert rows(failed) == [("Discount",), ("Gross Revenue",), ("Net Revenue",)]
+    assert {check.status for check in reconcile_metrics(garbled, garbled).collect()} == {"OK"}
+
+
+def test_the_totals_of_a_database_are_one_statement_that_returns_no_line(shop_folder):
+    columns = {column: f'"{column}"' for column in SPECS["order_details"].columns}
+    statement = control_totals_statement("order_details", columns)
+    assert statement.count("SELECT") == 1 and 'COUNT(DISTINCT "order_id")' in statement
+    assert run_sql(shop_folder, statement).fetchall() == [(247, 0, 12, 0, 235, 0, 6, 24)]
+
+
+def test_orders_are_alike_by_their_set_of_headers_and_their_lines_with_repeats(spark):
+    headers = [order(number, "A") for number in (1, 2, 2, 3, 4, 5, 6)] + [order(4, "a"), order(7, "")]
+    lines = [(number, 10, 2.0, 3, 0.5) for number in (1, 2, 3, 3, 4, 6, 7, 8)]
+    found = double_entered_orders(
+        table(spark, "order_headers", headers), table(spark, "order_details", lines)
+    )
+    assert_rows(found, [(2, 1, 3, 1, 3), (6, 1, 3, 1, 3)])
+
+
 def test_row_differences_name_their_columns(spark):
     source = [(1, "a", None), (2, "b", None), (3, "c", "x"), (4, "d", "x"), (5, None, None)]
     target = [(1, "a", None), (2, "b", ""), (3, "C", "x"), (3, "c", None), (6, None, None)]
@@ -114,6 +147,7 @@ def test_dashboards_show_an_order_that_moved_although_all_totals_agree(spark, sh
 def test_variants_differ_in_case_blanks_or_unicode_form_but_not_in_accents(spark, shop):
     # The misspellings are made up for this test.
     variants = [" Caf\u00e9", "CAF\u00c9 ", "Cafe\u0301", "\uff23af\u00e9"]
+    variants += ["\tCaf\u00e9\r\n", "\u00a0Caf\u00e9", "Caf\u00e9\u3000"]
     names = ["Caf\u00e9", "Caf\u00e9", *variants, "Cafe", "b", "B", None]
     tables = ChainMap({"shippers": table(spark, "shippers", enumerate(names))}, shop)
     expected = [(variant, 1, "Caf\u00e9", 2) for variant in variants] + [("b", 1, "B", 1)]
