@@ -126,10 +126,12 @@ def _substring_buckets(
     lines: DataFrame, windows: list[tuple[int, int, int]], edits: int
 ) -> DataFrame:
     """For each line and window, a hash of the length looked for, the segment and the substring."""
-    start, stop = (f"({n} * sought) DIV {edits + 1}" for n in ("segment", "(segment + 1)"))
-    substring = f"substring(line, int({start} + shift + 1), int({stop} - {start}))"
+    # In UTF-32, a substring is found without a walk over all characters before it.
+    wide = with_computed(lines.select("line_id", "line"), wide=F.encode("line", "UTF-32"))
+    start, stop = (f"4 * (({n} * sought) DIV {edits + 1})" for n in ("segment", "(segment + 1)"))
+    substring = f"substring(wide, int({start} + 4 * shift + 1), int({stop} - {start}))"
     return (
-        with_computed(lines.select("line_id", "line"), size=F.length("line").cast("long"))
+        wide.selectExpr("line_id", "wide", "length(wide) DIV 4 AS size")
         .selectExpr("*", f"inline(array({', '.join(map(str, windows))})) AS (less, segment, shift)")
         .selectExpr("*", "size - less AS sought")
         .selectExpr("line_id", f"xxhash64(sought, segment, {substring}) AS bucket")
