@@ -80,7 +80,8 @@ class MultiIndex:
         return values.astype(np.int64) + self._table_starts
 
     def _around(self, cells: np.ndarray, flips: int) -> np.ndarray:
-        return (cells[:, None] ^ self._masks[: np.searchsorted(self._flips, flips, "right")]).ravel()
+        masks = self._masks[: np.searchsorted(self._flips, flips, "right")]
+        return (cells[:, None] ^ masks).ravel()
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The ascending numbers of all codes that differ from `code` in at most `radius` bits.

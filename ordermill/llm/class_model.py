@@ -37,7 +37,7 @@ MAX_FREQUENT_BYTES = 32
 MIN_CLUSTERED_COUNT = 10
 ENDING_BYTES = 3
 ENDING_GROUPS = 1021
-# Each seen word gives up this much of its count to the unseen words of its class, which are taken to
+# Each seen word gives this much of its count to the unseen words of its class, which are taken to
 # be so many times as numerous. An unseen word is then half as likely as one that was seen once.
 DISCOUNT = 0.5
 UNSEEN_PER_SEEN = 2
@@ -265,7 +265,8 @@ def _score_partly(
         width, is_rare = max(len(distinct), 1), ~frequent[numbers]
         cells, times = np.unique(owners[is_rare] * width + numbers[is_rare], return_counts=True)
         text, word = np.divmod(cells, width)
-        rare = {"word": distinct.take(word), "times": times, "log_unseen": log_unseen[own_class[word]]}
+        assumed = log_unseen[own_class[word]]
+        rare = {"word": distinct.take(word), "times": times, "log_unseen": assumed}
         offsets = np.searchsorted(text, np.arange(len(batch) + 1))
         yield (
             batch.drop_columns("text")

@@ -46,7 +46,7 @@ def set_aside(documents: DataFrame, **columns: Column) -> DataFrame:
 
 
 def restored(rows: DataFrame, documents: DataFrame, **changed: Column) -> DataFrame:
-    """Undo `set_aside`: the columns of `documents` under their own names, some of them `changed`."""
+    """Undo `set_aside`: the columns of `documents` under their own names, some `changed`."""
     names = zip(documents.columns, _aside_names(documents))
     return rows.select(*(changed.get(name, F.col(aside)).alias(name) for name, aside in names))
 

@@ -17,7 +17,7 @@ MAX_EDITS = 30
 
 
 def within_edits(first: Column, second: Column, edits: int) -> Column:
-    """Whether `edits` insertions, deletions or substitutions of characters make two strings equal."""
+    """Whether `edits` insertions, deletions or substitutions can make two strings equal."""
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"The number of edits must be between 0 and {MAX_EDITS}.")
     pair = F.struct(first.alias("a"), second.alias("b"))

@@ -91,7 +91,8 @@ def violations(value, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
         yield from () if schema else (f"{path}: not allowed",)
         return
     kinds = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[kind] for kind in ([kinds] if isinstance(kinds, str) else kinds)):
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if not any(type(value) in _TYPES[kind] for kind in kinds):
         yield f"{path}: type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path}: enum"

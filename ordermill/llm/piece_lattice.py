@@ -114,9 +114,13 @@ class MergeLattice(UnigramLattice):
     def step_scores(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         allowed = self._reachable[pieces]
         could_merge = (
-            allowed & (before != NO_PIECE) & (before != self.unknown_id) & (pieces != self.unknown_id)
+            allowed
+            & (pieces != self.unknown_id)
+            & (before != self.unknown_id)
+            & (before != NO_PIECE)
         )
-        allowed[could_merge] = self._remembered(pieces[could_merge] * self.size + before[could_merge])
+        pairs = pieces[could_merge].astype(np.int64) * self.size + before[could_merge]
+        allowed[could_merge] = self._remembered(pairs)
         return np.where(allowed, 0.0, -np.inf)
 
     def _remembered(self, pairs: np.ndarray) -> np.ndarray:
@@ -141,7 +145,8 @@ class MergeLattice(UnigramLattice):
             tail, head = self._lasts[left, left_step], self._firsts[right, right_step]
             joined = self.hashes[tail] * _BASE ** self.lengths[head].astype(np.uint64)
             across = self.scores[self.probe(joined + self.hashes[head])]
-            in_left, in_right = self._priorities[left, left_step], self._priorities[right, right_step]
+            in_left = self._priorities[left, left_step]
+            in_right = self._priorities[right, right_step]
             crosses = (across > in_left) & (across >= in_right)
             apart[pending[crosses]] = False
             going = ~crosses & (np.maximum(in_left, in_right) > -np.inf)

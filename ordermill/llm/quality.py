@@ -124,7 +124,7 @@ def _judged(rows: DataFrame, model: RatioModel, min_score: float) -> DataFrame:
 
 
 def _sorted_windows(own_words: Column) -> Column:
-    """Each run of `REPEAT_WINDOW` words with its place, in an order that puts equal ones together."""
+    """Each run of `REPEAT_WINDOW` words with its place, sorted so that equal ones meet."""
 
     def window(at: Column) -> Column:
         run = (F.get(own_words, at + step) for step in range(REPEAT_WINDOW))

@@ -111,7 +111,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """One row for each row of `documents`, whatever its id, computed without a shuffle.
 
     It has the `doc_id`, `n_tokens`, the `ids`, and `round_trip`: whether they decode to exactly the
-    text. That fails only where the model loses something, such as a literal U+2581, which comes back
+    text. That fails only where the model loses something, such as a literal U+2581, which returns
     as a space. A null text is empty and has no ids. A character outside the vocabulary is spelled
     in bytes if the model has them, and is one unknown piece if not.
     """

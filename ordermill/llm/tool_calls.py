@@ -91,7 +91,10 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     for schema in schemas.values():
         require_supported(schema)
     logged = messages.select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", whole_text().alias("text")
+        F.col("conv_id").cast("long"),
+        F.col("turn").cast("long"),
+        F.col("role").cast("string"),
+        whole_text().alias("text"),
     ).withColumn("message_key", F.xxhash64("role", "text"))
     parsed = logged.mapInArrow(partial(_read_events, schemas), from_arrow_schema(_EVENT_SCHEMA))
     events = stage(parsed.withColumn("event_id", F.monotonically_increasing_id())).withColumns(
@@ -194,7 +197,8 @@ def _cut_blocks(text: str, tag: str) -> tuple[str, list[str]]:
 def _fields(block: str, **types: type) -> dict:
     """A block's JSON object. Raises ValueError unless it has members of the given types."""
     fields = parse(block)
-    if not isinstance(fields, dict) or not all(map(isinstance, map(fields.get, types), types.values())):
+    members = fields if isinstance(fields, dict) else {}
+    if not all(isinstance(members.get(name), kind) for name, kind in types.items()):
         raise ValueError("A member is missing or of the wrong type.")
     return fields
 

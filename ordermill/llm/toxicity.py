@@ -142,7 +142,8 @@ def _graded_flags(rows: SparseRows, flagged: np.ndarray, levels: int) -> np.ndar
     grades = flagged.astype(np.int32)
     if flagged.any():
         scores = rows.times(fit_ordinal(rows, grades).weights)[flagged]
-        grades[flagged] += np.searchsorted(np.quantile(scores, np.arange(1, levels) / levels), scores)
+        cuts = np.quantile(scores, np.arange(1, levels) / levels)
+        grades[flagged] += np.searchsorted(cuts, scores)
     return grades
 
 

@@ -105,7 +105,8 @@ def move_gains(
     classes, own = len(bigrams), assigned[unit]
     side, neighbour = np.divmod(contexts, len(assigned))
     doubled = counts[contexts == unit].sum()
-    profile = np.bincount(side * classes + assigned[neighbour], counts * (neighbour != unit), 2 * classes)
+    cells = side * classes + assigned[neighbour]
+    profile = np.bincount(cells, counts * (neighbour != unit), 2 * classes)
     outgoing, incoming = profile[:classes], profile[classes:]
     rest = bigrams.astype(float)
     rest[own] -= outgoing

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordermill.llm.corpus import read_table
 from ordermill.llm.queries import BYTE_BPE
 from ordermill.llm.tokenizer import tokenizer_file
-from tests.support import frame
+from tests.support import data_folder, frame
 
 MANY_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -31,7 +32,14 @@ def prose(seed: int, words: int) -> str:
     rng = random.Random(seed)
     syllables = "ka lo mi ne su ta ri vo pe du ba gi".split()
     weights = [1 / rank for rank in range(1, len(syllables) + 1)]
-    return " ".join("".join(rng.choices(syllables, weights, k=rng.randint(1, 3))) for _ in range(words))
+    drawn = (rng.choices(syllables, weights, k=rng.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
+
+
+def labelled_corpus(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """The largest of the given tables of documents, and its labels."""
+    folder = data_folder("sf0.1")
+    return read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
 
 
 ODD_ROWS = [
@@ -39,7 +47,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r "),
     (4, "One"),
-    (5, "Éa ÉA b   😀\x00 it's <|endoftext|>  #1\n\nİ x\x1cy　 z\r\n"),
+    (5, "Éa ÉA\xa0b   😀\x00 it's <|endoftext|>  #1\n\nİ x\x1cy\u3000 z\r\n"),
     (6, "a row that is there twice\nwith two lines"),
     (6, "a row that is there twice\nwith two lines"),
     (7, "one id"),

@@ -53,7 +53,8 @@ def test_scores_equal_plain_counting_whether_a_word_is_frequent_or_joined(spark,
     training = [*ODD_ROWS, *((number, prose(number, 40)) for number in range(10, 30))]
     scored = [*training, (40, "KA unheard of lo"), *[(41, prose(41, 300))] * 3]
     with settings(spark, MANY_PARTITIONS):
-        model = train_class_model(documents(spark, training), classes=5, clustered_words=20, max_sweeps=1)
+        corpus = documents(spark, training)
+        model = train_class_model(corpus, classes=5, clustered_words=20, max_sweeps=1)
 
     def tokens(text: str | None) -> list[str | None]:
         return [*words_of(text, lower=True), None]
@@ -70,12 +71,13 @@ def test_scores_equal_plain_counting_whether_a_word_is_frequent_or_joined(spark,
     def probability(previous: str | None, token: str | None) -> float:
         a, b = class_of[previous], class_of[token]
         transition = (pairs[a, b] + 5 * (sizes[b] + 1) / (len(stream) + 5)) / (sizes[a] + 5)
-        share = counts[token] - 0.5 if counts[token] else (distinct[b] / 2 + 1) / (2 * distinct[b] + 1)
+        unseen = (distinct[b] / 2 + 1) / (2 * distinct[b] + 1)
+        share = counts[token] - 0.5 if counts[token] else unseen
         return transition * (1 if token is None else share / (sizes[b] + 1))
 
     def expected(doc_id: int | None, text: str | None) -> tuple:
         own = tokens(text)
-        base = sum(math.log10((counts[token] + 1) / (len(stream) + len(counts) + 1)) for token in own)
+        base = sum(math.log10((counts[each] + 1) / (len(stream) + len(counts) + 1)) for each in own)
         score = sum(math.log10(probability(*pair)) for pair in pairwise([None, *own]))
         known = sum(token in counts for token in own)
         return doc_id, len(own), known, len(stream), base, score, 10 ** (-score / len(own))

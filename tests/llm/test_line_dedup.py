@@ -34,7 +34,7 @@ def _mistyped(rng: random.Random, line: str, edits: int) -> str:
 @pytest.mark.parametrize("edits", [0, 1, 2, 5])
 def test_the_banded_distance_equals_the_full_table(spark, edits):
     rng = random.Random(edits)
-    short = ["".join(letters) for size in range(5) for letters in itertools.product("ab", repeat=size)]
+    short = ["".join(word) for size in range(5) for word in itertools.product("ab", repeat=size)]
     long = ["".join(rng.choices("ab😀", k=rng.randint(1, 90))) for _ in range(400)]
     pairs = [*itertools.product(short, short)]
     pairs += [(line, _mistyped(rng, line, rng.randint(0, edits + 3))) for line in long]
@@ -81,7 +81,8 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_tiles_are_small_and_every_pair_of_a_bucket_shares_one(spark):
     members = spark.range(330).selectExpr("id", "IF(id < 300, -1, id DIV 3) AS bucket")
-    tiles = in_tiles(members, "id", 30).groupBy("bucket", "tile").agg(F.collect_list("id")).collect()
+    tiled = in_tiles(members, "id", 30)
+    tiles = tiled.groupBy("bucket", "tile").agg(F.collect_list("id")).collect()
     pairs = {pair for *_, ids in tiles for pair in itertools.combinations(sorted(ids), 2)}
     assert len(pairs) == 300 * 299 // 2 + 10 * 3
     assert max(len(ids) for *_, ids in tiles) < 90

@@ -34,7 +34,8 @@ def test_the_learned_rotation_loses_less_than_a_random_one():
     rng = np.random.default_rng(0)
     sample = rng.normal(size=(20, 64))[rng.integers(0, 20, 1000)] + rng.normal(size=(1000, 64)) / 3
     coder = Coder.learn(sample, 64)
-    centred, arbitrary = directions(sample) - coder.centre, np.linalg.qr(rng.normal(size=(64, 64))).Q
+    centred = directions(sample) - coder.centre
+    arbitrary = np.linalg.qr(rng.normal(size=(64, 64))).Q
     assert coder.rotation.T @ coder.rotation == pytest.approx(np.eye(64), abs=1e-9)
     assert np.abs(centred @ coder.rotation).sum() > 1.1 * np.abs(centred @ arbitrary).sum()
 
@@ -51,7 +52,8 @@ def test_recall_against_brute_force(spark, shape):
         vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     table = _table(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), sample_rows=1500, shard_rows=1200)
+    queries = table.where("vec_id % 20 = 0")
+    found = nearest_neighbours(table, queries, sample_rows=1500, shard_rows=1200)
     found, hits = rows(found), 0
     for number, query in enumerate(range(0, 3000, 20)):
         query_ids, ranks, ids, scores = zip(*found[20 * number : 20 * number + 20])

@@ -60,7 +60,8 @@ def test_sequences_hold_every_piece_once_with_hardly_any_room_left(spark, vocabu
             expected[doc_id, piece, start, stop - start, tuple(ids[start:stop])] += 1
 
     with settings(spark, MANY_PARTITIONS):
-        packed = pack_documents(documents(spark, records), vocabulary, capacity=64, shard_pieces=250)
+        corpus = documents(spark, records)
+        packed = pack_documents(corpus, vocabulary, capacity=64, shard_pieces=250)
         pieces, joined = packed.collect(), {row[0]: row for row in sequences(packed).collect()}
     assert Counter((*row[:4], tuple(unpacked(row.ids))) for row in pieces) == expected
     for row in pieces:

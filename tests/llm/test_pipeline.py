@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from ordermill.llm import queries
+from ordermill.llm.__main__ import main
 from ordermill.llm.corpus import read_table
 from ordermill.sources.shared import stage
 from tests.llm.corpus import ODD_ROWS, documents, library_ids
@@ -48,17 +49,19 @@ def test_the_pipeline_copes_with_empty_and_odd_tables(spark, tmp_path, records,
     assert rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct()) == survivors
 
 
-def test_stored_tokens_are_summed_up_by_their_checksums(spark):
+def test_the_command_line_sums_stored_tokens_up_by_their_checksums(spark, tmp_path):
     folder, expected, start = data_folder("sf0.001"), [], 0
     for doc_id, text in rows(read_table(spark, folder, "documents").select("doc_id", "text")):
         ids = np.array(library_ids(text, 0), "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert rows(queries.stored_tokens(spark, folder)) == expected
+    main(["stored_tokens", folder, str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == expected
 
 
 def test_classes_predict_held_out_text_better_than_word_counts_alone(spark):
     scores = queries.language_model_scores(spark, data_folder("sf0.01")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 7 == 2) for row in scores)
-    assert {row.train_tokens for row in scores} == {sum(r.n_tokens for r in scores if not r.held_out)}
+    trained_on = sum(row.n_tokens for row in scores if not row.held_out)
+    assert {row.train_tokens for row in scores} == {trained_on}
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0

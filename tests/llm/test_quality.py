@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 import xxhash
 
-from ordermill.llm.corpus import read_table, with_ids
+from ordermill.llm.corpus import with_ids
 from ordermill.llm.quality import drop_low_quality, fit_ratio_model, quality_report
-from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
-from tests.support import assert_rows, data_folder, final_plan, rows
+from tests.llm.corpus import ODD_ROWS, documents, labelled_corpus, prose, words_of
+from tests.support import assert_rows, final_plan, rows
 
 DISTINCT = [f"w{number}" for number in range(60)]
 AT_THE_LIMITS = [
@@ -58,7 +58,8 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
         return [code % 128 for code in [*singles, *map(xxhash.xxh64_intdigest, words[1:], singles)]]
 
     records = [(number, prose(number, 80) + " $$$" * (number % 3)) for number in range(12)]
-    raw, target = (Counter(n for _, text in part for n in ngrams(text)) for part in (records, records[::3]))
+    raw = Counter(bucket for _, text in records for bucket in ngrams(text))
+    target = Counter(bucket for _, text in records[::3] for bucket in ngrams(text))
 
     def log_ratio(bucket: int) -> float:
         in_corpus = (raw[bucket] + 1) / (raw.total() + 128)
@@ -75,8 +76,9 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
 
 def test_held_out_good_documents_stay_and_junk_goes(spark):
-    corpus, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
-    model = fit_ratio_model(corpus, with_ids(corpus, labels.where("quality = 1 AND doc_id % 5 > 0")))
+    corpus, labels = labelled_corpus(spark)
+    trusted = with_ids(corpus, labels.where("quality = 1 AND doc_id % 5 > 0"))
+    model = fit_ratio_model(corpus, trusted)
     held_out = labels.where("doc_id % 5 = 0")
     judged = quality_report(with_ids(corpus, held_out), model).join(held_out, "doc_id")
     by_method = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS stays")

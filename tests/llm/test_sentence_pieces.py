@@ -62,7 +62,8 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
     encoded = encode_documents(documents(spark, ODD_ROWS), model)
     expected = [(doc_id, library.encode(text or "")) for doc_id, text in ODD_ROWS]
     assert_rows(encoded, [(doc_id, len(ids), ids, True) for doc_id, ids in expected])
-    assert_rows(decode_documents(encoded, model), [(doc_id, text or "") for doc_id, text in ODD_ROWS])
+    texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
+    assert_rows(decode_documents(encoded, model), texts)
     assert decode_documents(encode_documents(documents(spark, []), model), model).collect() == []
 
 

@@ -18,7 +18,7 @@ from tests.support import assert_rows, frame, rows, settings
 def _fingerprint(text: str | None) -> int:
     words = words_of(text, lower=True)
     shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(each.encode(), 42) for each in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -76,7 +76,8 @@ def test_documents_get_the_smallest_id_that_they_reach_and_that_one_stays(spark)
 
     leaders = {record for record, (doc_id, _, leader) in zip(records, expected) if doc_id == leader}
     with settings(spark, MANY_PARTITIONS):
-        assert rows(drop_near_duplicates(documents(spark, records))) == rows(documents(spark, leaders))
+        kept = drop_near_duplicates(documents(spark, records))
+        assert rows(kept) == rows(documents(spark, leaders))
 
 
 def test_an_empty_table_has_no_components(spark):

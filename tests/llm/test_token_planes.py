@@ -19,7 +19,9 @@ from ordermill.llm.tokenizer import DocumentEncoder, Vocabulary, tokenizer_file
 from tests.llm.corpus import MANY_PARTITIONS, ODD_ROWS, documents, library_ids, prose, unpacked
 from tests.support import rows, settings
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　.,!'aé1€漢😀", "'s", "'ll", "the", "<|endoftext|>"]
+BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*BLANKS, *".,!'aé1€漢😀", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY_TEXT = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +39,7 @@ def _encoded(encoder: DocumentEncoder, texts: list[str]) -> list[list[int]]:
 
 
 @hypothesis_settings(max_examples=400, deadline=None, derandomize=True)
-@given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(strategies.lists(TRICKY_TEXT, min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
     assert _encoded(encoder, texts) == [library_ids(text, 0) for text in texts]
 
@@ -65,7 +67,9 @@ def test_planes_hold_one_byte_or_bit_of_every_id():
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
-def test_documents_and_ranges_come_back_in_id_order(spark, vocabulary, tmp_path, monkeypatch, plane_bits):
+def test_documents_and_ranges_come_back_in_id_order(
+    spark, vocabulary, tmp_path, monkeypatch, plane_bits
+):
     monkeypatch.setattr(batches, "SLICE_BYTES", 2000)
     records = [*((number, prose(number, number)) for number in range(90, 10, -1)), *ODD_ROWS]
     folder = str(tmp_path / "tokens")
@@ -87,7 +91,7 @@ def test_documents_and_ranges_come_back_in_id_order(spark, vocabulary, tmp_path,
         assert unpacked(b"".join(ids for _, ids in parts)) == stream[start:stop]
 
 
-def test_an_empty_table_gives_a_readable_folder_that_is_never_overwritten(spark, vocabulary, tmp_path):
+def test_even_an_empty_folder_can_be_read_and_is_never_overwritten(spark, vocabulary, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), vocabulary)
     assert read_documents(spark, str(tmp_path)).collect() == []
     with pytest.raises(Exception, match="already exists"):

@@ -1,4 +1,4 @@
-"""Linking tool calls with their results. All chat turns and tools here are made up for the tests."""
+"""Linking tool calls with their results. All chat turns and tools are made up for the tests."""
 
 import json
 import random
@@ -41,7 +41,9 @@ def test_equal_values_get_equal_text():
     assert {canonical(parse(text)) for text in spellings} == {'{"a":"é\\n","b":[1,100,0.5]}'}
 
 
-@pytest.mark.parametrize("text", ["", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200])
+@pytest.mark.parametrize(
+    "text", ["", '{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 200 + "]" * 200]
+)
 def test_json_without_a_single_meaning_is_refused(text):
     with pytest.raises(ValueError):
         parse(text)
@@ -54,7 +56,8 @@ def test_json_without_a_single_meaning_is_refused(text):
         ([], ["$: type"]),
         ({"unit": True}, ["$.terms: required", "$.unit: anyOf"]),
         ({"terms": [], "extra": 1}, ["$.extra: not allowed", "$.terms: minItems"]),
-        ({"terms": [True, -1, 0.5]}, ["$.terms[0]: type", "$.terms[1]: minimum", "$.terms[2]: type"]),
+        ({"terms": [True, -1]}, ["$.terms[0]: type", "$.terms[1]: minimum"]),
+        ({"terms": [0.5]}, ["$.terms[0]: type"]),
     ],
 )
 def test_violations_name_their_path_and_keyword(arguments, faults):
@@ -73,13 +76,14 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
         needs |= {own: rng.sample(ids[:n], min(n, 2)) for n, own in enumerate(ids)}
         calls = "".join(_call(own, *needs[own]) for own in rng.sample(ids, 6))
         results = "".join(_result(own, own) for own in rng.sample(ids, 6))
-        messages += [(conversation, turn, "assistant", calls), (conversation, 999 - turn, "tool", results)]
+        messages.append((conversation, turn, "assistant", calls))
+        messages.append((conversation, 999 - turn, "tool", results))
     with settings(spark, MANY_PARTITIONS):
         linked = _linked(spark, messages).orderBy("conv_id", *EVENT_ORDER)
         assert "ShuffledHashJoin" in final_plan(linked)
         events, done = linked.collect(), set()
     for call, result in zip(events[::2], events[1::2]):
-        assert (call.kind, result.kind, call.problems, result.problems) == ("call", "result", [], [])
+        assert (call.kind, result.kind, call.problems + result.problems) == ("call", "result", [])
         assert json.loads(result.json)["content"] == call.call_id and result.tool == "add"
         assert done >= set(needs[call.call_id])
         done.add(call.call_id)
@@ -95,7 +99,8 @@ def test_whatever_does_not_match_up_is_kept_and_noted(spark):
         (2, 0, "tool", _result("e")),
         (2, 1, "user", _call("quoted")),
     ]
-    found = _linked(spark, messages).selectExpr("conv_id", "kind", "call_id", "concat_ws(' & ', problems)")
+    linked = _linked(spark, messages)
+    found = linked.selectExpr("conv_id", "kind", "call_id", "concat_ws(' & ', problems)")
     assert rows(found) == [
         (1, "call", None, "malformed"),
         (1, "call", "a", "cyclic_dependency"),
@@ -115,7 +120,8 @@ def test_whatever_does_not_match_up_is_kept_and_noted(spark):
 
 
 def test_transcripts_of_odd_rows(spark):
-    asking = 'Hm. <tool_call>{"id": "a", "name": "add", "arguments": "{\\"terms\\": [2.0]}"}</tool_call>'
+    call = {"id": "a", "name": "add", "arguments": '{"terms": [2.0]}'}
+    asking = f"Hm. <tool_call>{json.dumps(call)}</tool_call>"
     messages = [(None, 5, "tool", _result("a", None)), (None, None, "assistant", asking)]
     messages += [(1, 0, None, None)] * 3 + [(1, 1, "user", "x" * 100_000)]
     assert rows(transcripts(_linked(spark, messages), part_events=3)) == [

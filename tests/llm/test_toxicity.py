@@ -5,11 +5,10 @@ import random
 import numpy as np
 import pytest
 
-from ordermill.llm.corpus import read_table
 from ordermill.llm.ordinal import OrdinalFit, SparseRows, fit_ordinal
 from ordermill.llm.toxicity import drop_toxic, fit_toxicity, toxicity_report
-from tests.llm.corpus import ODD_ROWS, documents, prose
-from tests.support import data_folder, frame, rows
+from tests.llm.corpus import ODD_ROWS, documents, labelled_corpus, prose
+from tests.support import frame, rows
 
 INSULTS = {1: "grumpfish", 2: "Snarlwort!", 3: "vexmonger"}
 
@@ -61,9 +60,10 @@ def test_without_toxic_examples_everything_is_clean(spark, labels):
 
 
 def test_graded_flags_find_held_out_toxic_documents(spark):
-    corpus, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    corpus, labels = labelled_corpus(spark)
     fitted = fit_toxicity(corpus, labels.where("doc_id % 5 > 0"), flag_grades=3)
     held_out = labels.where("doc_id % 5 = 0").selectExpr("doc_id", "toxic AS flag")
     judged = toxicity_report(corpus.join(held_out, "doc_id"), fitted).join(held_out, "doc_id")
-    found = dict(judged.selectExpr("flag", "int(toxic) AS hit").groupBy("flag").avg("hit").collect())
+    hits = judged.selectExpr("flag", "int(toxic) AS hit")
+    found = dict(hits.groupBy("flag").avg("hit").collect())
     assert found[1] > 0.9 and found[0] < 0.01
