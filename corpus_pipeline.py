@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and reread."""
+    """Apply all stages to the folder's `documents`, each result stored as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, packing = (function for _, function in STAGES)
     with passing_stages(spark) as step:
