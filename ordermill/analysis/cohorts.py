@@ -20,7 +20,10 @@ def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     # After this a customer has at most one row per month, however many orders they place.
     active = summarize(by_month, ["customer_id", "month"], [ORDERS, NET_REVENUE])
     known = active.join(customers, "customer_id", "left_semi").withColumns(
-        {"cohort": F.min("month").over(Window.partitionBy("customer_id")), "active_customers": F.lit(1)}
+        {
+            "cohort": F.min("month").over(Window.partitionBy("customer_id")),
+            "active_customers": F.lit(1),
+        }
     )
     cells = materialize(aggregate(known, ["cohort", "month"], _FIGURES))
     last = F.lit(cells.agg(F.max("month")).first()[0]).cast("date")

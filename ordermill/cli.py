@@ -111,7 +111,7 @@ class Commands:
         self._show(versions.groupBy("is_current").count().orderBy("is_current"))
 
     def fold(self) -> None:
-        """Rewrite a table with the edits that merges, change logs or streams have left beside it."""
+        """Rewrite a table with the edits that merges, change logs or streams left beside it."""
         OrderTable(self._warehouse(), self.args.table).fold()
 
     def validate_lines(self) -> None:

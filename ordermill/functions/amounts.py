@@ -13,7 +13,7 @@ LINE_AMOUNTS = {
 }
 DAYS_TO_SHIP = "datediff(shipped_date, order_date)"
 
-# An exact sum is a decimal, and a double for the rest that this can't hold: digits beyond the eighth
+# An exact sum is a decimal, and a double for the rest that it can't hold: digits beyond the eighth
 # decimal, and terms so large that they can only be garbled.
 EXACT_SUM = "struct<exact: decimal(32, 8), rest: double>"
 LARGEST_EXACT_TERM = "1e10"

@@ -22,12 +22,16 @@ def order_history(headers: DataFrame, changes: DataFrame) -> DataFrame:
     """
     starts = headers.selectExpr("order_id", f"{_STATE} AS state")
     later = changes.selectExpr(
-        "order_id", "change_id", "changed_at", f"IF(change_type = '{DELETE}', NULL, {_STATE}) AS state"
+        "order_id",
+        "change_id",
+        "changed_at",
+        f"IF(change_type = '{DELETE}', NULL, {_STATE}) AS state",
     ).distinct()
     changed = changes.select("order_id").distinct()
     events = _numbered(union_all([starts.join(changed, "order_id", "left_semi"), later]))
     earlier = events.selectExpr("order_id", "position + 1 AS position", "state AS earlier")
-    effective = events.join(earlier, ["order_id", "position"], "left").where("NOT state <=> earlier")
+    compared = events.join(earlier, ["order_id", "position"], "left")
+    effective = compared.where("NOT state <=> earlier")
     states = _numbered(effective.drop("position", "earlier"), accumulate="int(state IS NOT NULL)")
     endings = states.selectExpr(
         "order_id", "position - 1 AS position", "changed_at AS valid_to", "true AS has_ended"

@@ -75,7 +75,7 @@ def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
     picked, partitions = rows.select(*keys), shuffle_partitions(rows)
     share = SAMPLE_BYTES * len(keys) / max(estimated_bytes(picked), 1)
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
-    # Fewer values of a column than there are partitions can be above a fair share, so none is missed.
+    # A column has fewer values above a fair share than there are partitions, so none is missed.
     counts = (
         picked.sample(fraction=min(1.0, max(share, MIN_SAMPLE_SHARE)), seed=0)
         .selectExpr(f"posexplode(array({hashes})) AS (number, hash)")

@@ -129,7 +129,8 @@ def names_in_use(tables: Tables, *attributes: str) -> DataFrame:
     columns = [*(dimension.foreign_key for dimension in dimensions.ORDER_DIMENSIONS), "order_date"]
     sold = _with_orders(details.rows, details, tables["order_headers"].select("order_id", *columns))
     columns.append("product_id")
-    keys = stage(sold.groupingSets([[column] for column in columns], *columns).count().drop("count"))
+    each_alone = sold.groupingSets([[column] for column in columns], *columns)
+    keys = stage(each_alone.count().drop("count"))
 
     parts = [keys.select("order_date")]
     for branch in (*([one] for one in dimensions.ORDER_DIMENSIONS), dimensions.LINE_DIMENSIONS):

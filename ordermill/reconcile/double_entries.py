@@ -1,4 +1,4 @@
-"""Orders that were entered again under another id, and so inflate totals without repeating a key."""
+"""Orders that were entered again under another id, which inflate totals but repeat no key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

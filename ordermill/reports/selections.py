@@ -109,7 +109,7 @@ def _with_chosen_names(tables: Tables, states: DataFrame) -> Tables:
 
     def marked(dimension: Dimension) -> tuple[str, DataFrame]:
         key, attributes = dimension.table.id_column, dimension.attributes
-        names = {name: attributes[name] for name in SELECTION_COLUMNS.values() if name in attributes}
+        names = {n: attributes[n] for n in SELECTION_COLUMNS.values() if n in attributes}
         links = [CATEGORY.foreign_key] if dimension == PRODUCT else []
         rows = tables[dimension.table.name].select(key, *links, *names.values())
         for name, own in names.items():

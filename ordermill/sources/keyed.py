@@ -73,11 +73,13 @@ class OrderTable:
             outdated = (EDITS_PROPERTY, "appends", "notes")
             kept = {name: value for name, value in self.properties.items() if name not in outdated}
             self.create(self.read(), **kept)
-            self.warehouse.publish(self.edits, replace(self.warehouse.release(self.edits), folders={}))
+            emptied = replace(self.warehouse.release(self.edits), folders={})
+            self.warehouse.publish(self.edits, emptied)
 
     def _open_edits(self, base: Release, edits_ddl: str) -> None:
         """Give both tables the columns of the coming edit. Edits of an earlier load don't count."""
-        edits = self.warehouse.release(self.edits) if self.has_edits else Release("", {}, _PARTITION)
+        fresh = Release(edits_ddl, {}, _PARTITION)
+        edits = self.warehouse.release(self.edits) if self.has_edits else fresh
         self.warehouse.publish(self.edits, replace(edits, ddl=edits_ddl))
         self.warehouse.publish(self.name, base, **{EDITS_PROPERTY: self.edits})
 

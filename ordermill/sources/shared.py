@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 Stage = Callable[[DataFrame], DataFrame]
 
 _RUN = uuid.uuid4().hex
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -86,12 +89,20 @@ def passing_stages(spark: SparkSession) -> Iterator[Stage]:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, a finished write frees its shuffle files without waiting for the JVM."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    # Blocks may overlap in several threads. The last one to end puts the setting back.
+    with _releasing_lock:
+        blocks, usual = _releasing.get(spark) or (0, spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        _releasing[spark] = blocks + 1, usual
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _releasing_lock:
+            blocks, usual = _releasing.pop(spark)
+            if blocks > 1:
+                _releasing[spark] = blocks - 1, usual
+            else:
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, usual)
 
 
 def _as_table(rows: DataFrame, folder: str) -> DataFrame:

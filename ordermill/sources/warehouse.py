@@ -220,7 +220,8 @@ class Warehouse:
             earlier = self.read(current, merged).drop(column)
             rows = compact(earlier.unionByName(rows, allowMissingColumns=True))
         numbered = rows.selectExpr("*", f"{number}L AS {column}")
-        self.replace_partitions(name, numbered, [*merged, str(number)], appends=number, **properties)
+        replaced = [*merged, str(number)]
+        self.replace_partitions(name, numbered, replaced, appends=number, **properties)
 
     def attach(self, spec: TableSpec, path: str) -> None:
         """For this session, make Parquet files that lie elsewhere a table of the namespace."""
@@ -295,7 +296,8 @@ class Warehouse:
             raise NameTakenError(f"{table} is someone else's; use another namespace.")
 
     def _registered_entry(self, name: str) -> str:
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('release')").first().value
+        noted = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)} ('release')")
+        return noted.first().value
 
     def _is_registered(self, name: str) -> bool:
         """Whether the catalog has the table, and at its latest release."""

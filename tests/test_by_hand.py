@@ -53,7 +53,11 @@ ON_THE_CORNER_SHOP = {
         ("France", 3, "Nuts", 1),
         ("USA", 1, "Nuts", 1),
     ],
-    "revenue_by_country_city": [("France", "Lyon", 95), ("France", "Paris", 53), ("USA", "Paris", 60)],
+    "revenue_by_country_city": [
+        ("France", "Lyon", 95),
+        ("France", "Paris", 53),
+        ("USA", "Paris", 60),
+    ],
     "inventory_rollup": [
         ("product", "Drinks", "Cola", 7, 10),
         ("product", "Drinks", "Tea", 5, 0),
@@ -103,7 +107,10 @@ def _tea(order_id: int, quantity: int = 1) -> tuple:
 def test_a_line_counts_under_each_date_that_it_has(run):
     periods = run(
         "calendar_rollup",
-        order_headers=[order(1, None, 1, "2024-03-31", "2024-04-01"), order(2, placed="2024-03-02")],
+        order_headers=[
+            order(1, None, 1, "2024-03-31", "2024-04-01"),
+            order(2, placed="2024-03-02"),
+        ],
         order_details=[_tea(1), _tea(1), _tea(2)],
         employees=[{"employee_id": 1, "hire_date": day("2020-12-05")}],
     )
@@ -126,7 +133,8 @@ def test_a_line_counts_under_each_date_that_it_has(run):
 
 
 def test_growth_looks_back_twelve_months_and_starts_each_year_afresh(run):
-    headers = [order(1, placed="2023-01-20"), order(2, placed="2023-12-31"), order(3, placed="2024-01-01")]
+    dates = ["2023-01-20", "2023-12-31", "2024-01-01"]
+    headers = [order(number, placed=date) for number, date in enumerate(dates, start=1)]
     lines = [_tea(1), _tea(2, 2), _tea(3, 3)]
     months = run("monthly_category_growth", order_headers=headers, order_details=lines)
     expected = [("Drinks", "2023-12", 20, 0, None, 30), ("Drinks", "2024-01", 30, 20, 10, 30)]
@@ -134,7 +142,8 @@ def test_growth_looks_back_twelve_months_and_starts_each_year_afresh(run):
 
 
 def test_an_order_counts_on_its_thirtieth_day_but_not_on_the_next(run):
-    days = run("rolling_30_day_kpis").where("end_date IN ('2024-01-30', '2024-01-31', '2024-03-15')")
+    chosen = "end_date IN ('2024-01-30', '2024-01-31', '2024-03-15')"
+    days = run("rolling_30_day_kpis").where(chosen)
     expected = [("2024-01-30", 1, 1, 53), ("2024-01-31", 1, 1, 95), ("2024-03-15", 2, 2, 67)]
     assert_rows(days, [(day(end), *figures) for end, *figures in expected])
 
@@ -164,7 +173,8 @@ def test_lines_without_a_discount_keep_only_their_gross_revenue(run):
 
 
 def test_shipping_on_the_due_date_is_on_time_and_without_one_is_neither(run):
-    shipments = [("01-10", "01-10"), ("01-11", "01-10"), ("01-14", "01-10"), ("01-12", None), (None,) * 2]
+    shipments = [("01-10", "01-10"), ("01-11", "01-10"), ("01-14", "01-10")]
+    shipments += [("01-12", None), (None, None)]
     headers = [
         order(number, None, None, "2024-01-05", shipped and f"2024-{shipped}", 1)
         | {"required_date": day(due and f"2024-{due}"), "freight": 1.5}

@@ -95,7 +95,8 @@ def test_the_totals_of_a_database_are_one_statement_that_returns_no_line(shop_fo
 
 
 def test_orders_are_alike_by_their_set_of_headers_and_their_lines_with_repeats(spark):
-    headers = [order(number, "A") for number in (1, 2, 2, 3, 4, 5, 6)] + [order(4, "a"), order(7, "")]
+    headers = [order(number, "A") for number in (1, 2, 2, 3, 4, 5, 6)]
+    headers += [order(4, "a"), order(7, "")]
     lines = [(number, 10, 2.0, 3, 0.5) for number in (1, 2, 3, 3, 4, 6, 7, 8)]
     found = double_entered_orders(
         table(spark, "order_headers", headers), table(spark, "order_details", lines)

@@ -164,7 +164,8 @@ def test_saved_states_and_the_cube_agree_with_single_filters(spark, shop, all_li
     for extra in (0, 2000):
         idle = [off | {"filter_id": -1 - n, "city": f"Town {n}"} for n in range(extra)]
         saved = table(spark, "report_filters", states + idle)
-        at_once = selections.kpis_per_saved_filter(shop, saved).where("filter_id >= 0 OR orders > 0")
+        every_state = selections.kpis_per_saved_filter(shop, saved)
+        at_once = every_state.where("filter_id >= 0 OR orders > 0")
         assert_rows(at_once, [(number, *figures) for number, figures in enumerate(expected)])
 
     cube = selections.filter_cube(lines)

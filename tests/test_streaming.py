@@ -168,7 +168,8 @@ def test_superseded_versions_leave_no_trace_in_shipper_speed(stream):
     inserted = change(6, "I", order(99, placed="2024-05-01", shipped="2024-04-29", shipper=2))
     deleted = change(7, "D", HEADERS[1])
     afterwards = [("Slow", 5, 1, 4)]
-    with stops_before_publishing("shipper_speed_orders_edits"), pytest.raises(StreamingQueryException):
+    stop = stops_before_publishing("shipper_speed_orders_edits")
+    with stop, pytest.raises(StreamingQueryException):
         stream.run(ShipperSpeed, order_changes=[moved, inserted, deleted])
     assert_rows(stream.run(ShipperSpeed), afterwards)
     late = [change(1, "U", HEADERS[0]), change(2, "U", HEADERS[1]), moved]
