@@ -1,14 +1,19 @@
 """Arrow and numpy helpers for the code that runs inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import compress, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+Shared = TypeVar("Shared")
 
 # Tasks work on about this much text at a time, which bounds their temporary arrays.
 SLICE_BYTES = 4 << 20
+MEMO_WORDS = 600_000
 MEMO_BYTES = 32 << 20
 
 
@@ -81,18 +86,30 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), owners.to_numpy()
 
 
+def per_worker(spark: SparkSession, build: Callable[[], Shared]) -> Callable[[], Shared]:
+    """A function that gives all tasks of one Python worker the same result of `build`.
+
+    A worker loads a broadcast variable once, so that can hold what is costly to warm up.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def shared() -> Shared:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return shared
+
+
 class WordMemo:
-    """Tokenizes texts word by word, and remembers the ids of up to `MEMO_BYTES` of words.
+    """Tokenizes texts word by word, and remembers the ids of the first words that it meets.
 
-    `encode` turns distinct words, given as binaries, into lists of 32-bit ids.
+    Frequent words come early, so a memo of bounded size answers nearly all. `encode` turns distinct
+    words, given as binaries, into lists of 32-bit ids.
     """
 
     def __init__(self, encode: Callable[[pa.BinaryArray], pa.ListArray]):
-        self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._encode, self._ids, self._bytes = encode, {}, 0
 
     def encode(
         self, symbols: np.ndarray, offsets: np.ndarray, cuts: np.ndarray
@@ -104,12 +121,20 @@ class WordMemo:
         is_bound = np.zeros(len(symbols) + 1, bool)
         is_bound[offsets] = is_bound[cuts] = True
         bounds = np.flatnonzero(is_bound)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, as_binaries(symbols, bounds)]).dictionary_encode()
-        self._words = coded.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._words[known:])])
-        ids, word_offsets = flat_lists(self._ids.take(coded.indices[known:]))
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
-        return ids, word_offsets[np.searchsorted(bounds, offsets)]
+        coded = as_binaries(symbols, bounds).dictionary_encode()
+        data, byte_offsets = raw_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
+        return data.view(np.int32), byte_offsets[np.searchsorted(bounds, offsets)] // 4
+
+    def _packed_ids(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        keys = words.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(list(map(self._ids.get, keys)), pa.binary())
+        if not known.null_count:
+            return known
+        missing = known.is_null()
+        new_words = words.filter(missing)
+        fresh = as_binaries(*flat_lists(self._encode(new_words)))
+        if len(self._ids) < MEMO_WORDS and self._bytes < MEMO_BYTES:
+            self._bytes += new_words.nbytes + fresh.nbytes
+            new_keys = compress(keys, missing.to_numpy(zero_copy_only=False).tolist())
+            self._ids.update(zip(new_keys, fresh.to_numpy(zero_copy_only=False)))
+        return pc.replace_with_mask(known, missing, fresh)

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_right, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import as_binaries, offsets_of, owners_of, text_slices
+from ordermill.llm.batches import as_binaries, offsets_of, owners_of, per_worker, text_slices
 from ordermill.llm.corpus import texts
 from ordermill.llm.tokenizer import DocumentEncoder, Vocabulary
 from ordermill.sources.shared import stage
@@ -34,10 +34,11 @@ def pack_documents(
     Every row is packed, whether its id is null or repeated. A null text is empty, and so is just
     the end id. Of equally long pieces, the lower `doc_id` is placed first.
     """
+    encoder = per_worker(documents.sparkSession, partial(DocumentEncoder, vocabulary))
     pieces = stage(
         texts(documents)
         .mapInArrow(
-            partial(_cut_documents, vocabulary, capacity),
+            partial(_cut_documents, encoder, capacity),
             "doc_id long, piece int, start long, length long, ids binary",
         )
         .withColumn("piece_id", F.monotonically_increasing_id())
@@ -132,11 +133,10 @@ def best_two_fit(lengths: Iterable[int], capacity: int) -> Iterator[list[int]]:
 
 
 def _cut_documents(
-    vocabulary: Vocabulary, capacity: int, batches: Iterable[pa.RecordBatch]
+    encoder: Callable[[], DocumentEncoder], capacity: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = DocumentEncoder(vocabulary)
     for batch in text_slices(batches):
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder().encode(batch["text"])
         sizes = np.diff(offsets)
         counts = (sizes - 1) // capacity + 1
         document = owners_of(counts)

@@ -10,7 +10,7 @@ A token folder holds two Parquet tables, so that Spark's own writer commits them
   written last, so a folder without it is unfinished.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.llm.batches import as_binaries, offsets_of, text_slices
+from ordermill.llm.batches import as_binaries, offsets_of, per_worker, text_slices
 from ordermill.llm.corpus import texts
 from ordermill.llm.tokenizer import ID_TYPE, DocumentEncoder, Vocabulary
 from ordermill.sources.shared import releasing_shuffles
@@ -93,15 +93,15 @@ def write_tokens(
     come first, and rows that share an id follow each other in an order that their texts fix. No
     documents give an empty folder that can still be read.
     """
-    order = ["doc_id", F.xxhash64("text")]
+    spark, order = documents.sparkSession, ["doc_id", F.xxhash64("text")]
+    encoder = per_worker(spark, partial(DocumentEncoder, vocabulary))
     chunks = (
         texts(documents)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(partial(_write_chunks, vocabulary, layout), from_arrow_schema(CHUNK_SCHEMA))
+        .mapInArrow(partial(_write_chunks, encoder, layout), from_arrow_schema(CHUNK_SCHEMA))
     )
-    spark = documents.sparkSession
     with releasing_shuffles(spark):
         chunks.write.options(**CHUNK_FILE_OPTIONS).parquet(f"{folder}/chunks")
     _chunk_index(_stored_chunks(spark, folder)).write.parquet(f"{folder}/index")
@@ -166,11 +166,11 @@ def _placed_chunks(spark: SparkSession, folder: str, index: DataFrame) -> DataFr
 
 
 def _write_chunks(
-    vocabulary: Vocabulary, layout: PlaneLayout, batches: Iterable[pa.RecordBatch]
+    encoder: Callable[[], DocumentEncoder], layout: PlaneLayout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, written = DocumentEncoder(vocabulary), 0
+    written = 0
     for batch in text_slices(batches):
-        ids, offsets = encoder.encode(batch["text"])
+        ids, offsets = encoder().encode(batch["text"])
         frames = layout.compress(ids)
         chunk = {
             "shard": batch["shard"][0].as_py(),

@@ -37,16 +37,20 @@ class Vocabulary:
         return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_BLANK = _byte_set(string.whitespace.encode())
-_STOP = _byte_set(b",.;:!?")
-_ALPHANUMERIC = _byte_set((string.ascii_letters + string.digits).encode())
-# The first bytes of the white space characters that take two bytes in UTF-8, and three.
-_BLANK_OF_TWO = _byte_set(b"\xc2")
-_BLANK_OF_THREE = _byte_set(b"\xe1\xe2\xe3")
+_BLANK, _CONTROL, _STOP, _ALPHANUMERIC, _STARTS_TWO, _STARTS_THREE = (1 << bit for bit in range(6))
+_BYTES_OF_KIND = {
+    _BLANK: string.whitespace.encode(),
+    _CONTROL: bytes(range(ord(" ") + 1)),
+    _STOP: b",.;:!?",
+    _ALPHANUMERIC: (string.ascii_letters + string.digits).encode(),
+    # The first bytes of the white space characters that take two bytes in UTF-8, and three.
+    _STARTS_TWO: b"\xc2",
+    _STARTS_THREE: b"\xe1\xe2\xe3",
+}
+_KINDS = np.array(
+    [sum(kind for kind, members in _BYTES_OF_KIND.items() if n in members) for n in range(256)],
+    np.uint8,
+)
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -55,14 +59,14 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     They lie before white space that follows something else, and before a punctuation mark that
     follows a letter or digit.
     """
-    at = np.flatnonzero((_BLANK | _STOP)[data[1:]]) + 1
-    before = data[at - 1]
-    maybe_blank = (
-        (before <= ord(" "))
-        | _BLANK_OF_TWO[data[np.maximum(at - 2, 0)]]
-        | _BLANK_OF_THREE[data[np.maximum(at - 3, 0)]]
-    )
-    return at[np.where(_BLANK[data[at]], ~maybe_blank, _ALPHANUMERIC[before])]
+    kinds = _KINDS.take(data)
+    before, here = kinds[:-1], kinds[1:]
+    maybe_blank = before & _CONTROL
+    maybe_blank[1:] |= kinds[:-2] & _STARTS_TWO
+    maybe_blank[2:] |= kinds[:-3] & _STARTS_THREE
+    at_blank = (here & _BLANK > 0) & (maybe_blank == 0)
+    at_stop = (here & _STOP > 0) & (before & _ALPHANUMERIC > 0)
+    return np.flatnonzero(at_blank | at_stop) + 1
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
@@ -77,7 +81,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
-            and not (_BLANK | _STOP)[list(token["content"].encode())].any()
+            and not (_KINDS[list(token["content"].encode())] & (_BLANK | _STOP)).any()
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
