@@ -36,9 +36,9 @@ class OrdinalFit:
     thresholds: np.ndarray
     weights: np.ndarray
 
-    def probabilities(self, features: SparseRows) -> np.ndarray:
-        """For each row, the probability of each grade."""
-        at_most = _sigmoid(self.thresholds - features.times(self.weights)[:, None])
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        """For each latent score, the probability of each grade."""
+        at_most = _sigmoid(self.thresholds - scores[:, None])
         return np.diff(at_most, axis=1, prepend=0.0, append=1.0)
 
 

@@ -6,6 +6,8 @@ odds model of McCullagh, "Regression models for ordinal data" (1980).
 
 The features are hashed words, word stems and word pairs. Each counts as often as it occurs, over
 the square root of the text's length. Weights are never negative, so no word can excuse another.
+A text is scored as a whole and passage by passage, and the highest score counts, so a toxic passage
+can't hide in a long text.
 """
 
 import string
@@ -24,6 +26,7 @@ from ordermill.llm.batches import (
     as_binaries,
     as_lists,
     flat_lists,
+    offsets_of,
     owners_of,
     raw_bytes,
     split_words,
@@ -35,6 +38,7 @@ from ordermill.llm.ordinal import OrdinalFit, SparseRows, fit_ordinal
 from ordermill.sources.shared import passing_stages
 
 STEM_LETTERS = 4
+PASSAGE_WORDS = 200
 # Added to a text's length, so that one word in a very short text doesn't count for too much.
 LENGTH_PADDING = 50
 # No feature's value exceeds this, so that a harmless word can't add up by mere repetition.
@@ -58,12 +62,20 @@ class ToxicityModel:
     features: np.ndarray
     fit: OrdinalFit
 
+    def scores(self, batch: pa.Array) -> np.ndarray:
+        """Each text's latent score: the highest of its own and its passages'."""
+        matches = _Matches(batch, self.features)
+        scores = matches.by_text().times(self.fit.weights)
+        passages, owners = matches.by_passage()
+        np.maximum.at(scores, owners, passages.times(self.fit.weights))
+        return scores
+
     def verdicts(self, batch: pa.Array) -> pa.StructArray:
         """Each text's expected grade, its median grade, and its chance of a grade above 0."""
-        grades = self.fit.grades
-        chances = np.zeros((len(batch), len(grades)))
+        scores = np.zeros(len(batch))
         for run in text_runs(batch):
-            chances[run] = self.fit.probabilities(_feature_rows(batch[run], self.features))
+            scores[run] = self.scores(batch[run])
+        grades, chances = self.fit.grades, self.fit.probabilities(scores)
         median = grades[(chances.cumsum(axis=1) < 0.5).sum(axis=1)].astype(np.int32)
         return pa.StructArray.from_arrays(
             [chances @ grades, median, chances[:, grades > 0].sum(axis=1)],
@@ -177,39 +189,54 @@ def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
 
 
 def _occurrences(batch: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the text of every occurrence of a feature, and each text's number of words."""
+    """The hash and the first word of every occurrence of a feature, and each word's text."""
     data, offsets = raw_bytes(batch)
     plain = as_binaries(_PUNCTUATION_TO_SPACE[data], offsets).cast(pa.string())
     distinct, numbers, owners = split_words(plain)
     distinct = pc.utf8_lower(distinct)
     whole = _hashes(distinct, seed=0)[numbers]
     stems = _hashes(pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS), seed=1)[numbers]
-    adjacent = owners[1:] == owners[:-1]
-    pairs = (whole[:-1] * _PAIR_MULTIPLIER + whole[1:])[adjacent]
-    return (
-        np.concatenate([whole, stems, pairs]).view(np.int64),
-        np.concatenate([owners, owners, owners[1:][adjacent]]),
-        np.bincount(owners, minlength=len(batch)),
-    )
+    every, paired = np.arange(len(owners)), np.flatnonzero(owners[1:] == owners[:-1])
+    pairs = whole[paired] * _PAIR_MULTIPLIER + whole[paired + 1]
+    hashes = np.concatenate([whole, stems, pairs]).view(np.int64)
+    return hashes, np.concatenate([every, every, paired]), owners
+
+
+class _Matches:
+    """Where a model's `features` occur in some texts."""
+
+    def __init__(self, batch: pa.Array, features: np.ndarray):
+        hashes, places, owners = _occurrences(batch)
+        columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
+        self._places, self._columns = places[columns >= 0], columns[columns >= 0]
+        self._lengths, self._width = np.bincount(owners, minlength=len(batch)), len(features)
+
+    def by_text(self) -> SparseRows:
+        return self._rows(self._lengths)
 
+    def by_passage(self) -> tuple[SparseRows, np.ndarray]:
+        """A row for each of a text's equal parts of up to `PASSAGE_WORDS`, and the text of each."""
+        counts = -(-self._lengths // PASSAGE_WORDS)
+        owners = owners_of(counts)
+        number = np.arange(len(owners)) - offsets_of(counts)[owners]
+        return self._rows((self._lengths[owners] + number) // counts[owners]), owners
 
-def _feature_rows(batch: pa.Array, features: np.ndarray) -> SparseRows:
-    hashes, owners, lengths = _occurrences(batch)
-    columns = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-    width, known = max(len(features), 1), columns >= 0
-    cells, counts = np.unique(owners[known] * width + columns[known], return_counts=True)
-    rows, columns = np.divmod(cells, width)
-    rates = counts / np.sqrt(lengths[rows] + LENGTH_PADDING)
-    values = SATURATION * np.tanh(rates / SATURATION)
-    return SparseRows(len(batch), len(features), rows, columns, values)
+    def _rows(self, lengths: np.ndarray) -> SparseRows:
+        """A row for each run of words, when all words are cut into runs of `lengths`."""
+        run, width = owners_of(lengths)[self._places], max(self._width, 1)
+        cells, counts = np.unique(run * width + self._columns, return_counts=True)
+        rows, columns = np.divmod(cells, width)
+        rates = counts / np.sqrt(lengths[rows] + LENGTH_PADDING)
+        values = SATURATION * np.tanh(rates / SATURATION)
+        return SparseRows(len(lengths), self._width, rows, columns, values)
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean examples of a slice each feature occurs."""
     for batch in text_slices(batches):
-        hashes, owners, _ = _occurrences(batch["text"])
+        hashes, places, owners = _occurrences(batch["text"])
         features, numbers = np.unique(hashes, return_inverse=True)
-        cells, _ = np.unique(numbers * len(batch) + owners, return_counts=True)
+        cells, _ = np.unique(numbers * len(batch) + owners[places], return_counts=True)
         numbers, owners = np.divmod(cells, len(batch))
         is_toxic = (batch["grade"].to_numpy() > 0)[owners]
         toxic, clean = (
@@ -222,7 +249,7 @@ def _example_rows(
     features: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
-        sparse = _feature_rows(batch["text"], features)
+        sparse = _Matches(batch["text"], features).by_text()
         offsets = np.searchsorted(sparse.rows, np.arange(len(batch) + 1))
         yield pa.record_batch(
             {

@@ -32,7 +32,8 @@ def test_the_regression_recovers_the_model_that_drew_its_examples():
     dense = rng.random((6000, 3))
     features = SparseRows(6000, 3, *np.nonzero(dense), dense.ravel())
     truth = OrdinalFit(np.arange(4), np.array([1.0, 2.5, 4.0]), np.array([4.0, 0.0, 1.5]))
-    drawn = (truth.probabilities(features).cumsum(axis=1) < rng.random((6000, 1))).sum(axis=1)
+    chances = truth.probabilities(dense @ truth.weights)
+    drawn = (chances.cumsum(axis=1) < rng.random((6000, 1))).sum(axis=1)
     fit = fit_ordinal(features, drawn)
     assert fit.weights == pytest.approx(truth.weights, abs=0.25)
     assert fit.thresholds == pytest.approx(truth.thresholds, abs=0.25)
@@ -46,7 +47,7 @@ def test_held_out_documents_get_their_grade(spark, model):
 
 
 def test_odd_rows_are_clean_but_insults_at_the_very_end_are_found(spark, model):
-    odd = documents(spark, [*ODD_ROWS, (8, prose(1, 20_000) + " vexmonger" * 50)])
+    odd = documents(spark, [*ODD_ROWS, (8, prose(1, 20_000) + " vexmonger" * 3)])
     assert toxicity_report(odd, model).count() == len(ODD_ROWS) + 1
     assert rows(drop_toxic(odd, model)) == rows(documents(spark, ODD_ROWS))
     assert toxicity_report(documents(spark, []), model).collect() == []
