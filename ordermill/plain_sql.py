@@ -15,8 +15,8 @@ def _statement_file(query: Callable):
 
 
 def has_plain_sql(query: Callable) -> bool:
-    """Whether a query function has a statement. Estimates and models have none."""
-    return _statement_file(query).is_file()
+    """Whether a query function has a statement. Estimates, models and scripts have none."""
+    return "." in query.__module__ and _statement_file(query).is_file()
 
 
 def plain_sql(query: Callable) -> str:
