@@ -6,8 +6,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 1_000_000
 
 
@@ -56,7 +54,14 @@ def _aside_names(documents: DataFrame) -> list[str]:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """All runs of anything but ASCII white space. A pattern would take twice as long."""
+    for blank in string.whitespace.replace(" ", ""):
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def has_word(text: Column) -> Column:
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def ascii_lower(text: Column) -> Column:

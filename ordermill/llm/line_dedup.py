@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.buckets import in_tiles, shared_buckets
 from ordermill.llm.corpus import (
-    WORD,
     document_key,
+    has_word,
     let,
     positions,
     restored,
@@ -70,7 +70,7 @@ def _rewritten(documents: DataFrame, max_edits: int, min_length: int) -> DataFra
         keyed.join(originals, "document", "left"),
         lines=F.split(keyed.columns[documents.columns.index("text")], "\n"),
     )
-    blanks = F.filter(positions(F.size("lines")), lambda n: ~F.get("lines", n).rlike(WORD))
+    blanks = F.filter(positions(F.size("lines")), lambda n: ~has_word(F.get("lines", n)))
     kept = F.sort_array(F.concat(F.coalesce("originals", F.array()), blanks))
     text = F.array_join(F.transform("kept", lambda n: F.get("lines", n)), "\n")
     return with_computed(split, kept=kept).withColumn("text", F.when(F.isnotnull("lines"), text))
@@ -82,7 +82,7 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
         "document", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
     return (
-        numbered.where(F.col("line").rlike(WORD))
+        numbered.where(has_word(F.col("line")))
         .groupBy("line")
         .agg(F.min(F.struct("document", "number")).alias("place"))
         .withColumn("line_id", F.monotonically_increasing_id())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.corpus import (
-    WORD,
+    has_word,
     positions,
     restored,
     set_aside,
@@ -39,16 +39,20 @@ class RatioModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, own_words: Column) -> Column:
-        """The mean ratio of all words and word pairs, in nats; 0 if there are none."""
+    def score(self, hashes: Column) -> Column:
+        """For the hashes of a text's words, the mean ratio of its n-grams in nats; 0 for none."""
         # One string reaches the JVM much faster than a list, and is folded into a constant there.
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<int>")
-        total = F.aggregate(
-            _ngram_buckets(own_words, len(self.log_ratios)),
-            F.lit(0).cast("long"),
-            lambda so_far, bucket: so_far + F.get(table, bucket),
-        )
-        return total * RATIO_UNIT / F.greatest(2 * F.size(own_words) - 1, F.lit(1))
+
+        def ratio(ngram: Column) -> Column:
+            return table[F.pmod(ngram, F.lit(len(self.log_ratios)))]
+
+        def add_word_and_pair(so_far: Column, at: Column) -> Column:
+            return so_far + (ratio(hashes[at]) + ratio(_pair_hash(hashes[at], hashes[at + 1])))
+
+        last_word = F.coalesce(ratio(F.try_element_at(hashes, F.lit(-1))), F.lit(0)).cast("long")
+        total = F.aggregate(positions(F.size(hashes) - 1), last_word, add_word_and_pair)
+        return total * RATIO_UNIT / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
 def fit_ratio_model(
@@ -86,7 +90,7 @@ def quality_report(
     A null text is empty: all its counts and its score are 0, and it fails for its length.
     """
     text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), has_word)
     judged = with_computed(_judged(texts(documents), model, min_score), lines=lines)
     counts = {
         "n_words": F.size("words"),
@@ -109,11 +113,13 @@ def drop_low_quality(
 
 def _judged(rows: DataFrame, model: RatioModel, min_score: float) -> DataFrame:
     split = with_computed(rows, words=words(F.col("text")))
-    windowed = with_computed(split, windows=_sorted_windows(F.col("words")))
+    hashed = with_computed(split, hashes=F.transform("words", lambda word: F.xxhash64(word)))
+    keyed = with_computed(hashed, keys=_sorted_window_keys(F.col("hashes")))
+    windows = _sorted_windows(F.col("words"), _places_of_equal_hashes(F.col("keys")))
     measured = with_computed(
-        windowed,
+        with_computed(keyed, windows=windows),
         n_repeat_words=_repeated_words(F.col("windows")),
-        score=model.score(F.col("words")),
+        score=model.score(F.col("hashes")),
     )
     failed = (F.size("words") < MIN_WORDS) | (
         F.col("n_repeat_words") * 100.0 > F.size("words") * float(MAX_REPEAT_PERCENT)
@@ -123,14 +129,37 @@ def _judged(rows: DataFrame, model: RatioModel, min_score: float) -> DataFrame:
     )
 
 
-def _sorted_windows(own_words: Column) -> Column:
-    """Each run of `REPEAT_WINDOW` words with its place, sorted so that equal ones meet."""
+def _window(items: Column, at: Column) -> list[Column]:
+    return [items[at], *(items[at + step] for step in range(1, REPEAT_WINDOW))]
+
+
+def _sorted_window_keys(hashes: Column) -> Column:
+    """A number for each window, with its hash in the upper half and its place in the lower.
+
+    Numbers sort far faster than text, which only the few windows with equal hashes then need.
+    """
+
+    def key(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(hashes, at)), 32).bitwiseOR(at)
+
+    return F.sort_array(F.transform(positions(F.size(hashes) - REPEAT_WINDOW + 1), key))
+
+
+def _places_of_equal_hashes(keys: Column) -> Column:
+    def has_twin(key: Column, n: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, m)), 32) for m in (n - 1, n + 1))
+        return (before == 0) | (after == 0)
+
+    return F.transform(F.filter(keys, has_twin), lambda key: key.bitwiseAND(2**31 - 1).cast("int"))
+
+
+def _sorted_windows(own_words: Column, places: Column) -> Column:
+    """The windows at `places` as text, sorted so that equal ones meet."""
 
     def window(at: Column) -> Column:
-        run = (F.get(own_words, at + step) for step in range(REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *run).alias("run"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", *_window(own_words, at)).alias("run"), at.alias("at"))
 
-    return F.sort_array(F.transform(positions(F.size(own_words) - REPEAT_WINDOW + 1), window))
+    return F.sort_array(F.transform(places, window))
 
 
 def _repeated_words(windows: Column) -> Column:
@@ -143,23 +172,18 @@ def _repeated_words(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, repeats), covered))))
 
 
-def _ngram_buckets(own_words: Column, buckets: int) -> Column:
-    """The buckets of all words and of all pairs of neighbours. Case and punctuation count."""
-
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.xxhash64(*ngram), F.lit(buckets)).cast("int")
-
-    return F.concat(
-        F.transform(own_words, lambda word: bucket(word)),
-        F.transform(
-            positions(F.size(own_words) - 1),
-            lambda at: bucket(F.get(own_words, at), F.get(own_words, at + 1)),
-        ),
-    )
+def _pair_hash(word: Column, following: Column) -> Column:
+    return F.shiftright(word, 16).bitwiseXOR(F.shiftright(following, 32))
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> list[int]:
+    """How many words and pairs of neighbours fall into each bucket. Case and punctuation count."""
+    # Rows go through generated code, whereas lambdas over an array are interpreted.
     split = with_computed(documents.select("text"), words=words(whole_text()))
-    ngrams = split.select(F.explode(_ngram_buckets(F.col("words"), buckets)).alias("bucket"))
+    placed = split.select("words", F.posexplode("words").alias("at", "word"))
+    word, following = F.xxhash64("word"), F.get("words", F.col("at") + 1)
+    pair = F.when(F.isnotnull(following), _pair_hash(word, F.xxhash64(following)))
+    both = (F.pmod(ngram, F.lit(buckets)).cast("int") for ngram in (word, pair))
+    ngrams = placed.select(F.explode(F.array(*both)).alias("bucket"))
     counts = dict(ngrams.groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]

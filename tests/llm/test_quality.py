@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 import xxhash
@@ -55,7 +56,8 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
     def ngrams(text: str) -> list[int]:
         words = [word.encode() for word in words_of(text)]
         singles = [xxhash.xxh64_intdigest(word, 42) for word in words]
-        return [code % 128 for code in [*singles, *map(xxhash.xxh64_intdigest, words[1:], singles)]]
+        pairs = [word >> 16 ^ following >> 32 for word, following in pairwise(singles)]
+        return [code % 128 for code in singles + pairs]
 
     records = [(number, prose(number, 80) + " $$$" * (number % 3)) for number in range(12)]
     raw = Counter(bucket for _, text in records for bucket in ngrams(text))
