@@ -89,7 +89,7 @@ def _sorted_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> Data
 
 def with_position_among_few(rows: DataFrame, order: Order) -> DataFrame:
     """`with_position` in one task, for a small fixed list such as shippers or categories."""
-    position = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    position = F.row_number().over(Window.orderBy(*order))
     return rows.select(position.alias("position"), "*")
 
 
