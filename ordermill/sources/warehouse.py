@@ -19,6 +19,8 @@ from ordermill.sources.shared import is_scratch, scratch_folder
 _WHOLE_TABLE = ""
 # This many appended partitions of like size are merged into one.
 MERGE_FAN_IN = 8
+# The property in which a release notes one of another table, that is to be published after it.
+COMPANION_PROPERTY = "companion"
 
 _scratch_namespaces: set[tuple[SparkSession, str]] = set()
 
@@ -264,6 +266,8 @@ class Warehouse:
 
     def _folders_in_use(self, names: Iterable[str]) -> set[str]:
         releases = [self.release(name) for name in names if name in self]
+        noted = (release.properties.get(COMPANION_PROPERTY) for release in releases)
+        releases += [Release(**companion) for companion in noted if companion]
         used = {folder for release in releases for folder in release.folders.values()}
         return used | {folder.rpartition("/")[0] for folder in used}
 

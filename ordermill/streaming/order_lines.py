@@ -15,7 +15,7 @@ from ordermill.plans import star
 from ordermill.plans.dimensions import ORDER_COLUMNS
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
 from ordermill.sources.shared import Stage, passing_stages
-from ordermill.sources.warehouse import Release
+from ordermill.sources.warehouse import COMPANION_PROPERTY, Release
 from ordermill.streaming.job import StreamJob
 
 _NAMES = ("customer_country", "employee_name", "shipping_company", "product_name", "category_name")
@@ -85,13 +85,14 @@ class OrderFacts(StreamJob):
             tables = ChainMap({"order_details": lines, "order_headers": headers}, self.at_rest)
             enriched = star.order_lines(tables, [*_NAMES, "has_waited"])
             orphans = without_keys(lines.drop("has_waited"), headers, "order_id")
-            waiting = asdict(self.warehouse.write(self.waiting, orphans.hint("rebalance")))
+            waiting = self.warehouse.write(self.waiting, orphans.hint("rebalance"))
+            properties[COMPANION_PROPERTY] = asdict(waiting)
             facts = enriched.select(*ORDER_FACTS.columns, "has_waited")
-            self.warehouse.append(self.name, facts, waiting=waiting, **properties)
+            self.warehouse.append(self.name, facts, **properties)
         self._publish_waiting()
 
     def _publish_waiting(self) -> None:
-        noted = self.warehouse.properties(self.name).get("waiting")
+        noted = self.warehouse.properties(self.name).get(COMPANION_PROPERTY)
         if noted and noted["folders"] != self.warehouse.release(self.waiting).folders:
             self.warehouse.publish(self.waiting, Release(**noted))
 

@@ -4,8 +4,9 @@ import pytest
 
 from ordermill import TextSource
 from ordermill.cli import main
-from tests.corner_shop import LINES
-from tests.support import rows, write_table
+from ordermill.plans.filters import SELECTION_COLUMNS
+from tests.corner_shop import LINES, TABLES, change, order
+from tests.support import rows, write_folder, write_table
 
 
 @pytest.fixture
@@ -42,7 +43,20 @@ def test_keep_a_migrated_warehouse_current(run, shop_folder, tmp_path):
 
     write_table(tmp_path / "order_details" / "new.parquet", "order_details", LINES)
     assert "|8|6|24|247|12|235|" in run("stream", "control_totals", tmp_path).replace(" ", "")
-    assert "order_headers" in run("superseded")
+    run("fold", "order_headers")
+    assert "/order_headers/" in run("superseded")
+
+
+def test_history_dashboards_and_folding(run, tmp_path):
+    everything = dict.fromkeys(SELECTION_COLUMNS, "All") | {"filter_id": 77}
+    added = {"order_changes": [change(1, "D", order(1))], "report_filters": [everything]}
+    source = write_folder(tmp_path / "source", TABLES | added)
+    run("migrate", "--source", source)
+    assert "|false|1|" in run("history", "--source", source).replace(" ", "")
+    run("apply-changes", "--source", source)
+    assert "|77 " in run("dashboards", f"{source}/report_filters.parquet", tmp_path / "dashboards")
+    run("fold", "order_headers")
+    assert "|4 " in run("sql", "SELECT count(*) AS lines FROM order_lines")
 
 
 def test_export_to_text_and_migrate_back(spark, run, shop, tmp_path):

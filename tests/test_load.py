@@ -218,6 +218,20 @@ def test_scattered_changes_write_only_themselves_until_they_are_folded(spark, wa
     assert _apply(spark, stored, [change(-1, "I", order(100_000, "late"))]) == edited
 
 
+def test_merged_edits_keep_only_each_orders_latest_rows(spark, shop, warehouse):
+    stored, expected = OrderTable(warehouse, "lines"), list(LINES)
+    stored.create(shop["order_details"])
+    for edit in range(1, 10):
+        replaced, emptied = edit % 3, (edit + 1) % 3
+        new = [(replaced, edit, 1.0, 1, 0.0)] * 2
+        deleting = table(spark, "order_details", [(replaced,), (emptied,)])
+        stored.upsert(table(spark, "order_details", new), deleting)
+        expected = [line for line in expected if line[0] not in (replaced, emptied)] + new
+    assert sorted(warehouse.release(stored.edits).folders) == ["8", "9"]
+    assert warehouse[stored.edits].count() == 7 + 4
+    assert rows(stored.read()) == rows(warehouse.sql("TABLE lines")) == sorted(expected)
+
+
 def test_views_and_new_sessions_see_edits_until_a_reload(spark, shop, warehouse):
     migrate_tables(shop, warehouse)
     _apply(spark, OrderTable(warehouse, "order_headers"), [change(1, "D", order(1))])
