@@ -43,9 +43,10 @@ PASSAGE_WORDS = 200
 LENGTH_PADDING = 50
 # No feature's value exceeds this, so that a harmless word can't add up by mere repetition.
 SATURATION = 0.4
-# A feature is a candidate if it is in this many toxic examples, and leans their way by this G-test
-# statistic, which chance reaches once in a thousand times.
+# A feature is a candidate if it is in this many toxic examples, multiplies the odds of being toxic
+# by this much, and reaches this G-test statistic, as chance does once in a thousand times.
 MIN_TOXIC_EXAMPLES = 3
+MIN_ODDS_RATIO = 3
 MIN_ASSOCIATION = 10.8
 
 _PUNCTUATION_TO_SPACE = np.frombuffer(
@@ -173,7 +174,8 @@ def _select_features(examples: DataFrame, limit: int) -> np.ndarray:
         examples.mapInArrow(_count_features, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic >= {MIN_TOXIC_EXAMPLES} AND toxic > {share}D * (toxic + clean)")
+        .where(F.col("toxic") >= MIN_TOXIC_EXAMPLES)
+        .where(F.col("toxic") * (1 - share) >= F.col("clean") * share * MIN_ODDS_RATIO)
         .select("feature", (surprise("toxic", share) + surprise("clean", 1 - share)).alias("lean"))
         .where(F.col("lean") >= MIN_ASSOCIATION)
         .orderBy(F.desc("lean"), "feature")
