@@ -28,6 +28,8 @@ from ordermill.operators.ranking import top_k
 CALIBRATION_QUERIES = 512
 # Smaller tables are still spread over the cluster, in shards of at least this many rows.
 MIN_SHARD_ROWS = 2048
+# However long the vectors are, a shard holds no more numbers than about this.
+MAX_SHARD_VALUES = 1 << 23
 
 _FOUND = "query_id long, query_hash long, found array<struct<vec_id: long, score: double>>"
 
@@ -67,18 +69,20 @@ def nearest_neighbours(
     if not rows:
         schema = "query_id long, rank int, vec_id long, score double"
         return vectors.sparkSession.createDataFrame([], schema)
-    sample, probes = bounded_sample(vectors, sample_rows), bounded_sample(queries, CALIBRATION_QUERIES)
+    sample = bounded_sample(vectors, sample_rows)
+    probes = bounded_sample(queries, CALIBRATION_QUERIES)
     plan = _plan_search(sample.toArrow(), probes.toArrow(), width, bits, k, recall)
 
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(rows / shard_rows), min(cores, rows // MIN_SHARD_ROWS))
+    needed = math.ceil(max(rows / shard_rows, rows * width / MAX_SHARD_VALUES))
+    shards = max(needed, min(cores, rows // MIN_SHARD_ROWS))
     indexed = vectors.groupBy("vec_id", "embedding").agg(F.count("*").alias("copies"))
     indexed = indexed.selectExpr("*", f"pmod(hash(vec_id, embedding), {shards}) AS shard")
     asked = queries.selectExpr("*", "0L AS copies", f"explode(sequence(0, {shards - 1})) AS shard")
     found = (
         indexed.unionByName(asked)
         .withColumn("row_hash", F.xxhash64("embedding"))
-        .repartition("shard")
+        .repartitionById(shards, "shard")
         .sortWithinPartitions("shard", F.col("copies") == 0, "vec_id")
         .mapInArrow(partial(_search_shards, plan), _FOUND)
         .selectExpr("query_id", "query_hash", "inline(found)")
@@ -105,7 +109,8 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
 def _plan_search(
     sample: pa.Table, queries: pa.Table, width: int, bits: int, k: int, recall: float
 ) -> SearchPlan:
-    vectors, ids, asked = _matrix(sample, width), sample["vec_id"].to_numpy(), _matrix(queries, width)
+    vectors, asked = _matrix(sample, width), _matrix(queries, width)
+    ids = sample["vec_id"].to_numpy()
     coder = Coder.learn(vectors, bits)
     codes, distances = coder.encode(vectors), []
     for query_id, query, code in zip(queries["vec_id"].to_numpy(), asked, coder.encode(asked)):
