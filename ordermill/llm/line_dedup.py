@@ -12,7 +12,6 @@ from ordermill.llm.buckets import in_tiles, shared_buckets
 from ordermill.llm.corpus import (
     document_key,
     has_word,
-    let,
     positions,
     restored,
     set_aside,
@@ -59,7 +58,8 @@ def _rewritten(documents: DataFrame, max_edits: int, min_length: int) -> DataFra
         raise ValueError("max_edits must be at least 0 and below min_length.")
     with passing_stages(documents.sparkSession) as step:
         lines = step(_distinct_lines(documents))
-        repeats = _near_repeats(lines.where(F.length("line") >= min_length), max_edits, step)
+        long_enough = lines.where(F.substring("line", min_length, 1) != "")
+        repeats = _near_repeats(long_enough, max_edits, step)
         originals = stage(
             lines.join(repeats, "line_id", "left_anti")
             .groupBy(F.col("place.document").alias("document"))
@@ -102,8 +102,9 @@ def _near_repeats(lines: DataFrame, edits: int, step: Stage) -> DataFrame:
     tiles = in_tiles(candidates, "line_id", TILE_PART)
     others = tiles.toDF(*(f"other_{column}" for column in tiles.columns))
     earlier = F.expr("bucket = other_bucket AND tile = other_tile AND other_place < place")
+    plausible = F.expr("bit_count(parities ^ other_parities)") <= 2 * edits
     near = within_edits(F.col("line"), F.col("other_line"), edits)
-    return tiles.join(others, earlier & near, "left_semi").select("line_id")
+    return tiles.join(others, earlier & plausible & near, "left_semi").select("line_id")
 
 
 def probe_windows(edits: int) -> list[tuple[int, int, int]]:
@@ -183,7 +184,17 @@ def _split_crowds(lines: DataFrame, edits: int) -> DataFrame:
 
     codes = F.transform(F.split("line", ""), lambda character: F.ascii(character))
     marked = with_computed(
-        lines, strands=F.when(F.exists("buckets", is_crowded), let(codes, strands))
+        with_computed(lines, codes=codes),
+        strands=F.when(F.exists("buckets", is_crowded), strands(F.col("codes"))),
+        parities=_parities(F.col("codes")),
     )
     bucket = F.explode(F.flatten(F.transform("buckets", parts))).alias("bucket")
-    return marked.select("line_id", "place", "line", bucket)
+    return marked.select("line_id", "place", "line", "parities", bucket)
+
+
+def _parities(codes: Column) -> Column:
+    """For 64 groups of characters, whether a line has an odd number. An edit flips two at most."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        codes, one - 1, lambda bits, code: bits.bitwiseXOR(F.call_function("shiftleft", one, code))
+    )
