@@ -2,7 +2,8 @@
 
 Near repeats come from a segment-partition edit join, after Li, Deng, Wang and Feng, "Pass-Join"
 (2011). If a line is cut into one segment more than there are edits, any near line holds one of the
-segments unchanged and almost in the same place. Everything here is Spark SQL.
+segments unchanged and almost in the same place. There is an index of segments for each class of
+similar lengths, and a line probes only the classes within its reach. Everything here is Spark SQL.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from ordermill.llm.buckets import in_tiles, shared_buckets
 from ordermill.llm.corpus import (
     document_key,
     has_word,
+    let,
     positions,
     restored,
     set_aside,
@@ -25,7 +27,7 @@ from ordermill.sources.shared import Stage, passing_stages, stage
 # These only decide how the work is spread, never which lines go.
 CROWDED_BUCKET = 16
 TILE_PART = 512
-HOT_KEY_SAMPLE = 0.01
+LENGTH_CLASS_BITS = 5
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
@@ -57,9 +59,10 @@ def _rewritten(documents: DataFrame, max_edits: int, min_length: int) -> DataFra
     if not 0 <= max_edits < min_length:
         raise ValueError("max_edits must be at least 0 and below min_length.")
     with passing_stages(documents.sparkSession) as step:
-        lines = step(_distinct_lines(documents))
-        long_enough = lines.where(F.substring("line", min_length, 1) != "")
-        repeats = _near_repeats(long_enough, max_edits, step)
+        long_enough = F.substring("line", min_length, 1) != ""
+        probes = F.when(long_enough, probe_buckets(F.col("line"), max_edits))
+        lines = step(_distinct_lines(documents).withColumn("probes", probes))
+        repeats = _near_repeats(lines, max_edits, step)
         originals = stage(
             lines.join(repeats, "line_id", "left_anti")
             .groupBy(F.col("place.document").alias("document"))
@@ -107,51 +110,57 @@ def _near_repeats(lines: DataFrame, edits: int, step: Stage) -> DataFrame:
     return tiles.join(others, earlier & plausible & near, "left_semi").select("line_id")
 
 
-def probe_windows(edits: int) -> list[tuple[int, int, int]]:
-    """Where a line has to look for the segments of lines that are no longer than itself.
+def probe_buckets(line: Column, edits: int) -> Column:
+    """The buckets in which a line finds every near line that is no longer than itself.
 
-    Each window is by how much the other line is shorter, the number of its segment, and how far
-    that has shifted. Some unchanged segment has no more edits before it than segments before it,
-    and no more after it than segments after it, which limits the shift from both sides.
+    A bucket is a hash of a length class, a segment's number and a substring. The first `edits` + 1
+    are the line's own segments, under which it is indexed.
+
+    Some unchanged segment has no more edits before it than segments before it, and no more after it
+    than segments after it. So segments are placed from the nearer end of the line, and are looked
+    for no further away than there are segments on that side.
     """
-    return [
-        (shorter, segment, shift)
-        for shorter in range(edits + 1)
-        for segment in range(edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shorter - shift) <= edits - segment
+    windows = [
+        (segment, shift)
+        for shift in sorted(range(-edits, edits + 1), key=abs)
+        for segment in range(abs(shift), edits + 1 - abs(shift))
     ]
 
+    def buckets(wide: Column) -> Column:
+        size = F.shiftright(F.length(wide), 2)
+
+        def bucket(sought: Column, segment: int, shift: int) -> Column:
+            width = (sought / (edits + 1)).cast("int")
+            from_start = 2 * segment <= edits
+            start = width * segment if from_start else size - width * (edits + 1 - segment)
+            substring = F.substring(wide, 4 * start + (4 * shift + 1), 4 * width)
+            return F.xxhash64(sought, F.lit(segment), substring)
+
+        def in_class(sought: Column) -> Column:
+            return F.array(*(bucket(sought, *window) for window in windows))
+
+        classes = F.array_distinct(F.transform(F.sequence(size, size - edits), _length_class))
+        return F.flatten(F.transform(classes, in_class))
 
-def _substring_buckets(
-    lines: DataFrame, windows: list[tuple[int, int, int]], edits: int
-) -> DataFrame:
-    """For each line and window, a hash of the length looked for, the segment and the substring."""
     # In UTF-32, a substring is found without a walk over all characters before it.
-    wide = with_computed(lines.select("line_id", "line"), wide=F.encode("line", "UTF-32"))
-    start, stop = (f"4 * (({n} * sought) DIV {edits + 1})" for n in ("segment", "(segment + 1)"))
-    substring = f"substring(wide, int({start} + 4 * shift + 1), int({stop} - {start}))"
-    return (
-        wide.selectExpr("line_id", "wide", "length(wide) DIV 4 AS size")
-        .selectExpr("*", f"inline(array({', '.join(map(str, windows))})) AS (less, segment, shift)")
-        .selectExpr("*", "size - less AS sought")
-        .selectExpr("line_id", f"xxhash64(sought, segment, {substring}) AS bucket")
-    )
+    return let(F.encode(line, "UTF-32"), buckets)
+
+
+def _length_class(length: Column) -> Column:
+    """A length rounded down to its leading bits, so that near lines are mostly cut alike."""
+    dropped = F.greatest(F.log2(length).cast("int") - (LENGTH_CLASS_BITS - 1), F.lit(0))
+    return length.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped))
 
 
 def _index_hits(lines: DataFrame, edits: int) -> DataFrame:
     """The `bucket` and `line_id` of both sides, wherever a line's probe finds another's segment."""
-    segments = [(0, segment, 0) for segment in range(edits + 1)]
     index = (
-        _substring_buckets(lines, segments, edits)
+        lines.select("line_id", F.explode(F.slice("probes", 1, edits + 1)).alias("bucket"))
         .groupBy("bucket")
         .agg(F.min("line_id").alias("lowest"), F.max("line_id").alias("highest"))
     )
-    probes, some_probes = (
-        _substring_buckets(probing, probe_windows(edits), edits)
-        for probing in (lines, lines.sample(HOT_KEY_SAMPLE, seed=0))
-    )
-    hot = find_hot_keys(some_probes, "bucket")
+    probes = lines.select("line_id", F.explode("probes").alias("bucket"))
+    hot = find_hot_keys(probes, "bucket")
     found = lookup(probes, index, "bucket", "inner", spread_by=["line_id"], hot=hot)
     # Lines probe for their own segments too, so only the sole owner of a segment must be added.
     return (

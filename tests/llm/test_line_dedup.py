@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import line_dedup
 from ordermill.llm.buckets import in_tiles
 from ordermill.llm.edit_distance import within_edits
-from ordermill.llm.line_dedup import dedup_lines, line_report
+from ordermill.llm.line_dedup import dedup_lines, line_report, probe_buckets
 from tests.llm.corpus import MANY_PARTITIONS, ODD_ROWS, documents, prose
 from tests.support import frame, rows, settings
 
@@ -43,6 +43,18 @@ def test_the_banded_distance_equals_the_full_table(spark, edits):
         assert found == (_distance(a, b) <= edits), (a, b)
 
 
+@pytest.mark.parametrize("edits", [0, 1, 2, 3, 5])
+def test_probes_find_near_lines_within_and_across_length_classes(spark, edits):
+    rng = random.Random(edits)
+    sizes = [*range(2 * edits + 1, 300), *range(1020, 1030)] * 12
+    lines = ["".join(rng.choices("cdefghijklmnö😎", k=size)) for size in sizes]
+    pairs = [tuple(sorted((line, _mistyped(rng, line, edits)), key=len)) for line in lines]
+    segments = F.slice(probe_buckets(F.col("shorter"), edits), 1, edits + 1)
+    found = F.arrays_overlap(segments, probe_buckets(F.col("longer"), edits))
+    outcomes = frame(spark, "shorter string, longer string", pairs).select(found).distinct()
+    assert rows(outcomes) == [(True,)]
+
+
 @pytest.mark.parametrize("edits, crowded, tile_part", [(1, 1000, 1000), (2, 3, 4), (3, 16, 512)])
 def test_exactly_the_lines_near_an_earlier_one_go(spark, monkeypatch, edits, crowded, tile_part):
     monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", crowded)
