@@ -5,9 +5,10 @@ only), and their tokens are their words and then one end token.
 
 Every word has its own count, and so its own emission probability. The whole vocabulary stays a
 table: only the frequent words, whose number is bounded, travel with the tasks, and the others are
-joined, so that no frequent word is ever a shuffle key. The most frequent words are clustered one by
-one. The others have too few contexts for that, and move between classes in groups with the same
-ending, which also gives a class to words that were never seen.
+joined, so that no frequent word is ever a shuffle key. Every word that occurs `MIN_CLUSTERED_COUNT`
+times is clustered on its own, whether it travels or is joined. Rarer ones have too few contexts for
+that, and move between classes in groups with the same ending, which also gives a class to words
+that were never seen.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,19 +18,28 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.batches import as_lists, offsets_of, raw_bytes, split_words, text_slices
+from ordermill.llm.batches import (
+    as_lists,
+    offsets_of,
+    owners_of,
+    raw_bytes,
+    split_words,
+    text_slices,
+)
 from ordermill.llm.corpus import texts
+from ordermill.llm.packed_numbers import pack_numbers, unpack_numbers
 from ordermill.llm.word_classes import (
     CONTEXT_SCHEMA,
     END,
+    block_count,
     context_batch,
     exchange_clustering,
     merge_contexts,
 )
-from ordermill.sources.shared import passing_stages, stage
+from ordermill.sources.shared import Stage, passing_stages, stage
 
 # A short word is frequent if it makes up one in this many tokens, so there are no more than that.
 MAX_FREQUENT_WORDS = 1 << 20
@@ -42,11 +52,9 @@ ENDING_GROUPS = 1021
 DISCOUNT = 0.5
 UNSEEN_PER_SEEN = 2
 
-_PARTLY_SCORED = (
-    "doc_id long, text_hash long, part int, "
-    "sums struct<n_tokens: long, n_known: long, log_counts: double, score: double>, "
-    "rare array<struct<word: string, times: long, log_unseen: double>>"
-)
+# A slice of texts as numbers, and those of its distinct words that the lexicon lacks.
+_CODED = "doc_ids array<long>, coded binary, joined array<string>"
+_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 
 
 @dataclass(frozen=True)
@@ -59,10 +67,11 @@ class Lexicon:
 
     @property
     def units(self) -> int:
+        """How many units it knows. Those of joined words are numbered from here on."""
         return 1 + ENDING_GROUPS + self.clustered
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count if it is frequent, or else 0."""
+        """Each word's unit and count. One that isn't frequent gets its ending's unit, and 0."""
         data, offsets = raw_bytes(words)
         ending = np.zeros(len(words), np.int64)
         for back in range(1, ENDING_BYTES + 1):
@@ -102,16 +111,28 @@ class ClassCounts:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. `vocabulary` has the `count` of every `word` in the training texts."""
+    """A trained model. `vocabulary` has the `count` of every `word` in the training texts.
+
+    Its `unit` is null, except for the words beyond the lexicon that are clustered on their own.
+    """
 
     vocabulary: DataFrame
     lexicon: Lexicon
     classes: ClassCounts
 
 
-def train_class_model(
-    documents: DataFrame, classes: int = 64, clustered_words: int = 16_384, max_sweeps: int = 8
-) -> ClassModel:
+@dataclass(frozen=True)
+class _Slice:
+    """Texts of `lengths` words, whose `numbers` point into the `units` and `counts` of words."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    numbers: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
+
+
+def train_class_model(documents: DataFrame, classes: int = 64, max_sweeps: int = 8) -> ClassModel:
     """Count all words and bigrams of all rows, and cluster the words into `classes`.
 
     Repeated rows count each time, and a null text is empty. With no rows, all classes are equally
@@ -119,14 +140,16 @@ def train_class_model(
     """
     if classes < 2:
         raise ValueError("There must be a class for the end token, and at least one for words.")
-    training = texts(documents).select("text")
-    counted = training.mapInArrow(_count_words, "word string, count long")
-    vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    lexicon = _frequent_words(vocabulary, clustered_words)
+    counted = texts(documents).select("text").mapInArrow(_count_words, "word string, count long")
     with passing_stages(documents.sparkSession) as step:
-        counted = training.mapInArrow(partial(_count_bigrams, lexicon), CONTEXT_SCHEMA)
-        contexts = step(merge_contexts(counted, lexicon.units))
-        assigned, bigrams = exchange_clustering(contexts, lexicon.units, classes, max_sweeps)
+        word_counts = step(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        total = word_counts.agg(F.sum("count")).first()[0] or 0
+        lexicon = _frequent_words(word_counts, total)
+        vocabulary, units = _with_units(word_counts, total, lexicon.units, step)
+        slices = _joined_slices(documents, vocabulary.where("unit IS NOT NULL"), lexicon, step)
+        counted = slices.mapInArrow(partial(_count_bigrams, block_count(total)), CONTEXT_SCHEMA)
+        contexts = step(merge_contexts(counted))
+        assigned, bigrams = exchange_clustering(contexts, units, classes, max_sweeps)
 
     distinct = np.zeros(classes, np.int64)
     distinct[END] = bigrams[END].any()
@@ -150,43 +173,15 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     A null text is empty, and is scored by its end token alone.
     """
     tokens, distinct = int(model.classes.tokens.sum()), int(model.classes.distinct.sum())
-    # Equal rows of a partition are summed up together and told apart afterwards. Unlike a row
-    # number, that key is the same when a lost task runs again.
-    keyed = texts(documents).selectExpr(
-        "*", "xxhash64(text) AS text_hash", "spark_partition_id() AS part"
-    )
-    key = ["doc_id", "text_hash", "part"]
-    rare_words = (
-        keyed.mapInArrow(partial(_score_partly, model.lexicon, model.classes), _PARTLY_SCORED)
-        .selectExpr(*key, "sums", "posexplode_outer(rare) AS (number, entry)")
-        .selectExpr(*key, "IF(number > 0, NULL, sums) AS sums", "entry.*")
-        .withColumn("word", F.expr("coalesce(word, concat(' ', hash(doc_id, text_hash, part)))"))
-    )
-
-    def total(name: str, per_known_word: str):
-        known = f"coalesce(sum(times * ({per_known_word})), 0) / count(sums)"
-        return F.expr(f"max(sums.{name}) + {known}").alias(name)
-
-    return (
-        rare_words.join(model.vocabulary, "word", "left")
-        .groupBy(*key)
-        .agg(
-            F.count("sums").alias("copies"),
-            F.max("sums.n_tokens").alias("n_tokens"),
-            total("n_known", "sign(count)"),
-            total("log_counts", "log10(count + 1)"),
-            total("score", f"log10(count - {DISCOUNT}D) - log_unseen"),
-        )
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .selectExpr(
-            "doc_id",
-            "n_tokens",
-            "bigint(n_known) AS n_known",
-            f"{tokens}L AS train_tokens",
-            f"log_counts - n_tokens * log10({tokens + distinct + 1}L) AS base_score",
-            "score",
-            "pow(10, -score / n_tokens) AS perplexity",
-        )
+    slices = _joined_slices(documents, model.vocabulary, model.lexicon, stage)
+    return slices.mapInArrow(partial(_score, model.classes), _SCORED).selectExpr(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        f"{tokens}L AS train_tokens",
+        f"log_counts - n_tokens * log10({tokens + distinct + 1}L) AS base_score",
+        "score",
+        "pow(10, -score / n_tokens) AS perplexity",
     )
 
 
@@ -207,69 +202,117 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct, "count": np.bincount(numbers)})
 
 
-def _frequent_words(vocabulary: DataFrame, clustered_words: int) -> Lexicon:
-    total = vocabulary.agg(F.sum("count")).first()[0] or 0
-    frequent = (
-        vocabulary.where(F.col("count") > total // MAX_FREQUENT_WORDS)
-        .where(F.octet_length("word") <= MAX_FREQUENT_BYTES)
-        .toArrow()
-        .sort_by([("count", "descending"), ("word", "ascending")])
-    )
+def _is_frequent(total: int) -> Column:
+    is_short = F.octet_length("word") <= MAX_FREQUENT_BYTES
+    return is_short & (F.col("count") > total // MAX_FREQUENT_WORDS)
+
+
+def _frequent_words(word_counts: DataFrame, total: int) -> Lexicon:
+    frequent = word_counts.where(_is_frequent(total)).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     counts = frequent["count"].to_numpy()
-    clustered = min(clustered_words, int((counts >= MIN_CLUSTERED_COUNT).sum()))
+    clustered = int((counts >= MIN_CLUSTERED_COUNT).sum())
     return Lexicon(frequent["word"].combine_chunks(), counts, clustered)
 
 
-def _count_bigrams(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_units(
+    word_counts: DataFrame, total: int, first: int, step: Stage
+) -> tuple[DataFrame, int]:
+    """The vocabulary, with units from `first` on in the order of the words, and where they end."""
+    needs_unit = ~_is_frequent(total) & (F.col("count") >= MIN_CLUSTERED_COUNT)
+    ordered = word_counts.where(needs_unit).orderBy("word")
+    place = {"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
+    placed = step(ordered.withColumns(place))
+    parts, shifts = placed.groupBy("part").agg(F.min("at"), F.count("*")).collect(), []
+    for part, start, size in sorted(parts):
+        shifts += [F.lit(part), F.lit(first - start).cast("long")]
+        first += size
+    unit = F.col("at") + (F.create_map(*shifts)[F.col("part")] if shifts else 0)
+    numbered = placed.select("word", "count", unit.cast("int").alias("unit"))
+    others = word_counts.where(~needs_unit)
+    return stage(numbered.unionByName(others, allowMissingColumns=True)), first
+
+
+def _joined_slices(
+    documents: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, step: Stage
+) -> DataFrame:
+    """A row per slice of texts, with what was `found` in `vocabulary` for its joined words."""
+    coded = texts(documents).mapInArrow(partial(_code_slices, lexicon), _CODED)
+    # Once stored, a slice keeps its number even if a lost task runs again.
+    slices = step(coded.withColumn("slice", F.monotonically_increasing_id()))
+    # Spark underestimates exploded rows, and might otherwise broadcast them.
+    wanted = slices.selectExpr("slice", "posexplode(joined) AS (at, word)").hint("merge")
+    found = (
+        wanted.join(vocabulary, "word")
+        .groupBy("slice")
+        .agg(F.collect_list(F.struct("at", "count", "unit")).alias("found"))
+    )
+    return slices.drop("joined").join(found, "slice", "left")
+
+
+def _code_slices(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         distinct, numbers, owners = _tokens(batch)
-        units, _ = lexicon.look_up(distinct)
-        before, after = _with_ends(units[numbers], np.bincount(owners, minlength=len(batch)))
-        yield context_batch(before, after, lexicon.units)
+        units, counts = lexicon.look_up(distinct)
+        lengths, joined = np.bincount(owners, minlength=len(batch)), distinct.filter(counts == 0)
+        yield pa.record_batch(
+            {
+                "doc_ids": as_lists(batch["doc_id"], np.array([0, len(batch)])),
+                "coded": [pack_numbers(lengths, numbers, units, counts)],
+                "joined": as_lists(joined, np.array([0, len(joined)])),
+            }
+        )
+
+
+def _read_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[_Slice]:
+    for batch in batches:
+        for doc_ids, coded, found in zip(batch["doc_ids"], batch["coded"], batch["found"]):
+            lengths, numbers, units, counts = unpack_numbers(coded.as_py())
+            if found.is_valid:
+                at, count, unit = found.values.flatten()
+                places = np.flatnonzero(counts == 0)[at.to_numpy()]
+                counts[places], units[places] = count.to_numpy(), _own_units(unit, units[places])
+            yield _Slice(doc_ids.values, lengths, numbers, units, counts)
+
+
+def _own_units(joined: pa.Array, looked_up: np.ndarray) -> np.ndarray:
+    return pc.coalesce(joined.cast(pa.int64()), pa.array(looked_up, pa.int64())).to_numpy()
+
+
+def _count_bigrams(blocks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _read_slices(batches):
+        yield context_batch(*_with_ends(part.units[part.numbers], part.lengths), blocks)
 
 
 def _classify(vocabulary: DataFrame, lexicon: Lexicon, assigned: np.ndarray) -> DataFrame:
     def classify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, _ = lexicon.look_up(batch["word"])
-            yield batch.append_column("class", pa.array(assigned[units], pa.int32()))
+            units = _own_units(batch["unit"], lexicon.look_up(batch["word"])[0])
+            own_class = pa.array(assigned[units], pa.int32())
+            yield batch.drop_columns("unit").append_column("class", own_class)
 
     return vocabulary.mapInArrow(classify, "word string, count long, class int")
 
 
-def _score_partly(
-    lexicon: Lexicon, classes: ClassCounts, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Score texts as if only the frequent words had been seen, and list their other words."""
+def _score(classes: ClassCounts, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     log_transitions, log_unseen = np.log10(classes.transitions()), np.log10(classes.unseen_counts())
     log_sizes, ends = np.log10(classes.tokens + 1), classes.tokens[END]
-    for batch in text_slices(batches):
-        distinct, numbers, owners = _tokens(batch)
-        units, counts = lexicon.look_up(distinct)
-        own_class, frequent = classes.assigned[units], counts > 0
-        log_seen = np.log10(np.maximum(counts, 1) - DISCOUNT)
-        emissions = np.where(frequent, log_seen, log_unseen[own_class]) - log_sizes[own_class]
+    for part in _read_slices(batches):
+        own_class, seen = classes.assigned[part.units], part.counts > 0
+        log_seen = np.log10(np.maximum(part.counts, 1) - DISCOUNT)
+        emissions = np.where(seen, log_seen, log_unseen[own_class]) - log_sizes[own_class]
+        owners = owners_of(part.lengths)
         emitted, log_counts, known = (
-            np.bincount(owners, per_word[numbers], len(batch))
-            for per_word in (emissions, np.log10(counts + 1), frequent)
+            np.bincount(owners, per_word[part.numbers], len(part.lengths))
+            for per_word in (emissions, np.log10(part.counts + 1), seen)
         )
-        lengths = np.bincount(owners, minlength=len(batch))
-        steps = log_transitions[_with_ends(own_class[numbers], lengths)]
-        sums = {
-            "n_tokens": lengths + 1,
-            "n_known": known.astype(np.int64) + (ends > 0),
-            "log_counts": log_counts + np.log10(ends + 1),
-            "score": emitted + np.add.reduceat(steps, offsets_of(lengths + 1)[:-1]),
-        }
-
-        width, is_rare = max(len(distinct), 1), ~frequent[numbers]
-        cells, times = np.unique(owners[is_rare] * width + numbers[is_rare], return_counts=True)
-        text, word = np.divmod(cells, width)
-        assumed = log_unseen[own_class[word]]
-        rare = {"word": distinct.take(word), "times": times, "log_unseen": assumed}
-        offsets = np.searchsorted(text, np.arange(len(batch) + 1))
-        yield (
-            batch.drop_columns("text")
-            .append_column("sums", pa.record_batch(sums).to_struct_array())
-            .append_column("rare", as_lists(pa.record_batch(rare).to_struct_array(), offsets))
+        steps = log_transitions[_with_ends(own_class[part.numbers], part.lengths)]
+        yield pa.record_batch(
+            {
+                "doc_id": part.doc_ids,
+                "n_tokens": part.lengths + 1,
+                "n_known": known.astype(np.int64) + (ends > 0),
+                "log_counts": log_counts + np.log10(ends + 1),
+                "score": emitted + np.add.reduceat(steps, offsets_of(part.lengths + 1)[:-1]),
+            }
         )

@@ -9,7 +9,7 @@ What is clustered are numbered units. Unit 0 is the end of a text, and has class
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,55 +18,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ordermill.llm.batches import as_lists, flat_lists
+from ordermill.llm.packed_numbers import pack_numbers, unpack_numbers
 
 END = 0
-# A unit's contexts: the units that follow it, and, offset by their number, those that precede it.
-CONTEXT_SCHEMA = "unit int, contexts array<int>, counts array<long>"
+# A row holds the bigrams of a block of units: those that they begin, and those that they end.
+CONTEXT_SCHEMA = "block int, following binary, preceding binary"
+# Units are dealt over more blocks as the corpus grows, so that a block stays small.
+MIN_BLOCKS = 64
+BLOCK_TOKENS = 1 << 19
 PASSES_PER_SWEEP = 3
 # Clustering ends with a sweep that gains fewer nats per token: about 1 % of perplexity.
 MIN_SWEEP_GAIN = 0.01
 # A move that gains fewer nats over the whole corpus only follows noise.
 MIN_MOVE_GAIN = 1.0
 
-_MOVE_SCHEMA = pa.schema({"unit": pa.int32(), "target": pa.int64(), "gain": pa.float64()})
+_MOVE_SCHEMA = pa.schema({"unit": pa.int32(), "target": pa.int32(), "gain": pa.float64()})
 
+# Rising keys, with a unit in the upper half and its neighbour in the lower, and their counts.
+Contexts = tuple[np.ndarray, np.ndarray]
+
+
+def block_count(tokens: int) -> int:
+    return MIN_BLOCKS + tokens // BLOCK_TOKENS
+
+
+def count_contexts(units: np.ndarray, neighbours: np.ndarray) -> Contexts:
+    return np.unique(units.astype(np.int64) << 32 | neighbours, return_counts=True)
+
+
+def context_batch(before: np.ndarray, after: np.ndarray, blocks: int) -> pa.RecordBatch:
+    """Count the bigrams of some whole texts, as rows of `CONTEXT_SCHEMA`."""
+    present = np.flatnonzero(np.bincount(after % blocks))
+
+    def by_block(keys: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        block = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
+        order = np.argsort(block, kind="stable")
+        parts = np.split(order, np.searchsorted(block[order], present[1:]))
+        return [_pack(keys[part], counts[part]) for part in parts]
 
-def context_batch(before: np.ndarray, after: np.ndarray, units: int) -> pa.RecordBatch:
-    """Count some bigrams, as rows of `CONTEXT_SCHEMA`."""
-    pairs, counts = np.unique(before.astype(np.int64) * units + after, return_counts=True)
-    before, after = np.divmod(pairs, units)
-    owners = np.concatenate([before, after]).astype(np.min_scalar_type(units))
-    order = np.argsort(owners, kind="stable")
-    offsets = np.searchsorted(owners[order], np.arange(units + 1))
-    contexts = np.concatenate([after, before + units]).astype(np.int32)
     return pa.record_batch(
         {
-            "unit": np.arange(units, dtype=np.int32),
-            "contexts": as_lists(contexts[order], offsets),
-            "counts": as_lists(np.tile(counts, 2)[order], offsets),
+            "block": present.astype(np.int32),
+            "following": by_block(*count_contexts(before, after)),
+            "preceding": by_block(*count_contexts(after, before)),
         }
-    ).filter(np.diff(offsets) > 0)
+    )
 
 
-def merge_contexts(partial_counts: DataFrame, units: int) -> DataFrame:
-    """One row per unit. A unit's rows stream through one array, however many there are."""
-    ordered = partial_counts.repartition("unit").sortWithinPartitions("unit")
-    return ordered.mapInArrow(partial(_add_up, units), CONTEXT_SCHEMA)
+def merge_contexts(partial_counts: DataFrame) -> DataFrame:
+    """One row per block. A block's rows are added up as they arrive, however many there are."""
+    ordered = partial_counts.repartition("block").sortWithinPartitions("block")
+    return ordered.mapInArrow(_add_up, CONTEXT_SCHEMA)
 
 
 def exchange_clustering(
     contexts: DataFrame, units: int, classes: int, max_sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each unit's class, and the matrix of class bigram counts. A sweep visits every unit once."""
-    assigned = 1 + np.arange(units) % (classes - 1)
+    assigned = np.resize(np.arange(1, classes, dtype=np.min_scalar_type(classes)), units)
     assigned[END] = END
     bigrams = _class_bigrams(contexts, assigned, classes)
     for sweep in range(max_sweeps):
         at_start = log_likelihood(bigrams)
         for turn in range(PASSES_PER_SWEEP):
-            due = F.pmod(F.hash("unit", F.lit(sweep)), F.lit(PASSES_PER_SWEEP)) == turn
-            assigned, bigrams = _exchange(contexts, due & (F.col("unit") != END), assigned, bigrams)
+            due = F.pmod(F.hash("block", F.lit(sweep)), F.lit(PASSES_PER_SWEEP)) == turn
+            assigned, bigrams = _exchange(contexts, due, assigned, bigrams)
         if log_likelihood(bigrams) - at_start <= MIN_SWEEP_GAIN * bigrams.sum():
             break
     return assigned, bigrams
@@ -99,77 +115,118 @@ def log_likelihood(bigrams: np.ndarray) -> float:
 
 
 def move_gains(
-    unit: int, contexts: np.ndarray, counts: np.ndarray, assigned: np.ndarray, bigrams: np.ndarray
+    following: Contexts, preceding: Contexts, assigned: np.ndarray, bigrams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Some units, and by how much the log-likelihood rises if each alone moves to each class."""
+    classes = len(bigrams)
+    units, outgoing, doubled = _profiles(following, assigned, classes)
+    _, incoming, _ = _profiles(preceding, assigned, classes)
+    own, bigrams = assigned[units], bigrams.astype(float)
+    is_own = own[:, None] == np.arange(classes)
+
+    gains = _row_gains(bigrams, own, outgoing, incoming)
+    gains += _row_gains(bigrams.T, own, incoming, outgoing)
+    inner, size = outgoing + incoming + doubled, outgoing.sum(axis=1, keepdims=True) + doubled
+    gains += _rise(bigrams.diagonal() - is_own * inner, inner)
+    gains -= 2 * _rise(bigrams.sum(axis=1) - is_own * size, size)
+    return units, gains - gains[is_own][:, None]
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
+def _profiles(
+    contexts: Contexts, assigned: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The units, how often each meets other units of each class, and how often it meets itself."""
+    keys, counts = contexts
+    owners, neighbours = _halves(keys)
+    is_first = np.diff(owners, prepend=-1) > 0
+    units, row = owners[is_first], np.cumsum(is_first) - 1
+    cells = row * (classes + 1) + np.where(owners == neighbours, classes, assigned[neighbours])
+    profiles = np.bincount(cells, counts, len(units) * (classes + 1)).reshape(-1, classes + 1)
+    return units, profiles[:, :classes], profiles[:, classes:]
+
+
+def _row_gains(
+    bigrams: np.ndarray, own: np.ndarray, outgoing: np.ndarray, incoming: np.ndarray
 ) -> np.ndarray:
-    """For each class, by how much the log-likelihood rises if `unit` alone moves there."""
-    classes, own = len(bigrams), assigned[unit]
-    side, neighbour = np.divmod(contexts, len(assigned))
-    doubled = counts[contexts == unit].sum()
-    cells = side * classes + assigned[neighbour]
-    profile = np.bincount(cells, counts * (neighbour != unit), 2 * classes)
-    outgoing, incoming = profile[:classes], profile[classes:]
-    rest = bigrams.astype(float)
-    rest[own] -= outgoing
-    rest[:, own] -= incoming
-    rest[own, own] -= doubled
-
-    base, inner, sizes = _n_log_n(rest), rest.diagonal(), bigrams.sum(axis=1).astype(float)
-    by_row, by_column = _n_log_n(rest + outgoing) - base, _n_log_n(rest + incoming[:, None]) - base
-    gains = by_row.sum(axis=1) - by_row.diagonal() + by_column.sum(axis=0) - by_column.diagonal()
-    gains += _n_log_n(inner + outgoing + incoming + doubled) - base.diagonal()
-    size = outgoing.sum() + doubled
-    sizes[own] -= size
-    gains -= 2 * (_n_log_n(sizes + size) - _n_log_n(sizes))
-    return gains - gains[own]
-
-
-def _unit_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The unit, contexts and counts of each run of a batch's rows that share their unit."""
+    """What each class's row gains off the diagonal from a unit that has left its `own` class."""
+    at_own = np.arange(len(own)), own
+    to_others = outgoing.copy()
+    to_others[at_own] = 0
+    gains = _rise(bigrams.T[own] - incoming, outgoing[at_own][:, None])
+    for column, counts in enumerate(to_others.T):
+        # Most units share a few small counts, whose logarithms are taken once.
+        distinct, which = np.unique(counts, return_inverse=True)
+        rises = _rise(bigrams[:, column], distinct[:, None])
+        rises[:, column] = 0
+        gains += rises[which]
+    gains[at_own] = _rise(bigrams[own] - to_others, to_others).sum(axis=1)
+    return gains
+
+
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> 32, keys & 0xFFFFFFFF
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    return pack_numbers(np.diff(keys, prepend=0), counts)
+
+
+def _unpack(packed: bytes) -> Contexts:
+    steps, counts = unpack_numbers(packed)
+    return np.cumsum(steps), counts
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        owners = batch["unit"].to_numpy()
-        (contexts, offsets), (counts, _) = map(flat_lists, (batch["contexts"], batch["counts"]))
-        for first, last in pairwise(np.flatnonzero(np.diff(owners, prepend=-1, append=-1))):
-            cells = slice(offsets[first], offsets[last])
-            yield int(owners[first]), contexts[cells], counts[cells]
-
-
-def _add_up(units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for unit, runs in groupby(_unit_runs(batches), key=itemgetter(0)):
-        totals = np.zeros(2 * units, np.int64)
-        for _, contexts, counts in runs:
-            np.add.at(totals, contexts, counts)
-        seen = np.flatnonzero(totals > 0).astype(np.int32)
-        offsets = np.array([0, len(seen)])
-        yield pa.record_batch(
-            {
-                "unit": np.array([unit], np.int32),
-                "contexts": as_lists(seen, offsets),
-                "counts": as_lists(totals[seen], offsets),
-            }
-        )
+        yield from batch.to_pylist()
+
+
+def _summed(parts: list[Contexts]) -> Contexts:
+    keys, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block, rows in groupby(_rows(batches), key=itemgetter("block")):
+        sides, waiting = {"following": [], "preceding": []}, 0
+        for row in rows:
+            for side, parts in sides.items():
+                parts.append(_unpack(row[side]))
+                waiting += len(parts[-1][0])
+            if waiting > 2 * BLOCK_TOKENS:
+                sides, waiting = {side: [_summed(parts)] for side, parts in sides.items()}, 0
+        totals = {side: [_pack(*_summed(parts))] for side, parts in sides.items()}
+        yield pa.record_batch({"block": np.array([block], np.int32), **totals})
 
 
 def _propose_moves(
     assigned: np.ndarray, bigrams: np.ndarray, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    moves = []
-    for unit, contexts, counts in _unit_runs(batches):
-        gains = move_gains(unit, contexts, counts, assigned, bigrams)
-        target = 1 + gains[1:].argmax()
-        if gains[target] > MIN_MOVE_GAIN:
-            moves.append({"unit": unit, "target": target, "gain": gains[target]})
-    yield pa.RecordBatch.from_pylist(moves, _MOVE_SCHEMA)
+    for row in _rows(batches):
+        following, preceding = _unpack(row["following"]), _unpack(row["preceding"])
+        units, gains = move_gains(following, preceding, assigned, bigrams)
+        targets, best = 1 + gains[:, 1:].argmax(axis=1), gains[:, 1:].max(axis=1)
+        moves = pa.record_batch([units, targets, best], schema=_MOVE_SCHEMA)
+        yield moves.filter((best > MIN_MOVE_GAIN) & (units != END))
 
 
 def _class_bigrams(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(classes * classes, np.int64)
-        for unit, others, counts in _unit_runs(batches):
-            follows = others < len(assigned)
-            np.add.at(cells, assigned[unit] * classes + assigned[others[follows]], counts[follows])
+        for row in _rows(batches):
+            keys, counts = _unpack(row["following"])
+            before, after = _halves(keys)
+            np.add.at(cells, assigned[before].astype(np.int64) * classes + assigned[after], counts)
         yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
 
-    sums = contexts.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count")
+    counted = contexts.select("following").mapInArrow(count, "cell long, count long")
+    sums = counted.groupBy("cell").sum("count")
     bigrams = np.zeros((classes, classes), np.int64)
     for cell, total in sums.collect():
         bigrams.flat[cell] = total

@@ -11,7 +11,7 @@ import pytest
 
 from ordermill.llm import class_model
 from ordermill.llm.class_model import score_documents, train_class_model, word_classes
-from ordermill.llm.word_classes import context_batch, log_likelihood, move_gains
+from ordermill.llm.word_classes import count_contexts, log_likelihood, move_gains
 from tests.llm.corpus import MANY_PARTITIONS, ODD_ROWS, documents, prose, words_of
 from tests.support import assert_rows, settings
 
@@ -24,11 +24,12 @@ def test_a_moves_gain_is_the_change_in_likelihood():
     def bigrams(classes: np.ndarray) -> np.ndarray:
         return np.bincount(classes[before] * 4 + classes[after], minlength=16).reshape(4, 4)
 
-    for row in context_batch(before, after, 12).to_pylist()[1:]:
-        contexts, counts = np.array(row["contexts"]), np.array(row["counts"])
-        gains = move_gains(row["unit"], contexts, counts, assigned, bigrams(assigned))
+    contexts = count_contexts(before, after), count_contexts(after, before)
+    units, all_gains = move_gains(*contexts, assigned, bigrams(assigned))
+    assert units.tolist() == list(range(12))
+    for unit, gains in zip(units, all_gains):
         for target, gain in enumerate(gains):
-            moved = np.where(np.arange(12) == row["unit"], target, assigned)
+            moved = np.where(np.arange(12) == unit, target, assigned)
             change = log_likelihood(bigrams(moved)) - log_likelihood(bigrams(assigned))
             assert gain == pytest.approx(change, abs=1e-8)
 
@@ -48,13 +49,36 @@ def test_parts_of_speech_end_up_in_different_classes(spark):
     assert fluent.perplexity < 4 < 20 < min(scrambled.perplexity, unknown.perplexity)
 
 
-def test_scores_equal_plain_counting_whether_a_word_is_frequent_or_joined(spark, monkeypatch):
+def test_every_word_of_the_minimum_count_is_a_unit_however_many_there_are(spark):
+    text = " ".join(f"w{number}" for number in range(17_000))
+    records = enumerate([text, *[f"{text} rare"] * (class_model.MIN_CLUSTERED_COUNT - 1)])
+    model = train_class_model(documents(spark, records), classes=3, max_sweeps=0)
+    assert len(model.classes.assigned) == 1 + class_model.ENDING_GROUPS + 17_000
+
+
+def test_joined_words_with_one_ending_get_classes_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "MAX_FREQUENT_WORDS", 1)
+    words = ["king", "sing", "o" * 40 + "ing"]
+    with settings(spark, MANY_PARTITIONS):
+        model = train_class_model(documents(spark, enumerate([" ".join(words)] * 200)), classes=9)
+    assert len({row["class"] for row in word_classes(model).collect()}) == 3
+
+    tried = documents(spark, enumerate([" ".join(words), " ".join(reversed(words))]))
+    fluent, scrambled = score_documents(tried, model).orderBy("doc_id").collect()
+    assert fluent.perplexity < 1.1 < 20 < scrambled.perplexity
+
+
+@pytest.mark.parametrize("min_count", [class_model.MIN_CLUSTERED_COUNT, 1])
+def test_scores_equal_plain_counting_whether_a_word_is_frequent_or_joined(
+    spark, monkeypatch, min_count
+):
     monkeypatch.setattr(class_model, "MAX_FREQUENT_WORDS", 500)
+    monkeypatch.setattr(class_model, "MIN_CLUSTERED_COUNT", min_count)
     training = [*ODD_ROWS, *((number, prose(number, 40)) for number in range(10, 30))]
     scored = [*training, (40, "KA unheard of lo"), *[(41, prose(41, 300))] * 3]
     with settings(spark, MANY_PARTITIONS):
         corpus = documents(spark, training)
-        model = train_class_model(corpus, classes=5, clustered_words=20, max_sweeps=1)
+        model = train_class_model(corpus, classes=5, max_sweeps=1)
 
     def tokens(text: str | None) -> list[str | None]:
         return [*words_of(text, lower=True), None]
@@ -62,6 +86,8 @@ def test_scores_equal_plain_counting_whether_a_word_is_frequent_or_joined(spark,
     words = sorted({word for _, text in scored for word in tokens(text)[:-1]})
     units, frequent = model.lexicon.look_up(pa.array(words))
     assert 20 < (frequent > 0).sum() < len(words) / 2
+    joined = {row.word: row.unit for row in model.vocabulary.collect()}
+    units = [joined.get(word) or unit for word, unit in zip(words, units)]
     class_of = {None: 0, **dict(zip(words, model.classes.assigned[units]))}
     stream = [token for _, text in training for token in tokens(text)]
     counts, sizes = Counter(stream), Counter(map(class_of.get, stream))
