@@ -2,7 +2,7 @@
 
 Words and word pairs are hashed into buckets, with one multinomial over the buckets for a trusted
 target and one for the raw corpus, after Xie et al., "Data selection for language models via
-importance resampling" (2023). A document's score is its log-likelihood ratio per n-gram. A fixed
+importance resampling" (2023). A document's score is its log-likelihood ratio per n-gram. A
 threshold takes the place of resampling. Everything here is Spark SQL.
 """
 
@@ -31,13 +31,28 @@ REPEAT_WINDOW = 3
 RATIO_UNIT = 1e-4
 # A document goes if its average n-gram is over 5 % less likely in the target than in the corpus.
 MIN_SCORE = math.log(0.95)
+# That holds once trusted text makes up this share of the target. With less, scores lie closer to 0.
+AMPLE_TRUSTED_SHARE = 0.2
 
 
 @dataclass(frozen=True)
 class RatioModel:
-    """For each bucket, log(target probability / corpus probability) in `RATIO_UNIT`s."""
+    """For each bucket, log(target probability / corpus probability) in `RATIO_UNIT`s.
+
+    Trusted text makes up `trusted_share` of the target, and the corpus the rest.
+    """
 
     log_ratios: tuple[int, ...]
+    trusted_share: float = 1.0
+
+    @property
+    def min_score(self) -> float:
+        """`MIN_SCORE`, drawn towards 0 when there is little trusted text.
+
+        Scores shrink with the trusted share, but their scatter by chance only with its square root.
+        The threshold follows the scatter, or good text would go for not being in a small sample.
+        """
+        return MIN_SCORE * math.sqrt(min(self.trusted_share / AMPLE_TRUSTED_SHARE, 1))
 
     def score(self, hashes: Column) -> Column:
         """For the hashes of a text's words, the mean ratio of its n-grams in nats; 0 for none."""
@@ -72,11 +87,11 @@ def fit_ratio_model(
         in_target = (target_count + prior * in_corpus) / target_total
         return round(math.log(in_target / in_corpus) / RATIO_UNIT)
 
-    return RatioModel(tuple(map(log_ratio, raw, target)))
+    return RatioModel(tuple(map(log_ratio, raw, target)), sum(target) / target_total)
 
 
 def quality_report(
-    documents: DataFrame, model: RatioModel, min_score: float = MIN_SCORE
+    documents: DataFrame, model: RatioModel, min_score: float | None = None
 ) -> DataFrame:
     """One row for each row of `documents`, whatever its id, computed without a shuffle.
 
@@ -85,7 +100,8 @@ def quality_report(
     * `n_dup_lines`: the lines with a word that equal an earlier line of the text
     * `n_repeat_words`: the words within any run of three words that the text holds twice or more
     * `base_failed`: whether there are fewer than `MIN_WORDS`, or too many of them repeat
-    * `kept`: whether the base rules pass and the `score` is at least `min_score`
+    * `kept`: whether the base rules pass and the `score` is at least `min_score`, which by default
+      is the model's
 
     A null text is empty: all its counts and its score are 0, and it fails for its length.
     """
@@ -104,14 +120,15 @@ def quality_report(
 
 
 def drop_low_quality(
-    documents: DataFrame, model: RatioModel, min_score: float = MIN_SCORE
+    documents: DataFrame, model: RatioModel, min_score: float | None = None
 ) -> DataFrame:
     """The rows that `quality_report` keeps, with all their columns."""
     judged = _judged(set_aside(documents, text=whole_text()), model, min_score)
     return restored(judged.where("kept"), documents)
 
 
-def _judged(rows: DataFrame, model: RatioModel, min_score: float) -> DataFrame:
+def _judged(rows: DataFrame, model: RatioModel, min_score: float | None) -> DataFrame:
+    min_score = model.min_score if min_score is None else min_score
     split = with_computed(rows, words=words(F.col("text")))
     hashed = with_computed(split, hashes=F.transform("words", lambda word: F.xxhash64(word)))
     keyed = with_computed(hashed, keys=_sorted_window_keys(F.col("hashes")))

@@ -7,10 +7,10 @@ from itertools import pairwise
 import pytest
 import xxhash
 
-from ordermill.llm.corpus import with_ids
+from ordermill.llm.corpus import read_table, with_ids
 from ordermill.llm.quality import drop_low_quality, fit_ratio_model, quality_report
 from tests.llm.corpus import ODD_ROWS, documents, labelled_corpus, prose, words_of
-from tests.support import assert_rows, final_plan, rows
+from tests.support import assert_rows, data_folder, final_plan, rows
 
 DISTINCT = [f"w{number}" for number in range(60)]
 AT_THE_LIMITS = [
@@ -86,3 +86,19 @@ def test_held_out_good_documents_stay_and_junk_goes(spark):
     by_method = judged.where("NOT base_failed").selectExpr("quality", "int(kept) AS stays")
     kept = dict(by_method.groupBy("quality").avg("stays").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
+
+
+def test_little_trusted_text_rejects_junk_but_not_all_that_it_has_not_seen(spark):
+    folder = data_folder("sf0.001")
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    good = labels.where("quality = 1")
+
+    def kept(trusted) -> dict:
+        report = quality_report(corpus, fit_ratio_model(corpus, with_ids(corpus, trusted)))
+        judged = report.where("NOT base_failed").join(labels, "doc_id", "left")
+        by_method = judged.selectExpr("quality", "int(kept) AS stays")
+        return dict(by_method.groupBy("quality").avg("stays").collect())
+
+    by_label = kept(good)
+    assert (by_label[0], by_label[1]) == (0, 1) and by_label[None] > 0.85
+    assert kept(good.orderBy("doc_id").limit(3))[1] == 1
