@@ -5,9 +5,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.amounts import LINE_AMOUNTS
 from ordermill.functions.measures import LINE_COUNT, NET_REVENUE, PERFORMANCE, QUANTITY, Measure
 from ordermill.operators.calendar import date_span
-from ordermill.operators.grouping import aggregate, for_each_grouping, named, summarize
+from ordermill.operators.grouping import aggregate, blanked, for_each_grouping, named, summarize
 from ordermill.operators.ranking import by_amount, number_rows
 from ordermill.plans import star
 from ordermill.plans.dimensions import SUPPLIER
@@ -25,7 +26,9 @@ def supplier_performance(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
     # A second distinct count would shuffle all lines again, so products are counted as groups.
     keys = ["supplier_id", "product_id"]
-    groups = aggregate(for_each_grouping(lines, keys, [keys[:1], keys]), keys, PERFORMANCE)
+    repeated = for_each_grouping(lines, keys, [keys[:1], keys])
+    repeated = blanked(repeated, ["quantity", *LINE_AMOUNTS], F.isnotnull("product_id"))
+    groups = aggregate(repeated, keys, PERFORMANCE)
     sales = groups.groupBy("supplier_id").agg(
         F.count("product_id").alias("products_sold"),
         *(F.max(F.when(F.isnull("product_id"), F.col(m.name))).alias(m.name) for m in PERFORMANCE),

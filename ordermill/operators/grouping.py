@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.measures import SUBTOTALS, Measure, evaluate, total
@@ -57,6 +57,11 @@ def for_each_grouping(
     )
 
 
+def blanked(rows: DataFrame, columns: Iterable[str], unused: Column) -> DataFrame:
+    """Make `columns` null in the rows where they are `unused`, so they cost a shuffle little."""
+    return rows.withColumns({name: F.when(~unused, F.col(name)) for name in columns})
+
+
 def hierarchy_rollup(
     sales: DataFrame,
     levels: Mapping[str, str],

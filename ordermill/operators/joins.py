@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
+import math
 from collections.abc import MutableMapping, Sequence
 from dataclasses import dataclass, field
 
@@ -12,6 +13,10 @@ SAMPLE_BYTES = 1 << 17
 MIN_SAMPLE_SHARE = 0.001
 MIN_SIGHTINGS = 10
 MAX_SALTS = 4096
+# A task sorts this many rows, and counts distinct orders among them, in a few hundred megabytes.
+ROWS_PER_TASK = 250_000
+# A row that is only sorted takes this share of that memory.
+SORT_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def tasks_for(rows: DataFrame, count: float) -> int | None:
+    """How many tasks `count` rows need, or None if the session of `rows` gives them that many.
+
+    A session has a fixed number of partitions and merges them by their compressed size, down to one
+    for each core. Left to that, the rows that a task holds in memory grow with the table.
+    """
+    tasks = math.ceil(count / ROWS_PER_TASK)
+    given = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return tasks if tasks > given else None
+
+
+def in_tasks(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Partition `rows` for a join or grouping on `keys`. Without `tasks`, leave that to Spark."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key`, null included, that would fill a shuffle partition on their own.
 
@@ -70,9 +91,9 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return Skew(rows, [key]).hot(key)
 
 
-def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+def hot_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> dict[str, list[int]]:
     """The hashes of the hot values of several columns, from one pass over `rows`."""
-    picked, partitions = rows.select(*keys), shuffle_partitions(rows)
+    picked = rows.select(*keys)
     share = SAMPLE_BYTES * len(keys) / max(estimated_bytes(picked), 1)
     hashes = ", ".join(f"xxhash64({key})" for key in keys)
     # A column has fewer values above a fair share than there are partitions, so none is missed.
@@ -93,18 +114,32 @@ def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
 class Skew:
     """The hot values of all `keys` of `rows`, found together when the first one is asked for.
 
-    They are kept in `notes`. Pass those of a stored table to share them between jobs.
+    They are kept in `notes`. Pass those of a stored table to share them between jobs. Rows that
+    are `stored` are cheap to count, so their joins get a number of tasks that suits their size.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     notes: MutableMapping = field(default_factory=dict)
+    stored: bool = False
+
+    def tasks(self, weight: float = 1) -> int | None:
+        """`tasks_for` the rows, if each takes the memory of `weight` rows. Few rows need none."""
+        if not self.stored or fits_broadcast(self.rows):
+            return None
+        if "row_count" not in self.notes:
+            self.notes["row_count"] = self.rows.count()
+        return tasks_for(self.rows, self.notes["row_count"] * weight)
+
+    def tasks_to_join(self, parents: DataFrame, weight: float = 1) -> int | None:
+        """The `tasks` of a join with `parents`: none if those are broadcast."""
+        return None if fits_broadcast(parents) else self.tasks(weight)
 
     def hot(self, key: str) -> HotKeys:
-        partitions = shuffle_partitions(self.rows)
+        partitions = max(shuffle_partitions(self.rows), self.tasks() or 0)
         topic = f"hot_keys_of_{partitions}_partitions"
         if topic not in self.notes:
-            self.notes[topic] = hot_hashes(self.rows, self.keys)
+            self.notes[topic] = hot_hashes(self.rows, self.keys, partitions)
         return HotKeys(key, tuple(self.notes[topic][key]), min(16 * partitions, MAX_SALTS))
 
     def to_salt(self, parents: DataFrame, key: str) -> HotKeys:
@@ -127,13 +162,14 @@ def lookup(
     *,
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Left or inner join of `rows` with `parents`, which hold few rows for each `key`.
 
     Parents within the session's broadcast limit are broadcast. Beyond it both sides are shuffled:
     the rows of a hot key are scattered by their `spread_by` columns, and its parents are copied to
     every place that they can land. Rows that agree in those columns too are left to adaptive
-    execution to split.
+    execution to split. With `tasks` the join runs in just so many, none merged or split.
 
     Finding the hot keys computes `rows`. If those come from a join, pass the `hot` keys of the
     table that they stem from.
@@ -141,13 +177,12 @@ def lookup(
     if hot is None:
         hot = keys_to_salt(rows, parents, key)
     if not hot:
-        return rows.join(parents, key, how)
+        return in_tasks(rows, tasks, key).join(in_tasks(parents, tasks, key), key, how)
     kind = rows.schema[key].dataType.simpleString()
-    return (
-        rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
-        .join(parents.selectExpr("*", f"{hot.every_salt(kind)} AS _salt"), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    keys = [key, "_salt"]
+    salted = in_tasks(rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt"), tasks, *keys)
+    copied = in_tasks(parents.selectExpr("*", f"{hot.every_salt(kind)} AS _salt"), tasks, *keys)
+    return salted.join(copied, keys, how).drop("_salt")
 
 
 def without_keys(

@@ -11,16 +11,16 @@ from ordermill.schemas import Tables
 _JOIN_KEYS = ("order_id", *(each.foreign_key for each in (*ORDER_DIMENSIONS, *LINE_DIMENSIONS)))
 
 
-def skew_of_rows(rows: DataFrame, notes: dict | None = None) -> Skew:
+def skew_of_rows(rows: DataFrame, notes: dict | None = None, stored: bool = False) -> Skew:
     """The skew of all columns of `rows` that tables are joined on."""
     keys = [key for key in _JOIN_KEYS if key in rows.columns]
-    return Skew(rows, keys, {} if notes is None else notes)
+    return Skew(rows, keys, {} if notes is None else notes, stored)
 
 
 def skew_of(tables: Tables, name: str) -> Skew:
     """A table with its skew. Sources and warehouses keep it among their `notes` on the table."""
     rows = tables[name]
-    return skew_of_rows(rows, tables.notes(name) if hasattr(tables, "notes") else None)
+    return skew_of_rows(rows, tables.notes(name) if hasattr(tables, "notes") else None, stored=True)
 
 
 def spread_columns(skew: Skew, hot: HotKeys, columns: Sequence[str]) -> Sequence[str]:

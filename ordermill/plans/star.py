@@ -3,7 +3,8 @@
 Spark keeps a left join even if none of its columns is used, so leaving a dimension out is up to
 this module. Customers, employees and shippers are joined to the orders rather than to their far
 more numerous lines. Lines meet orders last, which leaves them partitioned by order, so distinct
-order counts need no further shuffle of the lines.
+order counts need no further shuffle of the lines. The joins of a large table get tasks in
+proportion to its rows, so neither their sorts nor those counts need more memory as it grows.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
 from ordermill.operators.grouping import aggregate, named, union_all
-from ordermill.operators.joins import HotKeys, Skew, fits_broadcast, lookup
+from ordermill.operators.joins import SORT_WEIGHT, HotKeys, Skew, fits_broadcast, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
 from ordermill.plans.filters import Filters, apply_filters, matching
@@ -44,7 +45,7 @@ def join_dimensions(
         picked = wanted & dimension.attributes.keys()
         if not picked:
             continue
-        key, hot = dimension.foreign_key, HotKeys(dimension.foreign_key)
+        key, hot, tasks = dimension.foreign_key, HotKeys(dimension.foreign_key), None
         parents = tables[dimension.table.name].selectExpr(*dimension.select_list(picked))
         if not fits_broadcast(parents):
             # What lies behind a large dimension is joined to it, so `rows` are shuffled only once.
@@ -53,9 +54,10 @@ def join_dimensions(
             parents = join_dimensions(skew_of(tables, dimension.table.name), tables, behind, wanted)
             parents = parents.selectExpr(*dimension.select_list(picked), *further)
             hot = (skew if key in skew.keys else Skew(joined, [key])).to_salt(parents, key)
+            tasks = skew.tasks_to_join(parents, SORT_WEIGHT)
             wanted -= set(parents.columns)
         spread_by = spread_columns(skew, hot, own_columns)
-        joined = lookup(joined, parents, key, spread_by=spread_by, hot=hot)
+        joined = lookup(joined, parents, key, spread_by=spread_by, hot=hot, tasks=tasks)
     return joined
 
 
@@ -73,9 +75,9 @@ def _described_orders(tables: Tables, attributes: Sequence[str]) -> DataFrame:
 
 
 def _with_orders(lines: DataFrame, details: Skew, headers: DataFrame) -> DataFrame:
-    hot = details.to_salt(headers, "order_id")
+    hot, tasks = details.to_salt(headers, "order_id"), details.tasks_to_join(headers)
     spread_by = spread_columns(details, hot, ORDER_DETAILS.columns)
-    return lookup(lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot)
+    return lookup(lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot, tasks=tasks)
 
 
 def order_lines(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.errors import NotPublishedError
 from ordermill.functions.amounts import DAYS_TO_SHIP, LINE_AMOUNTS
 from ordermill.operators.columns import coerce_dates, lowercase_columns
-from ordermill.operators.joins import HotKeys, fits_broadcast
+from ordermill.operators.joins import SORT_WEIGHT, HotKeys, fits_broadcast
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import CATEGORY, PRODUCT, Dimension
 from ordermill.plans.skew import skew_of, spread_columns
@@ -20,15 +20,19 @@ ORDER_LINES = "order_lines"
 PRODUCT_CATALOG = "product_catalog"
 
 
-def _join_sql(rows: str, kind: str, parents: str, hot: HotKeys, spread_by: Sequence[str]) -> str:
+def _join_sql(
+    rows: str, kind: str, parents: str, hot: HotKeys, spread_by: Sequence[str], tasks: int | None
+) -> str:
     """What `lookup` does, as SQL text over the two queries `rows` and `parents`."""
-    if not hot:
-        return f"SELECT * FROM ({rows}) {kind} JOIN ({parents}) USING ({hot.key})"
-    return (
-        f"SELECT * EXCEPT (salt) FROM (SELECT *, {hot.salt(spread_by)} AS salt FROM ({rows})) "
-        f"{kind} JOIN (SELECT *, {hot.every_salt()} AS salt FROM ({parents})) "
-        f"USING ({hot.key}, salt)"
-    )
+    columns, keys = "*", hot.key
+    if hot:
+        columns, keys = "* EXCEPT (salt)", f"{hot.key}, salt"
+        rows = f"SELECT *, {hot.salt(spread_by)} AS salt FROM ({rows})"
+        parents = f"SELECT *, {hot.every_salt()} AS salt FROM ({parents})"
+    if tasks:
+        partitioned = f"SELECT /*+ REPARTITION({tasks}, {keys}) */ * FROM"
+        rows, parents = f"{partitioned} ({rows})", f"{partitioned} ({parents})"
+    return f"SELECT {columns} FROM ({rows}) {kind} JOIN ({parents}) USING ({keys})"
 
 
 def _described_sql(warehouse: Warehouse, spec: TableSpec, reachable: Sequence[Dimension]) -> str:
@@ -39,16 +43,16 @@ def _described_sql(warehouse: Warehouse, spec: TableSpec, reachable: Sequence[Di
             continue
         key, columns = dimension.foreign_key, dimension.select_list(dimension.attributes)
         parents = warehouse[dimension.table.name].selectExpr(*columns)
-        behind, hot, spread_by = [], HotKeys(key), []
+        behind, hot, spread_by, tasks = [], HotKeys(key), [], None
         if key in spec.columns and not fits_broadcast(parents):
             behind = [other for other in reachable if other.foreign_key in dimension.attributes]
             skew = skew_of(warehouse, spec.name)
-            hot = skew.to_salt(parents, key)
+            hot, tasks = skew.to_salt(parents, key), skew.tasks_to_join(parents, SORT_WEIGHT)
             spread_by = spread_columns(skew, hot, spec.columns)
         columns += [name for other in behind for name in other.attributes]
         described = _described_sql(warehouse, dimension.table, behind)
         picked = f"SELECT {', '.join(columns)} FROM ({described})"
-        query, nested = _join_sql(query, "LEFT", picked, hot, spread_by), nested + behind
+        query, nested = _join_sql(query, "LEFT", picked, hot, spread_by, tasks), nested + behind
     return query
 
 
@@ -62,8 +66,9 @@ def _order_lines_sql(warehouse: Warehouse) -> str:
     ]
     lines = _described_sql(warehouse, ORDER_DETAILS, [PRODUCT, CATEGORY])
     orders = _described_sql(warehouse, ORDER_HEADERS, dimensions.ORDER_DIMENSIONS)
-    hot = skew_of(warehouse, ORDER_DETAILS.name).to_salt(warehouse[ORDER_HEADERS.name], "order_id")
-    joined = _join_sql(lines, "INNER", orders, hot, ORDER_DETAILS.columns)
+    details, headers = skew_of(warehouse, ORDER_DETAILS.name), warehouse[ORDER_HEADERS.name]
+    hot, tasks = details.to_salt(headers, "order_id"), details.tasks_to_join(headers)
+    joined = _join_sql(lines, "INNER", orders, hot, ORDER_DETAILS.columns, tasks)
     return f"SELECT {', '.join(columns)} FROM ({joined})"
 
 
@@ -83,8 +88,8 @@ VIEWS = tuple(_DEFINITIONS)
 def publish_views(warehouse: Warehouse, views: Sequence[str] = VIEWS) -> None:
     """Define the views over the warehouse's tables, replacing earlier definitions.
 
-    Joins with large tables are salted for the keys that are hot in their present releases. If a
-    reload brings other hot keys, the views stay right, and publishing them restores the balance.
+    Joins with large tables are sized and salted for their present releases. If a reload brings more
+    rows or other hot keys, the views stay right, and publishing them restores the balance.
     """
     for view in views:
         query = _DEFINITIONS[view](warehouse)
