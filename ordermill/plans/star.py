@@ -74,19 +74,24 @@ def _described_orders(tables: Tables, attributes: Sequence[str]) -> DataFrame:
     return described.selectExpr("order_id", *ORDER_COLUMNS, *filter(own.__contains__, attributes))
 
 
-def _with_orders(lines: DataFrame, details: Skew, headers: DataFrame) -> DataFrame:
-    hot, tasks = details.to_salt(headers, "order_id"), details.tasks_to_join(headers)
+def _with_orders(
+    lines: DataFrame, details: Skew, headers: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    hot, tasks = details.to_salt(headers, "order_id"), tasks or details.tasks_to_join(headers)
     spread_by = spread_columns(details, hot, ORDER_DETAILS.columns)
     return lookup(lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot, tasks=tasks)
 
 
 def order_lines(
-    tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES
+    tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES, tasks: int | None = None
 ) -> DataFrame:
-    """Each line that has an order, dated or not, with `attributes`, amounts and days to ship."""
+    """Each line that has an order, dated or not, with `attributes`, amounts and days to ship.
+
+    A job that goes on to multiply the lines can ask for them in more `tasks` than usual.
+    """
     details = skew_of(tables, "order_details")
     lines = join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, attributes)
-    lines = _with_orders(lines, details, _described_orders(tables, attributes))
+    lines = _with_orders(lines, details, _described_orders(tables, attributes), tasks)
     lines = lines.selectExpr(*ORDER_DETAILS.columns, *ORDER_COLUMNS, *attributes)
     return with_amounts(lines).selectExpr("*", f"{DAYS_TO_SHIP} AS days_to_ship")
 

@@ -4,12 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_label
-from ordermill.functions.measures import (
-    AVG_DAYS_TO_SHIP,
-    PERFORMANCE,
-    REVENUE_PER_ORDER,
-    SUBTOTALS,
-)
+from ordermill.functions.measures import AVG_DAYS_TO_SHIP, PERFORMANCE, REVENUE_PER_ORDER
 from ordermill.operators.grouping import TOTAL_LABEL, aggregate, union_all
 from ordermill.operators.ranking import by_amount, top_k, with_position
 from ordermill.plans.filters import ALL
@@ -49,7 +44,7 @@ def saved_dashboards(tables: Tables, saved: DataFrame) -> DataFrame:
     The headline figures come as cards. A state that selects nothing keeps those and its total rows,
     with zeros. Figures that are equal to six decimals tie, and ties go to the lower label.
     """
-    groups = stage(_groups(tables, saved))
+    groups = _groups(tables, saved)
     order = ["is_total", F.asc_nulls_last("sort_key"), "label"]
     reports = []
     for (page, report), (breakdown, measures, sort_key) in _REPORTS.items():
@@ -87,7 +82,7 @@ def _named(page: str, report: str) -> list[Column]:
 
 
 def _groups(tables: Tables, saved: DataFrame) -> DataFrame:
-    """All measures for each state, breakdown and label, with the total rows."""
+    """The measures for each state, breakdown and label, with totals. Products only have orders."""
     breakdowns = {
         "all": F.lit(ALL),
         "country": F.col("customer_country"),
@@ -99,10 +94,12 @@ def _groups(tables: Tables, saved: DataFrame) -> DataFrame:
         "title": F.col("employee_title"),
     }
     by = ["filter_id", "breakdown", "label"]
-    sales = aggregate(sales_per_saved_filter(tables, saved, breakdowns), by, SUBTOTALS)
+    sales = stage(sales_per_saved_filter(tables, saved, breakdowns, long_lists=["product"]))
+    products, others = sales.where("breakdown = 'product'"), sales.where("breakdown != 'product'")
     twice = f"explode(IF(breakdown IN {_WITH_TOTAL}, array(false, true), array(false))) AS is_total"
     always = [("all", ALL, False), *((breakdown, TOTAL_LABEL, True) for breakdown in _WITH_TOTAL)]
     blanks = f"inline(array({', '.join(map(str, always))})) AS (breakdown, label, is_total)"
-    rows = union_all([sales.selectExpr("*", twice), saved.selectExpr("filter_id", blanks)])
+    rows = union_all([others.selectExpr("*", twice), saved.selectExpr("filter_id", blanks)])
     labelled = rows.withColumn("label", F.expr(f"IF(is_total, '{TOTAL_LABEL}', label)"))
-    return aggregate(labelled, [*by, "is_total"], _MEASURES)
+    measured = stage(aggregate(labelled, [*by, "is_total"], _MEASURES))
+    return union_all([measured, products.selectExpr(*by, "false AS is_total", "orders")])

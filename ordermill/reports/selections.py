@@ -6,18 +6,20 @@ all other choices are sums of those counts.
 """
 
 from collections import ChainMap
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import HEADLINE, total
-from ordermill.operators.grouping import aggregate, for_each_grouping, subtotals
-from ordermill.operators.joins import lookup
+from ordermill.functions.amounts import LINE_AMOUNTS
+from ordermill.functions.measures import HEADLINE, ORDERS, SUBTOTALS, total
+from ordermill.operators.grouping import aggregate, blanked, for_each_grouping, subtotals, union_all
+from ordermill.operators.joins import Skew, in_tasks, lookup
 from ordermill.plans import star
 from ordermill.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, Dimension
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS
+from ordermill.plans.skew import skew_of
 from ordermill.schemas import Tables
 from ordermill.session import run_concurrently
 from ordermill.sources.shared import stage
@@ -26,6 +28,10 @@ CUBE_DIMENSIONS = ("category_name", "customer_country", "employee_title", "order
 
 _LINE_SELECTIONS = ("category_name", "product_name")
 _ORDER_SELECTIONS = ("customer_country", "customer_city", "employee_title", "employee_name")
+_SELECTIONS = (*_LINE_SELECTIONS, *_ORDER_SELECTIONS)
+
+# This many states take a few megabytes, far less than the subtotals that they are matched with.
+MAX_BROADCAST_STATES = 50_000
 
 # The date rule of `Filters`, for dates that stand in columns.
 _IN_DATE_RANGE = """
@@ -60,37 +66,77 @@ def kpis_per_saved_filter(tables: Tables, saved: DataFrame) -> DataFrame:
 
 
 def sales_per_saved_filter(
-    tables: Tables, saved: DataFrame, breakdowns: Mapping[str, Column] | None = None
+    tables: Tables,
+    saved: DataFrame,
+    breakdowns: Mapping[str, Column] | None = None,
+    long_lists: Collection[str] = (),
 ) -> DataFrame:
     """Subtotals of the lines that each `filter_id` selects.
 
-    With `breakdowns`, which name expressions over the lines' names and dates, there are subtotals
-    for each `breakdown` and each value of its expression, the `label`.
+    With `breakdowns`, which name expressions over the lines' names and dates, there is one row for
+    each state, `breakdown` and value of its expression, the `label`. Those named in `long_lists`
+    have very many labels, such as all products, and only get their `orders`.
 
-    Lines aren't tested against each state. They are reduced to daily subtotals, each of which
+    Lines aren't tested against each state. They are reduced to dated subtotals, each of which
     spells out the selections that would include it, and an equi-join finds the states that have
     those selections.
     """
-    columns = (*_LINE_SELECTIONS, *_ORDER_SELECTIONS)
-    selection = f"struct({', '.join(columns)}) AS selection"
     states = saved.selectExpr(
         "*", *(f"nullif({name}, '{ALL}') AS {column}" for name, column in SELECTION_COLUMNS.items())
     )
-    shown = ["shipping_company"] if breakdowns else []
-    lines = star.order_lines(_with_chosen_names(tables, states), [*columns, *shown])
-    chosen = {column: F.col(f"{column}.chosen") for column in columns}
-    by = ["order_date", *columns]
-    if breakdowns:
-        lines = _with_labels(lines, columns, breakdowns)
-        by += ["breakdown", "label"]
-    daily = stage(subtotals(_chosen_or_open(lines.withColumns(chosen), _LINE_SELECTIONS), by))
-    matched = lookup(
-        _chosen_or_open(daily, _ORDER_SELECTIONS).selectExpr("*", selection),
-        states.selectExpr(selection, "filter_id", "start_date", "end_date"),
-        "selection",
-        "inner",
-        spread_by=["order_date"],
-    )
+    marked = _with_chosen_names(tables, states)
+    if not breakdowns:
+        lines = _by_line_selection(star.order_lines(marked, _SELECTIONS))
+        return _with_states(stage(subtotals(lines, ["order_date", *_SELECTIONS])), states)
+
+    tasks = skew_of(tables, "order_details").tasks(weight=len(breakdowns))
+    lines = star.order_lines(marked, [*_SELECTIONS, "shipping_company"], tasks)
+    lines = _by_line_selection(_with_labels(lines, _SELECTIONS, breakdowns))
+    return _sales_per_label(lines, states, F.col("breakdown").isin(list(long_lists)))
+
+
+def _sales_per_label(lines: DataFrame, states: DataFrame, in_long_list: Column) -> DataFrame:
+    """Add up labelled lines for each state, without shuffling a copy for every breakdown.
+
+    Lines are partitioned by order, so their copies are added up per order where they lie. A task
+    folds the copies that those sums get for the states into a row for each label that it sees.
+    That saves little in a long list, so its labels are dealt out to the tasks beforehand.
+    """
+    keys = ["order_date", *_SELECTIONS, "breakdown", "label"]
+    lines = blanked(lines, ["quantity", *LINE_AMOUNTS, "days_to_ship"], in_long_list)
+    sums = aggregate(lines, ["order_id", *keys], [each for each in SUBTOTALS if each != ORDERS])
+    orders = stage(sums.drop("order_id").selectExpr("*", "1L AS orders"))
+
+    by = ["filter_id", "breakdown", "label"]
+    short = subtotals(_with_states(orders.where(~in_long_list), states), by)
+    listed = _by_label(orders.where(in_long_list).select(*keys, "orders"))
+    return union_all([short, aggregate(_with_states(listed, states), by, [ORDERS])])
+
+
+def _by_label(stored: DataFrame) -> DataFrame:
+    """Partition many rows by their label. Those of a very common one are spread by their date."""
+    skew = Skew(stored, ["label"], stored=True)
+    tasks = skew.tasks()
+    hot = tasks and skew.hot("label")
+    salted = stored.selectExpr("*", f"{hot.salt(['order_date']) if hot else 0} AS _salt")
+    return in_tasks(salted, tasks, "label", "_salt").drop("_salt")
+
+
+def _by_line_selection(lines: DataFrame) -> DataFrame:
+    """Keep just the chosen names, and repeat each line for every choice of category and product."""
+    chosen = {column: F.col(f"{column}.chosen") for column in _SELECTIONS}
+    return _chosen_or_open(lines.withColumns(chosen), _LINE_SELECTIONS)
+
+
+def _with_states(sales: DataFrame, states: DataFrame) -> DataFrame:
+    """Repeat each dated subtotal with the `filter_id` of every state that includes it."""
+    selection = f"struct({', '.join(_SELECTIONS)}) AS selection"
+    repeated = _chosen_or_open(sales, _ORDER_SELECTIONS).selectExpr("*", selection)
+    wanted = states.selectExpr(selection, "filter_id", "start_date", "end_date")
+    if wanted.count() <= MAX_BROADCAST_STATES:
+        matched = repeated.join(F.broadcast(wanted), "selection")
+    else:
+        matched = lookup(repeated, wanted, "selection", "inner", spread_by=["order_date"])
     return matched.where(_IN_DATE_RANGE)
 
 

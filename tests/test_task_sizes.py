@@ -108,3 +108,15 @@ def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of,
     shuffles = shuffles_of(name)
     assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK
     assert _lines_per_task(shuffles, "product_id") <= 4 * ROWS_PER_TASK
+
+
+def test_saved_dashboards_shuffle_no_copy_of_the_lines_for_each_report(shuffles_of):
+    shuffles = shuffles_of("saved_filter_dashboards")
+    assert max(each.rows for each in shuffles) < 1.1 * LINES
+    assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK / 8
+
+
+def test_saved_dashboards_are_the_same_if_the_states_are_too_many_to_broadcast(shuffles_of):
+    with mock.patch("ordermill.reports.selections.MAX_BROADCAST_STATES", 3):
+        shuffles = shuffles_of("saved_filter_dashboards")
+    assert any("selection" in each.columns for each in shuffles)
