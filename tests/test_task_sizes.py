@@ -102,6 +102,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
     [
         "order_lines_view",
         "supplier_performance",
+        "category_product_rollup",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
