@@ -103,6 +103,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
         "order_lines_view",
         "supplier_performance",
         "category_product_rollup",
+        "discount_performance",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
