@@ -104,6 +104,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
         "supplier_performance",
         "category_product_rollup",
         "discount_performance",
+        "orders_by_product",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
