@@ -106,6 +106,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
         "discount_performance",
         "orders_by_product",
         "top_bottom_products",
+        "filter_cube",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
