@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.measures import DISTINCT_ORDERS, ORDERS, SUBTOTALS
 from ordermill.operators.grouping import aggregate, for_each_grouping, stack
+from ordermill.operators.joins import in_tasks
 from ordermill.operators.ranking import with_position_among_few
 from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
+from ordermill.plans.skew import skew_of
 from ordermill.plans.views import load_product_catalog, require_views
 from ordermill.reports import employees, overview, products
 from ordermill.schemas import Tables
@@ -68,8 +70,13 @@ class Dashboard:
     @classmethod
     def of_tables(cls, tables: Tables, catalog: DataFrame | None = None) -> "Dashboard":
         """Show any set of tables, such as a source that hasn't been loaded."""
+
+        def orders(*attributes: str, filters: Filters = Filters()) -> DataFrame:
+            sales = star.order_sales(tables, *attributes, filters=filters)
+            return in_tasks(sales, skew_of(tables, "order_details").tasks(), "order_id")
+
         catalog = star.product_catalog(tables) if catalog is None else catalog
-        return cls(partial(star.line_sales, tables), partial(star.order_sales, tables), catalog)
+        return cls(partial(star.line_sales, tables), orders, catalog)
 
     @classmethod
     def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":

@@ -126,3 +126,10 @@ def test_saved_dashboards_are_the_same_if_the_states_are_too_many_to_broadcast(s
     with mock.patch("ordermill.reports.selections.MAX_BROADCAST_STATES", 3):
         shuffles = shuffles_of("saved_filter_dashboards")
     assert any("selection" in each.columns for each in shuffles)
+
+
+def test_pages_count_distinct_orders_in_tasks_of_bounded_size(shuffles_of):
+    shuffles = shuffles_of("reconcile_dashboards")
+    assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK
+    of_orders = [each for each in shuffles if {"order_id", "ship_days"} <= each.columns]
+    assert [(each.rows, each.tasks) for each in of_orders] == [(ORDERS, LINES / ROWS_PER_TASK)] * 4
