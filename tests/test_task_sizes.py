@@ -108,6 +108,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
         "top_bottom_products",
         "filter_cube",
         "category_performance",
+        "top_products_per_country",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
