@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from ordermill.functions.amounts import with_amounts
 from ordermill.functions.measures import GROSS_REVENUE, LINE_COUNT, QUANTITY
 from ordermill.operators.grouping import summarize
-from ordermill.operators.joins import keys_to_salt, lookup
+from ordermill.operators.joins import lookup
+from ordermill.plans.skew import skew_of
 from ordermill.schemas import ORDER_DETAILS, Tables
 from ordermill.sources.warehouse import Warehouse
 
@@ -25,12 +26,13 @@ FAULTS = {
 
 def classify_lines(tables: Tables) -> DataFrame:
     """Every order line with its `outcome`: a key of `FAULTS`, or 'accepted'."""
-    details = lines = tables["order_details"]
+    details = skew_of(tables, "order_details")
+    lines = details.rows
     products = tables["products"].selectExpr("product_id", "true AS product_found")
     orders = tables["order_headers"].selectExpr("order_id", "order_date", "true AS order_found")
     for parents, key in ((products, "product_id"), (orders, "order_id")):
-        hot = keys_to_salt(details, parents, key)
-        lines = lookup(lines, parents, key, spread_by=ORDER_DETAILS.columns, hot=hot)
+        hot, tasks = details.to_salt(parents, key), details.tasks_to_join(parents)
+        lines = lookup(lines, parents, key, spread_by=ORDER_DETAILS.columns, hot=hot, tasks=tasks)
     cases = " ".join(f"WHEN {applies} THEN '{fault}'" for fault, applies in FAULTS.items())
     outcome = f"CASE {cases} ELSE '{ACCEPTED}' END AS outcome"
     return lines.selectExpr(*ORDER_DETAILS.columns, outcome)

@@ -110,6 +110,7 @@ def _lines_per_task(shuffles: list[Shuffle], key: str) -> float:
         "category_performance",
         "top_products_per_country",
         "kpis_per_saved_filter",
+        "validated_line_load",
     ],
 )
 def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of, name):
