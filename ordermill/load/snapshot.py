@@ -19,9 +19,16 @@ _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in _BREAKDOWN_NAMES)
 COMPLETE_LINES = total("complete_lines", f"count_if({_IS_COMPLETE})")
 
 
-def store_snapshot(lines: DataFrame, warehouse: Warehouse, name: str = SNAPSHOT) -> DataFrame:
-    """Replace the whole snapshot and return it. Undated lines go to the month 'unknown'."""
-    return warehouse.replace(name, lines.withColumn("month", order_month()), partition_by="month")
+def store_snapshot(
+    lines: DataFrame, warehouse: Warehouse, name: str = SNAPSHOT, month_folders: bool = True
+) -> DataFrame:
+    """Replace the whole snapshot and return it. Undated lines go to the month 'unknown'.
+
+    With `month_folders`, months can be read and refreshed singly. That takes a shuffle of every
+    column, which a snapshot that is read whole and only once never earns back.
+    """
+    dated = lines.withColumn("month", order_month())
+    return warehouse.replace(name, dated, partition_by="month" if month_folders else None)
 
 
 def read_snapshot(

@@ -12,13 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import DISTINCT_ORDERS, ORDERS, SUBTOTALS
-from ordermill.operators.grouping import aggregate, for_each_grouping, stack
+from ordermill.functions.measures import DISTINCT_ORDERS, ORDERS, SUBTOTALS, Measure
+from ordermill.operators.grouping import aggregate, for_each_grouping, stack, union_all
 from ordermill.operators.joins import in_tasks
 from ordermill.operators.ranking import with_position_among_few
 from ordermill.plans import star
 from ordermill.plans.filters import ALL, Filters, apply_filters
-from ordermill.plans.skew import skew_of
+from ordermill.plans.skew import skew_of, skew_of_rows
 from ordermill.plans.views import load_product_catalog, require_views
 from ordermill.reports import employees, overview, products
 from ordermill.schemas import Tables
@@ -50,12 +50,13 @@ class Dashboard:
     """The three pages.
 
     `lines` gives the selected lines with the named attributes, like `star.line_sales`. `orders`
-    does the same, but may add up the lines of each order.
+    does the same, but may add up the lines of each order. `stored` lines are cheap to read twice.
     """
 
     lines: Callable[..., DataFrame]
     orders: Callable[..., DataFrame]
     catalog: DataFrame
+    stored: bool = False
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> "Dashboard":
@@ -80,12 +81,12 @@ class Dashboard:
 
     @classmethod
     def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":
-        """Show order lines that are joined already, such as a snapshot."""
+        """Show order lines that are joined and stored already, such as a snapshot."""
 
         def selected(*attributes: str, filters: Filters) -> DataFrame:
             return apply_filters(lines, filters)
 
-        return cls(selected, selected, catalog)
+        return cls(selected, selected, catalog, stored=True)
 
     def page(self, name: str, filters: Filters = Filters()) -> Page:
         """The page `name`, which is one of `PAGES`."""
@@ -98,7 +99,7 @@ class Dashboard:
         names = ["customer_country", "order_date", "shipping_company"]
         orders = self.orders("customer_country", "shipping_company", filters=filters)
         by_month = orders.withColumn("order_date", F.trunc("order_date", "month"))
-        sales = _subtotals_by_each(by_month, names, overall=True)
+        sales = self._subtotals_by_each(by_month, names, overall=True)
         overall = sales.where(" AND ".join(f"{name} IS NULL" for name in names))
         return {
             "kpi": overview.kpi_summary(overall),
@@ -111,7 +112,7 @@ class Dashboard:
     def category_product(self, filters: Filters = Filters()) -> Page:
         """Best and worst products, category performance, and stock, which no filter affects."""
         names = ["product_name", "category_name"]
-        sales = _subtotals_by_each(self.lines(*names, filters=filters), names)
+        sales = self._subtotals_by_each(self.lines(*names, filters=filters), names)
         return {
             **_by_side(products.top_bottom_products(sales)),
             "performance": _total_last(products.category_performance_with_total(sales)),
@@ -121,7 +122,7 @@ class Dashboard:
     def employees(self, filters: Filters = Filters()) -> Page:
         """Employee rankings, performance by title, the revenue waterfall and revenue per order."""
         names = ["employee_title", "employee_name"]
-        sales = _subtotals_by_each(self.orders(*names, filters=filters), names)
+        sales = self._subtotals_by_each(self.orders(*names, filters=filters), names)
         return {
             **_by_side(employees.top_bottom_employees(sales)),
             "performance": _total_last(employees.title_performance_with_total(sales)),
@@ -129,12 +130,22 @@ class Dashboard:
             "per_order": employees.employees_by_order_value(sales),
         }
 
-
-def _subtotals_by_each(sales: DataFrame, names: Sequence[str], overall: bool = False) -> DataFrame:
-    """Subtotals by each of `names` alone, in which the others are null, and optionally of all."""
-    groupings = [[name] for name in names] + [[]] * overall
-    measures = [DISTINCT_ORDERS if measure == ORDERS else measure for measure in SUBTOTALS]
-    return materialize(aggregate(for_each_grouping(sales, names, groupings), names, measures))
+    def _subtotals_by_each(
+        self, sales: DataFrame, names: Sequence[str], overall: bool = False
+    ) -> DataFrame:
+        """Subtotals by each of `names` alone, with the others null, and optionally of all."""
+        groupings = [[name] for name in names] + [[]] * overall
+        sums = [measure for measure in SUBTOTALS if measure != ORDERS]
+
+        def by_each(rows: DataFrame, *measures: Measure) -> DataFrame:
+            return aggregate(for_each_grouping(rows, names, groupings), names, measures)
+
+        if not self.stored:
+            return materialize(by_each(sales, DISTINCT_ORDERS, *sums))
+        # Only the counts need an order's lines in one place, so the amounts aren't shuffled.
+        tasks = skew_of_rows(sales, stored=True).tasks()
+        keys = in_tasks(sales.select("order_id", *names), tasks, "order_id")
+        return materialize(union_all([by_each(keys, DISTINCT_ORDERS), by_each(sales, *sums)]))
 
 
 def figures(page: Page) -> Page:

@@ -59,7 +59,7 @@ def refresh_dashboard(
     spark = warehouse.spark
     lines, catalog = load_order_lines(warehouse), load_product_catalog(warehouse)
     output = Warehouse(spark, output_folder, f"{warehouse.namespace}_dashboard")
-    lines = store_snapshot(lines, output)
+    lines = store_snapshot(lines, output, month_folders=False)
     catalog = output.replace("product_catalog_snapshot", catalog)
     dashboard = Dashboard.over(read_snapshot(output, filters), catalog)
 

@@ -136,3 +136,9 @@ def test_pages_count_distinct_orders_in_tasks_of_bounded_size(shuffles_of):
     assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK
     of_orders = [each for each in shuffles if {"order_id", "ship_days"} <= each.columns]
     assert [(each.rows, each.tasks) for each in of_orders] == [(ORDERS, LINES / ROWS_PER_TASK)] * 4
+
+
+def test_a_refresh_shuffles_neither_its_snapshot_nor_the_amounts_of_orders(shuffles_of):
+    shuffles = shuffles_of("dashboard_refresh")
+    assert not [each for each in shuffles if {"order_id", "net_revenue"} <= each.columns]
+    assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK
