@@ -32,7 +32,7 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's sales, through the products that it supplies."""
     source = ParquetSource(spark, folder)
-    lines = star.line_sales(source, "supplier_id")
+    lines = star.line_sales(source, "supplier_id", by_order=True)
     return assortment.supplier_performance(lines, source["suppliers"])
 
 

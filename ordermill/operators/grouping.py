@@ -6,10 +6,26 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.measures import SUBTOTALS, Measure, evaluate, total
+from ordermill.functions.measures import (
+    DISTINCT_ORDERS,
+    HEADLINE,
+    ORDERS,
+    SUBTOTALS,
+    Measure,
+    evaluate,
+    total,
+)
 
 TOTAL_LABEL = "Total"
 
+# Lines have these columns if some orders are split over tasks: which part of its order a line is
+# in, and the order's id if it is one of those.
+ORDER_PART, SPLIT_ORDER = "_order_part", "_split_order"
+
+_SUMS = tuple(measure for measure in SUBTOTALS if measure != ORDERS)
+# How each of these measures of lines is had from their subtotals.
+_FROM_SUBTOTALS = {each: each for each in (*SUBTOTALS, *HEADLINE)} | {DISTINCT_ORDERS: ORDERS}
+
 
 def named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which none of `columns` is null, as a filter that reaches the scan."""
@@ -20,9 +36,33 @@ def named(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def aggregate(sales: DataFrame, by: Sequence[str], measures: Iterable[Measure]) -> DataFrame:
     """`measures` for each combination of `by`, in which null is a value like any other."""
+    measures = list(measures)
+    if ORDER_PART in sales.columns and all(measure in _FROM_SUBTOTALS for measure in measures):
+        sales = merge_order_parts(order_parts(sales, by), by)
+        measures = [_FROM_SUBTOTALS[measure] for measure in measures]
     return sales.groupBy(*by).agg(*evaluate(measures, sales))
 
 
+def order_parts(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Subtotals for each combination of `by` and each order, or each part of a split order.
+
+    Lines that are partitioned by order are added up where they lie.
+    """
+    split = [SPLIT_ORDER] if ORDER_PART in lines.columns else []
+    place = ["order_id", ORDER_PART] if split else ["order_id"]
+    sums = lines.groupBy(*dict.fromkeys([*place, *by, *split])).agg(*evaluate(_SUMS, lines))
+    return sums.select(*by, *split, *(each.name for each in _SUMS), F.expr("1L AS orders"))
+
+
+def merge_order_parts(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add up `order_parts` into subtotals in which each split order counts once for each group.
+
+    Only the split orders keep their ids, so the others aren't shuffled one by one for their sake.
+    """
+    orders = F.expr(f"IF({SPLIT_ORDER} IS NULL, count(*), 1L) AS orders")
+    return parts.groupBy(*by, SPLIT_ORDER).agg(orders, *evaluate(_SUMS, parts))
+
+
 def summarize(sales: DataFrame, by: Sequence[str], measures: Iterable[Measure]) -> DataFrame:
     """`measures` for each combination of `by`, as reports show them: without nameless groups."""
     return aggregate(named(sales, by), by, measures)

@@ -43,6 +43,10 @@ class HotKeys:
         key = f"try_cast({self.key} AS {kind})" if kind else self.key
         return f"explode(sequence(0, IF({self._is_hot(key)}, {self.salts - 1}, 0)))"
 
+    def value_if_hot(self) -> str:
+        """SQL for a row's key if that is hot, and null otherwise."""
+        return f"IF({self._is_hot(self.key)}, {self.key}, NULL)"
+
     def _is_hot(self, key: str) -> str:
         return f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
 
@@ -163,26 +167,34 @@ def lookup(
     spread_by: Sequence[str],
     hot: HotKeys | None = None,
     tasks: int | None = None,
+    salt_as: str | None = None,
 ) -> DataFrame:
     """Left or inner join of `rows` with `parents`, which hold few rows for each `key`.
 
     Parents within the session's broadcast limit are broadcast. Beyond it both sides are shuffled:
     the rows of a hot key are scattered by their `spread_by` columns, and its parents are copied to
     every place that they can land. Rows that agree in those columns too are left to adaptive
-    execution to split. With `tasks` the join runs in just so many, none merged or split.
+    execution to split. With `tasks` the join runs in just so many, none merged or split. If there
+    are hot keys, a column named `salt_as` keeps the place that each row was scattered to.
 
     Finding the hot keys computes `rows`. If those come from a join, pass the `hot` keys of the
     table that they stem from.
     """
     if hot is None:
         hot = keys_to_salt(rows, parents, key)
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if tasks and not fits_broadcast(right):
+            right = in_tasks(right, tasks, *keys)
+        return in_tasks(left, tasks, *keys).join(right, list(keys), how)
+
     if not hot:
-        return in_tasks(rows, tasks, key).join(in_tasks(parents, tasks, key), key, how)
+        return join(rows, parents, key)
     kind = rows.schema[key].dataType.simpleString()
-    keys = [key, "_salt"]
-    salted = in_tasks(rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt"), tasks, *keys)
-    copied = in_tasks(parents.selectExpr("*", f"{hot.every_salt(kind)} AS _salt"), tasks, *keys)
-    return salted.join(copied, keys, how).drop("_salt")
+    salted = rows.selectExpr("*", f"{hot.salt(spread_by)} AS _salt")
+    copied = parents.selectExpr("*", f"{hot.every_salt(kind)} AS _salt")
+    joined = join(salted, copied, key, "_salt")
+    return joined.withColumnRenamed("_salt", salt_as) if salt_as else joined.drop("_salt")
 
 
 def without_keys(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ordermill.functions.amounts import DAYS_TO_SHIP, with_amounts
 from ordermill.functions.measures import LINE_COUNT, LINE_SUMS
-from ordermill.operators.grouping import aggregate, named, union_all
+from ordermill.operators.grouping import ORDER_PART, SPLIT_ORDER, aggregate, named, union_all
 from ordermill.operators.joins import SORT_WEIGHT, HotKeys, Skew, fits_broadcast, lookup
 from ordermill.plans import dimensions
 from ordermill.plans.dimensions import ORDER_COLUMNS, Dimension
@@ -75,31 +75,50 @@ def _described_orders(tables: Tables, attributes: Sequence[str]) -> DataFrame:
 
 
 def _with_orders(
-    lines: DataFrame, details: Skew, headers: DataFrame, tasks: int | None = None
+    lines: DataFrame,
+    details: Skew,
+    headers: DataFrame,
+    tasks: int | None = None,
+    by_order: bool = False,
 ) -> DataFrame:
-    hot, tasks = details.to_salt(headers, "order_id"), tasks or details.tasks_to_join(headers)
+    tasks = tasks or (details.tasks() if by_order else details.tasks_to_join(headers))
+    hot = details.hot("order_id") if tasks else details.to_salt(headers, "order_id")
     spread_by = spread_columns(details, hot, ORDER_DETAILS.columns)
-    return lookup(lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot, tasks=tasks)
+    part = ORDER_PART if by_order and hot else None
+    joined = lookup(
+        lines, headers, "order_id", "inner", spread_by=spread_by, hot=hot, tasks=tasks, salt_as=part
+    )
+    return joined.selectExpr("*", f"{hot.value_if_hot()} AS {SPLIT_ORDER}") if part else joined
 
 
 def order_lines(
-    tables: Tables, attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES, tasks: int | None = None
+    tables: Tables,
+    attributes: Sequence[str] = dimensions.LINE_ATTRIBUTES,
+    tasks: int | None = None,
+    by_order: bool = False,
 ) -> DataFrame:
     """Each line that has an order, dated or not, with `attributes`, amounts and days to ship.
 
     A job that goes on to multiply the lines can ask for them in more `tasks` than usual.
+
+    One that counts orders should ask for them `by_order`. They then get their tasks even if the
+    orders are broadcast. If an order is too large for one task, all lines get the columns
+    `ORDER_PART` and `SPLIT_ORDER`, with which `aggregate` counts without shuffling them again.
     """
     details = skew_of(tables, "order_details")
     lines = join_dimensions(details, tables, dimensions.LINE_DIMENSIONS, attributes)
-    lines = _with_orders(lines, details, _described_orders(tables, attributes), tasks)
-    lines = lines.selectExpr(*ORDER_DETAILS.columns, *ORDER_COLUMNS, *attributes)
+    lines = _with_orders(lines, details, _described_orders(tables, attributes), tasks, by_order)
+    parts = [ORDER_PART, SPLIT_ORDER] if ORDER_PART in lines.columns else []
+    lines = lines.selectExpr(*ORDER_DETAILS.columns, *ORDER_COLUMNS, *attributes, *parts)
     return with_amounts(lines).selectExpr("*", f"{DAYS_TO_SHIP} AS days_to_ship")
 
 
-def line_sales(tables: Tables, *attributes: str, filters: Filters = Filters()) -> DataFrame:
+def line_sales(
+    tables: Tables, *attributes: str, filters: Filters = Filters(), by_order: bool = False
+) -> DataFrame:
     """The order lines that `filters` select, by default all dated ones, with `attributes`."""
     needed = list(dict.fromkeys([*attributes, *filters.selections]))
-    return apply_filters(order_lines(tables, needed), filters)
+    return apply_filters(order_lines(tables, needed, by_order=by_order), filters)
 
 
 def order_sales(tables: Tables, *attributes: str, filters: Filters = Filters()) -> DataFrame:

@@ -77,7 +77,7 @@ class Dashboard:
             return in_tasks(sales, skew_of(tables, "order_details").tasks(), "order_id")
 
         catalog = star.product_catalog(tables) if catalog is None else catalog
-        return cls(partial(star.line_sales, tables), orders, catalog)
+        return cls(partial(star.line_sales, tables, by_order=True), orders, catalog)
 
     @classmethod
     def over(cls, lines: DataFrame, catalog: DataFrame) -> "Dashboard":

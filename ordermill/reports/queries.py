@@ -38,6 +38,10 @@ def _lines(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
     return star.line_sales(ParquetSource(spark, folder), *attributes)
 
 
+def _lines_by_order(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
+    return star.line_sales(ParquetSource(spark, folder), *attributes, by_order=True)
+
+
 def _names(spark: SparkSession, folder: str) -> DataFrame:
     return star.names_in_use(ParquetSource(spark, folder), *SELECTION_COLUMNS.values())
 
@@ -178,7 +182,8 @@ def category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The five sales measures per product, per category and overall."""
-    return products.category_product_rollup(_lines(spark, folder, "category_name", "product_name"))
+    lines = _lines_by_order(spark, folder, "category_name", "product_name")
+    return products.category_product_rollup(lines)
 
 
 def compact_labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,29 @@
 """How much a job shuffles, and how many rows each of its tasks gets, when tables are large."""
 
 import datetime
+import shutil
 from collections.abc import Iterator
 from typing import NamedTuple
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from ordermill import ParquetSource
 from ordermill.cli import QUERIES
 from ordermill.operators import joins
 from ordermill.plain_sql import has_plain_sql, plain_sql
-from tests.support import NO_BROADCAST, assert_rows, run_sql, settings, write_folder
+from ordermill.reports.queries import HOME_MARKET
+from tests.support import NO_BROADCAST, assert_rows, run_sql, settings, write_folder, write_table
 
 ORDERS, LINES, ROWS_PER_TASK = 600, 2400, 200
 TWO_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
+COUNTING_ORDERS = [
+    "category_product_rollup",
+    "supplier_performance",
+    "category_product_page",
+]
 
 
 class Shuffle(NamedTuple):
@@ -52,6 +61,20 @@ def folder(tmp_path_factory) -> str:
     return write_folder(tmp_path_factory.mktemp("sized"), tables)
 
 
+@pytest.fixture(scope="module")
+def huge_orders_folder(folder, tmp_path_factory) -> str:
+    """The same made-up business, with every third line moved to one of two huge orders."""
+    copy = shutil.copytree(folder, tmp_path_factory.mktemp("huge"), dirs_exist_ok=True)
+    lines = pq.read_table(copy / "order_details.parquet").to_pylist()
+    for number, line in enumerate(lines[::3]):
+        line["order_id"] = 22 if number % 5 < 2 else 43
+    write_table(copy / "order_details.parquet", "order_details", lines)
+    countries = [HOME_MARKET.country, "Land 1", "Land 2"]
+    customers = [{"customer_id": f"C{n}", "country": countries[n % 3]} for n in range(31)]
+    write_table(copy / "customers.parquet", "customers", customers)
+    return str(copy)
+
+
 def _shuffles(node) -> Iterator[Shuffle]:
     kind = node.getClass().getSimpleName()
     if kind == "ShuffleExchangeExec":
@@ -74,7 +97,7 @@ def _spy(owner: type, method: str):
 def shuffles_of(spark, folder):
     """Runs a query as if its tables were large, checks its rows, and lists all its shuffles."""
 
-    def run(name: str) -> list[Shuffle]:
+    def run(name: str, folder: str = folder) -> list[Shuffle]:
         query, frames = QUERIES[name], type(spark.range(0))
         with _spy(DataFrameWriter, "parquet") as writes, _spy(frames, "checkpoint") as kept:
             result = query(spark, folder)
@@ -119,6 +142,34 @@ def test_lines_get_tasks_by_their_number_whatever_the_session_sets(shuffles_of,
     assert _lines_per_task(shuffles, "product_id") <= 4 * ROWS_PER_TASK
 
 
+def _by_order(shuffles: list[Shuffle]) -> list[Shuffle]:
+    return [each for each in shuffles if "order_id" in each.partitioning]
+
+
+@pytest.mark.parametrize("name", COUNTING_ORDERS)
+def test_huge_orders_count_once_without_another_shuffle_of_all_orders(
+    shuffles_of, huge_orders_folder, name
+):
+    shuffles = _by_order(shuffles_of(name, huge_orders_folder))
+    assert max(each.rows / each.tasks for each in shuffles) <= ROWS_PER_TASK
+    assert ["_salt" in each.partitioning for each in shuffles] == [True, True]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_product_rollup",
+    ],
+)
+def test_orders_are_counted_in_bounded_tasks_even_if_they_are_broadcast(
+    spark, shuffles_of, folder, name
+):
+    below_lines = joins.estimated_bytes(ParquetSource(spark, folder)["order_details"]) - 1
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": below_lines}):
+        shuffles = _by_order(shuffles_of(name))
+    assert [(each.rows, each.tasks) for each in shuffles] == [(LINES, LINES / ROWS_PER_TASK)]
+
+
 def test_saved_dashboards_shuffle_no_copy_of_the_lines_for_each_report(shuffles_of):
     shuffles = shuffles_of("saved_filter_dashboards")
     assert max(each.rows for each in shuffles) < 1.1 * LINES
