@@ -38,7 +38,7 @@ def supplier_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_performance(spark: SparkSession, folder: str) -> DataFrame:
     """What each category sells at each discount rate, and what the discounts cost."""
-    lines = star.line_sales(ParquetSource(spark, folder), "category_name")
+    lines = star.line_sales(ParquetSource(spark, folder), "category_name", by_order=True)
     return assortment.discount_performance(lines)
 
 
