@@ -161,7 +161,7 @@ def ship_days_gauge(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """The number of orders that hold each product."""
-    return products.orders_by_product(_lines(spark, folder, "product_name"))
+    return products.orders_by_product(_lines_by_order(spark, folder, "product_name"))
 
 
 def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
