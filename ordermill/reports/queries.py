@@ -166,7 +166,7 @@ def orders_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five products in the most orders and the five in the fewest."""
-    return products.top_bottom_products(_lines(spark, folder, "product_name"))
+    return products.top_bottom_products(_lines_by_order(spark, folder, "product_name"))
 
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
