@@ -119,7 +119,7 @@ def saved_filter_dashboards(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Store the headline figures for every combination of category, country, title and year."""
-    lines = _lines(spark, folder, "category_name", "customer_country", "employee_title")
+    lines = _lines_by_order(spark, folder, "category_name", "customer_country", "employee_title")
     return Warehouse.scratch(spark, "cube").replace("filter_cube", selections.filter_cube(lines))
 
 

@@ -26,6 +26,7 @@ COUNTING_ORDERS = [
     "discount_performance",
     "orders_by_product",
     "top_bottom_products",
+    "filter_cube",
 ]
 
 
