@@ -177,7 +177,7 @@ def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, quantity, gross revenue, discount and net revenue per category, with a total."""
-    return products.category_performance_with_total(_lines(spark, folder, "category_name"))
+    return products.category_performance_with_total(_lines_by_order(spark, folder, "category_name"))
 
 
 def category_product_rollup(spark: SparkSession, folder: str) -> DataFrame:
