@@ -34,10 +34,6 @@ def _orders(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
     return star.order_sales(ParquetSource(spark, folder), *attributes)
 
 
-def _lines(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
-    return star.line_sales(ParquetSource(spark, folder), *attributes)
-
-
 def _lines_by_order(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
     return star.line_sales(ParquetSource(spark, folder), *attributes, by_order=True)
 
@@ -171,7 +167,7 @@ def top_bottom_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The five products in the most orders, for every customer country."""
-    lines = _lines(spark, folder, "customer_country", "product_name")
+    lines = _lines_by_order(spark, folder, "customer_country", "product_name")
     return products.top_products_per_country(lines)
 
 
