@@ -13,8 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import LINE_AMOUNTS
-from ordermill.functions.measures import HEADLINE, ORDERS, SUBTOTALS, total
-from ordermill.operators.grouping import aggregate, blanked, for_each_grouping, subtotals, union_all
+from ordermill.functions.measures import HEADLINE, ORDERS, total
+from ordermill.operators.grouping import (
+    SPLIT_ORDER,
+    aggregate,
+    blanked,
+    for_each_grouping,
+    merge_order_parts,
+    order_parts,
+    subtotals,
+    union_all,
+)
 from ordermill.operators.joins import Skew, in_tasks, lookup
 from ordermill.plans import star
 from ordermill.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, Dimension
@@ -86,11 +95,11 @@ def sales_per_saved_filter(
     )
     marked = _with_chosen_names(tables, states)
     if not breakdowns:
-        lines = _by_line_selection(star.order_lines(marked, _SELECTIONS))
+        lines = _by_line_selection(star.order_lines(marked, _SELECTIONS, by_order=True))
         return _with_states(stage(subtotals(lines, ["order_date", *_SELECTIONS])), states)
 
     tasks = skew_of(tables, "order_details").tasks(weight=len(breakdowns))
-    lines = star.order_lines(marked, [*_SELECTIONS, "shipping_company"], tasks)
+    lines = star.order_lines(marked, [*_SELECTIONS, "shipping_company"], tasks, by_order=True)
     lines = _by_line_selection(_with_labels(lines, _SELECTIONS, breakdowns))
     return _sales_per_label(lines, states, F.col("breakdown").isin(list(long_lists)))
 
@@ -104,8 +113,10 @@ def _sales_per_label(lines: DataFrame, states: DataFrame, in_long_list: Column)
     """
     keys = ["order_date", *_SELECTIONS, "breakdown", "label"]
     lines = blanked(lines, ["quantity", *LINE_AMOUNTS, "days_to_ship"], in_long_list)
-    sums = aggregate(lines, ["order_id", *keys], [each for each in SUBTOTALS if each != ORDERS])
-    orders = stage(sums.drop("order_id").selectExpr("*", "1L AS orders"))
+    orders = stage(order_parts(lines, keys))
+    if SPLIT_ORDER in orders.columns:
+        whole = F.isnull(SPLIT_ORDER)
+        orders = union_all([orders.where(whole), merge_order_parts(orders.where(~whole), keys)])
 
     by = ["filter_id", "breakdown", "label"]
     short = subtotals(_with_states(orders.where(~in_long_list), states), by)

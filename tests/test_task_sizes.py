@@ -29,6 +29,8 @@ COUNTING_ORDERS = [
     "filter_cube",
     "category_performance",
     "top_products_per_country",
+    "kpis_per_saved_filter",
+    "saved_filter_dashboards",
 ]
 
 
