saved_filter_dashboards: store and read each order's sums once

Symptom: Publishing the dashboards for 3M order lines read 115.6M rows.
Evidence: Each order's sums were stored once per breakdown (24.6M rows) and that table was scanned whole four times; the lines were counted twice, and each report scanned the groups again.
Fix: Breakdowns with one label per order share one stored row, the stored sums get a folder per breakdown so each step reads only its own, known counts are reused, and the unranked reports come from one pass.
Effect: at 1 GB of input CPU 2674 -> 2084 s, shuffle 4.86 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.15 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 574 -> 574 MB; at 6 GB of input CPU 12100 -> 11496 s, shuffle 33.42 -> 33.02 GB, spill 2.01 -> 1.02 GB, read 24.05 -> 13.69 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 2351 -> 2009 s, shuffle 4.60 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.50 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 607 -> 607 MB.

@@ -1,6 +1,6 @@
 """The hot keys of the source tables, which are looked for once per table and then remembered."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,23 @@ from ordermill.schemas import Tables
 _JOIN_KEYS = ("order_id", *(each.foreign_key for each in (*ORDER_DIMENSIONS, *LINE_DIMENSIONS)))
 
 
+class Overlay:
+    """`tables`, of which some are `replaced`. What is known about the others isn't lost."""
+
+    def __init__(self, replaced: Mapping[str, DataFrame], tables: Tables):
+        self.replaced, self.tables = replaced, tables
+        self._notes: dict[str, dict] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.replaced[name] if name in self.replaced else self.tables[name]
+
+    def notes(self, name: str) -> dict:
+        """Where jobs keep what they have found out about a table, such as its hot keys."""
+        if name in self.replaced or not hasattr(self.tables, "notes"):
+            return self._notes.setdefault(name, {})
+        return self.tables.notes(name)
+
+
 def skew_of_rows(rows: DataFrame, notes: dict | None = None, stored: bool = False) -> Skew:
     """The skew of all columns of `rows` that tables are joined on."""
     keys = [key for key in _JOIN_KEYS if key in rows.columns]

@@ -1,5 +1,7 @@
 """A finished dashboard for every saved filter state, from one pass over the order lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,19 +48,13 @@ def saved_dashboards(tables: Tables, saved: DataFrame) -> DataFrame:
     """
     groups = _groups(tables, saved)
     order = ["is_total", F.asc_nulls_last("sort_key"), "label"]
-    reports = []
-    for (page, report), (breakdown, measures, sort_key) in _REPORTS.items():
-        rows = groups.where(F.col("breakdown") == breakdown).select(
-            "filter_id",
-            *_named(page, report),
-            "label",
-            "is_total",
-            by_amount(F.expr(f"double({sort_key})"), decimals=6).alias("sort_key"),
-            *measures,
-        )
-        if report in ("top", "bottom"):
-            rows = top_k(rows, order, LIST_LENGTH, ["filter_id"]).drop("position")
-        reports.append(rows)
+    ranked = [place for place in _REPORTS if place[1] in ("top", "bottom")]
+    reports = [_report_rows(groups, [place for place in _REPORTS if place not in ranked])]
+    for place in ranked:
+        breakdown, _, by_orders = _REPORTS[place]
+        rows = groups.where(F.col("breakdown") == breakdown)
+        first = top_k(rows, [F.expr(by_orders), "label"], LIST_LENGTH, ["filter_id"])
+        reports.append(_report_rows(first, [place]))
     headline = groups.where("breakdown = 'all'").fillna(0)
     card_rows = F.inline(cards()).alias("position", "label", "card_value", "card_text")
     parts = [
@@ -81,6 +77,20 @@ def _named(page: str, report: str) -> list[Column]:
     return [F.lit(page).alias("page"), F.lit(report).alias("report")]
 
 
+def _report_rows(groups: DataFrame, places: Sequence[tuple[str, str]]) -> DataFrame:
+    """The rows of some of `_REPORTS` with their `sort_key`, from one pass over the groups."""
+    specs = [_REPORTS[place] for place in places]
+    shown = [m.name for m in _MEASURES if any(m.name in measures for _, measures, _ in specs)]
+    cells = []
+    for place, (breakdown, measures, sort_key) in zip(places, specs):
+        cells += [F.col("breakdown") == breakdown, *_named(*place)]
+        cells += [by_amount(F.expr(f"double({sort_key})"), decimals=6)]
+        cells += [F.col(name) if name in measures else F.lit(None) for name in shown]
+    rows = F.stack(F.lit(len(places)), *cells).alias("fits", "page", "report", "sort_key", *shown)
+    wanted = groups.where(F.col("breakdown").isin([breakdown for breakdown, _, _ in specs]))
+    return wanted.select("filter_id", "label", "is_total", rows).where("fits").drop("fits")
+
+
 def _groups(tables: Tables, saved: DataFrame) -> DataFrame:
     """The measures for each state, breakdown and label, with totals. Products only have orders."""
     breakdowns = {
@@ -94,7 +104,8 @@ def _groups(tables: Tables, saved: DataFrame) -> DataFrame:
         "title": F.col("employee_title"),
     }
     by = ["filter_id", "breakdown", "label"]
-    sales = stage(sales_per_saved_filter(tables, saved, breakdowns, long_lists=["product"]))
+    per_order = ["all", "country", "month", "shipper", "employee", "title"]
+    sales = stage(sales_per_saved_filter(tables, saved, breakdowns, ["product"], per_order))
     products, others = sales.where("breakdown = 'product'"), sales.where("breakdown != 'product'")
     twice = f"explode(IF(breakdown IN {_WITH_TOTAL}, array(false, true), array(false))) AS is_total"
     always = [("all", ALL, False), *((breakdown, TOTAL_LABEL, True) for breakdown in _WITH_TOTAL)]

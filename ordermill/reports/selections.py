@@ -5,8 +5,8 @@ that an order has only one of. So orders are counted once per choice of category
 all other choices are sums of those counts.
 """
 
-from collections import ChainMap
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,18 @@ from ordermill.operators.joins import Skew, in_tasks, lookup
 from ordermill.plans import star
 from ordermill.plans.dimensions import CATEGORY, CUSTOMER, EMPLOYEE, PRODUCT, Dimension
 from ordermill.plans.filters import ALL, SELECTION_COLUMNS
-from ordermill.plans.skew import skew_of
+from ordermill.plans.skew import Overlay, skew_of
 from ordermill.schemas import Tables
 from ordermill.session import run_concurrently
-from ordermill.sources.shared import stage
+from ordermill.sources.shared import stage, stage_by
 
 CUBE_DIMENSIONS = ("category_name", "customer_country", "employee_title", "order_year")
 
 _LINE_SELECTIONS = ("category_name", "product_name")
 _ORDER_SELECTIONS = ("customer_country", "customer_city", "employee_title", "employee_name")
 _SELECTIONS = (*_LINE_SELECTIONS, *_ORDER_SELECTIONS)
+# Stands for all breakdowns in which an order has a single label, since its sums are alike in them.
+_SHARED = "_shared"
 
 # This many states take a few megabytes, far less than the subtotals that they are matched with.
 MAX_BROADCAST_STATES = 50_000
@@ -79,12 +81,14 @@ def sales_per_saved_filter(
     saved: DataFrame,
     breakdowns: Mapping[str, Column] | None = None,
     long_lists: Collection[str] = (),
+    per_order: Collection[str] = (),
 ) -> DataFrame:
     """Subtotals of the lines that each `filter_id` selects.
 
     With `breakdowns`, which name expressions over the lines' names and dates, there is one row for
     each state, `breakdown` and value of its expression, the `label`. Those named in `long_lists`
-    have very many labels, such as all products, and only get their `orders`.
+    have very many labels, such as all products, and only get their `orders`. Name in `per_order`
+    those in which all lines of an order have the same label, so that they share the order's sums.
 
     Lines aren't tested against each state. They are reduced to dated subtotals, each of which
     spells out the selections that would include it, and an equi-join finds the states that have
@@ -93,40 +97,63 @@ def sales_per_saved_filter(
     states = saved.selectExpr(
         "*", *(f"nullif({name}, '{ALL}') AS {column}" for name, column in SELECTION_COLUMNS.items())
     )
+    with_states = partial(_with_states, states=states, state_count=states.count())
     marked = _with_chosen_names(tables, states)
     if not breakdowns:
         lines = _by_line_selection(star.order_lines(marked, _SELECTIONS, by_order=True))
-        return _with_states(stage(subtotals(lines, ["order_date", *_SELECTIONS])), states)
+        return with_states(stage(subtotals(lines, ["order_date", *_SELECTIONS])))
 
-    tasks = skew_of(tables, "order_details").tasks(weight=len(breakdowns))
+    shared = {name: f"_label_{n}" for n, name in enumerate(per_order) if name not in long_lists}
+    details = skew_of(marked, "order_details")
+    tasks = details.tasks(weight=len(breakdowns))
     lines = star.order_lines(marked, [*_SELECTIONS, "shipping_company"], tasks, by_order=True)
-    lines = _by_line_selection(_with_labels(lines, _SELECTIONS, breakdowns))
-    return _sales_per_label(lines, states, F.col("breakdown").isin(list(long_lists)))
+    lines = _by_line_selection(_with_labels(lines, _SELECTIONS, breakdowns, shared))
+    return _sales_per_label(lines, with_states, long_lists, shared, details.notes.get("row_count"))
 
 
-def _sales_per_label(lines: DataFrame, states: DataFrame, in_long_list: Column) -> DataFrame:
+def _sales_per_label(
+    lines: DataFrame,
+    with_states: Callable[[DataFrame], DataFrame],
+    long_lists: Collection[str],
+    shared: Mapping[str, str],
+    line_count: int | None,
+) -> DataFrame:
     """Add up labelled lines for each state, without shuffling a copy for every breakdown.
 
     Lines are partitioned by order, so their copies are added up per order where they lie. A task
     folds the copies that those sums get for the states into a row for each label that it sees.
     That saves little in a long list, so its labels are dealt out to the tasks beforehand.
+    Sums that are `shared` by several breakdowns are repeated for those only once they have a state.
     """
     keys = ["order_date", *_SELECTIONS, "breakdown", "label"]
+    all_keys = [*keys, *shared.values()]
+    in_long_list = F.col("breakdown").isin(list(long_lists))
     lines = blanked(lines, ["quantity", *LINE_AMOUNTS, "days_to_ship"], in_long_list)
-    orders = stage(order_parts(lines, keys))
+    orders = stage_by(order_parts(lines, all_keys), "breakdown")
     if SPLIT_ORDER in orders.columns:
         whole = F.isnull(SPLIT_ORDER)
-        orders = union_all([orders.where(whole), merge_order_parts(orders.where(~whole), keys)])
+        orders = union_all([orders.where(whole), merge_order_parts(orders.where(~whole), all_keys)])
 
     by = ["filter_id", "breakdown", "label"]
-    short = subtotals(_with_states(orders.where(~in_long_list), states), by)
-    listed = _by_label(orders.where(in_long_list).select(*keys, "orders"))
-    return union_all([short, aggregate(_with_states(listed, states), by, [ORDERS])])
-
-
-def _by_label(stored: DataFrame) -> DataFrame:
-    """Partition many rows by their label. Those of a very common one are spread by their date."""
-    skew = Skew(stored, ["label"], stored=True)
+    is_shared = F.col("breakdown") == _SHARED
+    short = [with_states(orders.where(~in_long_list & ~is_shared))]
+    if shared:
+        labels = _stacked({name: F.col(column) for name, column in shared.items()})
+        matched = with_states(orders.where(is_shared).drop("breakdown", "label"))
+        short.append(matched.select("*", labels).where("label IS NOT NULL"))
+    sums = [subtotals(rows, by) for rows in short]
+    # A line is in a long list at most once for each choice of its category and product.
+    most_listed = line_count and line_count * len(long_lists) * 2 ** len(_LINE_SELECTIONS)
+    listed = _by_label(orders.where(in_long_list).select(*keys, "orders"), most_listed)
+    return union_all([*sums, aggregate(with_states(listed), by, [ORDERS])])
+
+
+def _by_label(stored: DataFrame, most_rows: int | None) -> DataFrame:
+    """Partition many rows by their label. Those of a very common one are spread by their date.
+
+    The rows are counted only if no bound `most_rows` is known to size the tasks by.
+    """
+    skew = Skew(stored, ["label"], {"row_count": most_rows} if most_rows else {}, stored=True)
     tasks = skew.tasks()
     hot = tasks and skew.hot("label")
     salted = stored.selectExpr("*", f"{hot.salt(['order_date']) if hot else 0} AS _salt")
@@ -139,12 +166,12 @@ def _by_line_selection(lines: DataFrame) -> DataFrame:
     return _chosen_or_open(lines.withColumns(chosen), _LINE_SELECTIONS)
 
 
-def _with_states(sales: DataFrame, states: DataFrame) -> DataFrame:
+def _with_states(sales: DataFrame, states: DataFrame, state_count: int) -> DataFrame:
     """Repeat each dated subtotal with the `filter_id` of every state that includes it."""
     selection = f"struct({', '.join(_SELECTIONS)}) AS selection"
     repeated = _chosen_or_open(sales, _ORDER_SELECTIONS).selectExpr("*", selection)
     wanted = states.selectExpr(selection, "filter_id", "start_date", "end_date")
-    if wanted.count() <= MAX_BROADCAST_STATES:
+    if state_count <= MAX_BROADCAST_STATES:
         matched = repeated.join(F.broadcast(wanted), "selection")
     else:
         matched = lookup(repeated, wanted, "selection", "inner", spread_by=["order_date"])
@@ -176,17 +203,32 @@ def _with_chosen_names(tables: Tables, states: DataFrame) -> Tables:
         return dimension.table.name, stage(rows)
 
     selectable = (CATEGORY, PRODUCT, CUSTOMER, EMPLOYEE)
-    return ChainMap(dict(run_concurrently(states.sparkSession, marked, selectable)), tables)
+    return Overlay(dict(run_concurrently(states.sparkSession, marked, selectable)), tables)
 
 
 def _with_labels(
-    lines: DataFrame, marked: Sequence[str], breakdowns: Mapping[str, Column]
+    lines: DataFrame,
+    marked: Sequence[str],
+    breakdowns: Mapping[str, Column],
+    shared: Mapping[str, str],
 ) -> DataFrame:
-    """Repeat each line for every breakdown in which it has a label."""
+    """Repeat each line for every breakdown in which it has a label.
+
+    The breakdowns in `shared` get one copy together, with their labels in the columns named there.
+    """
     plain = lines.withColumn("_marked", F.struct(*marked)).withColumns(
         {column: F.col(f"{column}.name") for column in marked}
     )
-    labels = (part for name, label in breakdowns.items() for part in (F.lit(name), label))
-    stacked = F.stack(F.lit(len(breakdowns)), *labels).alias("breakdown", "label")
-    labelled = plain.select("*", stacked).where("label IS NOT NULL")
+    copies = {name: label for name, label in breakdowns.items() if name not in shared}
+    if shared:
+        plain = plain.withColumns({column: breakdowns[name] for name, column in shared.items()})
+        copies[_SHARED] = F.coalesce(*shared.values())
+    labelled = plain.select("*", _stacked(copies)).where("label IS NOT NULL")
+    labelled = blanked(labelled, shared.values(), F.col("breakdown") != _SHARED)
     return labelled.withColumns({column: F.col(f"_marked.{column}") for column in marked})
+
+
+def _stacked(labels: Mapping[str, Column]) -> Column:
+    """Generates a row with the `breakdown` and its `label` for each of `labels`."""
+    parts = (part for name, label in labels.items() for part in (F.lit(name), label))
+    return F.stack(F.lit(len(labels)), *parts).alias("breakdown", "label")

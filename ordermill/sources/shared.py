@@ -14,6 +14,9 @@ from ordermill.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that has opened this many files sorts the rest of its rows instead of opening more.
+MAX_OPEN_FILES = 8
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -72,6 +75,22 @@ def stage(rows: DataFrame) -> DataFrame:
     return _as_table(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def stage_by(rows: DataFrame, column: str) -> DataFrame:
+    """A `stage` with a folder for each of a column's few values, which filters on it can skip.
+
+    Tasks write to those folders side by side, as sorting by the column would hold all their rows.
+    """
+    spark = rows.sparkSession
+    folder, usual = scratch_folder(spark, "stage"), spark.conf.get(OPEN_FILES_SETTING)
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        with releasing_shuffles(spark):
+            rows.write.parquet(folder, partitionBy=column, compression="zstd")
+    finally:
+        spark.conf.set(OPEN_FILES_SETTING, usual)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 @contextmanager
 def passing_stages(spark: SparkSession) -> Iterator[Stage]:
     """A `stage` function whose tables are removed when the block ends.

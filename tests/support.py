@@ -128,6 +128,12 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def rows_read(spark: SparkSession) -> int:
+    """How many rows all tasks of the local session have read from storage so far."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return executor.head().metricRegistry().counter("recordsRead").getCount()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for the length of a block."""

@@ -15,7 +15,15 @@ from ordermill.cli import QUERIES
 from ordermill.operators import joins
 from ordermill.plain_sql import has_plain_sql, plain_sql
 from ordermill.reports.queries import HOME_MARKET
-from tests.support import NO_BROADCAST, assert_rows, run_sql, settings, write_folder, write_table
+from tests.support import (
+    NO_BROADCAST,
+    assert_rows,
+    rows_read,
+    run_sql,
+    settings,
+    write_folder,
+    write_table,
+)
 
 ORDERS, LINES, ROWS_PER_TASK = 600, 2400, 200
 TWO_PARTITIONS = {"spark.sql.shuffle.partitions": 2}
@@ -194,6 +202,26 @@ def test_saved_dashboards_are_the_same_if_the_states_are_too_many_to_broadcast(s
     assert any("selection" in each.columns for each in shuffles)
 
 
+def test_saved_dashboards_read_no_copy_of_the_orders_for_each_report(spark, folder):
+    before = rows_read(spark)
+    with settings(spark, NO_BROADCAST), mock.patch.object(joins, "ROWS_PER_TASK", ROWS_PER_TASK):
+        QUERIES["saved_filter_dashboards"](spark, folder)
+    assert LINES < rows_read(spark) - before < 9 * LINES
+
+
+def test_saved_dashboards_keep_orders_that_lack_some_names(shuffles_of, folder, tmp_path):
+    # The made-up business again, with repeated lines and a null in every few rows of each column.
+    copy = shutil.copytree(folder, tmp_path, dirs_exist_ok=True)
+    for name in ("order_details", "order_headers", "customers", "employees", "products"):
+        records = pq.read_table(copy / f"{name}.parquet").to_pylist()
+        for place, column in enumerate(list(records[0])[1:]):
+            for record in records[place :: place + 5]:
+                record[column] = None
+        repeats = records[::3] if name == "order_details" else []
+        write_table(copy / f"{name}.parquet", name, records + repeats)
+    assert shuffles_of("saved_filter_dashboards", str(copy))
+
+
 def test_pages_count_distinct_orders_in_tasks_of_bounded_size(shuffles_of):
     shuffles = shuffles_of("reconcile_dashboards")
     assert _lines_per_task(shuffles, "order_id") <= ROWS_PER_TASK
