@@ -1,7 +1,6 @@
 """Enrich order lines as they arrive and append them to a fact table."""
 
 import operator
-from collections import ChainMap
 from dataclasses import asdict
 from functools import reduce
 
@@ -13,6 +12,7 @@ from ordermill.operators.grouping import union_all
 from ordermill.operators.joins import without_keys
 from ordermill.plans import star
 from ordermill.plans.dimensions import ORDER_COLUMNS
+from ordermill.plans.skew import Overlay, skew_of
 from ordermill.schemas import ORDER_DETAILS, Tables, TableSpec
 from ordermill.sources.shared import Stage, passing_stages
 from ordermill.sources.warehouse import COMPANION_PROPERTY, Release
@@ -82,9 +82,10 @@ class OrderFacts(StreamJob):
             headers = self._headers_of(lines, step)
             if only_if_any and headers.isEmpty():
                 return
-            tables = ChainMap({"order_details": lines, "order_headers": headers}, self.at_rest)
+            tables = Overlay({"order_details": lines, "order_headers": headers}, self.at_rest)
             enriched = star.order_lines(tables, [*_NAMES, "has_waited"])
-            orphans = without_keys(lines.drop("has_waited"), headers, "order_id")
+            hot = skew_of(tables, "order_details").to_salt(headers.select("order_id"), "order_id")
+            orphans = without_keys(lines.drop("has_waited"), headers, "order_id", hot)
             waiting = self.warehouse.write(self.waiting, orphans.hint("rebalance"))
             properties[COMPANION_PROPERTY] = asdict(waiting)
             facts = enriched.select(*ORDER_FACTS.columns, "has_waited")

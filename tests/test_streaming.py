@@ -2,12 +2,14 @@
 
 from collections import ChainMap
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from ordermill import Warehouse
 from ordermill.load.migrate import migrate_tables
+from ordermill.operators import joins
 from ordermill.plans import star
 from ordermill.streaming.control_totals import ControlTotals
 from ordermill.streaming.job import LandingFolder
@@ -16,7 +18,16 @@ from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts, in_id_range
 from ordermill.streaming.order_states import OrderStates
 from ordermill.streaming.shipper_speed import ShipperSpeed
 from tests.corner_shop import HEADERS, LINES, change, order
-from tests.support import Stopped, assert_rows, rows, stops_before_publishing, table, write_table
+from tests.support import (
+    NO_BROADCAST,
+    Stopped,
+    assert_rows,
+    rows,
+    settings,
+    stops_before_publishing,
+    table,
+    write_table,
+)
 
 
 class Deliveries:
@@ -93,6 +104,27 @@ def test_a_start_without_new_lines_releases_waiting_ones_once(spark, stream, sho
     assert rows(statuses) == [(1, "direct"), (98, "waiting"), (99, "late")]
 
 
+def test_a_batch_is_searched_for_hot_keys_once_for_facts_and_waiting_lines(spark, stream):
+    spy = mock.patch.object(joins, "hot_hashes", side_effect=joins.hot_hashes)
+    with settings(spark, NO_BROADCAST), spy as searches:
+        stream.run(OrderFacts, order_details=LINES)
+    assert sum("quantity" in call.args[0].columns for call in searches.call_args_list) == 1
+
+
+def test_hot_repeated_and_null_order_ids_keep_their_statuses(spark, stream, shop):
+    # Made up for the test: huge orders, lines without an order id, and a header that comes twice.
+    lines = [(key, n % 3 or None, 1.0, n % 20, None) for key in (1, 99, None) for n in range(40)]
+    later = table(spark, "order_headers", [*HEADERS, order(99), order(99), order(None)])
+    with settings(spark, NO_BROADCAST):
+        stream.deliver(order_details=[])
+        stream.run(OrderFacts, order_details=[*lines, (98, 10, 1.0, 1, 0.0)])
+        stream.at_rest = ChainMap({"order_headers": later}, shop)
+        stream.run(OrderFacts)
+    statuses = OrderFacts(stream.warehouse).line_statuses().groupBy("order_id", "status").count()
+    expected = [(1, "direct", 40), (99, "late", 80), (98, "waiting", 1), (None, "waiting", 40)]
+    assert_rows(statuses, expected)
+
+
 def test_one_old_orphan_does_not_widen_the_scan_of_the_headers(spark):
     wanted = spark.range(90_000, 90_500).union(spark.range(7, 8))
     headers = spark.range(100_000).toDF("order_id")
