@@ -1,10 +1,11 @@
 """Enrich order lines as they arrive and append them to a fact table."""
 
 import operator
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ordermill.functions.amounts import LINE_AMOUNTS
@@ -19,6 +20,9 @@ from ordermill.sources.warehouse import COMPANION_PROPERTY, Release
 from ordermill.streaming.job import StreamJob
 
 _NAMES = ("customer_country", "employee_name", "shipping_company", "product_name", "category_name")
+_MEDIAN_ID = "percentile_approx(order_id, 0.5)"
+# Around the median, no range has more than half of the ids. Far more means that the center is off.
+MAX_RANGE_SHARE = 0.75
 
 ORDER_FACTS = TableSpec(
     "order_facts",
@@ -79,10 +83,13 @@ class OrderFacts(StreamJob):
         waited = self.warehouse[self.waiting].selectExpr("*", "true AS has_waited")
         lines = waited.unionByName(arrived.selectExpr("*", "false AS has_waited"))
         with passing_stages(self.warehouse.spark) as step:
-            headers = self._headers_of(lines, step)
+            line_count, middle = lines.selectExpr("count(*)", _MEDIAN_ID).first()
+            headers, order_count = self._headers_of(lines, middle, step)
             if only_if_any and headers.isEmpty():
                 return
             tables = Overlay({"order_details": lines, "order_headers": headers}, self.at_rest)
+            tables.notes("order_details")["row_count"] = line_count
+            tables.notes("order_headers")["row_count"] = order_count
             enriched = star.order_lines(tables, [*_NAMES, "has_waited"])
             hot = skew_of(tables, "order_details").to_salt(headers.select("order_id"), "order_id")
             orphans = without_keys(lines.drop("has_waited"), headers, "order_id", hot)
@@ -97,22 +104,48 @@ class OrderFacts(StreamJob):
         if noted and noted["folders"] != self.warehouse.release(self.waiting).folders:
             self.warehouse.publish(self.waiting, Release(**noted))
 
-    def _headers_of(self, lines: DataFrame, step: Stage) -> DataFrame:
-        """Just the orders of `lines`, so that a batch doesn't look up the names of all orders."""
+    def _headers_of(
+        self, lines: DataFrame, middle: int | None, step: Stage
+    ) -> tuple[DataFrame, int]:
+        """Just the orders of `lines`, so that a batch doesn't look up the names of all orders.
+
+        They come with the number of orders that were looked for, which is enough to size tasks by.
+        """
         wanted = step(lines.select("order_id").distinct())
+        ranges = id_ranges(wanted, middle)
         headers = self.at_rest["order_headers"].select("order_id", *ORDER_COLUMNS)
-        return step(headers.where(in_id_ranges(wanted)).join(wanted, "order_id", "left_semi"))
+        found = step(headers.where(in_id_ranges(ranges)).join(wanted, "order_id", "left_semi"))
+        return found, sum(size for _, _, size in ranges)
 
 
-def in_id_ranges(orders: DataFrame) -> Column:
-    """A condition that a scan can skip files by, and that holds for all ids of `orders`.
+def id_ranges(orders: DataFrame, middle: int | None = None) -> list[Row]:
+    """Ranges that hold all ids of `orders`, each as its lowest id, highest id and number of ids.
 
     The ids are grouped by the order of magnitude of their distance from the median, which gives a
     few dozen ranges at most. So one stray old id doesn't make a range of everything in between.
+
+    A guess at the `middle` saves looking for the median, unless most ids then fall in one range.
+    """
+
+    def around(center: int | None) -> list[Row]:
+        distance = F.col("order_id").cast("double") - F.lit(center)
+        magnitude = F.signum(distance) * F.floor(F.log10(F.abs(distance) + 1))
+        bounds = F.min("order_id"), F.max("order_id"), F.count("order_id")
+        return orders.groupBy(magnitude.alias("group")).agg(*bounds).drop("group").collect()
+
+    if middle is not None:
+        ranges = around(middle)
+        sizes = [size for _, _, size in ranges]
+        if max(sizes, default=0) <= max(1, MAX_RANGE_SHARE * sum(sizes)):
+            return ranges
+    return around(orders.selectExpr(_MEDIAN_ID).first()[0])
+
+
+def in_id_ranges(orders: DataFrame | Sequence[Row]) -> Column:
+    """A condition that a scan can skip files by, and that holds for all ids of `orders`.
+
+    Pass their `id_ranges` instead if those are known.
     """
-    (median,) = orders.selectExpr("percentile_approx(order_id, 0.5)").first()
-    distance = F.col("order_id").cast("double") - F.lit(median)
-    magnitude = F.signum(distance) * F.floor(F.log10(F.abs(distance) + 1))
-    ranges = orders.groupBy(magnitude).agg(F.min("order_id"), F.max("order_id")).collect()
-    within = (F.col("order_id").between(lowest, highest) for _, lowest, highest in ranges)
+    ranges = id_ranges(orders) if isinstance(orders, DataFrame) else orders
+    within = (F.col("order_id").between(lowest, highest) for lowest, highest, _ in ranges)
     return reduce(operator.or_, within, F.lit(False))

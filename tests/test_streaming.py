@@ -14,7 +14,7 @@ from ordermill.plans import star
 from ordermill.streaming.control_totals import ControlTotals
 from ordermill.streaming.job import LandingFolder
 from ordermill.streaming.monthly_revenue import MonthlyOrdersRevenue
-from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts, in_id_ranges
+from ordermill.streaming.order_lines import ORDER_FACTS, OrderFacts, id_ranges, in_id_ranges
 from ordermill.streaming.order_states import OrderStates
 from ordermill.streaming.shipper_speed import ShipperSpeed
 from tests.corner_shop import HEADERS, LINES, change, order
@@ -23,6 +23,7 @@ from tests.support import (
     Stopped,
     assert_rows,
     rows,
+    rows_read,
     settings,
     stops_before_publishing,
     table,
@@ -131,6 +132,26 @@ def test_one_old_orphan_does_not_widen_the_scan_of_the_headers(spark):
     assert headers.where(in_id_ranges(wanted.toDF("order_id"))).count() == 501
 
 
+def test_a_huge_old_orphan_does_not_widen_the_scan_of_the_headers(spark):
+    wanted = spark.range(90_000, 90_500).union(spark.range(7, 30_000, 20_000)).toDF("order_id")
+    headers = spark.range(100_000).toDF("order_id")
+    assert headers.where(in_id_ranges(id_ranges(wanted, middle=7))).count() == (
+        headers.where(in_id_ranges(wanted)).count()
+    )
+
+
+def test_a_batch_and_its_orders_are_not_read_just_to_be_counted(spark, stream, shop):
+    count = 1000
+    headers = table(spark, "order_headers", map(order, range(count)))
+    stream.at_rest = ChainMap({"order_headers": headers}, shop)
+    before = rows_read(spark)
+    with settings(spark, NO_BROADCAST):
+        facts = stream.run(OrderFacts, order_details=[(n, 10, 1.0, 1, 0.0) for n in range(count)])
+    # Five passes over the lines, two over their order ids and three over their headers.
+    assert count < rows_read(spark) - before < 11 * count
+    assert facts.count() == count
+
+
 def test_a_batch_updates_only_the_state_of_its_own_orders(stream, warehouse):
     job = ControlTotals(warehouse)
     for step in (1, 100):
